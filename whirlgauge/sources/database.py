@@ -1,5 +1,6 @@
 """A relational database with one sample table per recording, reached through JDBC."""
 
+import hashlib
 import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
@@ -29,6 +30,7 @@ class Database:
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     quote: str = '"'
+    max_name_length: int = 128
     rows_per_task: int = 1_000_000
 
     def append(self, samples: DataFrame, table: str) -> None:
@@ -69,6 +71,9 @@ class Database:
         return reader_or_writer.format("jdbc").options(**{**defaults, **self.options, "url": self.url})
 
     def _quoted(self, name: str) -> str:
+        """Any name as an identifier. One of a length that the database refuses is told apart by its digest."""
+        if not 0 < len(name) <= self.max_name_length:
+            name = f"{name[: self.max_name_length - 17]}~{hashlib.sha256(name.encode()).hexdigest()[:16]}"
         return self.quote + name.replace(self.quote, self.quote * 2) + self.quote
 
 

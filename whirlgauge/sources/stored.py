@@ -40,7 +40,9 @@ class AppendTable:
         folders = [f"{self.path}/{self.run_column}={run}" for run in (self.runs() if runs is None else runs)]
         if not folders:
             return small_table(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", str(self.path)).parquet(*folders)
+        rows = self.spark.read.schema(schema).option("basePath", str(self.path)).parquet(*folders)
+        # Spark reads the partition of an empty name as null.
+        return rows.fillna("", self.partition_by) if self.partition_by else rows
 
 
 @dataclass(frozen=True)

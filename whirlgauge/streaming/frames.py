@@ -53,10 +53,7 @@ def frame_updates(
         if forget_after_seconds:
             state.setTimeoutDuration(int(forget_after_seconds * 1000))
         if held is not None:
-            times, values = held[:, 0].astype(np.int64), held[:, 1:]
-            n_on_time = np.sum(times - times.min() <= deadline_seconds * 1e6)
-            signal = values.tobytes() if len(held) == length else None
-            yield pd.DataFrame([(*key, len(held), n_on_time, times.min(), times.max(), np.isfinite(values).all(), signal)])
+            yield pd.DataFrame([{"recording": key[0], "frame_id": key[1], **_describe(held, length, deadline_seconds)}])
 
     known = samples.dropna(subset=["recording", "seq", "received_at"]).withColumn("micros", F.unix_micros("received_at"))
     pieces = pack_pieces(known, "seq", length, ["micros", *channels]).groupBy("recording", "block")
@@ -129,3 +126,15 @@ def _absorb(pieces: Iterable[pd.DataFrame], state: GroupState, length: int, widt
     held = samples[present]
     state.update((None, None) if n_now == length else (np.flatnonzero(present).astype(dtype).tobytes(), held.tobytes()))
     return held
+
+
+def _describe(held: np.ndarray, length: int, deadline_seconds: float) -> dict:
+    micros, values = held[:, 0].astype(np.int64), held[:, 1:]
+    return {
+        "n_received": len(held),
+        "n_on_time": np.sum(micros - micros.min() <= deadline_seconds * 1e6),
+        "first_micros": micros.min(),
+        "last_micros": micros.max(),
+        "is_clean": np.isfinite(values).all(),
+        "signal": values.tobytes() if len(held) == length else None,
+    }
