@@ -22,6 +22,7 @@ from whirlgauge.functions.spectra import CONCAT, INTERLEAVED
 from whirlgauge.models.model import Model, Scaler
 from whirlgauge.models.network import Network
 from whirlgauge.session import small_table
+from whirlgauge.sources.files import child_names
 from whirlgauge.sources.tables import SCHEMAS, read_table
 from whirlgauge.spec import ONE_SECOND, FrameSpec
 
@@ -214,9 +215,13 @@ def save_models(spark: SparkSession, models: Sequence[Model], folder: str) -> No
 
 
 def load_model(spark: SparkSession, folder: str, name: str) -> Model | None:
-    """Load a model for serving. A folder that cannot be read is reported and gives None, so the caller can go on."""
+    """Load a model for serving, from a model folder or a folder of the standard tables.
+
+    A folder that cannot be read is reported and gives None, so that the caller can go on.
+    """
     try:
-        return Registry.from_folder(spark, folder).load(name)
+        has_tables = "saved_models.parquet" in child_names(spark, folder)
+        return (Registry.from_tables if has_tables else Registry.from_folder)(spark, folder).load(name)
     except (PySparkException, Py4JError) as error:
         log.warning("model %s could not be read from %s: %s", name, folder, error)
         return None

@@ -4,7 +4,6 @@ MLlib's `RobustScaler` is not used, because it does not interpolate and maps a f
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from whirlgauge.functions.signals import evaluated_once, from_lists, to_lists
 from whirlgauge.models.model import Scaler

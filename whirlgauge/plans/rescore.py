@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from whirlgauge.models.registry import Registry
+from whirlgauge.models.model import Model
 from whirlgauge.operators.scoring import lenient_verdicts
 from whirlgauge.session import checkpoint
 from whirlgauge.sources.stored import KeyedTable
@@ -20,7 +20,7 @@ def verdict_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, _SCHEMA, MESSAGE_KEY)
 
 
-def rescore(messages: DataFrame, registry: Registry, model_name: str, path: str) -> DataFrame:
+def rescore(messages: DataFrame, model: Model | None, model_name: str, path: str) -> DataFrame:
     """Score the messages and merge them into the table at `path`. Only new and changed verdicts are written.
 
     Returns the table as this merge sees it: a row it left alone has the action `unchanged`, and its own prediction as
@@ -28,7 +28,7 @@ def rescore(messages: DataFrame, registry: Registry, model_name: str, path: str)
     """
     table = verdict_table(messages.sparkSession, path)
     stored = table.read().selectExpr(*MESSAGE_KEY, "prediction AS old_prediction")
-    verdicts = lenient_verdicts(messages, registry.load(model_name)).select(*MESSAGE_KEY, "kafka_timestamp", "prediction")
+    verdicts = lenient_verdicts(messages, model).select(*MESSAGE_KEY, "kafka_timestamp", "prediction")
     notes = {"merge_action": F.expr("if(old_prediction IS NULL, 'inserted', 'updated')"), "model_name": F.lit(model_name)}
     differing = verdicts.join(stored, list(MESSAGE_KEY), "left").where("prediction IS DISTINCT FROM old_prediction")
 

@@ -8,6 +8,7 @@ from whirlgauge.operators.diagnostics import episodes, majority_verdicts
 from whirlgauge.operators.evaluation import agreement
 from whirlgauge.operators.framing import clean_frames, cut_frames
 from whirlgauge.operators.scoring import score_with_each, verdicts_of_every_model, with_verdict
+from whirlgauge.queries.steps import stored_model
 from whirlgauge.session import scratch_folder
 from whirlgauge.sources.tables import read_messages, read_samples
 from whirlgauge.spec import FRAME_KEY, MESSAGE_KEY
@@ -39,12 +40,12 @@ def model_agreement(spark: SparkSession, tables: str) -> DataFrame:
 
 def recording_verdicts(spark: SparkSession, tables: str, model_name: str = ANALYSIS_MODEL) -> DataFrame:
     """One verdict per recording, labelled or not, from the majority of its clean frames."""
-    model = Registry.from_tables(spark, tables).load(model_name)
+    model = stored_model(spark, tables, model_name)
     frames = cut_frames(read_samples(spark, tables))
     return majority_verdicts(with_verdict(frames, model, [F.expr("if(is_clean, signal, NULL)")]))
 
 
 def unbalance_episodes(spark: SparkSession, tables: str, model_name: str = ANALYSIS_MODEL) -> DataFrame:
     """The unbroken stretches of each recording in which the shaft is judged unbalanced."""
-    model = Registry.from_tables(spark, tables).load(model_name)
+    model = stored_model(spark, tables, model_name)
     return episodes(with_verdict(clean_frames(read_samples(spark, tables)), model))

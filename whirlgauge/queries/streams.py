@@ -5,11 +5,10 @@ Each reads its table in place as a file stream and returns what the job's sink h
 
 from pyspark.sql import DataFrame, SparkSession
 
-from whirlgauge.models.model import Model
-from whirlgauge.models.registry import ANALYSIS_MODEL, SERVED_MODEL, Registry
+from whirlgauge.models.registry import ANALYSIS_MODEL, SERVED_MODEL
+from whirlgauge.queries.steps import archived_topic, stored_model, strictly_served
 from whirlgauge.session import scratch_folder
 from whirlgauge.sources.tables import table_path
-from whirlgauge.sources.topics import FolderTopic
 from whirlgauge.spec import CHANNELS
 from whirlgauge.streaming import frames, overviews, serving
 from whirlgauge.streaming.running import backlog_run, to_table
@@ -19,48 +18,41 @@ _FRAME_COLUMNS = "recording string, frame_id bigint, completed_at timestamp"
 
 def serve_predictions(spark: SparkSession, tables: str, model_name: str = SERVED_MODEL) -> DataFrame:
     """The served model's verdict on every message: balanced, unbalanced, or failed if the model cannot be loaded."""
-    model, path = _model(spark, tables, model_name), scratch_folder(spark, "verdicts")
-    serving.serve(backlog_run(spark), _archive(tables), model, to_table(path)).awaitTermination()
+    model, path = stored_model(spark, tables, model_name), scratch_folder(spark, "verdicts")
+    serving.serve(backlog_run(spark), archived_topic(tables), model, to_table(path)).awaitTermination()
     return spark.read.schema(serving.VERDICT_SCHEMA).parquet(path)
 
 
 def stream_strict_predictions(spark: SparkSession, tables: str, model_name: str = ANALYSIS_MODEL) -> DataFrame:
     """Verdicts on whole frames only; every other message is quarantined instead of being called balanced."""
-    return strictly_served(spark, tables, _model(spark, tables, model_name))
-
-
-def strictly_served(spark: SparkSession, tables: str, model: Model | None) -> DataFrame:
-    """`stream_strict_predictions` for a model at hand."""
-    folder = scratch_folder(spark, "strict")
-    serving.serve_strictly(backlog_run(spark), _archive(tables), model, folder).awaitTermination()
-    return serving.strict_verdict_table(spark, folder).read().drop("batch_no")
+    return strictly_served(spark, tables, stored_model(spark, tables, model_name))
 
 
 def stream_verdict_windows(spark: SparkSession, tables: str, model_name: str = SERVED_MODEL) -> DataFrame:
     """Balanced, unbalanced and failed verdicts, and broken messages, per minute."""
-    model, path = _model(spark, tables, model_name), scratch_folder(spark, "minutes")
-    overviews.count_by_minute(backlog_run(spark), _archive(tables), model, path).awaitTermination()
+    model, path = stored_model(spark, tables, model_name), scratch_folder(spark, "minutes")
+    overviews.count_by_minute(backlog_run(spark), archived_topic(tables), model, path).awaitTermination()
     return overviews.minute_table(spark, path).read()
 
 
 def stream_unbalance_alarms(spark: SparkSession, tables: str, model_name: str = SERVED_MODEL) -> DataFrame:
     """Unbalanced verdicts that lie at most ten seconds apart, merged into single alarms."""
-    model, path = _model(spark, tables, model_name), scratch_folder(spark, "alarms")
-    overviews.track_alarms(backlog_run(spark), _archive(tables), model, path).awaitTermination()
+    model, path = stored_model(spark, tables, model_name), scratch_folder(spark, "alarms")
+    overviews.track_alarms(backlog_run(spark), archived_topic(tables), model, path).awaitTermination()
     return overviews.read_alarms(spark, path)
 
 
 def stream_latest_verdict(spark: SparkSession, tables: str, model_name: str = SERVED_MODEL) -> DataFrame:
     """The current-state table with the newest sound verdict of each partition."""
-    model, path = _model(spark, tables, model_name), scratch_folder(spark, "latest")
-    overviews.track_latest(backlog_run(spark), _archive(tables), model, path).awaitTermination()
+    model, path = stored_model(spark, tables, model_name), scratch_folder(spark, "latest")
+    overviews.track_latest(backlog_run(spark), archived_topic(tables), model, path).awaitTermination()
     return overviews.latest_table(spark, path).read()
 
 
 def stream_resent_frames(spark: SparkSession, tables: str) -> DataFrame:
     """One row per different message value, so that frames which a restarted sender repeats count once."""
     path = scratch_folder(spark, "copies")
-    overviews.track_copies(backlog_run(spark), _archive(tables), path).awaitTermination()
+    overviews.track_copies(backlog_run(spark), archived_topic(tables), path).awaitTermination()
     return overviews.copies_table(spark, path).read().drop("digest")
 
 
@@ -80,14 +72,6 @@ def stream_unfinished_frames(spark: SparkSession, tables: str) -> DataFrame:
 
 def stream_samples_to_verdicts(spark: SparkSession, tables: str, model_name: str = ANALYSIS_MODEL) -> DataFrame:
     """Live samples framed and scored in one stream."""
-    model, path = _model(spark, tables, model_name), scratch_folder(spark, "verdicts")
+    model, path = stored_model(spark, tables, model_name), scratch_folder(spark, "verdicts")
     frames.score_samples(backlog_run(spark), table_path(tables, "live_samples"), model, to_table(path)).awaitTermination()
     return spark.read.schema(f"{_FRAME_COLUMNS}, probability double, prediction int").parquet(path)
-
-
-def _archive(tables: str) -> FolderTopic:
-    return FolderTopic(table_path(tables, "frame_messages"))
-
-
-def _model(spark: SparkSession, tables: str, name: str) -> Model | None:
-    return Registry.from_tables(spark, tables).load(name)
