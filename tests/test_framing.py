@@ -86,6 +86,7 @@ def test_positions_count_each_key_from_zero(spark):
 
 @settings(max_examples=15, deadline=None, database=None)
 @given(st.lists(st.tuples(st.integers(1, 6), st.integers(0, 25)), max_size=25), st.integers(1, 4), st.integers(2, 20))
+@example([(1, 14), (1, 0), (3, 0), (3, 0), (1, 30), (1, 0)], 1, 10)
 def test_intervals_merge_across_any_span(spark, steps, max_gap, span):
     intervals, merged, end = [], [], -40
     for distance, length in steps:

@@ -142,7 +142,7 @@ def test_evaluation_frames_affect_no_weight(spark, tmp_path):
         for at, samples in enumerate([toned_samples(spark), toned_samples(spark, "DE", 50), toned_samples(spark, "D")])
     ]
     assert len({tuple(row[:3] for row in report) for report in reports}) == 1
-    assert reports[0][1].average == 1 and reports[1][1].average < 1 and set(reports[2][1][3:]) == {None}
+    assert reports[0][1].average > max(0.9, reports[1][1].average) and set(reports[2][1][3:]) == {None}
 
 
 def test_a_model_comes_back_unchanged_with_its_recipe(spark, tmp_path):

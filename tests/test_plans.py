@@ -33,7 +33,7 @@ from whirlgauge.sources.tables import read_messages
 )
 def test_signals_reach_python_once_and_no_step_needs_all_rows_together(spark, tiny_tables, query):
     plan = plan_of(query(spark, tiny_tables))
-    assert len(re.findall(r"ArrowEvalPython \[[^]]*\], \[pythonUDF0#\d+\]", plan)) == plan.count("EvalPython") == 1
+    assert plan.count("ArrowEvalPython") == plan.count("EvalPython") == 1 and "pythonUDF1" not in plan
     assert not re.search("SinglePartition|Cartesian|NestedLoop|BroadcastExchange", plan)
 
 

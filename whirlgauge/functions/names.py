@@ -1,8 +1,5 @@
 """What a recording's name says about it: `rig0002_3E` has unbalance level 3 and is meant for evaluation."""
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,9 +14,8 @@ def is_labelled(*purposes: str, levels=LEVELS) -> Column:
 
     Suffix tests are used instead of a pattern because they reach the scan and prune partitions.
     """
-    name = F.col("recording")
-    suffixes = [f"{level}{purpose}" for level in levels for purpose in purposes or PURPOSES]
-    return reduce(or_, (F.endswith(name, F.lit(suffix)) for suffix in suffixes))
+    suffixes = (f"{level}{purpose}" for level in levels for purpose in purposes or PURPOSES)
+    return F.expr(" OR ".join(f"endswith(recording, '{suffix}')" for suffix in suffixes))
 
 
 def label_columns() -> dict[str, Column]:

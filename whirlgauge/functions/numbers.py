@@ -16,11 +16,12 @@ def parse_number(text: Column) -> Column:
     return F.when(is_number(text), text.cast("double"))
 
 
-def is_finite(value: Column | str) -> Column:
-    """False for null, NaN and infinite values. Spark orders NaN above infinity, so one comparison covers both."""
-    return F.coalesce(F.abs(value) < float("inf"), F.lit(False))
+def finite_or_null(name: str) -> str:
+    """SQL for a column's finite values. Spark orders NaN above infinity, so one comparison rules out both."""
+    return f"if(abs({name}) < double('inf'), {name}, NULL)"
 
 
-def share(condition: Column) -> Column:
-    """Aggregate: the fraction of rows for which `condition` holds."""
-    return F.avg(condition.cast("double"))
+def all_finite(values: str) -> str:
+    """SQL for whether an array has values and all are finite. A search for NaN gives null if it meets a null."""
+    no_gaps = f"array_contains({values}, float('nan')) IS FALSE"
+    return f"(({no_gaps}) AND greatest(array_max({values}), -array_min({values})) < double('inf')) IS TRUE"

@@ -17,11 +17,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from whirlgauge.functions.signals import from_lists, to_lists
+from whirlgauge.functions.numbers import all_finite
+from whirlgauge.functions.signals import to_lists
 from whirlgauge.functions.spectra import CONCAT, INTERLEAVED
 from whirlgauge.models.model import Model, Scaler
 from whirlgauge.models.network import Network
-from whirlgauge.session import small_table
+from whirlgauge.session import in_parallel, small_table
 from whirlgauge.sources.files import child_names
 from whirlgauge.sources.tables import SCHEMAS, read_table
 from whirlgauge.spec import ONE_SECOND, FrameSpec
@@ -157,7 +158,7 @@ class Registry:
 
     def _has_scaler(self) -> str:
         sized = " AND ".join(f"array_size({name}) = {self.spec.n_features}" for name in ("centers", "scales"))
-        return f"({sized} AND {_all_finite('centers')} AND {_all_finite('scales')} AND array_min(scales) > 0) IS TRUE"
+        return f"({sized} AND {all_finite('centers')} AND {all_finite('scales')} AND array_min(scales) > 0) IS TRUE"
 
     def _shapes(self) -> DataFrame:
         per_layer = [
@@ -165,7 +166,7 @@ class Registry:
             "min(unit_no) = 0 AND max(unit_no) = count(*) - 1 AS is_numbered",
             "min(coalesce(array_size(weights), -1)) AS fewest_inputs",
             "max(coalesce(array_size(weights), -1)) AS most_inputs",
-            f"bool_and((abs(bias) < double('inf') AND {_all_finite('weights')}) IS TRUE) AS is_finite",
+            f"bool_and((abs(bias) < double('inf') AND {all_finite('weights')}) IS TRUE) AS is_finite",
         ]
         per_model = [
             "bool_and(is_numbered AND layer_no = place AND fewest_inputs = n_inputs AND most_inputs = n_inputs) AS fits",
@@ -196,17 +197,16 @@ class Registry:
         if not names:
             return []
         chosen = self.named(*names)
-        units = chosen.units.toArrow().sort_by("unit_no")
-        entries = sorted(chosen.entries.collect(), key=lambda entry: entry.model_name)
+        units, entries = in_parallel(self.units.sparkSession, DataFrame.toArrow, [chosen.units, chosen.entries])
         return [
             Model(
-                entry.model_name,
-                _network(units.filter(pc.field("model_name") == entry.model_name), self.spec.n_features),
-                entry.layout,
-                Scaler(np.array(entry.centers), np.array(entry.scales)) if entry.layout == CONCAT else None,
+                entry["model_name"],
+                _network(units, entry["model_name"], self.spec.n_features),
+                entry["layout"],
+                Scaler(np.array(entry["centers"]), np.array(entry["scales"])) if entry["layout"] == CONCAT else None,
                 self.spec,
             )
-            for entry in entries
+            for entry in entries.sort_by("model_name").to_pylist()
         ]
 
 
@@ -227,17 +227,14 @@ def load_model(spark: SparkSession, folder: str, name: str) -> Model | None:
         return None
 
 
-def _all_finite(values: str) -> str:
-    return f"forall({values}, value -> abs(value) < double('inf'))"
-
-
-def _network(units: pa.Table, n_features: int) -> Network:
-    layer_nos = units["layer_no"].to_numpy()
-    network = Network.zeros((n_features, *np.bincount(layer_nos).tolist()), np.float32)
-    for layer_no, (weights, biases) in enumerate(network.layers()):
-        layer = units.filter(layer_nos == layer_no)
-        weights[:] = from_lists(layer["weights"].combine_chunks(), weights.shape[1])
-        biases[:] = layer["bias"].to_numpy()
+def _network(units: pa.Table, name: str, n_features: int) -> Network:
+    rows = np.flatnonzero(pc.equal(units["model_name"], name))
+    layer_nos, unit_nos, biases = (units[column].to_numpy() for column in ("layer_no", "unit_no", "bias"))
+    network = Network.zeros((n_features, *np.bincount(layer_nos[rows]).tolist()), np.float32)
+    layers, weights = network.layers(), units["weights"]
+    for row in rows:
+        layer_weights, layer_biases = layers[layer_nos[row]]
+        layer_weights[unit_nos[row]], layer_biases[unit_nos[row]] = weights[row].values, biases[row]
     return network
 
 

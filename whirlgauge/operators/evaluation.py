@@ -11,7 +11,6 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from whirlgauge.functions.numbers import share
 from whirlgauge.functions.spectra import CONCAT, INTERLEAVED
 from whirlgauge.functions.verdicts import caption, cross_entropy, prediction, probability, reaches
 from whirlgauge.models.model import Model
@@ -145,15 +144,15 @@ def layout_mismatch(frames: DataFrame, registry: Registry) -> DataFrame:
         own, mismatched = (prediction(probability(F.expr(f"logits[model_no + {at}]"))) for at in (0, len(models)))
         return per_model(scored, models).select("model_name", "label", own.alias("own"), mismatched.alias("mismatched"))
 
+    totals = [
+        "count(*) AS n_frames",
+        "avg(int(own = label)) AS own_accuracy",
+        "avg(int(mismatched = label)) AS mismatched_accuracy",
+        "count_if(own < mismatched) AS n_to_unbalanced",
+        "count_if(own > mismatched) AS n_to_balanced",
+    ]
     verdicts = for_model_groups(frames, registry.of_layout(CONCAT), score_both_ways)
-    own, mismatched, label = F.col("own"), F.col("mismatched"), F.col("label")
-    return verdicts.groupBy("model_name").agg(
-        F.count("*").alias("n_frames"),
-        share(own == label).alias("own_accuracy"),
-        share(mismatched == label).alias("mismatched_accuracy"),
-        F.count_if(own < mismatched).alias("n_to_unbalanced"),
-        F.count_if(own > mismatched).alias("n_to_balanced"),
-    )
+    return verdicts.groupBy("model_name").agg(*map(F.expr, totals))
 
 
 def agreement(scores: DataFrame, item: Sequence[str]) -> DataFrame:

@@ -28,10 +28,11 @@ def merge_within(intervals: DataFrame, keys: Sequence[str], max_gap: int, totals
 def merge_intervals(intervals: DataFrame, keys: Sequence[str], max_gap: int, totals: Totals, span: int) -> DataFrame:
     """Like `merge_within`, for keys of any size whose intervals do not overlap.
 
-    Intervals are first merged inside spans of `span` units. Only the stretches that come within `max_gap` of a
-    span's border, two per span at most, go on to meet those of the key's other spans.
+    Intervals are first merged with those that start in the same span of `span` units. Only the first and the last
+    stretch of a span can have a neighbour elsewhere, so only they go on to meet those of the key's other spans.
     """
-    spanned = intervals.withColumn("_span", F.expr(f"start - pmod(start, {span})"))
-    inner_span = F.expr(f"CASE WHEN start - _span >= {max_gap} AND `end` - _span < {span - max_gap} THEN _span END")
-    local = merge_within(spanned, [*keys, "_span"], max_gap, totals).withColumn("_span", inner_span)
-    return merge_within(local, [*keys, "_span"], max_gap, totals).drop("_span")
+    in_span = [*keys, "_span"]
+    local = merge_within(intervals.withColumn("_span", F.expr(f"start - pmod(start, {span})")), in_span, max_gap, totals)
+    in_order = Window.partitionBy(*in_span).orderBy("start")
+    is_inner = F.lag("start").over(in_order).isNotNull() & F.lead("start").over(in_order).isNotNull()
+    return merge_within(local.withColumn("_span", F.when(is_inner, F.col("_span"))), in_span, max_gap, totals).drop("_span")

@@ -1,11 +1,9 @@
 """Frame messages: a frame as a JSON array with one object per sample. Both directions use Spark's own JSON codec."""
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from whirlgauge.functions.numbers import all_finite
 from whirlgauge.functions.signals import fit_length, unpack_ids, unpack_samples
 from whirlgauge.spec import EXTERNAL_NAMES, MEASUREMENTS, ONE_SECOND, FrameSpec
 
@@ -25,7 +23,9 @@ SOUND = (SHORT, LONG, OK)
 # The only strings that count as a value.
 NONFINITE_WORDS = ("NaN", "Infinity", "-Infinity")
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_TEXT = "try_validate_utf8(string(msg_value))"
+_IS_LONE_OBJECT = r"startswith(trim(LEADING ' \t\r\n' FROM string(msg_value)), '{')"
+_STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _SENT_TYPE = "array<struct<{}: bigint, {}>>".format(
     EXTERNAL_NAMES["sample_id"], ", ".join(f"{EXTERNAL_NAMES[name]}: double" for name in MEASUREMENTS)
 )
@@ -58,28 +58,23 @@ def decode(messages: DataFrame, spec: FrameSpec = ONE_SECOND) -> DataFrame:
     within a frame's length; fewer, more or exactly as many samples as a frame has. No value makes the query fail.
     """
     keys = [EXTERNAL_NAMES[name] for name in spec.channels]
-    channels = [F.col(name) for name in spec.channels]
-    text, numbers, n_samples = F.expr("try_validate_utf8(CAST(msg_value AS STRING))"), F.col("_numbers"), F.col("n_samples")
-
-    # Standard JSON parsing leaves the words null, so the few messages with a null are read again, as text.
-    words = F.from_json(text, _samples_type(keys, "string"))
-    mended = F.zip_with(numbers, words, lambda number, word: _with_words(number, word, keys))
-    samples = F.when(_any(_has_null(numbers[key]) for key in keys), mended).otherwise(numbers)
-    status = (
-        F.when(n_samples.isNull(), UNREADABLE)
-        .when(n_samples == 0, EMPTY)
-        .when(_any(map(_has_null, channels)), INCOMPLETE)
-        .when(_any(_has_nonfinite(name, spec.length) for name in spec.channels), NONFINITE)
-        .when(n_samples < spec.length, SHORT)
-        .when(n_samples > spec.length, LONG)
-        .otherwise(OK)
+    status = f"""CASE
+        WHEN n_samples IS NULL THEN '{UNREADABLE}'
+        WHEN n_samples = 0 THEN '{EMPTY}'
+        WHEN {" OR ".join(map(_has_null, spec.channels))} THEN '{INCOMPLETE}'
+        WHEN NOT ({" AND ".join(all_finite(f"slice({name}, 1, {spec.length})") for name in spec.channels)})
+            THEN '{NONFINITE}'
+        WHEN n_samples < {spec.length} THEN '{SHORT}'
+        WHEN n_samples > {spec.length} THEN '{LONG}'
+        ELSE '{OK}' END"""
+    channels = (f"_samples.{key} AS {name}" for key, name in zip(keys, spec.channels, strict=True))
+    return (
+        messages.selectExpr("*", _once(_wrapped_items(keys), "_items"))
+        .selectExpr("* EXCEPT (_items)", _once(_samples(keys), "_samples"))
+        .selectExpr("* EXCEPT (_samples)", "array_size(_samples) AS n_samples", *channels)
+        .selectExpr("*", _once(status, "status"))
     )
 
-    parsed = _settled(_settled(messages, "_numbers", _parse(text, _samples_type(keys, "float"))), "_samples", samples)
-    arrays = (f"_samples.{key} AS {name}" for key, name in zip(keys, spec.channels, strict=True))
-    unpacked = parsed.selectExpr("*", "array_size(_samples) AS n_samples", *arrays).drop("_numbers", "_samples")
-    return _settled(unpacked, "status", status)
-
 
 def fitted_signal(statuses: tuple[str, ...], spec: FrameSpec = ONE_SECOND) -> list[Column]:
     """The channels of a decoded message, cut or padded to a frame; null unless it has one of `statuses`."""
@@ -93,47 +88,33 @@ def signal_or_silence(spec: FrameSpec = ONE_SECOND) -> list[Column]:
     return [F.coalesce(channel, silence) for channel in fitted_signal((*SOUND, NONFINITE), spec)]
 
 
-def _parse(text: Column, samples_type: str) -> Column:
-    """Parse `text` as the first of two list items, because `from_json` ignores whatever follows a complete value."""
-
-    def parse(value: Column) -> Column:
-        is_lone = value.rlike(r"\A[ \t\r\n]*\{")
-        wrapped = F.when(is_lone, F.concat(F.lit("[["), value, F.lit("],[]]")))
-        items = F.from_json(
-            wrapped.otherwise(F.concat(F.lit("["), value, F.lit(",[]]"))), f"array<{samples_type}>", _STANDARD_JSON
-        )
-        return _let(items, lambda got: F.when((F.size(got) == 2) & ((F.size(got[0]) == 1) | ~is_lone), got[0]))
-
-    return _let(text, parse)
+def _once(expression: str, name: str) -> str:
+    """Add a costly column through a generator, below which Catalyst pushes no filter and so copies no expression."""
+    return f"explode_outer(array({expression})) AS {name}"
 
 
-def _let(value: Column, body) -> Column:
-    """`body(value)`, with `value` computed once however often `body` uses it."""
-    return F.transform(F.array(value), body)[0]
+def _wrapped_items(keys: list[str]) -> str:
+    """Parse the value as the first of two list items, because `from_json` ignores what follows a complete value."""
+    wrapped = f"concat(if({_IS_LONE_OBJECT}, '[[', '['), {_TEXT}, if({_IS_LONE_OBJECT}, '],[]]', ',[]]'))"
+    return f"from_json({wrapped}, 'array<{_samples_type(keys, 'float')}>', {_STANDARD_JSON})"
 
 
-def _settled(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column through a generator, below which Catalyst pushes no filter and so copies no expression."""
-    return rows.withColumn(name, F.explode_outer(F.array(value)))
+def _samples(keys: list[str]) -> str:
+    """The samples among `_wrapped_items`. Standard JSON leaves the words null, so a message with a null is read again."""
+    words = ", ".join(f"'{word}'" for word in NONFINITE_WORDS)
+    fields = ", ".join(f"coalesce(number.{key}, if(word.{key} IN ({words}), float(word.{key}), NULL)) AS {key}" for key in keys)
+    as_text = f"from_json({_TEXT}, '{_samples_type(keys, 'string')}')"
+    return f"""CASE
+        WHEN array_size(_items) != 2 OR ({_IS_LONE_OBJECT} AND array_size(_items[0]) != 1) THEN NULL
+        WHEN {" OR ".join(_has_null(f"_items[0].{key}") for key in keys)}
+            THEN zip_with(_items[0], {as_text}, (number, word) -> struct({fields}))
+        ELSE _items[0] END"""
 
 
 def _samples_type(keys: list[str], value_type: str) -> str:
     return "array<struct<{}>>".format(", ".join(f"{key}: {value_type}" for key in keys))
 
 
-def _with_words(number: Column, word: Column, keys: list[str]) -> Column:
-    spelled = {key: F.when(word[key].isin(*NONFINITE_WORDS), word[key].cast("float")) for key in keys}
-    return F.struct(*(F.coalesce(number[key], spelled[key]).alias(key) for key in keys))
-
-
-def _has_null(values: Column) -> Column:
-    return F.exists(values, F.isnull)
-
-
-def _has_nonfinite(channel: str, length: int) -> Column:
-    kept = f"slice({channel}, 1, {length})"
-    return F.expr(f"greatest(array_max({kept}), -array_min({kept})) >= float('inf')")
-
-
-def _any(conditions) -> Column:
-    return reduce(or_, conditions)
+def _has_null(values: str) -> str:
+    """The search is compiled code and settles the usual case; the lambda is interpreted."""
+    return f"(array_contains({values}, float('nan')) IS NOT FALSE AND exists({values}, value -> value IS NULL))"

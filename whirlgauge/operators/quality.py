@@ -7,12 +7,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from whirlgauge.functions.numbers import finite_or_null
 from whirlgauge.operators.blocks import BLOCK_IDS, SortedBlocks, map_sorted_blocks
 from whirlgauge.operators.intervals import merge_intervals
 from whirlgauge.spec import CHANNELS, MEASUREMENTS, ONE_SECOND, FrameSpec
 
 MIN_STUCK_SAMPLES = 64
 
+# Sketch sizes. Percentiles are within 0.04% of their rank, and distinct counts within 1%, 99 times in 100.
+KLL_SIZE = 8192
+HLL_BITS = 16
+
 
 def sensor_faults(samples: DataFrame, channels: Sequence[str] = CHANNELS, min_stuck: int = MIN_STUCK_SAMPLES) -> DataFrame:
     """The stretches in which a channel is `missing` (null, NaN or infinite) or `stuck` at one value.
@@ -59,17 +64,20 @@ def id_gaps(samples: DataFrame, spec: FrameSpec = ONE_SECOND) -> DataFrame:
     )
 
 
-def measurement_profile(samples: DataFrame, columns: Sequence[str] = MEASUREMENTS, accuracy: int = 2000) -> DataFrame:
-    """Per recording and measurement: exact counts and extremes, and percentiles off by at most one rank in `accuracy`."""
-    finite = samples.selectExpr("recording", *(f"if(abs({name}) < double('inf'), {name}, NULL) AS {name}" for name in columns))
+def measurement_profile(samples: DataFrame, columns: Sequence[str] = MEASUREMENTS) -> DataFrame:
+    """Per recording and measurement: exact counts and extremes of the finite values, and sketched percentiles."""
+    finite = samples.selectExpr("recording", *(f"{finite_or_null(name)} AS {name}" for name in columns))
     profiles = ", ".join(
         f"""struct('{name}' AS measurement, count({name}) AS n_finite, count(*) - count({name}) AS n_missing,
-            min({name}) AS min_value, max({name}) AS max_value,
-            percentile_approx({name}, array(0.05, 0.5, 0.95), {accuracy}) AS quantiles)"""
+            min({name}) AS min_value, max({name}) AS max_value, kll_sketch_agg_double({name}, {KLL_SIZE}) AS sketch)"""
         for name in columns
     )
-    rows = finite.groupBy("recording").agg(F.expr(f"array({profiles}) AS profiles")).select("recording", F.inline("profiles"))
-    return rows.selectExpr("* EXCEPT (quantiles)", "quantiles[0] AS q05", "quantiles[1] AS q50", "quantiles[2] AS q95")
+    percentiles = (
+        f"if(n_finite > 0, kll_sketch_get_quantile_double(sketch, {pct / 100}D), NULL) AS q{pct:02d}"
+        for pct in (5, 50, 95)
+    )
+    recordings = finite.groupBy("recording").agg(F.expr(f"array({profiles}) AS profiles"))
+    return recordings.select("recording", F.inline("profiles")).selectExpr("* EXCEPT (sketch)", *percentiles)
 
 
 def hourly_traffic(messages: DataFrame) -> DataFrame:
@@ -77,10 +85,12 @@ def hourly_traffic(messages: DataFrame) -> DataFrame:
     totals = [
         "count(*) AS n_messages",
         "sum(length(msg_value)) AS n_bytes",
-        "least(count(*), greatest(1, hll_sketch_estimate(hll_sketch_agg(xxhash64(msg_value), 16)))) AS n_distinct",
+        f"least(count(*), hll_sketch_estimate(hll_sketch_agg(xxhash64(msg_value), {HLL_BITS}))) AS n_distinct",
     ]
-    hours = messages.where("length(msg_value) > 0").groupBy(F.window("kafka_timestamp", "1 hour")).agg(*map(F.expr, totals))
-    return hours.selectExpr("window.start AS hour_start", "* EXCEPT (window)", "1 - n_distinct / n_messages AS resent_share")
+    hours = messages.where("length(msg_value) > 0").groupBy(F.window("kafka_timestamp", "1 hour"))
+    return hours.agg(*map(F.expr, totals)).selectExpr(
+        "window.start AS hour_start", "* EXCEPT (window)", "1 - n_distinct / n_messages AS resent_share"
+    )
 
 
 def _runs(blocks: SortedBlocks, channel_at: int, min_stuck: int) -> pa.RecordBatch:

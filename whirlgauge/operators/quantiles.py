@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from whirlgauge.functions.signals import from_lists
 from whirlgauge.operators.blocks import rebatch
@@ -45,7 +46,9 @@ def exact_quantiles(
             for bracket_no, (low, high) in enumerate(zip(lows, highs, strict=True)):
                 yield _within(bins, bracket_no, low, high)
 
-    schema = "bin_no int, bracket_no int, low double, high double, n_up_to_low bigint, inside array<double>"
+    # An array that is declared free of nulls is sorted as plain numbers, several times faster.
+    schema = StructType.fromDDL("bin_no int, bracket_no int, low double, high double, n_up_to_low bigint")
+    schema.add("inside", ArrayType(DoubleType(), containsNull=False))
     totals = [
         "max(low) AS low",
         "max(high) AS high",

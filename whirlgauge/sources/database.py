@@ -13,6 +13,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from whirlgauge.functions.numbers import finite_or_null
 from whirlgauge.session import checkpoint, in_parallel, small_table
 from whirlgauge.sources.tables import SCHEMAS
 from whirlgauge.spec import EXTERNAL_NAMES, MEASUREMENTS
@@ -35,7 +36,7 @@ class Database:
 
     def append(self, samples: DataFrame, table: str) -> None:
         """Append samples in batches, creating the table if needed. A column cannot hold NaN or infinity: they become null."""
-        values = (f"if(abs({name}) < double('inf'), {name}, NULL) AS {EXTERNAL_NAMES[name]}" for name in MEASUREMENTS)
+        values = (f"{finite_or_null(name)} AS {EXTERNAL_NAMES[name]}" for name in MEASUREMENTS)
         writer = self._connect(samples.selectExpr(f"sample_id AS {_ID}", *values).write, batchsize=BATCH_ROWS)
         writer.option("dbtable", self._quoted(table)).mode("append").save()
 
