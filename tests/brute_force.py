@@ -62,8 +62,8 @@ def frames_of(samples, length: int = N, channels=CHANNELS) -> list[Frame]:
         for frame_id in range(len(rows) // length):
             part = rows.iloc[frame_id * length : (frame_id + 1) * length]
             sendable = np.isfinite(part[["v_in", "measured_rpm", *CHANNELS]].to_numpy()).all()
-            signal = part[list(channels)].to_numpy().T
-            frames.append(Frame(recording, frame_id, part.sample_id.to_numpy(), signal, part.measured_rpm.to_numpy(), sendable))
+            ids, signal = part.sample_id.to_numpy(), part[list(channels)].to_numpy().T
+            frames.append(Frame(recording, frame_id, ids, signal, part.measured_rpm.to_numpy(), sendable))
     return frames
 
 
@@ -90,7 +90,8 @@ def concat_features(signal: np.ndarray) -> np.ndarray:
 
 
 def channel_spectra(signal: np.ndarray) -> np.ndarray:
-    return np.array([np.abs(np.fft.fft(x))[: N // 2] if np.isfinite(x).all() else np.full(N // 2, np.nan) for x in signal])
+    spectra = [np.abs(np.fft.fft(x)) if np.isfinite(x).all() else np.full(N, np.nan) for x in signal]
+    return np.array(spectra)[:, : N // 2]
 
 
 def interleaved_features(signal: np.ndarray) -> np.ndarray:
@@ -137,7 +138,8 @@ def read_payload(value: bytes | None) -> SimpleNamespace:
         return SimpleNamespace(status="incomplete" if samples else "empty", samples=samples, signal=signal)
     signal[:, : len(samples)] = np.array(samples[:N]).T
     by_length = "short" if len(samples) < N else "long" if len(samples) > N else "ok"
-    return SimpleNamespace(status=by_length if np.isfinite(signal).all() else "nonfinite", samples=samples, signal=signal)
+    status = by_length if np.isfinite(signal).all() else "nonfinite"
+    return SimpleNamespace(status=status, samples=samples, signal=signal)
 
 
 @cache
@@ -196,6 +198,12 @@ def model_named(tables: str, name: str) -> StoredModel | None:
     return next((model for model in usable_models(tables) if model.name == name), None)
 
 
+def scaler_named(tables: str, name: str) -> StoredModel | None:
+    """The entry of that name as a model without layers, if its scaler is sound."""
+    entries = [row for row in rows_of(tables, "saved_models") if row.model_name == name and _has_scaler(row)]
+    return StoredModel(name, entries[0], []) if entries else None
+
+
 def served_prediction(tables: str, message, model_name: str = "served") -> int:
     model = model_named(tables, model_name)
     return int(model.chance(message.signal) >= 0.5) if model else -1
@@ -207,7 +215,7 @@ def verdict(model: StoredModel | None, signal: np.ndarray | None) -> tuple[float
     return model.chance(signal), int(model.chance(signal) >= 0.5)
 
 
-def whole_set_adam(layers, inputs: np.ndarray, labels: np.ndarray, n_steps: int) -> tuple[list[np.ndarray], list[float]]:
+def whole_set_adam(layers, inputs: np.ndarray, labels: np.ndarray, n_steps: int) -> tuple[list, list[float]]:
     """Textbook Adam on the mean cross-entropy. Returns weights and biases in turn, and the loss at every step."""
     values = [array.copy() for layer in layers for array in layer]
     first, second, losses = [0 * value for value in values], [0 * value for value in values], []
@@ -234,15 +242,18 @@ def _all_finite(values) -> bool:
     return all(value is not None and isfinite(value) for value in values)
 
 
+def _has_scaler(entry) -> bool:
+    parts = (entry.centers or [], entry.scales or [])
+    return all(len(part) == N // 2 and _all_finite(part) for part in parts) and min(entry.scales) > 0
+
+
 def _checked(name: str, entry, units) -> StoredModel | str:
     if entry is None:
         return "no_entry"
     if entry.layout not in ("concat", "interleaved"):
         return "bad_layout"
-    if entry.layout == "concat":
-        scaler = (entry.centers or [], entry.scales or [])
-        if any(len(part) != N // 2 or not _all_finite(part) for part in scaler) or min(entry.scales) <= 0:
-            return "bad_scaler"
+    if entry.layout == "concat" and not _has_scaler(entry):
+        return "bad_scaler"
     in_order = sorted(units, key=lambda unit: (unit.layer_no, unit.unit_no))
     layers = {layer_no: list(its) for layer_no, its in groupby(in_order, lambda unit: unit.layer_no)}
     if not layers or list(layers) != list(range(entry.hidden_layers + 1)) or len(layers[entry.hidden_layers]) != 1:
@@ -253,5 +264,5 @@ def _checked(name: str, entry, units) -> StoredModel | str:
             return "bad_shape"
     if not all(_all_finite([unit.bias, *unit.weights]) for unit in units):
         return "bad_weights"
-    arrays = [(np.array([unit.weights for unit in its]), np.array([unit.bias for unit in its])) for its in layers.values()]
+    arrays = [(np.array([u.weights for u in its]), np.array([u.bias for u in its])) for its in layers.values()]
     return StoredModel(name, entry, arrays)

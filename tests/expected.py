@@ -35,7 +35,7 @@ def robust_scaler_fit(tables):
 
 
 def robust_scale(tables):
-    model = model_named(tables, "depth_2")
+    model = brute.scaler_named(tables, "depth_2")
     frames = clean_frames(tables) if model else []
     return [(*frame.key, *bin) for frame in frames for bin in enumerate(model.inputs(frame.signal).tolist())]
 
@@ -51,7 +51,7 @@ def rotation_amplitude(tables):
 
 def mean_spectrum_by_level(tables):
     levels = grouped(clean_frames(tables, "[0-4][DE]"), lambda frame: frame.level)
-    means = {level: np.mean([brute.channel_spectra(f.signal) for f in frames], axis=0) for level, frames in levels.items()}
+    means = {level: np.mean([brute.channel_spectra(f.signal) for f in its], axis=0) for level, its in levels.items()}
     for level, mean in means.items():
         for (channel, no), value in np.ndenumerate(mean):
             if no:
@@ -90,7 +90,9 @@ def message_status(tables):
 
 
 def decode_messages(tables):
-    return [(*m.key, pos, m.kafka_timestamp, *sample) for m in messages(tables) for pos, sample in enumerate(m.samples or [])]
+    for message in messages(tables):
+        for pos, sample in enumerate(message.samples or []):
+            yield *message.key, pos, message.kafka_timestamp, *sample
 
 
 def fit_frame_length(tables):
@@ -104,7 +106,7 @@ def serving_features(tables):
 
 
 def feature_drift(tables):
-    if model := model_named(tables, "depth_2"):
+    if model := brute.scaler_named(tables, "depth_2"):
         values = np.array([model.inputs(message.signal) for message in messages(tables) if message.status == "ok"])
         for no in range(1, N // 2):
             yield no, len(values), np.median(values[:, no]), np.mean(np.abs(values[:, no]) > 1)
@@ -192,12 +194,14 @@ def model_mean_accuracy(tables):
 def recording_accuracy(tables):
     for model in usable_models(tables):
         for recording, frames in grouped(clean_frames(tables, "[0-4]E"), lambda frame: frame.recording).items():
-            yield model.name, recording, frames[0].level, len(frames), sum(map(model.predicts, frames)), model.accuracy(frames)
+            n_unbalanced = sum(map(model.predicts, frames))
+            yield model.name, recording, frames[0].level, len(frames), n_unbalanced, model.accuracy(frames)
 
 
 def accuracy_by_speed(tables):
     cells = grouped(clean_frames(tables, "[0-4]E"), lambda f: (f.level, int(f.speed // 200 * 200) if f.speed else -1))
-    return [(m.name, *cell, len(frames), m.accuracy(frames)) for m in usable_models(tables) for cell, frames in cells.items()]
+    for model in usable_models(tables):
+        yield from ((model.name, *cell, len(frames), model.accuracy(frames)) for cell, frames in cells.items())
 
 
 def validation_loss(tables):
@@ -251,7 +255,8 @@ def fine_tune_saved_model(tables):
 
 
 def serve_predictions(tables):
-    return [(*message.key, message.kafka_timestamp, brute.served_prediction(tables, message)) for message in messages(tables)]
+    for message in messages(tables):
+        yield *message.key, message.kafka_timestamp, brute.served_prediction(tables, message)
 
 
 def stream_strict_predictions(tables):
@@ -281,7 +286,8 @@ def stream_unbalance_alarms(tables):
 
 
 def stream_latest_verdict(tables):
-    for its in grouped((m for m in messages(tables) if m.status == "ok"), lambda message: message.partition_no).values():
+    whole = [message for message in messages(tables) if message.status == "ok"]
+    for its in grouped(whole, lambda message: message.partition_no).values():
         newest = max(its, key=lambda message: (message.kafka_timestamp, message.offset_no))
         n_unbalanced = sum(brute.served_prediction(tables, message) == 1 for message in its)
         yield *newest.key, newest.kafka_timestamp, brute.served_prediction(tables, newest), len(its), n_unbalanced

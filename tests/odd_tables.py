@@ -43,7 +43,7 @@ ODD_FIELDS = [
     *[" 6 ", "\t-2\v", "+.5", "5.", "3e-4", "-8E+3", "NaN", "nan", "-infinity", "+Infinity", "1e999", "-0", "007"],
     *["", " ", ".", "-", "e5", "1e", "1d", "2f", "0x1p3", "1_000", "inf", "-NaN", "1 2", "1.2.3", "--1", "1\r2"],
     *['"1"', '" 2 "', '""3""', '"', ' "4"', "\N{MINUS SIGN}1", "\N{NO-BREAK SPACE}1", "\N{FULLWIDTH DIGIT FOUR}"],
-    *["1\N{LINE SEPARATOR}", "1\x85", "1\x00", "1\x1f", f"{BOM}1"],
+    *["1\N{LINE SEPARATOR}", "1\x85", "1\x00", "1\x1f", f"{BOM}1", "1\r", '"1"\r'],
 ]
 
 _SAMPLE = '{"Vibration_1":1,"Vibration_2":2,"Vibration_3":3}'
@@ -82,6 +82,10 @@ def write_rows(path, table: str, rows) -> None:
     pq.write_table(pa.Table.from_pylist(records, schema), path, row_group_size=len(records) // 3 + 1)
 
 
+def after_midnight(seconds: float) -> datetime:
+    return MIDNIGHT + timedelta(seconds=seconds)
+
+
 def measurements(rng, n_samples: int, level: int = 0, rpm: float | None = 1500.0) -> list[list]:
     tone = 0.02 * level * np.sin(2 * np.pi * 25 * np.arange(n_samples) / N)
     channels = np.round(rng.normal(0, 0.01 * (1 + level), (n_samples, 3)) + tone[:, None], 3)
@@ -133,7 +137,7 @@ def _live_samples(rng) -> list[tuple]:
     values[N + 1][2], values[N + 2][3], values[3][0] = None, nan, None
     delays = {17: 60.0, N + 17: 60.000001, 2 * N + 40: -90.0, 4 * N + 1: 600.0}
     rows = [
-        ("rig a", seq, MIDNIGHT + timedelta(seconds=seq // N + delays.get(seq, 0)), *row)
+        ("rig a", seq, after_midnight(seq // N + delays.get(seq, 0)), *row)
         for seq, row in enumerate(values)
         if seq != 3 * N + 8
     ]
@@ -167,13 +171,13 @@ def _frame_messages(rng) -> list[tuple]:
     long[N][2], spoiled[N - 1][4] = "NaN", "Infinity"
     others = [None, b"\xff\xfe\x80", payload(long), payload(spoiled), payload(long[: N - 1]), shaking[:9000]]
     others += [payload([*long[:N], [1, 1, 1, None, 1]]), *(text.encode() for text in ODD_PAYLOADS)]
-    rows = [(at % 2, 3 * at, MIDNIGHT + timedelta(seconds=7 * at - 120), None, value) for at, value in enumerate(others)]
+    rows = [(at % 2, 3 * at, after_midnight(7 * at - 120), None, value) for at, value in enumerate(others)]
 
     # Gaps of exactly ten seconds and of a microsecond more, across midnight, with a tie and a late arrival.
     for at, seconds in enumerate([-15, -5, 5, 15.000001, 15.000001, 60, 60, -25]):
-        rows.append((5, 2**31 + at, MIDNIGHT + timedelta(seconds=seconds), b"key", calm if at == 6 else shaking))
+        rows.append((5, 2**31 + at, after_midnight(seconds), b"key", calm if at == 6 else shaking))
     fresh = (payload(measurements(rng, N, level)) for level in (0, 1, 4))
-    return rows + [(0, 1000 + at, MIDNIGHT - timedelta(seconds=25), b"", value) for at, value in enumerate([shaking, *fresh])]
+    return rows + [(0, 1000 + at, after_midnight(-25), b"", value) for at, value in enumerate([shaking, *fresh])]
 
 
 def _training_log() -> list[tuple]:

@@ -31,10 +31,11 @@ def verdict_counts(rows) -> dict:
 
 def test_loaded_recordings_are_published_served_and_rescored(spark, work, tmp_path, capsys):
     shared = f"--topic-folder {tmp_path}/topic --models {work}/models --model depth_1"
+    backlog = "--until-caught-up --per-batch 0"
     run(f"publish {tmp_path}/state --loaded {work}/samples --topic-folder {tmp_path}/topic")
-    run(f"serve {shared} --checkpoint {tmp_path}/a --until-caught-up --per-batch 0 --output {tmp_path}/out --format json")
-    run(f"serve {shared} --checkpoint {tmp_path}/b --until-caught-up --per-batch 0 --strict {tmp_path}/strict")
-    run(f"monitor {shared} --checkpoint {tmp_path}/c --until-caught-up --per-batch 0")
+    run(f"serve {shared} --checkpoint {tmp_path}/a {backlog} --output {tmp_path}/out --format json")
+    run(f"serve {shared} --checkpoint {tmp_path}/b {backlog} --strict {tmp_path}/strict")
+    run(f"monitor {shared} --checkpoint {tmp_path}/c {backlog}")
     run(f"rescore {tmp_path}/merged {shared}")
     assert spark.read.parquet(f"{work}/rejected").count() == 4
     assert verdict_counts(spark.read.json(f"{tmp_path}/out")) == {0: 8, 1: 9}
@@ -47,7 +48,8 @@ def test_recordings_pass_through_a_database(spark, work, tmp_path):
     run(f"watch {work}/csv {tmp_path}/samples --checkpoint {tmp_path}/checkpoint --until-caught-up")
     with embedded_database(spark) as database:
         run(f"export {tmp_path}/samples {database.url} --jdbc-settings {tmp_path}/jdbc")
-        run(f"publish {tmp_path}/state --database {database.url} --tables 0E.csv 4E.csv --topic-folder {tmp_path}/topic")
+        source = f"--database {database.url} --tables 0E.csv 4E.csv"
+        run(f"publish {tmp_path}/state {source} --topic-folder {tmp_path}/topic")
     assert spark.read.parquet(f"{tmp_path}/topic/*").count() == 5
 
 

@@ -7,7 +7,7 @@ from whirlgauge.functions.verdicts import verdict_columns
 from whirlgauge.operators import evaluation
 from whirlgauge.session import small_table
 
-SCORES = "model_name string, hidden_layers bigint, recording string, frame_id bigint, level int, label int, logit double"
+SCORES = "model_name string, hidden_layers long, recording string, frame_id long, level int, label int, logit double"
 
 
 def scores(spark, logits_by_level: dict[int, list[float]]):
@@ -20,7 +20,8 @@ def scores(spark, logits_by_level: dict[int, list[float]]):
 
 
 def test_a_pair_pools_its_frames_and_takes_the_given_factors(spark):
-    pairs = evaluation.pair_accuracy(scores(spark, {0: [-1] * 8 + [1] * 2, 1: [1] * 27 + [-1] * 3, 3: [1] * 10}), {1: 45})
+    logits = {0: [-1] * 8 + [1] * 2, 1: [1] * 27 + [-1] * 3, 3: [1] * 10}
+    pairs = evaluation.pair_accuracy(scores(spark, logits), {1: 45})
     assert_same_rows(pairs, [("m", 2, 1, "0E+1E", 45, 40, 0.875), ("m", 2, 3, "0E+3E", None, 20, 0.9)])
 
 
@@ -43,5 +44,6 @@ def test_a_probability_on_the_threshold_is_flagged(spark):
 
 def test_the_mean_accuracy_is_not_weighted(spark):
     rows = [("m", 2, accuracy) for accuracy in (0.5, 0.75, 1.0, 1.0)]
-    means = evaluation.mean_accuracy(small_table(spark, "model_name string, hidden_layers long, accuracy double", rows), "pairs")
+    accuracies = small_table(spark, "model_name string, hidden_layers long, accuracy double", rows)
+    means = evaluation.mean_accuracy(accuracies, "pairs")
     assert_same_rows(means, [("m", "pairs", 2, 81.25, "2 hidden FC layers, mean: 81.2%")])

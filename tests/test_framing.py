@@ -25,7 +25,8 @@ ids_near_borders = st.builds(lambda block, offset: block * BLOCK_IDS + offset, s
 
 @pytest.mark.parametrize(("n_samples", "n_frames"), [(0, 0), (3, 0), (4, 1), (5, 1), (11, 2)])
 def test_the_tail_is_no_frame(spark, n_samples, n_frames):
-    assert whole_frames(small_table(spark, SAMPLES, [("r", at, 0.0) for at in range(n_samples)]), FOUR).count() == n_frames
+    samples = small_table(spark, SAMPLES, [("r", at, 0.0) for at in range(n_samples)])
+    assert whole_frames(samples, FOUR).count() == n_frames
 
 
 @settings(max_examples=12, deadline=None, database=None)
@@ -45,7 +46,8 @@ def test_frames_follow_the_ids_whatever_their_gaps_and_order(spark, keys):
 @pytest.mark.parametrize("stride", [1, 3, 10**6])
 def test_one_long_shuffled_recording_is_numbered_without_gaps(spark, stride):
     n_samples = 300_007
-    samples = spark.range(n_samples).selectExpr("'r' AS recording", f"(id * 7919 % {n_samples}) * {stride} AS sample_id")
+    scattered = f"(id * 7919 % {n_samples}) * {stride} AS sample_id"
+    samples = spark.range(n_samples).selectExpr("'r' AS recording", scattered)
     totals = sample_positions(samples).selectExpr(f"count_if(sample_id = seq * {stride})", "count_if(in_whole_frame)")
     assert tuple(totals.first()) == (n_samples, n_samples // 4096 * 4096)
 
@@ -59,7 +61,7 @@ def test_one_long_recording_is_sorted_by_many_tasks(spark):
 
 def test_samples_that_change_between_two_reads_are_refused(spark):
     unstable = F.udf(lambda: int(np.random.default_rng().integers(2**40)), "long").asNondeterministic()
-    samples = spark.range(50).select(F.lit("r").alias("recording"), unstable().alias("sample_id"), F.lit(0.0).alias("x"))
+    samples = spark.range(50).withColumns({"recording": F.lit("r"), "sample_id": unstable(), "x": F.lit(0.0)})
     with pytest.raises(PythonException, match="changed while"):
         cut_frames(samples, FOUR).collect()
 
@@ -68,7 +70,10 @@ def test_a_fault_may_last_for_many_blocks(spark):
     n_samples = 40 * BLOCK_IDS
     values = ["if(id < 5, id, 0.5) AS stuck", f"if(id < {n_samples - 2}, NULL, id) AS dead"]
     samples = spark.range(n_samples).selectExpr("'r' AS recording", "id + 1 AS sample_id", *values)
-    rows = [("r", 1, 6, n_samples, "stuck", n_samples - 5, 0.5), ("r", 2, 1, n_samples - 2, "missing", n_samples - 2, None)]
+    rows = [
+        ("r", 1, 6, n_samples, "stuck", n_samples - 5, 0.5),
+        ("r", 2, 1, n_samples - 2, "missing", n_samples - 2, None),
+    ]
     assert_same_rows(sensor_faults(samples, ["stuck", "dead"]), rows)
 
 

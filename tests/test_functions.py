@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from whirlgauge.functions.condition import channel_statistics, strongest_peaks
 from whirlgauge.functions.names import is_labelled, label_columns
-from whirlgauge.functions.numbers import parse_number
+from whirlgauge.functions.numbers import parse_field
 from whirlgauge.functions.signals import fit_length
 from whirlgauge.functions.spectra import CONCAT, INTERLEAVED, channel_magnitudes, features
 from whirlgauge.functions.verdicts import caption, cross_entropy, prediction
@@ -39,7 +39,8 @@ def of_values(spark):
 
 
 def test_the_two_layouts_differ_on_the_same_frame(of_frames):
-    np.testing.assert_allclose(of_frames(channel_magnitudes(CHANNELS, FOUR), SMALL_FRAME), [[[10, sqrt(8)], [0, 2], [8, 0]]])
+    (spectra,) = of_frames(channel_magnitudes(CHANNELS, FOUR), SMALL_FRAME)
+    np.testing.assert_allclose(spectra, [[10, sqrt(8)], [0, 2], [8, 0]])
     assert of_frames(features(INTERLEAVED, CHANNELS, FOUR), SMALL_FRAME) == [[10, 0]]
     assert of_frames(features(CONCAT, CHANNELS, FOUR), SMALL_FRAME) == [[0, pytest.approx(6.766433)]]
 
@@ -55,7 +56,8 @@ def test_a_tone_lands_in_its_bins(of_frames):
 def test_the_spectrum_is_the_plain_fourier_sum(of_frames):
     frame = np.random.default_rng(1).normal(size=(3, 10))
     waves = np.exp(-2j * np.pi * np.outer(np.arange(1, 5), np.arange(30)) / 30)
-    np.testing.assert_allclose(of_frames(features(CONCAT, CHANNELS, FrameSpec(10)), frame)[0][1:], abs(waves @ frame.ravel()))
+    (spectrum,) = of_frames(features(CONCAT, CHANNELS, FrameSpec(10)), frame)
+    np.testing.assert_allclose(spectrum[1:], abs(waves @ frame.ravel()))
 
 
 def test_a_ragged_or_null_signal_spoils_only_its_own_row(of_frames):
@@ -83,13 +85,14 @@ def test_arrays_are_cut_or_padded(of_values):
 
 
 def test_only_plain_numbers_parse(of_values):
-    numbers = {" 600 ": 600, "+.5": 0.5, "5.": 5, "3e-4": 3e-4, "\t-INFINITY": -inf, "1e999": inf}
-    others = ["", ".", "1d", "1f", "0x1p3", "1_000", "inf", "+NaN", '"1"', "1,5", "\N{ARABIC-INDIC DIGIT ONE}", None]
-    assert of_values(parse_number, "string", [*numbers, *others]) == [*numbers.values(), *[None] * len(others)]
+    numbers = {" 600 ": 600, "+.5": 0.5, "5.": 5, "3e-4": 3e-4, "\t-INFINITY": -inf, "1e999": inf, '" 2"': 2}
+    others = ["", ".", "1d", "1f", "0x1p3", "1_000", "inf", "+NaN", '"1', '""1""', "\N{ARABIC-INDIC DIGIT ONE}", None]
+    assert of_values(parse_field, "string", [*numbers, *others]) == [*numbers.values(), *[None] * len(others)]
 
 
 def test_a_name_is_labelled_only_by_its_very_end(spark):
-    names = {"0D": (0, "D", 0), "rig_14E": (4, "E", 1)} | dict.fromkeys(["5D", "3e", "D", "", "1D ", "1D\n"], (None,) * 3)
+    unlabelled = dict.fromkeys(["5D", "3e", "D", "", "1D ", "1D\n"], (None, None, None))
+    names = {"0D": (0, "D", 0), "rig_14E": (4, "E", 1), **unlabelled}
     rows = small_table(spark, "recording string", [(name,) for name in names]).withColumns(label_columns())
     assert {row[0]: row[1:] for row in rows.collect()} == names
     assert {row.recording for row in rows.where(is_labelled()).collect()} == {"0D", "rig_14E"}
@@ -105,6 +108,7 @@ def test_the_loss_stays_finite(of_values):
 
 
 def test_captions_round_ties_to_the_even_digit(of_values):
-    shown = {92.725: "92.7", 81.25: "81.2", 81.25 + 1e-12: "81.2", 81.2501: "81.3", 91.95 - 1e-12: "92.0", 0: "0.0", 100: "100.0"}
+    ties = {81.25: "81.2", 81.25 + 1e-12: "81.2", 91.95 - 1e-12: "92.0"}
+    shown = {92.725: "92.7", 81.2501: "81.3", 0: "0.0", 100: "100.0", **ties}
     captions = of_values(lambda percent: caption(F.lit(1), percent), "double", list(shown))
     assert captions == [f"1 hidden FC layers, mean: {digits}%" for digits in shown.values()]

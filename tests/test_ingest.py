@@ -133,7 +133,8 @@ def test_the_database_returns_every_value_across_batches_and_ranges(spark):
 
 
 def test_rows_that_a_repeated_task_stored_twice_are_read_once(spark):
-    samples = small_table(spark, SCHEMAS["sensor_samples"], [("r", 1, nan, inf, -inf, None, 1), ("r", 2, 1, 1, 1, 1, 1)])
+    rows = [("r", 1, nan, inf, -inf, None, 1), ("r", 2, 1, 1, 1, 1, 1)]
+    samples = small_table(spark, SCHEMAS["sensor_samples"], rows)
     with embedded_database(spark) as database:
         database.append(samples, "r")
         database.append(samples.limit(1), "r")

@@ -26,7 +26,7 @@ KEYS = ["Id", "V_in", "Measured_RPM", "Vibration_1", "Vibration_2", "Vibration_3
 
 def samples(spark, sizes: dict[str, int]):
     """Recordings with ids 10, 20, 30 and so on; sample 100 has no drive voltage."""
-    rows = [(name, 10 * k, None if k == 10 else 1, 2, 3, 4, 5) for name, size in sizes.items() for k in range(1, size + 1)]
+    rows = [(name, 10 * k, None if k == 10 else 1, 2, 3, 4, 5) for name, n in sizes.items() for k in range(1, n + 1)]
     return small_table(spark, SCHEMAS["sensor_samples"], rows)
 
 
@@ -53,7 +53,8 @@ def test_damaged_payloads_decode_as_a_strict_json_parser_would(spark):
     for _ in range(4000):
         text = bytearray([sample, b"[%s]" % sample, b"[%s, %s]" % (sample, sample)][rng.integers(3)])
         for at in rng.integers(len(text) + 1, size=rng.integers(1, 3)):
-            text[at : at + rng.choice([0, 1, 1, 3, 200])] = bytes(rng.choice(list(b'[]{},:" 0-.e\\\xff'), rng.integers(2)).tolist())
+            inserted = rng.choice(list(b'[]{},:" 0-.e\\\xff'), rng.integers(2))
+            text[at : at + rng.choice([0, 1, 1, 3, 200])] = bytes(inserted.tolist())
         payloads.append(bytes(text))
 
     rows = []
@@ -115,7 +116,8 @@ def test_kafka_records_and_settings_reach_the_connector(spark, tmp_path):
             return self
 
         def writer(self, schema, overwrite):
-            assert schema.simpleString() == "struct<key:binary,value:binary,headers:array<struct<key:string,value:binary>>>"
+            headers = "headers:array<struct<key:string,value:binary>>"
+            assert schema.simpleString() == f"struct<key:binary,value:binary,{headers}>"
             return self
 
         def write(self, rows):

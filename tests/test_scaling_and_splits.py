@@ -37,7 +37,8 @@ def test_quantiles_are_exact_however_few_values_may_be_sorted(spark, n_rows, max
     mostly_tied = np.where(rng.random(n_rows) < 0.5, 2, rng.normal(2, 1, n_rows))
     columns = [rng.lognormal(0, 5, n_rows), np.zeros(n_rows), np.arange(n_rows) % 2, -np.arange(n_rows), mostly_tied]
     found = exact_quantiles(vectors(spark, np.transpose(columns)), "features", levels, n_rows, max_sorted)
-    assert_same_rows(found, [(no, n_rows, np.quantile(values, levels)) for no, values in enumerate(columns)], rtol=1e-11)
+    rows = [(no, n_rows, np.quantile(values, levels)) for no, values in enumerate(columns)]
+    assert_same_rows(found, rows, rtol=1e-11)
 
 
 @pytest.mark.parametrize("n_frames", [0, 1, 10, 11, 30, 70_001])
@@ -57,4 +58,5 @@ def test_the_draw_depends_on_the_seed_and_the_development_frames_only(spark):
 @pytest.mark.parametrize(("n_frames", "subsets"), [(4, []), (5, [1, 2, 3, 4, 5]), (13, [1, 1, 2, 2, 3, 3, 4, 4, 5, 5])])
 def test_subsets_are_equal_and_drop_the_remainder(spark, n_frames, subsets):
     frames = small_table(spark, FRAMES, [("r", at, "E", 0) for at in range(n_frames)])
-    assert sorted(with_subset_no(frames, "purpose").select("frame_id", "subset_no").collect()) == list(enumerate(subsets))
+    kept = with_subset_no(frames, "purpose").select("frame_id", "subset_no")
+    assert sorted(kept.collect()) == list(enumerate(subsets))

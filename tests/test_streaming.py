@@ -70,7 +70,8 @@ def test_strict_serving_quarantines_each_odd_message_once_and_unchanged(spark, o
     verdicts = serving.strict_verdict_table(spark, out).read().drop("batch_no")
     assert_same_rows(verdicts, expected.stream_strict_predictions(odd_tables))
     odd = [(*m.key, m.kafka_timestamp, m.msg_key, m.msg_value, m.status) for m in brute.messages(odd_tables)]
-    assert_same_rows(serving.quarantine_table(spark, out).read().drop("batch_no"), [row for row in odd if row[-1] != "ok"])
+    quarantine = serving.quarantine_table(spark, out).read().drop("batch_no")
+    assert_same_rows(quarantine, [row for row in odd if row[-1] != "ok"])
 
 
 def test_minute_counts_include_late_messages(spark, odd_tables, run_roughly, topic, served, out):
@@ -85,7 +86,8 @@ def test_an_older_message_does_not_replace_the_newest(spark, odd_tables, run_rou
 
 def test_copies_are_recognised_across_batches(spark, odd_tables, run_roughly, topic, out):
     run_roughly("frame_messages", lambda run: overviews.track_copies(run, topic, out))
-    assert_same_rows(overviews.copies_table(spark, out).read().drop("digest"), run_sql(streams_sql.RESENT_FRAMES, odd_tables))
+    copies = overviews.copies_table(spark, out).read().drop("digest")
+    assert_same_rows(copies, run_sql(streams_sql.RESENT_FRAMES, odd_tables))
 
 
 def test_alarms_grow_across_batches(spark, odd_tables, run_roughly, topic, served, out):
@@ -135,18 +137,19 @@ def test_idle_frames_can_be_forgotten(spark, tmp_path, inbox, out):
     write_rows(inbox / "0.parquet", "live_samples", [("r", seq, MIDNIGHT, 1, 2, 3, 4, 5) for seq in range(6)])
     run = StreamRun(spark, f"{tmp_path}/checkpoint", Pace(interval_seconds=0.2))
     query = frames.emit_frames(run, inbox, to_table(out), FrameSpec(sample_rate=4), forget_after_seconds=0.5)
-    deadline = time.monotonic() + 60
-    while time.monotonic() < deadline and not (query.lastProgress and query.lastProgress.stateOperators[0].numRowsTotal == 0):
+    held, deadline = [], time.monotonic() + 60
+    while 0 not in held and time.monotonic() < deadline:
         time.sleep(0.2)
+        held = [progress.stateOperators[0].numRowsTotal for progress in query.recentProgress]
     query.stop()
-    held = [progress.stateOperators[0].numRowsTotal for progress in query.recentProgress]
     assert (held[0], held[-1]) == (2, 0) and spark.read.parquet(out).count() == 1
 
 
 def test_the_pace_limits_each_batch(spark, tmp_path, inbox, topic, served, out):
     for offset_no in range(3):
         write_rows(inbox / f"{offset_no}.parquet", "frame_messages", [(0, offset_no, MIDNIGHT, None, b"[]")])
-    query = serving.serve(StreamRun(spark, f"{tmp_path}/checkpoint", Pace(until_caught_up=True)), topic, served, to_table(out))
+    run = StreamRun(spark, f"{tmp_path}/checkpoint", Pace(until_caught_up=True))
+    query = serving.serve(run, topic, served, to_table(out))
     query.awaitTermination()
     assert [progress.numInputRows for progress in query.recentProgress] == [1, 1, 1]
 

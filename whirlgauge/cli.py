@@ -98,7 +98,8 @@ def run_monitor(spark: SparkSession, options) -> None:
 
 def run_live(spark: SparkSession, options) -> None:
     """Frame and score a stream of single samples."""
-    score_samples(_stream_run(spark, options), options.source, _model(spark, options), _sink(options)).awaitTermination()
+    run, model = _stream_run(spark, options), _model(spark, options)
+    score_samples(run, options.source, model, _sink(options)).awaitTermination()
 
 
 def run_rescore(spark: SparkSession, options) -> DataFrame:
@@ -131,7 +132,8 @@ def build_parser() -> argparse.ArgumentParser:
             add_group(command)
         return command
 
-    add("ingest", run_ingest, ["source", "destination"]).add_argument("--quarantine", help="new table for skipped lines")
+    load = add("ingest", run_ingest, ["source", "destination"])
+    load.add_argument("--quarantine", help="new table for the skipped lines")
     add("watch", run_watch, ["source", "destination"], _add_stream)
     add("export", run_export, ["loaded", "database"], _add_database_settings)
     add("publish", run_publish, ["state"], _add_samples, _add_topic)
@@ -211,7 +213,8 @@ def _add_stream(command: argparse.ArgumentParser) -> None:
 
 
 def _stream_run(spark: SparkSession, options) -> StreamRun:
-    return StreamRun(spark, options.checkpoint, Pace(options.per_batch or None, options.interval, options.until_caught_up))
+    pace = Pace(options.per_batch or None, options.interval, options.until_caught_up)
+    return StreamRun(spark, options.checkpoint, pace)
 
 
 def _add_sink(command: argparse.ArgumentParser) -> None:

@@ -11,9 +11,9 @@ def is_number(text: Column) -> Column:
     return text.rlike(rf"\A{NUMBER_PATTERN}\z")
 
 
-def parse_number(text: Column) -> Column:
-    """The nearest double, or null if `text` is not a number."""
-    return F.when(is_number(text), text.cast("double"))
+def parse_field(text: Column) -> Column:
+    """The double nearest to a number, which may stand in one pair of double quotes; null for any other text."""
+    return F.when(text.rlike(rf'\A("?+){NUMBER_PATTERN}\1\z'), F.replace(text, F.lit('"')).cast("double"))
 
 
 def finite_or_null(name: str) -> str:

@@ -9,8 +9,10 @@ a mounted path, HDFS, S3, GCS or Azure.
 import re
 import uuid
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -68,8 +70,8 @@ class Exchange:
 
     def discard(self, shares: Sequence[Share]) -> None:
         system, folder = open_folder(self.uri)
-        for name, _ in shares:
-            system.delete_file(f"{folder}/{name}")
+        with ThreadPoolExecutor(FAN_IN) as pool:
+            list(pool.map(system.delete_file, (f"{folder}/{name}" for name, _ in shares)))
 
 
 @contextmanager
@@ -88,16 +90,17 @@ def combine(spark: SparkSession, exchange: Exchange, shares: list[Share]) -> lis
     """Replace any number of shares by at most `MAX_SHARES` with the same mean."""
     if len(shares) <= MAX_SHARES:
         return shares
-    n_groups = max(2, -(-len(shares) // FAN_IN))
+    n_groups = max(2, ceil(len(shares) / FAN_IN))
 
     def average(batches):
         for batch in batches:
             for group_no in batch["id"].to_pylist():
                 group = shares[group_no::n_groups]
-                row = {"group_no": group_no, "name": exchange.put(exchange.mean(group)), "weight": sum(dict(group).values())}
-                yield pa.RecordBatch.from_pylist([row])
+                name, weight = exchange.put(exchange.mean(group)), sum(weight for _, weight in group)
+                yield pa.record_batch({"group_no": [group_no], "name": [name], "weight": [weight]})
 
-    groups = spark.range(n_groups, numPartitions=n_groups).mapInArrow(average, "group_no long, name string, weight long")
+    group_nos = spark.range(n_groups, numPartitions=n_groups)
+    groups = group_nos.mapInArrow(average, "group_no long, name string, weight long")
     combined = [(name, weight) for _, name, weight in sorted(groups.collect())]
     exchange.discard(shares)
     return combine(spark, exchange, combined)

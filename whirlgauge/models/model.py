@@ -30,3 +30,8 @@ class Model:
     def inputs(self, features: np.ndarray) -> np.ndarray:
         """What the network reads, given unscaled features in the model's layout."""
         return self.scaler.apply(features) if self.scaler else features
+
+
+def depth_name(hidden_layers: int) -> str:
+    """The name under which training saves a network."""
+    return f"depth_{hidden_layers}"

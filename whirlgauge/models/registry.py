@@ -23,8 +23,8 @@ from whirlgauge.functions.spectra import CONCAT, INTERLEAVED
 from whirlgauge.models.model import Model, Scaler
 from whirlgauge.models.network import Network
 from whirlgauge.session import in_parallel, small_table
-from whirlgauge.sources.files import child_names
-from whirlgauge.sources.tables import SCHEMAS, read_table
+from whirlgauge.sources.files import exists
+from whirlgauge.sources.tables import SCHEMAS, read_table, table_path
 from whirlgauge.spec import ONE_SECOND, FrameSpec
 
 log = logging.getLogger(__name__)
@@ -93,12 +93,12 @@ class Registry:
         The defects, in order: `no_entry`, `bad_layout`, `bad_scaler`, `bad_shape` (layers or units are missing, or a
         unit does not have one weight per input) and `bad_weights` (a weight or bias is not finite).
         """
-        entries = self.entries.selectExpr("model_name", "layout", "hidden_layers", f"{self._has_scaler()} AS has_scaler")
+        entries = self.entries.selectExpr("*", f"{self._has_scaler()} AS has_scaler")
         status = f"""CASE
             WHEN hidden_layers IS NULL THEN 'no_entry'
             WHEN (layout IN ('{CONCAT}', '{INTERLEAVED}')) IS NOT TRUE THEN 'bad_layout'
             WHEN layout = '{CONCAT}' AND NOT has_scaler THEN 'bad_scaler'
-            WHEN (fits AND last_layer = hidden_layers AND n_outputs = 1) IS NOT TRUE THEN 'bad_shape'
+            WHEN (is_numbered AND fits AND last_layer = hidden_layers AND n_outputs = 1) IS NOT TRUE THEN 'bad_shape'
             WHEN NOT is_finite THEN 'bad_weights'
             ELSE '{USABLE}' END AS status"""
         return entries.join(self._shapes(), "model_name", "full").selectExpr("model_name", status, "n_parameters")
@@ -169,7 +169,8 @@ class Registry:
             f"bool_and((abs(bias) < double('inf') AND {all_finite('weights')}) IS TRUE) AS is_finite",
         ]
         per_model = [
-            "bool_and(is_numbered AND layer_no = place AND fewest_inputs = n_inputs AND most_inputs = n_inputs) AS fits",
+            "bool_and(is_numbered AND layer_no = place) AS is_numbered",
+            "bool_and(fewest_inputs = n_inputs AND most_inputs = n_inputs) AS fits",
             "bool_and(is_finite) AS is_finite",
             "max(layer_no) AS last_layer",
             "max_by(n_units, layer_no) AS n_outputs",
@@ -220,7 +221,7 @@ def load_model(spark: SparkSession, folder: str, name: str) -> Model | None:
     A folder that cannot be read is reported and gives None, so that the caller can go on.
     """
     try:
-        has_tables = "saved_models.parquet" in child_names(spark, folder)
+        has_tables = exists(spark, table_path(folder, "saved_models"))
         return (Registry.from_tables if has_tables else Registry.from_folder)(spark, folder).load(name)
     except (PySparkException, Py4JError) as error:
         log.warning("model %s could not be read from %s: %s", name, folder, error)

@@ -1,5 +1,7 @@
 """What an engineer looks at beside single verdicts: shaft tones, mean spectra, anomalies, drift and episodes."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +21,14 @@ NOISE_FLOOR = 1e-9
 _EPISODE_SPAN_FRAMES = 65_536
 
 
+def magnitudes_by_bin(frames: DataFrame, keys: Sequence[str], spec: FrameSpec = ONE_SECOND) -> DataFrame:
+    """One row per frame and `bin_no`, with `keys` and each channel's magnitude as `magnitude_1` and so on."""
+    channels = range(len(spec.channels))
+    spectra = frames.select(*keys, channel_magnitudes(spec=spec).alias("spectra"))
+    side_by_side = F.arrays_zip(*(F.col("spectra")[at].alias(f"magnitude_{at + 1}") for at in channels))
+    return spectra.select(*keys, F.posexplode(side_by_side).alias("bin_no", "bin")).select(*keys, "bin_no", "bin.*")
+
+
 def shaft_amplitudes(frames: DataFrame, spec: FrameSpec = ONE_SECOND) -> DataFrame:
     """Each channel's amplitude at the frame's `mean_rpm`, the frequency at which unbalance shakes the shaft."""
     nearest = f"floor(mean_rpm / 60 * {spec.length / spec.sample_rate}D + 0.5D)"
@@ -32,11 +42,9 @@ def shaft_amplitudes(frames: DataFrame, spec: FrameSpec = ONE_SECOND) -> DataFra
 
 def mean_spectra(frames: DataFrame, spec: FrameSpec = ONE_SECOND) -> DataFrame:
     """The mean magnitude per `level`, channel and bin above 0, and its `ratio` to that of the balanced shaft."""
-    spectra = frames.select("level", channel_magnitudes(spec=spec).alias("spectra"))
-    channels = range(len(spec.channels))
-    bins = spectra.selectExpr("level", f"posexplode(arrays_zip({', '.join(f'spectra[{at}]' for at in channels)})) AS (bin_no, bin)")
-    means = F.array(*(F.avg(f"bin.`{at}`") for at in channels))
-    levels = bins.where("bin_no > 0").groupBy("level", "bin_no").agg(F.count("*").alias("n_frames"), means.alias("means"))
+    bins = magnitudes_by_bin(frames, ["level"], spec).where("bin_no > 0")
+    means = F.array(*(F.avg(f"magnitude_{at + 1}") for at in range(len(spec.channels))))
+    levels = bins.groupBy("level", "bin_no").agg(F.count("*").alias("n_frames"), means.alias("means"))
     balanced = F.expr(f"max(if(level = 0 AND mean_magnitude >= {NOISE_FLOOR}, mean_magnitude, NULL))")
     return (
         levels.selectExpr("*", "posexplode(means) AS (place, mean_magnitude)")

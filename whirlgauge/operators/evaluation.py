@@ -32,7 +32,11 @@ _MODEL = ("model_name", "hidden_layers")
 
 def accuracy_by(scores: DataFrame, *keys: str | Column) -> DataFrame:
     """`n_frames`, `n_unbalanced` (by prediction) and `accuracy` per model and `keys`."""
-    totals = ["count(*) AS n_frames", "count_if(prediction = 1) AS n_unbalanced", "avg(int(prediction = label)) AS accuracy"]
+    totals = [
+        "count(*) AS n_frames",
+        "count_if(prediction = 1) AS n_unbalanced",
+        "avg(int(prediction = label)) AS accuracy",
+    ]
     return scores.groupBy("model_name", *keys).agg(*map(F.expr, totals))
 
 

@@ -32,7 +32,9 @@ def merge_intervals(intervals: DataFrame, keys: Sequence[str], max_gap: int, tot
     stretch of a span can have a neighbour elsewhere, so only they go on to meet those of the key's other spans.
     """
     in_span = [*keys, "_span"]
-    local = merge_within(intervals.withColumn("_span", F.expr(f"start - pmod(start, {span})")), in_span, max_gap, totals)
+    spanned = intervals.withColumn("_span", F.expr(f"start - pmod(start, {span})"))
+    local = merge_within(spanned, in_span, max_gap, totals)
     in_order = Window.partitionBy(*in_span).orderBy("start")
     is_inner = F.lag("start").over(in_order).isNotNull() & F.lead("start").over(in_order).isNotNull()
-    return merge_within(local.withColumn("_span", F.when(is_inner, F.col("_span"))), in_span, max_gap, totals).drop("_span")
+    regrouped = local.withColumn("_span", F.when(is_inner, F.col("_span")))
+    return merge_within(regrouped, in_span, max_gap, totals).drop("_span")

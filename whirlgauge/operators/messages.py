@@ -100,9 +100,11 @@ def _wrapped_items(keys: list[str]) -> str:
 
 
 def _samples(keys: list[str]) -> str:
-    """The samples among `_wrapped_items`. Standard JSON leaves the words null, so a message with a null is read again."""
+    """The samples among `_wrapped_items`. Standard JSON leaves the words null, so nulls prompt a second read."""
     words = ", ".join(f"'{word}'" for word in NONFINITE_WORDS)
-    fields = ", ".join(f"coalesce(number.{key}, if(word.{key} IN ({words}), float(word.{key}), NULL)) AS {key}" for key in keys)
+    fields = ", ".join(
+        f"coalesce(number.{key}, if(word.{key} IN ({words}), float(word.{key}), NULL)) AS {key}" for key in keys
+    )
     as_text = f"from_json({_TEXT}, '{_samples_type(keys, 'string')}')"
     return f"""CASE
         WHEN array_size(_items) != 2 OR ({_IS_LONE_OBJECT} AND array_size(_items[0]) != 1) THEN NULL

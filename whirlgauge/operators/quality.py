@@ -18,8 +18,12 @@ MIN_STUCK_SAMPLES = 64
 KLL_SIZE = 8192
 HLL_BITS = 16
 
+_RUN_SCHEMA = "recording string, start bigint, end bigint, first_id bigint, last_id bigint"
 
-def sensor_faults(samples: DataFrame, channels: Sequence[str] = CHANNELS, min_stuck: int = MIN_STUCK_SAMPLES) -> DataFrame:
+
+def sensor_faults(
+    samples: DataFrame, channels: Sequence[str] = CHANNELS, min_stuck: int = MIN_STUCK_SAMPLES
+) -> DataFrame:
     """The stretches in which a channel is `missing` (null, NaN or infinite) or `stuck` at one value.
 
     Each block reports its faults and its first and last run, which may go on in a neighbour. Runs of one value that
@@ -27,10 +31,9 @@ def sensor_faults(samples: DataFrame, channels: Sequence[str] = CHANNELS, min_st
     """
 
     def find_runs(blocks: SortedBlocks) -> pa.RecordBatch:
-        return pa.concat_batches([_runs(blocks, at, min_stuck) for at in range(blocks.values.shape[1])])
+        return pa.concat_batches([_value_runs(blocks, at, min_stuck) for at in range(blocks.values.shape[1])])
 
-    schema = "recording string, channel int, stuck_value double, start bigint, end bigint, first_id bigint, last_id bigint"
-    runs = map_sorted_blocks(samples, channels, find_runs, schema)
+    runs = map_sorted_blocks(samples, channels, find_runs, f"{_RUN_SCHEMA}, channel int, stuck_value double")
     ids = {"first_id": F.min, "last_id": F.max}
     merged = merge_intervals(runs, ["recording", "channel", "stuck_value"], 1, ids, span=16 * BLOCK_IDS)
     return merged.selectExpr(
@@ -50,10 +53,10 @@ def id_gaps(samples: DataFrame, spec: FrameSpec = ONE_SECOND) -> DataFrame:
     A run of successive ids reports its first id under its own position and its last id under the next position.
     Grouping by position then brings the two sides of every jump together, also across blocks.
     """
-    schema = "recording string, start bigint, stop bigint, first_id bigint, last_id bigint"
-    runs = map_sorted_blocks(samples, (), _id_runs, schema)
-    sides = runs.selectExpr("recording", "stack(2, start, NULL, first_id, stop, last_id, NULL) AS (seq, before, after)")
-    borders = sides.groupBy("recording", "seq").agg(F.max("before").alias("id_before"), F.max("after").alias("id_after"))
+    runs = map_sorted_blocks(samples, (), _id_runs, _RUN_SCHEMA)
+    ends = "stack(2, start, NULL, first_id, `end` + 1, last_id, NULL) AS (seq, id_before, id_after)"
+    sides = (F.max(name).alias(name) for name in ("id_before", "id_after"))
+    borders = runs.selectExpr("recording", ends).groupBy("recording", "seq").agg(*sides)
     return borders.where("try_add(id_before, 1) < id_after").selectExpr(
         "recording",
         "id_before",
@@ -93,7 +96,7 @@ def hourly_traffic(messages: DataFrame) -> DataFrame:
     )
 
 
-def _runs(blocks: SortedBlocks, channel_at: int, min_stuck: int) -> pa.RecordBatch:
+def _value_runs(blocks: SortedBlocks, channel_at: int, min_stuck: int) -> pa.RecordBatch:
     # All kinds of missing value become infinity, which equals itself, so any mix of them is one run.
     values = blocks.values[:, channel_at]
     values = np.where(np.isfinite(values), values, np.inf)
@@ -103,28 +106,21 @@ def _runs(blocks: SortedBlocks, channel_at: int, min_stuck: int) -> pa.RecordBat
     first_of_block = np.searchsorted(bounds, blocks.block_starts)
     notable[first_of_block] = notable[first_of_block - 1] = True
     first, last = bounds[:-1][notable], bounds[1:][notable] - 1
-    return pa.record_batch(
-        {
-            "recording": blocks.recording_at(first),
-            "channel": np.full(len(first), channel_at + 1, np.int32),
-            "stuck_value": pa.array(values[first] + 0.0, mask=np.isinf(values[first])),
-            "start": blocks.seq[first],
-            "end": blocks.seq[last],
-            "first_id": blocks.sample_id[first],
-            "last_id": blocks.sample_id[last],
-        }
-    )
+    channel = np.full(len(first), channel_at + 1, np.int32)
+    stuck_value = pa.array(values[first] + 0.0, mask=np.isinf(values[first]))
+    return pa.record_batch({**_run_columns(blocks, first, last), "channel": channel, "stuck_value": stuck_value})
 
 
 def _id_runs(blocks: SortedBlocks) -> pa.RecordBatch:
     bounds = blocks.runs(np.flatnonzero(np.diff(blocks.sample_id) != 1) + 1)
-    first, last = bounds[:-1], bounds[1:] - 1
-    return pa.record_batch(
-        {
-            "recording": blocks.recording_at(first),
-            "start": blocks.seq[first],
-            "stop": blocks.seq[last] + 1,
-            "first_id": blocks.sample_id[first],
-            "last_id": blocks.sample_id[last],
-        }
-    )
+    return pa.record_batch(_run_columns(blocks, bounds[:-1], bounds[1:] - 1))
+
+
+def _run_columns(blocks: SortedBlocks, first: np.ndarray, last: np.ndarray) -> dict:
+    return {
+        "recording": blocks.recording_at(first),
+        "start": blocks.seq[first],
+        "end": blocks.seq[last],
+        "first_id": blocks.sample_id[first],
+        "last_id": blocks.sample_id[last],
+    }

@@ -50,7 +50,8 @@ def score_with_each(
     """One row per row and usable model, with `model_name`, `hidden_layers`, `logit`, `probability` and `prediction`."""
 
     def score(rows: DataFrame, models: list[Model]) -> DataFrame:
-        return scores_from(rows, models, logits(rows.sparkSession, models, signal)).drop(*PACKED, *registry.spec.channels)
+        scores = scores_from(rows, models, logits(rows.sparkSession, models, signal))
+        return scores.drop(*PACKED, *registry.spec.channels)
 
     return for_model_groups(rows, registry, score, max_parameters)
 
@@ -101,7 +102,7 @@ def strict_verdicts(messages: DataFrame, model: Model | None) -> DataFrame:
 
 
 def verdicts_of_every_model(messages: DataFrame, registry: Registry) -> DataFrame:
-    """One row per message and entry, with `outcome`: `bad_model`, `bad_message` or `scored`. Only the last is not -1."""
+    """One row per message and entry, with the `outcome` `scored`, or else -1 and `bad_model` or `bad_message`."""
     spec = registry.spec
     decoded = decode(messages, spec).select(*MESSAGE_KEY, "status", *spec.channels)
     scored = score_with_each(decoded, registry, fitted_signal(SOUND, spec))

@@ -27,14 +27,18 @@ def rescore(messages: DataFrame, model: Model | None, model_name: str, path: str
     `old_prediction`.
     """
     table = verdict_table(messages.sparkSession, path)
-    stored = table.read().selectExpr(*MESSAGE_KEY, "prediction AS old_prediction")
+    version = table.last_version() + 1
     verdicts = lenient_verdicts(messages, model).select(*MESSAGE_KEY, "kafka_timestamp", "prediction")
-    notes = {"merge_action": F.expr("if(old_prediction IS NULL, 'inserted', 'updated')"), "model_name": F.lit(model_name)}
-    differing = verdicts.join(stored, list(MESSAGE_KEY), "left").where("prediction IS DISTINCT FROM old_prediction")
-
-    changes, version = checkpoint(differing.withColumns(notes)), table.last_version() + 1
+    stored = table.read().selectExpr(*MESSAGE_KEY, "prediction AS old_prediction")
+    compared = verdicts.join(stored, list(MESSAGE_KEY), "left")
+    changes = checkpoint(compared.where("prediction IS DISTINCT FROM old_prediction"))
     if not changes.isEmpty():
-        table.upsert(changes.withColumn("merge_no", F.lit(version)), version)
+        notes = {
+            "merge_action": F.expr("if(old_prediction IS NULL, 'inserted', 'updated')"),
+            "model_name": F.lit(model_name),
+            "merge_no": F.lit(version),
+        }
+        table.upsert(changes.withColumns(notes), version)
     untouched = {
         "old_prediction": F.expr(f"if(merge_no = {version}, old_prediction, prediction)"),
         "merge_action": F.expr(f"if(merge_no = {version}, merge_action, 'unchanged')"),

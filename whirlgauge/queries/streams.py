@@ -73,5 +73,6 @@ def stream_unfinished_frames(spark: SparkSession, tables: str) -> DataFrame:
 def stream_samples_to_verdicts(spark: SparkSession, tables: str, model_name: str = ANALYSIS_MODEL) -> DataFrame:
     """Live samples framed and scored in one stream."""
     model, path = stored_model(spark, tables, model_name), scratch_folder(spark, "verdicts")
-    frames.score_samples(backlog_run(spark), table_path(tables, "live_samples"), model, to_table(path)).awaitTermination()
+    source = table_path(tables, "live_samples")
+    frames.score_samples(backlog_run(spark), source, model, to_table(path)).awaitTermination()
     return spark.read.schema(f"{_FRAME_COLUMNS}, probability double, prediction int").parquet(path)

@@ -30,9 +30,9 @@ WORKLOAD_DEFAULTS = (
 
 
 def create_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a UTC session with the workload defaults. Master, memory and the like come from `spark-submit`."""
-    builder = SparkSession.builder.appName(name).config(map={"spark.sql.session.timeZone": "UTC", **(settings or {})})
-    return apply_defaults(builder.getOrCreate())
+    """A session for one of the jobs. Master, memory and the like come from `spark-submit` or from `settings`."""
+    own = {"spark.sql.session.timeZone": "UTC", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+    return apply_defaults(SparkSession.builder.appName(name).config(map={**own, **(settings or {})}).getOrCreate())
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:

@@ -35,7 +35,7 @@ class Database:
     rows_per_task: int = 1_000_000
 
     def append(self, samples: DataFrame, table: str) -> None:
-        """Append samples in batches, creating the table if needed. A column cannot hold NaN or infinity: they become null."""
+        """Append samples in batches, creating the table if needed. NaN and infinity are stored as null."""
         values = (f"{finite_or_null(name)} AS {EXTERNAL_NAMES[name]}" for name in MEASUREMENTS)
         writer = self._connect(samples.selectExpr(f"sample_id AS {_ID}", *values).write, batchsize=BATCH_ROWS)
         writer.option("dbtable", self._quoted(table)).mode("append").save()
@@ -50,8 +50,9 @@ class Database:
         extent = f"SELECT MIN({key}) AS low, MAX({key}) AS high, COUNT(*) AS n_rows FROM {source}"
         low, high, n_rows = (int(value or 0) for value in self._connect(spark.read, query=extent).load().collect()[0])
 
-        ranges = {"partitionColumn": _ID, "lowerBound": low, "upperBound": high}
-        reader = self._connect(spark.read, fetchsize=BATCH_ROWS, numPartitions=ceil(n_rows / self.rows_per_task) or 1, **ranges)
+        n_ranges = ceil(n_rows / self.rows_per_task) or 1
+        ranges = {"partitionColumn": _ID, "lowerBound": low, "upperBound": high, "numPartitions": n_ranges}
+        reader = self._connect(spark.read, fetchsize=BATCH_ROWS, **ranges)
         rows = reader.option("dbtable", source).load().where(f"{_ID} <= {high}")
         values = (f"double({EXTERNAL_NAMES[name]}) AS {name}" for name in MEASUREMENTS)
         samples = rows.selectExpr(f"bigint({_ID}) AS sample_id", *values)

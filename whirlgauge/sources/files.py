@@ -6,10 +6,20 @@ from collections.abc import Callable
 from pyspark.sql import SparkSession
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    system, located = _locate(spark, path)
+    return system.exists(located)
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder that Spark's readers do not hide; none if the folder does not exist."""
     system, path = _locate(spark, folder)
-    names = [status.getPath().getName() for status in system.listStatus(path)] if system.exists(path) else []
+    if not system.exists(path):
+        return []
+    # One call fetches all paths; asking the JVM for each name takes seconds in a folder of many batches.
+    children = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(path))
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(children)
+    names = f",{listing[1:-1]}".split(f",{qualified(spark, folder).rstrip('/')}/")[1:]
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from whirlgauge.session import small_table
-from whirlgauge.sources.files import child_names, write_whole
+from whirlgauge.sources.files import child_names, exists, write_whole
 
 
 @dataclass(frozen=True)
@@ -23,14 +23,17 @@ class AppendTable:
     partition_by: tuple[str, ...] = ()
 
     def runs(self) -> list[int]:
-        prefix = f"{self.run_column}="
-        return sorted(int(name[len(prefix) :]) for name in child_names(self.spark, self.path) if name.startswith(prefix))
+        partitions = (name.partition("=") for name in child_names(self.spark, self.path))
+        return sorted(int(run) for column, _, run in partitions if column == self.run_column)
+
+    def has_run(self, run: int) -> bool:
+        return exists(self.spark, f"{self.path}/{self.run_column}={run}")
 
     def last_run(self) -> int:
         return max(self.runs(), default=0)
 
     def append(self, rows: DataFrame, run: int) -> None:
-        if run not in self.runs():
+        if not self.has_run(run):
             writer = rows.write.partitionBy(*self.partition_by)
             write_whole(self.spark, self.path, f"{self.run_column}={run}", writer.parquet)
 
@@ -62,7 +65,7 @@ class KeyedTable:
         return self._versions.last_run()
 
     def has_version(self, version: int) -> bool:
-        return version in self._versions.runs()
+        return self._versions.has_run(version)
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert or replace `rows`, which have one row per key. Repeating a version changes nothing."""

@@ -15,7 +15,9 @@ SCHEMAS = {
         "partition_no bigint, offset_no bigint, kafka_timestamp timestamp, msg_key binary, msg_value binary"
     ),
     "training_log": "run_id bigint, hidden_layers bigint, epoch_no bigint, train_loss double, val_loss double",
-    "saved_models": "model_name string, layout string, hidden_layers bigint, centers array<double>, scales array<double>",
+    "saved_models": (
+        "model_name string, layout string, hidden_layers bigint, centers array<double>, scales array<double>"
+    ),
     "model_units": "model_name string, layer_no bigint, unit_no bigint, bias float, weights array<float>",
 }
 

@@ -55,13 +55,15 @@ def frame_updates(
         if held is not None:
             yield pd.DataFrame([{"recording": key[0], "frame_id": key[1], **_describe(held, length, deadline_seconds)}])
 
-    known = samples.dropna(subset=["recording", "seq", "received_at"]).withColumn("micros", F.unix_micros("received_at"))
+    known = samples.withColumn("micros", F.unix_micros("received_at")).dropna(subset=["recording", "seq", "micros"])
     pieces = pack_pieces(known, "seq", length, ["micros", *channels]).groupBy("recording", "block")
     timeout = GroupStateTimeout.ProcessingTimeTimeout if forget_after_seconds else GroupStateTimeout.NoTimeout
     return pieces.applyInPandasWithState(update, _UPDATE_SCHEMA, _STATE_SCHEMA, mode, timeout)
 
 
-def completed_frames(samples: DataFrame, spec: FrameSpec = ONE_SECOND, forget_after_seconds: float | None = None) -> DataFrame:
+def completed_frames(
+    samples: DataFrame, spec: FrameSpec = ONE_SECOND, forget_after_seconds: float | None = None
+) -> DataFrame:
     """Each frame once, when its last position has arrived: `completed_at`, `is_clean` and the packed `signal`."""
     updates = frame_updates(samples, spec.length, spec.channels, "append", forget_after_seconds=forget_after_seconds)
     whole = updates.where(f"n_received = {spec.length}")

@@ -47,7 +47,8 @@ def count_by_minute(run: StreamRun, topic: Topic, model: Model | None, path: str
 
 def latest_table(spark: SparkSession, path: str) -> KeyedTable:
     newest = "offset_no bigint, kafka_timestamp timestamp, prediction int"
-    return KeyedTable(spark, path, f"partition_no bigint, {newest}, n_messages bigint, n_unbalanced bigint", ("partition_no",))
+    schema = f"partition_no bigint, {newest}, n_messages bigint, n_unbalanced bigint"
+    return KeyedTable(spark, path, schema, ("partition_no",))
 
 
 def track_latest(run: StreamRun, topic: Topic, model: Model | None, path: str) -> StreamingQuery:
@@ -63,8 +64,8 @@ def track_latest(run: StreamRun, topic: Topic, model: Model | None, path: str) -
 
 
 def copies_table(spark: SparkSession, path: str) -> KeyedTable:
-    schema = "digest binary, partition_no bigint, offset_no bigint, first_at timestamp, last_at timestamp, n_copies bigint"
-    return KeyedTable(spark, path, schema, ("digest",))
+    original = "partition_no bigint, offset_no bigint, first_at timestamp"
+    return KeyedTable(spark, path, f"digest binary, {original}, last_at timestamp, n_copies bigint", ("digest",))
 
 
 def track_copies(run: StreamRun, topic: Topic, path: str) -> StreamingQuery:
@@ -77,8 +78,9 @@ def track_copies(run: StreamRun, topic: Topic, path: str) -> StreamingQuery:
         "max(kafka_timestamp) AS last_at",
         "count(*) AS n_copies",
     ]
-    filled = run.subscribe(topic).where("length(msg_value) > 0").withColumn("digest", F.expr("unhex(sha2(msg_value, 256))"))
-    rows = filled.groupBy("digest").agg(*map(F.expr, totals)).selectExpr("* EXCEPT (original)", "original.*")
+    filled = run.subscribe(topic).where("length(msg_value) > 0")
+    values = filled.groupBy(F.expr("unhex(sha2(msg_value, 256)) AS digest"))
+    rows = values.agg(*map(F.expr, totals)).selectExpr("* EXCEPT (original)", "original.*")
     return run.start(rows, to_keyed_table(copies_table(run.spark, path)))
 
 
