@@ -9,7 +9,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
-from whirlgauge.operators.blocks import BLOCK_IDS, map_sorted_blocks, rebatch
+from whirlgauge.operators.blocks import BLOCK_IDS, map_sorted_blocks, pack_pieces, rebatch
 from whirlgauge.operators.framing import cut_frames, sample_positions, whole_frames, with_channel_arrays
 from whirlgauge.operators.intervals import merge_intervals
 from whirlgauge.operators.ordering import with_position
@@ -66,6 +66,11 @@ def test_samples_that_change_between_two_reads_are_refused(spark):
         cut_frames(samples, FOUR).collect()
 
 
+def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
+    copies = spark.range(1_000_000, numPartitions=4).selectExpr("'r' AS recording", "id % 2 AS seq", "1D AS x")
+    assert pack_pieces(copies, "seq", 4096, ["x"]).selectExpr("sum(length(values)) / 8").first()[0] <= 40
+
+
 def test_a_fault_may_last_for_many_blocks(spark):
     n_samples = 40 * BLOCK_IDS
     values = ["if(id < 5, id, 0.5) AS stuck", f"if(id < {n_samples - 2}, NULL, id) AS dead"]

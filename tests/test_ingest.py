@@ -141,6 +141,18 @@ def test_rows_that_a_repeated_task_stored_twice_are_read_once(spark):
         assert_same_rows(database.read(spark, "r"), [("r", 1, None, None, None, None, 1), ("r", 2, 1, 1, 1, 1, 1)])
 
 
+def test_the_session_can_name_the_database(spark):
+    assert Database.from_session(spark) is None
+    with setting(spark, "spark.whirlgauge.jdbc.url", "jdbc:x"), setting(spark, "spark.whirlgauge.jdbc.fetchsize", 5):
+        assert Database.from_session(spark) == Database("jdbc:x", {"fetchsize": "5"})
+
+
+def test_more_tables_than_one_plan_holds_are_all_read(spark):
+    with embedded_database(spark) as database:
+        database.append(small_table(spark, SCHEMAS["sensor_samples"], [("r", 1, 1, 1, 1, 1, 1)]), "r")
+        assert database.read_all(spark, ["r"] * 65).count() == 65
+
+
 def test_connection_settings_stay_out_of_logs():
     # A made-up address and password.
     assert "hunter2" not in repr(Database("jdbc:example://host;password=hunter2", {"password": "hunter2"}))

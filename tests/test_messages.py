@@ -19,6 +19,7 @@ from whirlgauge.session import small_table
 from whirlgauge.sources.tables import SCHEMAS
 from whirlgauge.sources.topics import FolderTopic, KafkaTopic
 from whirlgauge.spec import CHANNELS, FrameSpec
+from whirlgauge.streaming.running import StreamRun
 
 FOUR = FrameSpec(sample_rate=4)
 KEYS = ["Id", "V_in", "Measured_RPM", "Vibration_1", "Vibration_2", "Vibration_3"]
@@ -109,6 +110,7 @@ def test_kafka_records_and_settings_reach_the_connector(spark, tmp_path):
         """Stands in for Spark's Kafka connector, with the same columns; it keeps one record and its options."""
 
         def schema(self):
+            Path(folder, "opened.json").write_text(json.dumps(dict(self.options)))
             headers = "headers array<struct<key: string, value: binary>>"
             return f"key binary, value binary, partition int, offset long, timestamp timestamp, {headers}"
 
@@ -145,3 +147,7 @@ def test_kafka_records_and_settings_reach_the_connector(spark, tmp_path):
         "kafka.batch.size": "32768",
         "kafka.max.request.size": "1048576",
     }
+
+    assert StreamRun(spark, f"{tmp_path}/checkpoint").subscribe(topic, only_new=True).isStreaming
+    wanted = {"subscribe": "sensor-data", "startingoffsets": "latest", "maxoffsetspertrigger": "1"}
+    assert wanted.items() <= json.loads((tmp_path / "opened.json").read_text()).items()

@@ -67,6 +67,7 @@ def pack_pieces(samples: DataFrame, position: str, width: int, columns: Sequence
     """Pack each task's samples by `recording` and `block` = floor(`position` / `width`), without a shuffle.
 
     A piece's `offsets` are its samples' positions within the block, and `values` their `columns` as a packed signal.
+    Copies of a sample that are packed together count once, so a flood of them does not reach one task.
     """
 
     def pack(batches):
@@ -108,10 +109,11 @@ def map_sorted_blocks(
 def _pack(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
     names, positions, *columns = batch.columns
     names = names.dictionary_encode()
-    codes = names.indices.to_numpy()
-    positions = positions.to_numpy()
+    codes, positions = names.indices.to_numpy(), positions.to_numpy()
+    order = np.lexsort((positions, codes))
+    order = order[_changes(codes[order], positions[order])]
+    codes, positions = codes[order], positions[order]
     blocks = positions // width
-    offsets = (positions - blocks * width).astype(offset_type(width))
 
     values = np.empty((len(batch), len(columns)))
     for at, column in enumerate(columns):
@@ -119,21 +121,24 @@ def _pack(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
         if column.null_count:
             values.view(np.uint64)[column.is_null().to_numpy(zero_copy_only=False), at] = NULL_BITS
 
-    order = np.lexsort((blocks, codes))
-    codes, blocks = codes[order], blocks[order]
-    opens = np.r_[True, (codes[1:] != codes[:-1]) | (blocks[1:] != blocks[:-1]), True]
+    opens = _changes(codes, blocks)
     opens[::PIECE_ROWS] = True
-    bounds = np.flatnonzero(opens)
+    bounds = np.append(np.flatnonzero(opens), len(order))
     return pa.record_batch(
         {
-            "recording": names.dictionary.take(codes[bounds[:-1]]),
-            "block": blocks[bounds[:-1]],
-            "offsets": to_binary(offsets[order], bounds),
+            "recording": names.dictionary.take(codes[opens]),
+            "block": blocks[opens],
+            "offsets": to_binary((positions - blocks * width).astype(offset_type(width)), bounds),
             "values": to_binary(values.take(order, axis=0), bounds),
         }
     )
 
 
+def _changes(codes: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """Whether each row differs from the one before it."""
+    return np.r_[True, (codes[1:] != codes[:-1]) | (numbers[1:] != numbers[:-1])]
+
+
 def _whole_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Move batch borders back to the start of a block, which is the row that holds its position."""
     held = []
@@ -156,7 +161,7 @@ def _sort(pieces: pa.RecordBatch, n_columns: int) -> SortedBlocks:
     arrived = np.cumsum(pc.binary_length(pieces["offsets"]).fill_null(0).to_numpy()) // offsets.itemsize
     is_head = pieces["preceding"].is_valid().to_numpy(zero_copy_only=False)
     if len(offsets) != sizes.sum() or not np.array_equal(arrived[is_head], starts):
-        raise RuntimeError("the samples changed while they were being read")
+        raise RuntimeError("a recording repeats a sample id, or the samples changed while they were being read")
 
     order = np.argsort(np.repeat(np.arange(len(sizes)) << BLOCK_BITS, sizes) | offsets, kind="stable")
     return SortedBlocks(

@@ -11,36 +11,39 @@ from whirlgauge.spec import MESSAGE_KEY
 
 _SCHEMA = (
     "partition_no bigint, offset_no bigint, kafka_timestamp timestamp, prediction int, old_prediction int, "
-    "merge_action string, model_name string, merge_no int"
+    "merge_action string, model_name string"
 )
 
 
 def verdict_table(spark: SparkSession, path: str) -> KeyedTable:
-    """One row per message, with the model that last changed it and how: `inserted` or `updated`."""
+    """One row per message, with the model that gave its verdict.
+
+    `merge_action` says whether the row is `unchanged` since it was first stored, or a merge `inserted` or `updated` it.
+    """
     return KeyedTable(spark, path, _SCHEMA, MESSAGE_KEY)
 
 
+def store_verdicts(messages: DataFrame, model: Model | None, model_name: str, path: str) -> None:
+    """Start the table at `path` with the model's verdicts."""
+    notes = {"old_prediction": F.col("prediction"), "merge_action": F.lit("unchanged")}
+    verdict_table(messages.sparkSession, path).upsert(_verdicts(messages, model, model_name).withColumns(notes), 0)
+
+
 def rescore(messages: DataFrame, model: Model | None, model_name: str, path: str) -> DataFrame:
-    """Score the messages and merge them into the table at `path`. Only new and changed verdicts are written.
+    """Merge the model's verdicts into the table at `path`, and return the table.
 
-    Returns the table as this merge sees it: a row it left alone has the action `unchanged`, and its own prediction as
-    `old_prediction`.
+    Only new and changed verdicts are written, so a repeated merge writes nothing.
     """
     table = verdict_table(messages.sparkSession, path)
-    version = table.last_version() + 1
-    verdicts = lenient_verdicts(messages, model).select(*MESSAGE_KEY, "kafka_timestamp", "prediction")
     stored = table.read().selectExpr(*MESSAGE_KEY, "prediction AS old_prediction")
-    compared = verdicts.join(stored, list(MESSAGE_KEY), "left")
+    compared = _verdicts(messages, model, model_name).join(stored, list(MESSAGE_KEY), "left")
     changes = checkpoint(compared.where("prediction IS DISTINCT FROM old_prediction"))
     if not changes.isEmpty():
-        notes = {
-            "merge_action": F.expr("if(old_prediction IS NULL, 'inserted', 'updated')"),
-            "model_name": F.lit(model_name),
-            "merge_no": F.lit(version),
-        }
-        table.upsert(changes.withColumns(notes), version)
-    untouched = {
-        "old_prediction": F.expr(f"if(merge_no = {version}, old_prediction, prediction)"),
-        "merge_action": F.expr(f"if(merge_no = {version}, merge_action, 'unchanged')"),
-    }
-    return table.read().withColumns(untouched).drop("merge_no")
+        action = F.expr("if(old_prediction IS NULL, 'inserted', 'updated')")
+        table.upsert(changes.withColumn("merge_action", action), table.last_version() + 1)
+    return table.read()
+
+
+def _verdicts(messages: DataFrame, model: Model | None, model_name: str) -> DataFrame:
+    verdicts = lenient_verdicts(messages, model)
+    return verdicts.select(*MESSAGE_KEY, "kafka_timestamp", "prediction", F.lit(model_name).alias("model_name"))

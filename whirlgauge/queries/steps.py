@@ -33,7 +33,11 @@ def restored_archive(spark: SparkSession, tables: str) -> str:
 
 @contextmanager
 def samples_via_database(spark: SparkSession, tables: str, database: Database | None) -> Iterator[DataFrame]:
-    """Load the archived recordings into `database`, by default a temporary embedded one, and read them back."""
+    """Load the archived recordings into a database and read them back.
+
+    Unless one is given, it is the one that the session names, or else a temporary embedded one.
+    """
+    database = database or Database.from_session(spark)
     with nullcontext(database) if database else embedded_database(spark) as target:
         loaded = load_folder(spark, restored_archive(spark, tables), scratch_folder(spark, "samples"))
         yield target.read_all(spark, copy_to_database(loaded, target))

@@ -21,6 +21,7 @@ from whirlgauge.spec import EXTERNAL_NAMES, MEASUREMENTS
 BATCH_ROWS = 10_000
 
 _ID = EXTERNAL_NAMES["sample_id"]
+_SETTINGS = "spark.whirlgauge.jdbc."
 _TABLES_PER_PLAN = 64
 
 
@@ -34,6 +35,13 @@ class Database:
     max_name_length: int = 128
     rows_per_task: int = 1_000_000
 
+    @classmethod
+    def from_session(cls, spark: SparkSession) -> "Database | None":
+        """The database that the session names in `spark.whirlgauge.jdbc.url`; other keys there become options."""
+        settings = spark.conf.getAll
+        options = {key.removeprefix(_SETTINGS): settings[key] for key in settings if key.startswith(_SETTINGS)}
+        return cls(options.pop("url"), options) if "url" in options else None
+
     def append(self, samples: DataFrame, table: str) -> None:
         """Append samples in batches, creating the table if needed. NaN and infinity are stored as null."""
         values = (f"{finite_or_null(name)} AS {EXTERNAL_NAMES[name]}" for name in MEASUREMENTS)

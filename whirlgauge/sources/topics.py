@@ -27,6 +27,9 @@ PRODUCER_DEFAULTS = {
     "kafka.max.request.size": str(MAX_MESSAGE_BYTES),
 }
 
+# Kafka source settings. The limit splits a busy partition among tasks; it does not drop or delay a message.
+CONSUMER_DEFAULTS = {"includeHeaders": "true", "maxRecordsPerPartition": "256"}
+
 MESSAGE_SCHEMA = f"{SCHEMAS['frame_messages']}, headers map<string, string>"
 
 # Parquet would otherwise hold a hundred messages before it first looks at the size of a page.
@@ -61,7 +64,7 @@ class KafkaTopic:
         return self._messages(apply_defaults(spark).readStream, {**start, **limit})
 
     def _messages(self, reader, defaults: Mapping[str, str]) -> DataFrame:
-        records = self._connect(reader, {"subscribe": self.name, "includeHeaders": "true", **defaults}).load()
+        records = self._connect(reader, {**CONSUMER_DEFAULTS, "subscribe": self.name, **defaults}).load()
         # Kafka allows a header to be repeated, and a map does not; the first one counts.
         headers = "filter(headers, (header, place) -> array_position(headers.key, header.key) = place + 1)"
         return records.selectExpr(
