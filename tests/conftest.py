@@ -1,30 +1,30 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
 
 from tests.odd_tables import write_odd_tables
-from whirlgauge.session import CHECKPOINT_SETTING, apply_defaults
+from whirlgauge.session import CHECKPOINT_SETTING, create_session
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", f"-Dderby.stream.error.file={scratch}/derby.log")
-        .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
+    settings = {
+        "spark.master": "local[*]",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.stream.error.file={scratch}/derby.log",
+        "spark.python.unix.domain.socket.enabled": "true",
+        "spark.sql.warehouse.dir": f"{scratch}/warehouse",
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
         # A zone that is 45 minutes off the hour shows any result that depends on the session's zone.
-        .config("spark.sql.session.timeZone", "Asia/Kathmandu")
-        .getOrCreate()
-    )
+        "spark.sql.session.timeZone": "Asia/Kathmandu",
+    }
+    session = create_session("tests", settings)
     if session.conf.get(CHECKPOINT_SETTING, None) is None:
         session.sparkContext.setCheckpointDir(f"{scratch}/shared")
-    return apply_defaults(session)
+    return session
 
 
 @pytest.fixture(scope="session")

@@ -14,7 +14,19 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Each group is applied as a whole, and only if the session has set none of its keys.
+# For sessions that this package creates itself.
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs are made of the same stages, and so are the batches of a stream. These let them share compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Noting the Python line of every column expression takes longer than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# For any session. Each group is applied as a whole, and only if the session has set none of its keys.
 WORKLOAD_DEFAULTS = (
     # A message is some 430 KB, so Spark's 4096 rows per Parquet batch would need 1.7 GB per task.
     {"spark.sql.parquet.columnarReaderBatchSize": "64"},
@@ -31,8 +43,8 @@ WORKLOAD_DEFAULTS = (
 
 def create_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for one of the jobs. Master, memory and the like come from `spark-submit` or from `settings`."""
-    own = {"spark.sql.session.timeZone": "UTC", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
-    return apply_defaults(SparkSession.builder.appName(name).config(map={**own, **(settings or {})}).getOrCreate())
+    builder = SparkSession.builder.appName(name).config(map={**SESSION_SETTINGS, **(settings or {})})
+    return apply_defaults(builder.getOrCreate())
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
