@@ -3,6 +3,7 @@
 import json
 import re
 from collections import defaultdict
+from ctypes import c_float
 from dataclasses import dataclass
 from functools import cache
 from itertools import groupby
@@ -121,8 +122,7 @@ def read_payload(value: bytes | None) -> SimpleNamespace:
 
     def number(field):
         is_number = type(field) in (int, float) or field in ("NaN", "Infinity", "-Infinity")
-        with np.errstate(over="ignore"):
-            return float(np.float32(float(field))) if is_number else None
+        return c_float(float(field)).value if is_number else None
 
     signal = np.zeros((3, N))
     try:

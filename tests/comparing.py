@@ -9,9 +9,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 
-def assert_same_rows(actual: DataFrame, expected, rtol: float = 1e-9, atol: float = 1e-9) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected, rtol: float = 1e-9, atol: float = 1e-9) -> None:
     """`expected` is an Arrow table, or tuples in the order of the columns. Null and NaN are told apart."""
-    got = actual.toArrow()
+    got = actual if isinstance(actual, pa.Table) else actual.toArrow()
     if isinstance(expected, pa.Table):
         assert got.column_names == expected.column_names
         columns = [column.cast(field.type) for column, field in zip(expected.columns, got.schema, strict=True)]

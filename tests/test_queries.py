@@ -1,5 +1,7 @@
 """Every query with one right answer, against SQL or brute force: on the sample tables, on odd rows and on no rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests import expected
@@ -62,7 +64,6 @@ WITH_STORED_MODEL = [
     spectra.robust_scale,
     messages.csv_to_verdicts,
     messages.feature_drift,
-    scoring.model_save_load,
     scoring.score_frames,
     scoring.predict_with_sentinel,
     scoring.model_agreement,
@@ -106,23 +107,50 @@ OPEN_ENDED = [
 ]
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected tests' queries, run a few at a time in the background: on small tables they mostly wait."""
+
+    def compute(query, folder: str):
+        return query(spark, folder).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    jobs = [(case["query"], request.getfixturevalue(case["folder"])) for case in cases]
+    pool = ThreadPoolExecutor(4)
+    yield {job: pool.submit(compute, *job) for job in jobs}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def folder(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+def on(*folders: str):
+    return pytest.mark.parametrize("folder", folders, indirect=True)
+
+
+@on("small_tables", "odd_tables")
 @pytest.mark.parametrize("query", SQL)
-def test_matches_its_sql(spark, tables, query):
-    assert_same_rows(query(spark, tables), run_sql(SQL[query], tables))
+def test_matches_its_sql(results, query, folder):
+    assert_same_rows(results[query, folder].result(), run_sql(SQL[query], folder))
 
 
-@pytest.mark.parametrize("query", WITHOUT_STORED_MODEL + WITH_STORED_MODEL)
-def test_matches_brute_force(spark, tables, query):
-    rows = list(getattr(expected, query.__name__)(tables))
+@on("small_tables", "odd_tables")
+@pytest.mark.parametrize("query", [*WITHOUT_STORED_MODEL, *WITH_STORED_MODEL, scoring.model_save_load])
+def test_matches_brute_force(results, query, folder):
+    rows = list(getattr(expected, query.__name__)(folder))
     assert rows
-    assert_same_rows(query(spark, tables), rows, rtol=1e-7)
+    assert_same_rows(results[query, folder].result(), rows, rtol=1e-7)
 
 
-@pytest.mark.parametrize("query", WITH_STORED_MODEL)
-def test_goes_on_without_any_model(spark, tables_without_models, query):
-    assert_same_rows(query(spark, tables_without_models), getattr(expected, query.__name__)(tables_without_models))
+@on("tables_without_models")
+@pytest.mark.parametrize("query", [*WITH_STORED_MODEL, scoring.model_save_load])
+def test_goes_on_without_any_model(results, query, folder):
+    assert_same_rows(results[query, folder].result(), getattr(expected, query.__name__)(folder))
 
 
+@on("empty_tables")
 @pytest.mark.parametrize("query", [*SQL, *WITHOUT_STORED_MODEL, *WITH_STORED_MODEL, *OPEN_ENDED])
-def test_no_data_gives_no_rows(spark, empty_tables, tables_without_models, query):
-    assert query(spark, tables_without_models if query is scoring.model_save_load else empty_tables).collect() == []
+def test_no_data_gives_no_rows(results, query, folder):
+    assert results[query, folder].result().num_rows == 0

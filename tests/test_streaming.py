@@ -10,7 +10,7 @@ from tests import expected
 from tests import brute_force as brute
 from tests.comparing import assert_same_rows, run_sql
 from tests.odd_tables import MIDNIGHT, write_rows
-from whirlgauge.plans.rescore import rescore, verdict_table
+from whirlgauge.plans.rescore import rescore, store_verdicts, verdict_table
 from whirlgauge.queries import streams_sql
 from whirlgauge.queries.steps import stored_model
 from whirlgauge.session import small_table
@@ -166,8 +166,8 @@ def test_the_monitor_shows_only_what_came_after_its_first_start(spark, tmp_path,
 
 def test_a_merge_writes_only_new_and_changed_verdicts(spark, odd_tables, served, out):
     messages = read_messages(spark, odd_tables)
+    store_verdicts(messages.where("partition_no = 1"), served, "earlier", out)
     rescore(messages.where("partition_no = 0"), None, "broken", out)
-    rescore(messages.where("partition_no = 1"), served, "earlier", out)
     rows = []
     for message in brute.messages(odd_tables):
         verdict = brute.served_prediction(odd_tables, message)
@@ -176,5 +176,5 @@ def test_a_merge_writes_only_new_and_changed_verdicts(spark, odd_tables, served,
     assert_same_rows(rescore(messages, served, "served", out), rows)
 
     files = verdict_table(spark, out).read().inputFiles()
-    rescore(messages, served, "served", out)
+    assert_same_rows(rescore(messages, served, "served", out), rows)
     assert verdict_table(spark, out).read().inputFiles() == files
