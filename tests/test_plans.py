@@ -47,7 +47,7 @@ def test_the_choice_of_recordings_reaches_every_scan_and_the_count_runs_once(spa
     report = reports.recording_accuracy(spark, small_tables)
     report.collect()
     scans = [line for line in plan_of(report).splitlines() if "FileScan" in line]
-    assert len(scans) == 2 and all("StringEndsWith(recording,0E)" in scan for scan in scans)
+    assert len(scans) == 2 and all("StringEndsWith(recording,E)" in scan for scan in scans)
 
 
 def test_a_filter_on_verdicts_does_not_parse_the_message_again(spark, tiny_tables):

@@ -187,13 +187,14 @@ def _add_topic(command: argparse.ArgumentParser) -> None:
     place.add_argument("--brokers", help="Kafka bootstrap servers")
     place.add_argument("--topic-folder", help="folder that stands in for the topic")
     command.add_argument("--topic", default=TOPIC_NAME)
+    command.add_argument("--messages-per-file", type=int, default=FolderTopic.messages_per_file, help="in the folder")
     command.add_argument("--kafka-settings", type=_read_settings, default={}, help="file of key=value Kafka options")
 
 
 def _topic(options) -> Topic:
     if options.brokers:
         return KafkaTopic(options.brokers, options.topic, options.kafka_settings)
-    return FolderTopic(options.topic_folder)
+    return FolderTopic(options.topic_folder, options.messages_per_file)
 
 
 def _add_model(command: argparse.ArgumentParser) -> None:

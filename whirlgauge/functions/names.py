@@ -3,18 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-LEVELS = range(5)
 DEVELOPMENT = "D"
 EVALUATION = "E"
 PURPOSES = (DEVELOPMENT, EVALUATION)
 
 
-def is_labelled(*purposes: str, levels=LEVELS) -> Column:
-    """Whether `recording` ends in one of the levels and purposes (by default, any).
-
-    Suffix tests are used instead of a pattern because they reach the scan and prune partitions.
-    """
-    suffixes = (f"{level}{purpose}" for level in levels for purpose in purposes or PURPOSES)
+def ends_in(*suffixes: str) -> Column:
+    """Whether `recording` has one of the suffixes. Unlike a pattern, this reaches the scan and skips row groups."""
     return F.expr(" OR ".join(f"endswith(recording, '{suffix}')" for suffix in suffixes))
 
 

@@ -63,16 +63,16 @@ def fit_length(values: Column, length: int) -> Column:
     return F.concat(F.slice(values, 1, length), padding)
 
 
-def unpack_samples(packed: Column | str, names: Sequence[str]) -> Column:
-    """A packed signal as an array with one struct per sample, nulls restored."""
+def unpack_channels(packed: Column | str, names: Sequence[str]) -> Column:
+    """A packed signal as a struct with one array per channel, nulls restored."""
 
     def unpack(column):
-        values = from_binary(column, np.float64).reshape(-1, len(names))
-        fields = [pa.array(field, mask=field.view(np.uint64) == NULL_BITS) for field in np.ascontiguousarray(values.T)]
-        return _regroup(pa.StructArray.from_arrays(fields, names), column, 8 * len(names))
+        channels = np.ascontiguousarray(from_binary(column, np.float64).reshape(-1, len(names)).T)
+        values = (pa.array(channel, mask=channel.view(np.uint64) == NULL_BITS) for channel in channels)
+        return pa.StructArray.from_arrays([_regroup(channel, column, 8 * len(names)) for channel in values], names)
 
-    fields = ", ".join(f"`{name}`: double" for name in names)
-    return evaluated_once(unpack, f"array<struct<{fields}>>")(packed)
+    fields = ", ".join(f"`{name}`: array<double>" for name in names)
+    return evaluated_once(unpack, f"struct<{fields}>")(packed)
 
 
 def unpack_ids(packed: Column | str) -> Column:

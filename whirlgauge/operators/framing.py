@@ -3,6 +3,7 @@
 A frame is counted in rows, not in ids or time: ids may jump, and a frame closes over the jump.
 """
 
+from collections.abc import Callable
 from dataclasses import replace
 
 import numpy as np
@@ -10,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from whirlgauge.functions.signals import to_binary, unpack_ids, unpack_samples
+from whirlgauge.functions.names import PURPOSES, ends_in, label_columns
+from whirlgauge.functions.signals import to_binary, unpack_channels, unpack_ids
 from whirlgauge.operators.blocks import SortedBlocks, map_sorted_blocks
 from whirlgauge.spec import FRAME_KEY, ONE_SECOND, FrameSpec
 
@@ -74,10 +76,21 @@ def clean_frame_keys(samples: DataFrame, spec: FrameSpec = ONE_SECOND) -> DataFr
     return clean_frames(probed, replace(spec, channels=("probe",))).select(*FRAME_KEY, "n_samples")
 
 
+def labelled_frames(
+    samples: DataFrame, *purposes: str, cut: Callable[..., DataFrame] = clean_frames, **options
+) -> DataFrame:
+    """The frames of labelled recordings, by default of any purpose, with `level`, `purpose` and `label`.
+
+    `options` go to `cut`. Samples are chosen by the last letter alone; the whole name is checked once per frame.
+    """
+    frames = cut(samples.where(ends_in(*(purposes or PURPOSES))), **options)
+    return frames.withColumns(label_columns()).where("level IS NOT NULL")
+
+
 def with_channel_arrays(frames: DataFrame, spec: FrameSpec = ONE_SECOND) -> DataFrame:
     """Replace the packed `signal` by one array per channel, with nulls and NaN in place."""
-    unpacked = frames.withColumn("signal", unpack_samples("signal", spec.channels))
-    return unpacked.withColumns({name: F.col(f"signal.`{name}`") for name in spec.channels}).drop("signal")
+    unpacked = frames.withColumn("signal", unpack_channels("signal", spec.channels))
+    return unpacked.selectExpr("* EXCEPT (signal)", "signal.*")
 
 
 def sample_positions(samples: DataFrame, spec: FrameSpec = ONE_SECOND) -> DataFrame:

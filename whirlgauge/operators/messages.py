@@ -1,10 +1,12 @@
 """Frame messages: a frame as a JSON array with one object per sample. Both directions use Spark's own JSON codec."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from whirlgauge.functions.numbers import all_finite
-from whirlgauge.functions.signals import fit_length, unpack_ids, unpack_samples
+from whirlgauge.functions.signals import fit_length, unpack_channels, unpack_ids
 from whirlgauge.spec import EXTERNAL_NAMES, MEASUREMENTS, ONE_SECOND, FrameSpec
 
 # A message has the first status of this list that applies.
@@ -26,18 +28,15 @@ NONFINITE_WORDS = ("NaN", "Infinity", "-Infinity")
 _TEXT = "try_validate_utf8(string(msg_value))"
 _IS_LONE_OBJECT = r"startswith(trim(LEADING ' \t\r\n' FROM string(msg_value)), '{')"
 _STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_SENT_TYPE = "array<struct<{}: bigint, {}>>".format(
-    EXTERNAL_NAMES["sample_id"], ", ".join(f"{EXTERNAL_NAMES[name]}: double" for name in MEASUREMENTS)
-)
 
 
 def encode_frames(frames: DataFrame) -> DataFrame:
     """Replace the packed `sample_ids` and `signal`, of all measurements, by a random `msg_key` and JSON `msg_value`."""
-    arrays = {"signal": unpack_samples("signal", MEASUREMENTS), "sample_ids": unpack_ids("sample_ids")}
-    unpacked = frames.withColumns(arrays)
-    samples = F.arrays_zip("sample_ids", *(f"signal.{name}" for name in MEASUREMENTS)).cast(_SENT_TYPE)
+    arrays = {"signal": unpack_channels("signal", MEASUREMENTS), "sample_ids": unpack_ids("sample_ids")}
+    sources = {"sample_id": "sample_ids", **{name: f"signal.{name}" for name in MEASUREMENTS}}
+    samples = F.arrays_zip(*(F.col(sources[name]).alias(key) for name, key in EXTERNAL_NAMES.items()))
     record = {"msg_key": F.expr("uuid()").cast("binary"), "msg_value": F.to_json(samples).cast("binary")}
-    return unpacked.withColumns(record).drop("signal", "sample_ids")
+    return frames.withColumns(arrays).withColumns(record).drop("signal", "sample_ids")
 
 
 def largest_value_bytes(n_samples: int) -> int:
@@ -45,9 +44,10 @@ def largest_value_bytes(n_samples: int) -> int:
     return 1 + n_samples * (2 + sum(len(f'"{key}":,') + 25 for key in EXTERNAL_NAMES.values()))
 
 
-def sent_samples(msg_value: Column) -> Column:
-    """The exact inverse of `encode_frames`: every field of every sample, at full precision."""
-    return F.from_json(msg_value.cast("string"), _SENT_TYPE)
+def sent_samples(msg_value: Column, measurements: Sequence[str] = MEASUREMENTS) -> Column:
+    """The inverse of `encode_frames`: each sample's id and the given measurements, at full precision."""
+    fields = [f"{EXTERNAL_NAMES['sample_id']}: bigint", *(f"{EXTERNAL_NAMES[name]}: double" for name in measurements)]
+    return F.from_json(msg_value.cast("string"), f"array<struct<{', '.join(fields)}>>")
 
 
 def decode(messages: DataFrame, spec: FrameSpec = ONE_SECOND) -> DataFrame:

@@ -9,9 +9,9 @@ from whirlgauge.functions.spectra import CONCAT
 from whirlgauge.models.registry import Registry
 from whirlgauge.operators import evaluation
 from whirlgauge.operators.evaluation import PAIR_FACTORS, SUBSET_FACTORS
+from whirlgauge.operators.framing import labelled_frames
 from whirlgauge.operators.history import best_epochs, rank_depths
 from whirlgauge.operators.scoring import score_with_each
-from whirlgauge.plans.training_set import labelled_frames
 from whirlgauge.session import checkpoint
 from whirlgauge.sources.tables import read_samples, read_table
 

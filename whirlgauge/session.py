@@ -20,7 +20,6 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs are made of the same stages, and so are the batches of a stream. These let them share compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     # Noting the Python line of every column expression takes longer than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -32,6 +31,8 @@ WORKLOAD_DEFAULTS = (
     {"spark.sql.parquet.columnarReaderBatchSize": "64"},
     # Sensor data packs about 35 to 1, so even a small file is worth splitting.
     {"spark.sql.files.openCostInBytes": "131072"},
+    # Equal stages of different jobs then have equal code, which is compiled only once.
+    {"spark.sql.codegen.useIdInClassName": "false"},
     # No row sent to Python is larger than a frame, so a row limit bounds a batch. Spark's byte limit is checked
     # after every row, which triples the cost of handing over narrow sample rows.
     {
