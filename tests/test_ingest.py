@@ -141,6 +141,14 @@ def test_rows_that_a_repeated_task_stored_twice_are_read_once(spark):
         assert_same_rows(database.read(spark, "r"), [("r", 1, None, None, None, None, 1), ("r", 2, 1, 1, 1, 1, 1)])
 
 
+def test_a_repeated_copy_fills_only_the_holes(spark):
+    samples = small_table(spark, SCHEMAS["sensor_samples"], [("r", at, 1, 1, 1, 1, 1) for at in range(1, 6)])
+    with embedded_database(spark) as database:
+        for arrived in (samples.where("sample_id IN (1, 4)"), samples, samples):
+            database.append_missing(arrived, "r")
+        assert sorted(row.Id for row in spark.read.jdbc(database.url, '"r"').collect()) == [1, 2, 3, 4, 5]
+
+
 def test_the_session_can_name_the_database(spark):
     assert Database.from_session(spark) is None
     with setting(spark, "spark.whirlgauge.jdbc.url", "jdbc:x"), setting(spark, "spark.whirlgauge.jdbc.fetchsize", 5):

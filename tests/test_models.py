@@ -21,7 +21,7 @@ from whirlgauge.operators.evaluation import mean_loss
 from whirlgauge.operators.framing import labelled_frames
 from whirlgauge.operators.scoring import score_with_each
 from whirlgauge.plans.training import sweep_depths, train_dense, train_resumably
-from whirlgauge.plans.training_set import prepare
+from whirlgauge.plans.training_set import prepare, read_training_set, store_training_set
 from whirlgauge.session import small_table
 from whirlgauge.sources.tables import read_samples
 from whirlgauge.spec import FRAME_KEY, FrameSpec
@@ -124,7 +124,7 @@ def test_a_run_stopped_twice_ends_exactly_where_an_undisturbed_one_does(frames,
 def test_a_resumed_job_keeps_its_split_and_scaler(spark, tmp_path):
     straight = train_resumably(toned_samples(spark), f"{tmp_path}/a", NARROW, SHORT_FRAMES)
     train_resumably(toned_samples(spark), f"{tmp_path}/b", NARROW, SHORT_FRAMES, stop_after=4)
-    resumed = train_resumably(toned_samples(spark).limit(0), f"{tmp_path}/b", NARROW, SHORT_FRAMES)
+    resumed = train_resumably(toned_samples(spark).limit(0), f"{tmp_path}/b", NARROW)
     assert [epoch.test_loss for epoch in resumed] == [epoch.test_loss for epoch in straight]
     assert load_model(spark, f"{tmp_path}/b/models", "depth_2").spec == SHORT_FRAMES
 
@@ -148,6 +148,13 @@ def test_evaluation_frames_affect_no_weight(spark, tmp_path):
     assert reports[0][1].average > max(0.9, reports[1][1].average) and set(reports[2][1][3:]) == {None}
 
 
+def test_a_stored_training_set_trains_like_a_fresh_one(spark, tmp_path):
+    store_training_set(toned_samples(spark), f"{tmp_path}/set", SHORT_FRAMES)
+    stored = sweep_depths(read_training_set(spark, f"{tmp_path}/set"), f"{tmp_path}/a", NARROW, depths=[1])
+    fresh = sweep_depths(prepare(toned_samples(spark), SHORT_FRAMES), f"{tmp_path}/b", NARROW, depths=[1])
+    assert_same_rows(stored, fresh.toArrow())
+
+
 def test_a_model_comes_back_unchanged_with_its_recipe(spark, tmp_path):
     scaler = Scaler(np.linspace(-1, 1, 16), np.linspace(0.1, 3, 16))
     model = Model("a/b=c", Network.random((16, 3, 1), seed=5), "concat", scaler, SHORT_FRAMES)

@@ -58,8 +58,9 @@ def run_watch(spark: SparkSession, options) -> None:
 
 
 def run_export(spark: SparkSession, options) -> None:
-    """Copy the sample table to a database, one table per file."""
-    ingest.copy_to_database(ingest.sample_table(spark, options.loaded).read(), _database(options))
+    """Copy the sample table to a database, one table per file; a repeated run adds only what is missing."""
+    loaded = ingest.sample_table(spark, options.loaded).read()
+    ingest.copy_to_database(loaded, _database(options), only_missing=True)
 
 
 def run_publish(spark: SparkSession, options) -> DataFrame:

@@ -24,7 +24,7 @@ from whirlgauge.models.model import Model, Scaler
 from whirlgauge.models.network import Network
 from whirlgauge.session import in_parallel, small_table
 from whirlgauge.sources.files import exists
-from whirlgauge.sources.tables import SCHEMAS, read_table, table_path
+from whirlgauge.sources.tables import SCHEMAS, SPEC_COLUMNS, read_table, spec_of, table_path, with_spec
 from whirlgauge.spec import ONE_SECOND, FrameSpec
 
 log = logging.getLogger(__name__)
@@ -40,13 +40,15 @@ MAX_PARAMETERS = 32_000_000
 MAX_MODELS = 10_000
 
 _FOLDER_SCHEMA = (
-    f"{SCHEMAS['saved_models']}, sample_rate int, seconds double, channels array<string>, "
+    f"{SCHEMAS['saved_models']}, {SPEC_COLUMNS}, "
     "layer_no bigint, unit_no bigint, bias float, weights array<float>, model string, part string"
 )
 
 
 @dataclass(frozen=True)
 class Registry:
+    """The two model tables, and the frames that their models read."""
+
     entries: DataFrame
     units: DataFrame
     spec: FrameSpec = ONE_SECOND
@@ -60,13 +62,10 @@ class Registry:
         """Open what `save` wrote, or one model's subfolder of it. The frame settings come from the folder too."""
         rows = spark.read.schema(_FOLDER_SCHEMA).parquet(folder)
         entries = rows.where("part = 'entry'")
-        specs = entries.select("sample_rate", "seconds", "channels").distinct().take(2)
-        if len(specs) > 1:
-            raise ValueError(f"the models in {folder} read different frames; open them one by one")
         return cls(
             entries.select("model_name", "layout", "hidden_layers", "centers", "scales"),
             rows.where("part = 'units'").select("model_name", "layer_no", "unit_no", "bias", "weights"),
-            FrameSpec(specs[0].sample_rate, specs[0].seconds, tuple(specs[0].channels)) if specs else ONE_SECOND,
+            spec_of(entries),
         )
 
     @classmethod
@@ -138,14 +137,7 @@ class Registry:
 
     def save(self, folder: str) -> None:
         """Write each model to its own subfolder of the new `folder`."""
-        entries = self.entries.withColumns(
-            {
-                "sample_rate": F.lit(self.spec.sample_rate),
-                "seconds": F.lit(float(self.spec.seconds)),
-                "channels": F.lit(list(self.spec.channels)),
-                "part": F.lit("entry"),
-            }
-        )
+        entries = with_spec(self.entries, self.spec).withColumn("part", F.lit("entry"))
         rows = entries.unionByName(self.units.withColumn("part", F.lit("units")), allowMissingColumns=True)
         writer = rows.withColumn("model", F.col("model_name")).write.option("parquet.enable.dictionary", False)
         writer.partitionBy("model", "part").parquet(folder)

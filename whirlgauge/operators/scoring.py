@@ -29,13 +29,14 @@ def logits(spark: SparkSession, models: Sequence[Model], signal: Signal = PACKED
     return map_signals(_scorer(spark, models, LAYOUTS), "array<double>", signal, models[0].spec)
 
 
-def logits_of_features(spark: SparkSession, models: Sequence[Model], features: str) -> Column:
-    """Like `logits`, for unscaled features that were computed earlier in the layout of all `models`."""
+def logits_of_inputs(spark: SparkSession, models: Sequence[Model], inputs: str) -> Column:
+    """Like `logits`, for features that are already laid out and scaled as all `models` expect."""
     if not models:
         return logits(spark, models)
+    unscaled = [replace(model, scaler=None) for model in models]
     as_given = dict.fromkeys(LAYOUTS, lambda vectors: vectors[:, 0])
-    one_vector = FrameSpec(models[0].spec.n_features, channels=(features,))
-    return map_signals(_scorer(spark, models, as_given), "array<double>", [features], one_vector)
+    one_vector = FrameSpec(models[0].spec.n_features, channels=(inputs,))
+    return map_signals(_scorer(spark, unscaled, as_given), "array<double>", [inputs], one_vector)
 
 
 def with_verdict(rows: DataFrame, model: Model | None, signal: Signal = PACKED) -> DataFrame:

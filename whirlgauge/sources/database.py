@@ -48,6 +48,12 @@ class Database:
         writer = self._connect(samples.selectExpr(f"sample_id AS {_ID}", *values).write, batchsize=BATCH_ROWS)
         writer.option("dbtable", self._quoted(table)).mode("append").save()
 
+    def append_missing(self, samples: DataFrame, table: str) -> None:
+        """Append only the samples whose id the table lacks, as after a failed or an earlier copy."""
+        self.append(samples.where("false"), table)
+        stored = self.read(samples.sparkSession, table).select("sample_id")
+        self.append(samples.join(stored, "sample_id", "anti"), table)
+
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The samples that the table holds now, as recording `table`, read in parallel ranges of ids.
 

@@ -1,11 +1,13 @@
 """The standard tables: one Parquet file or folder named `<table>.parquet` each, side by side in one folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from whirlgauge.session import apply_defaults
-from whirlgauge.spec import MEASUREMENTS
+from whirlgauge.spec import MEASUREMENTS, ONE_SECOND, FrameSpec
 
 MEASUREMENT_COLUMNS = ", ".join(f"{name} double" for name in MEASUREMENTS)
+SPEC_COLUMNS = "sample_rate int, seconds double, channels array<string>"
 
 SCHEMAS = {
     "sensor_samples": f"recording string, sample_id bigint, {MEASUREMENT_COLUMNS}",
@@ -39,6 +41,20 @@ def read_messages(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "frame_messages")
 
 
+def with_spec(rows: DataFrame, spec: FrameSpec) -> DataFrame:
+    """Add `SPEC_COLUMNS`, so that whoever reads the rows back knows which frames they describe."""
+    values = {"sample_rate": spec.sample_rate, "seconds": float(spec.seconds), "channels": list(spec.channels)}
+    return rows.withColumns({name: F.lit(value) for name, value in values.items()})
+
+
+def spec_of(rows: DataFrame) -> FrameSpec:
+    """The frame settings that `with_spec` stored, or the usual ones if there are no rows."""
+    specs = rows.select("sample_rate", "seconds", "channels").distinct().take(2)
+    if len(specs) > 1:
+        raise ValueError(f"rows for different frames are stored together: {specs}")
+    return FrameSpec(specs[0].sample_rate, specs[0].seconds, tuple(specs[0].channels)) if specs else ONE_SECOND
+
+
 def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow the Parquet files at or below `path` as a stream."""
     reader = apply_defaults(spark).readStream.schema(schema).option("recursiveFileLookup", True)
