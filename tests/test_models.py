@@ -3,10 +3,13 @@
 import logging
 import os
 from dataclasses import replace
+from functools import reduce
 
 import numpy as np
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tests import brute_force as brute
 from tests.comparing import assert_same_rows
@@ -19,7 +22,7 @@ from whirlgauge.models.shards import deal
 from whirlgauge.models.training import train_network, train_whole_set
 from whirlgauge.operators.evaluation import mean_loss
 from whirlgauge.operators.framing import labelled_frames
-from whirlgauge.operators.scoring import score_with_each
+from whirlgauge.operators.scoring import logits, score_with_each
 from whirlgauge.plans.training import sweep_depths, train_dense, train_resumably
 from whirlgauge.plans.training_set import prepare, read_training_set, store_training_set
 from whirlgauge.session import small_table
@@ -170,6 +173,14 @@ def test_a_model_comes_back_unchanged_with_its_recipe(spark, tmp_path):
         save_models(spark, [model], f"{tmp_path}/models")
 
 
+def test_equal_frames_get_exactly_equal_logits_in_batches_of_any_size(spark):
+    networks = [Network.random(widths, seed=3) for widths in [(2048, 1), (2048, 12, 12, 1), (2048, 256, 1)]]
+    models = [Model("m", network, layout) for network in networks for layout in ("concat", "interleaved")]
+    signal = [F.expr(f"transform(sequence(1, 4096), t -> sin(t * t * {at + 1}D))") for at in range(3)]
+    batches = reduce(DataFrame.union, (spark.range(size, numPartitions=1) for size in (1, 2, 7, 64, 65)))
+    assert len({tuple(row[0]) for row in batches.select(logits(spark, models, signal)).collect()}) == 1
+
+
 def test_a_failed_load_is_reported_and_gives_no_model(spark, tmp_path, odd_tables, caplog):
     # Deliberately not a Parquet file; made up for the test.
     (tmp_path / "corrupt.parquet").write_text("not a model")

@@ -126,11 +126,16 @@ def _scorer(spark: SparkSession, models: Sequence[Model], layouts: Mapping[str,
     def score(signals: np.ndarray):
         if not in_double:
             in_double.extend(Network(*network).astype(np.float64) for network in shipped.value)
-        # Matrix products of one fixed shape give equal frames exactly equal logits, however they are batched.
-        padding = ((0, TILE_ROWS - len(signals)), (0, 0))
-        features = {name: np.pad(layouts[name](signals), padding) for name in {model.layout for _, model in recipes}}
+        features = {name: _full_tile(layouts[name](signals)) for name in {model.layout for _, model in recipes}}
         with np.errstate(invalid="ignore", over="ignore"):
             columns = [in_double[at].logits(model.inputs(features[model.layout])) for at, model in recipes]
         return to_lists(np.column_stack(columns)[: len(signals)])
 
     return score
+
+
+def _full_tile(features: np.ndarray) -> np.ndarray:
+    """Matrix products of one shape and memory order give equal frames exactly equal logits, in any batch."""
+    tile = np.zeros((TILE_ROWS, features.shape[1]))
+    tile[: len(features)] = features
+    return tile

@@ -33,7 +33,7 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     quote: str = '"'
     max_name_length: int = 128
-    rows_per_task: int = 1_000_000
+    rows_per_task: int = 250_000
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> "Database | None":
