@@ -3,12 +3,10 @@
 import logging
 import os
 from dataclasses import replace
-from functools import reduce
 
 import numpy as np
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests import brute_force as brute
@@ -174,11 +172,13 @@ def test_a_model_comes_back_unchanged_with_its_recipe(spark, tmp_path):
 
 
 def test_equal_frames_get_exactly_equal_logits_in_batches_of_any_size(spark):
-    networks = [Network.random(widths, seed=3) for widths in [(2048, 1), (2048, 12, 12, 1), (2048, 256, 1)]]
+    shapes = [(2048, 1), (2048, 3, 2, 1), (2048, 12, 1), (2048, 256, 1)]
+    networks = [Network.random(widths, seed) for widths in shapes for seed in range(5)]
     models = [Model("m", network, layout) for network in networks for layout in ("concat", "interleaved")]
     signal = [F.expr(f"transform(sequence(1, 4096), t -> sin(t * t * {at + 1}D))") for at in range(3)]
-    batches = reduce(DataFrame.union, (spark.range(size, numPartitions=1) for size in (1, 2, 7, 64, 65)))
-    assert len({tuple(row[0]) for row in batches.select(logits(spark, models, signal)).collect()}) == 1
+    scored = logits(spark, models, signal)
+    batches = (spark.range(size, numPartitions=1).select(scored).collect() for size in (1, 2, 7, 64, 65))
+    assert len({tuple(row[0]) for batch in batches for row in batch}) == 1
 
 
 def test_a_failed_load_is_reported_and_gives_no_model(spark, tmp_path, odd_tables, caplog):
