@@ -1,11 +1,10 @@
 """Loading real CSV files, resuming a load, and the database."""
 
-from contextlib import contextmanager
 from math import inf, nan
 
 import pytest
 
-from tests.comparing import assert_same_rows, plan_of
+from tests.comparing import assert_same_rows, plan_of, setting
 from tests.odd_tables import HEADER
 from whirlgauge.operators.lookups import as_lookup
 from whirlgauge.plans.ingest import load_folder, quarantine_lines, sample_table, scan_by_header
@@ -25,15 +24,6 @@ def source(tmp_path):
     return tmp_path / "in box"
 
 
-@contextmanager
-def setting(spark, key: str, value):
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.unset(key)
-
-
 def recording(n_samples: int, line_break: str = "\n") -> str:
     """Sample k holds k in its first field, and every seventh sample is followed by a line that is skipped."""
     lines = [line for k in range(1, n_samples + 1) for line in [f"{k},1,2,3,4", *(["note"] if k % 7 == 0 else [])]]
