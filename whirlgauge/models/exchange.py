@@ -6,7 +6,6 @@ folder, where they also outlive a lost executor, and only their names travel. Ar
 a mounted path, HDFS, S3, GCS or Azure.
 """
 
-import re
 import uuid
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -16,11 +15,10 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 from whirlgauge.session import scratch_folder
-from whirlgauge.sources.files import qualified
+from whirlgauge.sources.files import open_folder, qualified
 
 # Every reader averages up to this many files for itself. More are first combined by a tree of Spark tasks.
 MAX_SHARES = 4
@@ -32,11 +30,6 @@ _CHUNK = 131_072
 Share = tuple[str, int]
 
 
-def open_folder(uri: str) -> tuple[FileSystem, str]:
-    """Arrow's view of a qualified Hadoop path."""
-    return FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri).removeprefix("file:"))
-
-
 @dataclass(frozen=True)
 class Exchange:
     """A folder of arrays that all have one shape and type."""

@@ -1,10 +1,15 @@
 """The few file operations that jobs need, on whatever file system the session can reach."""
 
+import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
+from whirlgauge.session import scratch_folder
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     system, located = _locate(spark, path)
@@ -29,6 +34,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(located).toString()
 
 
+def open_folder(uri: str) -> tuple[FileSystem, str]:
+    """Arrow's view of a qualified Hadoop path."""
+    return FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri).removeprefix("file:"))
+
+
 def first_seen_millis(spark: SparkSession, marker: str) -> int:
     """When this was first called for `marker`, by the file system's own clock."""
     system, path = _locate(spark, marker)
@@ -49,6 +59,18 @@ def write_whole(spark: SparkSession, folder: str, name: str, write: Callable[[st
         raise FileExistsError(f"could not commit {folder}/{name}; is another job writing there?")
 
 
+@contextmanager
+def own_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder inside the shared one, which is removed at the end of the `with` block."""
+    folder = qualified(spark, scratch_folder(spark, purpose))
+    system, path = _locate(spark, folder)
+    system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        system.delete(path, True)
+
+
 def _locate(spark: SparkSession, path: str):
     located = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located
