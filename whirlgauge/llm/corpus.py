@@ -57,12 +57,6 @@ def split_by_id(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     return docs.join(ids, same, "semi"), docs.join(ids, same, "anti")
 
 
-def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """A left join on `doc_id` that moves only the documents that have a finding. `findings` is read twice."""
-    found, others = split_by_id(docs, findings)
-    return found.join(findings.hint("merge"), "doc_id").unionByName(others, allowMissingColumns=True)
-
-
 def bounded_sample(rows: DataFrame, key: Column, max_rows: int) -> DataFrame:
     """The `max_rows` rows with the lowest hash of `key`, which are the same under any partitioning."""
     draw = F.pmod(F.xxhash64(key), F.lit(2**52)) / 2**52

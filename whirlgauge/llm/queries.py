@@ -3,19 +3,57 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from whirlgauge.llm.chosen_path import similarity_classes
 from whirlgauge.llm.corpus import read
 from whirlgauge.llm.decontamination import find_contamination
+from whirlgauge.llm.fuzzy_passages import find_passages
 from whirlgauge.llm.line_frequency import apply_quality_rules
+from whirlgauge.llm.main_text import extract_main_text, train_extractor
 from whirlgauge.llm.packing import cut_into_pieces, pack
+from whirlgauge.llm.quality_classifier import fit_quality, quality_features
+from whirlgauge.llm.suffix_dedup import remove_repeats
 from whirlgauge.llm.tokens import load_vocabulary
+from whirlgauge.llm.toxicity import SeverityModel, fit_severity, gather_examples, grade_flags, score_severity
 from whirlgauge.llm.training_order import write_training_order
-from whirlgauge.session import scratch_folder
+from whirlgauge.session import checkpoint, scratch_folder
+
+GOOD_FROM = 0.3
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every page, by an extractor that is trained on the pages that mark theirs."""
+    pages = read(spark, folder, "pages")
+    return extract_main_text(pages, train_extractor(pages))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every passage of 50 words or more that a document shares, perhaps with edits, with an earlier one."""
+    return find_passages(read(spark, folder, "documents")).withColumn("n_words", F.expr("end - start"))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class and number of links, at a Jaccard similarity of 0.8 on five-word shingles."""
+    return similarity_classes(read(spark, folder, "documents"))
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens, and say where each piece goes."""
-    pieces = cut_into_pieces(read(spark, folder, "documents"), load_vocabulary(spark))
-    return pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    return packing_list(read(spark, folder, "documents"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document, trusting those labelled good. A fifth of the labels is held out and never used."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    features = checkpoint(quality_features(read(spark, folder, "documents")))
+    good = read(spark, folder, "labels").where((F.col("quality") == 1) & ~held_out)
+    score = fit_quality(features, checkpoint(features.join(good, "doc_id", "semi"))).score(F.col("features"))
+    scored = features.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
+
+
+def toxicity_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """The expected severity of every document, from 0 to 3, and whether it is toxic."""
+    return score_severity(read(spark, folder, "documents"), toxicity_model(spark, folder))
 
 
 def training_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,3 +78,26 @@ def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies under 200-byte strings that occur twice, and a digest of the rest."""
+    return remove_repeats(read(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> SeverityModel:
+    """Train on the folder's documents and their yes-or-no labels."""
+    examples = gather_examples(read(spark, folder, "documents"), read(spark, folder, "labels"), F.col("toxic"))
+    return fit_severity(grade_flags(examples))
+
+
+def packing_list(docs: DataFrame) -> DataFrame:
+    """The packed pieces of `docs`, with a checksum in place of their ids."""
+    pieces = cut_into_pieces(docs, load_vocabulary(docs.sparkSession))
+    return pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
