@@ -2,7 +2,7 @@
 
 One weight vector over sparse word features gives a text its score s, and ordered thresholds t turn that into grades:
 P(grade > k) = sigmoid(s - t[k]). The features are the words and word beginnings that the labelled sample ties most
-firmly to toxicity.
+firmly to toxicity, and the text's length, since a longer text has more of them by chance.
 """
 
 from dataclasses import dataclass, replace
@@ -13,43 +13,40 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from whirlgauge.llm.batches import columns, list_array, owners, text_chunks
+from whirlgauge.llm.batches import columns, group_bounds, owners, text_chunks
 from whirlgauge.llm.corpus import bounded_sample, texts
 from whirlgauge.llm.descent import minimise, sigmoid
-from whirlgauge.llm.words import ALPHANUMERIC, GOLDEN, find_words, hash_words
+from whirlgauge.llm.words import ALPHANUMERIC, find_words, hash_words
 from whirlgauge.session import checkpoint
 
 MAX_TRAINING_ROWS = 20_000
 MAX_TERMS = 2000
 MAX_GRADE = 15
-STEM_BYTES = (4, 5)
+STEM_BYTES = (5, 6, 7, 8)
 
-# A flagged text has grade 1, and one more for each of these numbers of offending words that it reaches.
-GRADE_STEPS = (4, 10)
-
-_L1_PENALTY = 0.5
+_SHORT_TEXT_BYTES = 600
 _SIEVE_BITS = 20
 
 
 @dataclass(frozen=True)
-class Counts:
-    """Text `row[i]` has term number `column[i]` `count[i]` times."""
+class Features:
+    """A sparse matrix with a row per text. It has a column per term, and a last one for the length."""
 
     row: np.ndarray
     column: np.ndarray
-    count: np.ndarray
-    n_rows: int
+    value: np.ndarray
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.row, np.sqrt(self.count) * weights[self.column], self.n_rows)
+        return np.bincount(self.row, self.value * weights[self.column])
 
 
 @dataclass(frozen=True)
 class Examples:
-    """A labelled sample: the sorted hashes of the chosen terms, their counts, and a grade per text."""
+    """A labelled sample: the sorted hashes of the chosen terms, the evidence for each, and a grade per text."""
 
     terms: np.ndarray
-    counts: Counts
+    evidence: np.ndarray
+    features: Features
     grades: np.ndarray
 
 
@@ -59,9 +56,9 @@ class SeverityModel:
     weights: np.ndarray
     thresholds: np.ndarray
 
-    def exceedance(self, counts: Counts) -> np.ndarray:
+    def exceedance(self, features: Features) -> np.ndarray:
         """P(grade > k) in column k."""
-        return sigmoid(counts.times(self.weights)[:, None] - self.thresholds)
+        return sigmoid(features.times(self.weights)[:, None] - self.thresholds)
 
 
 def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
@@ -73,7 +70,7 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
 
     def score(batches):
         for chunk in text_chunks(batches):
-            above = model.exceedance(_count_terms(chunk["text"], model.terms))
+            above = model.exceedance(_features(chunk["text"], model.terms))
             above[pc.binary_length(chunk["text"]).to_numpy() == 0] = 0
             grade = (above >= 0.5).sum(axis=1, dtype=np.int32)
             yield pa.record_batch(
@@ -85,7 +82,7 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
 
 
 def gather_examples(docs: DataFrame, labels: DataFrame, grade: Column, max_rows: int = MAX_TRAINING_ROWS) -> Examples:
-    """Sample at most `max_rows` labelled texts, choose the terms, and fetch their counts.
+    """Sample at most `max_rows` labelled texts, choose the terms, and fetch their features.
 
     `grade` is a column of `labels`, from 0 (harmless) to `MAX_GRADE`; other values and nulls are ignored. Of several
     grades for one id or one text the highest counts, and copies of a text count once.
@@ -94,66 +91,69 @@ def gather_examples(docs: DataFrame, labels: DataFrame, grade: Column, max_rows:
     chosen = bounded_sample(graded.groupBy("doc_id").agg(F.max("grade").alias("grade")), F.col("doc_id"), max_rows)
     sample = texts(docs).join(F.broadcast(chosen), "doc_id").groupBy("text").agg(F.max("grade").alias("grade"))
     sample = checkpoint(sample)
-    terms = _telling_terms(sample)
+    terms, evidence = _telling_terms(sample)
 
-    def count(batches):
+    def describe(batches):
         for chunk in text_chunks(batches):
-            counts = _count_terms(chunk["text"], terms)
-            bounds = np.searchsorted(counts.row, np.arange(chunk.num_rows + 1))
-            lists = [list_array(values.astype(np.int32), bounds) for values in (counts.column, counts.count)]
-            yield pa.record_batch([chunk["order"], chunk["grade"], *lists], ["order", "grade", "column", "count"])
+            features = _features(chunk["text"], terms)
+            cells = {"column": np.int16(features.column), "value": np.float32(features.value)}
+            yield pa.record_batch({name: chunk[name].take(features.row) for name in ("key", "grade")} | cells)
 
-    schema = "order long, grade int, column array<int>, count array<int>"
-    table = sample.withColumn("order", F.xxhash64("text")).mapInArrow(count, schema).toArrow().sort_by("order")
-    column, amount = (table[name].combine_chunks() for name in ("column", "count"))
-    entries = (pc.list_parent_indices(column), column.flatten(), amount.flatten())
-    return Examples(terms, Counts(*(part.to_numpy() for part in entries), len(table)), table["grade"].to_numpy())
+    schema = "key long, grade int, column short, value float"
+    cells = sample.withColumn("key", F.xxhash64("text")).mapInArrow(describe, schema).toArrow()
+    key, grades, column, value = columns(cells.sort_by("key"), *cells.column_names)
+    bounds = group_bounds(key)
+    return Examples(terms, evidence, Features(owners(bounds), column, value), grades[bounds[:-1]])
 
 
-def grade_flags(examples: Examples) -> Examples:
-    """Turn yes-or-no labels into grades, by how often a flagged text uses the terms that predict the flag."""
-    flags = replace(examples, grades=(examples.grades > 0).astype(int))
-    weights, counts = fit_severity(flags).weights, examples.counts
-    offending = np.bincount(counts.row, counts.count * (weights[counts.column] > 1), counts.n_rows)
-    return replace(examples, grades=flags.grades * (1 + np.searchsorted(GRADE_STEPS, offending, "right")))
+def grade_flags(examples: Examples, n_grades: int = 3) -> Examples:
+    """Turn yes-or-no labels into grades: the flagged texts fall into equal groups by how plainly toxic they are."""
+    flagged = examples.grades > 0
+    if not flagged.any():
+        return examples
+    scores = examples.features.times(fit_severity(replace(examples, grades=flagged.astype(int))).weights)
+    steps = np.quantile(scores[flagged], np.arange(1, n_grades) / n_grades)
+    return replace(examples, grades=flagged * (1 + np.searchsorted(steps, scores)))
 
 
 def fit_severity(examples: Examples) -> SeverityModel:
-    """Maximise the likelihood of the grades, with an L1 penalty. Without a toxic example nothing is called toxic.
+    """Maximise the likelihood of the grades. Without a toxic example nothing is called toxic.
 
-    Weights are not negative, so padding a text with harmless words cannot hide its toxic ones.
+    An L1 penalty, heavier where the evidence for a term is thin, leaves few weights. None is negative, so no harmless
+    word can offset a toxic one.
     """
-    counts, grades, n_terms = examples.counts, examples.grades, len(examples.terms)
+    features, grades, size = examples.features, examples.grades, len(examples.terms) + 1
     if not grades.any():
-        return SeverityModel(examples.terms, np.zeros(n_terms), np.array([np.inf]))
-    n_cuts = grades.max()
+        return SeverityModel(examples.terms, np.zeros(size), np.array([np.inf]))
+    n_cuts, penalty = grades.max(), np.append(5 * np.exp(-examples.evidence), 1)
 
     # After the weights come the first threshold and the gaps to the next ones, which are kept positive.
     def gradient(parameters: np.ndarray) -> np.ndarray:
-        cuts = np.concatenate([[-np.inf], np.cumsum(parameters[n_terms:]), [np.inf]])
-        scores = counts.times(parameters[:n_terms])
+        cuts = np.concatenate([[-np.inf], np.cumsum(parameters[size:]), [np.inf]])
+        scores = features.times(parameters)
         repulsion = 1 / np.expm1(np.diff(cuts))[grades]
         by_lower = sigmoid(cuts[grades] - scores) + repulsion
         by_upper = -sigmoid(scores - cuts[grades + 1]) - repulsion
         by_cut = (np.bincount(grades, by_lower, n_cuts + 2) + np.bincount(grades + 1, by_upper, n_cuts + 2))[1:-1]
-        by_weight = np.bincount(counts.column, -np.sqrt(counts.count) * (by_lower + by_upper)[counts.row], n_terms)
-        return np.concatenate([by_weight + _L1_PENALTY, np.cumsum(by_cut[::-1])[::-1]])
+        by_weight = np.bincount(features.column, -features.value * (by_lower + by_upper)[features.row], size)
+        return np.concatenate([by_weight + penalty, np.cumsum(by_cut[::-1])[::-1]])
 
-    floor = np.concatenate([np.zeros(n_terms), [-np.inf], np.full(n_cuts - 1, 0.01)])
-    fitted = minimise(gradient, np.concatenate([np.zeros(n_terms), np.ones(n_cuts)]), 600, 0.3, floor)
-    return SeverityModel(examples.terms, fitted[:n_terms], np.cumsum(fitted[n_terms:]))
+    floor = np.concatenate([np.zeros(size), [-np.inf], np.full(n_cuts - 1, 0.01)])
+    fitted = minimise(gradient, np.concatenate([np.zeros(size), np.ones(n_cuts)]), 500, 0.3, floor)
+    return SeverityModel(examples.terms, fitted[:size], np.cumsum(fitted[size:]))
 
 
-def _telling_terms(sample: DataFrame) -> np.ndarray:
-    """The `MAX_TERMS` terms whose odds ratio for toxic texts has the highest lower confidence bound, if well above 1."""
+def _telling_terms(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """At most `MAX_TERMS` terms and their evidence: a lower confidence bound of their log odds ratio for toxic texts."""
 
     def tally(batches):
         for chunk in text_chunks(batches, 2 << 20):
             rows, terms = _terms(chunk["text"])
-            once = np.unique(terms + rows.view(np.uint64) * GOLDEN, return_index=True)[1]
-            distinct, which = np.unique(terms[once], return_inverse=True)
-            toxic = np.bincount(which, columns(chunk, "grade")[0][rows[once]] > 0).astype(np.int64)
-            yield pa.record_batch({"term": distinct.view(np.int64), "toxic": toxic, "clean": np.bincount(which) - toxic})
+            is_toxic = columns(chunk, "grade")[0][rows] > 0
+            uses = pa.table({"term": terms.view(np.int64), "row": rows, "toxic": is_toxic, "clean": ~is_toxic})
+            once = uses.group_by(uses.column_names, use_threads=False).aggregate([])
+            sums = once.group_by("term", use_threads=False).aggregate([("toxic", "sum"), ("clean", "sum")])
+            yield from pa.table([part.cast("int64") for part in sums.columns], ["term", "toxic", "clean"]).to_batches()
 
     n_toxic, n_clean = sample.agg(F.count_if(F.col("grade") > 0), F.count_if(F.col("grade") == 0)).first()
     toxic, clean = F.sum("toxic") + 0.5, F.sum("clean") + 0.5
@@ -166,7 +166,8 @@ def _telling_terms(sample: DataFrame) -> np.ndarray:
         .orderBy(F.desc("evidence"), "term")
         .take(MAX_TERMS)
     )
-    return np.sort(np.array([row.term for row in best], np.int64).view(np.uint64))
+    best.sort(key=lambda row: row.term % 2**64)
+    return np.array([row.term for row in best], np.int64).view(np.uint64), np.array([row.evidence for row in best])
 
 
 def _terms(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -181,7 +182,8 @@ def _terms(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(terms)
 
 
-def _count_terms(strings: pa.Array, known: np.ndarray) -> Counts:
+def _features(strings: pa.Array, known: np.ndarray) -> Features:
+    """The square root of each known term's count, and minus a logarithm of the text's length."""
     rows, terms = _terms(strings)
     sieve = np.zeros(1 << _SIEVE_BITS, bool)
     sieve[known >> (64 - _SIEVE_BITS)] = True
@@ -189,4 +191,8 @@ def _count_terms(strings: pa.Array, known: np.ndarray) -> Counts:
     rows, terms = rows[likely], terms[likely]
     column = np.searchsorted(known, terms).clip(max=len(known) - 1)
     cells, count = np.unique((rows * MAX_TERMS + column)[known[column] == terms], return_counts=True)
-    return Counts(cells // MAX_TERMS, cells % MAX_TERMS, count, len(strings))
+    return Features(
+        np.append(cells // MAX_TERMS, np.arange(len(strings))),
+        np.append(cells % MAX_TERMS, np.full(len(strings), len(known))),
+        np.append(np.sqrt(count), -np.log1p(pc.binary_length(strings).to_numpy() / _SHORT_TEXT_BYTES)),
+    )
