@@ -3,6 +3,9 @@
 Seeds are winnowed word k-mers, so two texts that share `seed_words + window - 1` words share a seed. Each occurrence
 is joined with the seed's first one in the corpus. That makes the work linear in a passage's copies, and leaves the
 first copy standing. A document's matches with one source are chained, and each chain is aligned word by word.
+
+The seeds of a passage may all have come first in other documents, each of which has too little of it. So where shared
+seeds abound and no one source accounts for them, every stretch of a passage's least length becomes a seed as well.
 """
 
 from collections.abc import Iterator
@@ -11,10 +14,11 @@ from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from whirlgauge.llm.batches import columns, group_bounds, owners, ranges, text_chunks, whole_groups
+from whirlgauge.llm.batches import columns, group_bounds, merge_spans, owners, ranges, text_chunks, whole_groups
 from whirlgauge.llm.chaining import Match, align, chains
 from whirlgauge.llm.corpus import one_row_per_id, split_by_id, texts, whole_text
 from whirlgauge.llm.spans import cut_spans
@@ -23,6 +27,8 @@ from whirlgauge.llm.workspace import workspace
 from whirlgauge.session import checkpoint
 
 PASSAGE_FIELDS = ("doc_id", "source_doc_id", "start", "end", "source_start", "source_end", "n_edits")
+_SEED_COLUMNS = "seed long, doc_id long, x int, is_first boolean"
+_MATCH_FIELDS = ("doc_id", "source_doc_id", *Match._fields)
 _CHAIN_SCHEMA = pa.schema(
     {"doc_id": pa.int64(), "source_doc_id": pa.int64(), "low": pa.int32(), "high": pa.int32()}
     | {"xs": pa.list_(pa.int32()), "ys": pa.list_(pa.int32())}
@@ -54,7 +60,7 @@ class PassageSettings:
 
 
 def find_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
-    """One row per passage that a document shares with one of a lower id; a document's passages may overlap.
+    """One row per passage that a document shares with one of a lower id. They may overlap, but none lies in another.
 
     `start` and `end` count its words in `doc_id`, and `source_start` and `source_end` those in `source_doc_id`.
     `n_edits` counts the words changed, added or dropped. `start_byte` and `end_byte` say what to cut to remove it.
@@ -63,17 +69,9 @@ def find_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()
     is not compared with itself. Rows without an id or with a repeated one are treated as `one_row_per_id` says.
     """
     docs = one_row_per_id(texts(docs))
-    with workspace(docs.sparkSession, "passages") as store:
-        seeds = store(_seeds(docs, settings))
-        sources = store(
-            seeds.where("is_first")
-            .groupBy("seed")
-            .agg(F.min("doc_id").alias("source_doc_id"), F.min_by("x", "doc_id").alias("y"), F.count("*").alias("n"))
-            .where("n > 1")
-        )
-        matches = seeds.join(sources.hint("merge"), "seed").where("doc_id > source_doc_id")
-        chained = store(_chains(matches.select("doc_id", "source_doc_id", "x", "y"), settings))
-        return checkpoint(_aligned(docs, chained, settings))
+    matches = _matches(_seeds(docs, settings), settings.seed_words, settings)
+    whole = _matches(_whole_seeds(docs, matches, settings), settings.min_words, settings)
+    return checkpoint(_aligned(docs, checkpoint(_chains(matches.union(whole), settings)), settings))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -113,37 +111,91 @@ def _seeds(docs: DataFrame, settings: PassageSettings) -> DataFrame:
             spaced = ranges(0, np.diff(group_bounds(kmers[chosen], doc))) % window == 0
             chosen, doc = chosen[spaced], doc[spaced]
 
-            keyed = kmers[chosen] + doc.view(np.uint64) * GOLDEN
-            order = np.argsort(keyed, kind="stable")
-            occurrence = np.empty_like(order)
-            occurrence[order] = ranges(0, np.diff(group_bounds(keyed[order])))
+            occurrence = _occurrences(kmers[chosen], doc)
             rows = np.concatenate([np.arange(len(chosen)), np.flatnonzero(occurrence)])
             is_first = np.arange(len(rows)) < len(chosen)
-            seeds = mix(kmers[chosen[rows]] + (occurrence[rows] * is_first).view(np.uint64))
-            x = np.int32(chosen - bounds[doc])[rows]
-            yield pa.record_batch(
-                {"seed": seeds.view(np.int64), "doc_id": chunk["doc_id"].take(doc[rows]), "x": x, "is_first": is_first}
-            )
+            seeds = kmers[chosen[rows]] + (occurrence[rows] * is_first).view(np.uint64)
+            yield _seed_rows(chunk, seeds, doc[rows], (chosen - bounds[doc])[rows], is_first)
 
-    return docs.mapInArrow(winnow, "seed long, doc_id long, x int, is_first boolean")
+    return docs.mapInArrow(winnow, _SEED_COLUMNS)
 
 
-def _chains(matches: DataFrame, settings: PassageSettings) -> DataFrame:
-    """One row per chain: its anchors `xs` and `ys`, and the words from `low` to `high` that it needs of its source.
+def _whole_seeds(docs: DataFrame, matches: DataFrame, settings: PassageSettings) -> DataFrame:
+    """A seed for every `min_words` words that lie among a document's matches, but not inside a single one."""
+    size, reach = settings.min_words, settings.window - 1
 
-    A document has at most two matches per seed, so its group is bounded by its own length.
+    def hash_stretches(batches):
+        for chunk in text_chunks(batches):
+            words = find_words(chunk["text"])
+            doc = pc.list_parent_indices(chunk["matches"]).to_numpy()
+            x, length = (field.to_numpy() for field in chunk["matches"].flatten().flatten())
+            n_words = np.diff(words.bounds)[doc]
+            near_doc, low, high = merge_spans(doc, (x - reach).clip(0), (x + length + reach).clip(max=n_words))
+            wanted = np.zeros(len(words.starts), bool)
+            wanted[ranges(words.bounds[near_doc] + low, (high - low - size + 1).clip(0))] = True
+            wanted[ranges(words.bounds[doc] + x, (length - size + 1).clip(0))] = False
+
+            firsts, hashes = np.flatnonzero(wanted), hash_words(words)
+            seeds = hashes[firsts]
+            for step in range(1, size):
+                seeds = seeds * GOLDEN + hashes[firsts + step]
+            doc = np.searchsorted(words.bounds, firsts, "right") - 1
+            yield _seed_rows(chunk, seeds, doc, firsts - words.bounds[doc], _occurrences(seeds, doc) == 0)
+
+    own = matches.groupBy("doc_id").agg(F.collect_list(F.struct("x", "length")).alias("matches"))
+    matched, _ = split_by_id(docs, matches.select("doc_id").distinct())
+    return matched.join(own.hint("merge"), "doc_id").mapInArrow(hash_stretches, _SEED_COLUMNS)
+
+
+def _occurrences(seeds: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """How often each seed has occurred before in its document."""
+    keyed = seeds + doc.view(np.uint64) * GOLDEN
+    order = np.argsort(keyed, kind="stable")
+    occurrence = np.empty_like(order)
+    occurrence[order] = ranges(0, np.diff(group_bounds(keyed[order])))
+    return occurrence
+
+
+def _seed_rows(
+    chunk: pa.RecordBatch, seeds: np.ndarray, doc: np.ndarray, x: np.ndarray, is_first: np.ndarray
+) -> pa.RecordBatch:
+    values = [mix(seeds).view(np.int64), chunk["doc_id"].take(doc), np.int32(x), is_first]
+    return pa.record_batch(values, ["seed", "doc_id", "x", "is_first"])
+
+
+def _matches(seeds: DataFrame, seed_words: int, settings: PassageSettings) -> DataFrame:
+    """Join each seed with its first occurrence, and make neighbouring seeds of one diagonal a single `Match`.
+
+    A document has one match per seed at most, so its group is bounded by its own length.
     """
-    k, margin = settings.seed_words, settings.min_words
 
-    def diagonals(batch: pa.RecordBatch) -> list[list[int]]:
-        """Rows of document, source and `Match`, in which neighbouring seeds of one diagonal are a single match."""
-        doc, source, x, y = rows = np.array(columns(batch, "doc_id", "source_doc_id", "x", "y"))
-        stretches = group_bounds(doc, np.cumsum(np.diff(x, prepend=0) > settings.min_words))
-        spans = x[stretches[1:] - 1] + k - x[stretches[:-1]]
-        doc, source, x, y = rows = rows[:, (spans >= settings.min_span)[owners(stretches)]]
-        doc, source, x, y = rows = rows[:, np.lexsort((x, y - x, source, doc))]
-        bounds = group_bounds(doc, source, y - x, np.cumsum(np.diff(x, prepend=0) > settings.window))
-        return np.vstack([rows[:, bounds[:-1]], x[bounds[1:] - 1] + k - x[bounds[:-1]]]).T.tolist()
+    def diagonals(batches):
+        for batch, _ in whole_groups(batches, ["doc_id"]):
+            doc, source, x, y = rows = np.array(columns(batch, "doc_id", "source_doc_id", "x", "y"))
+            stretches = group_bounds(doc, np.cumsum(np.diff(x, prepend=0) > settings.min_words))
+            spans = x[stretches[1:] - 1] + seed_words - x[stretches[:-1]]
+            doc, source, x, y = rows = rows[:, (spans >= settings.min_span)[owners(stretches)]]
+            doc, source, x, y = rows = rows[:, np.lexsort((x, y - x, source, doc))]
+            bounds = group_bounds(doc, source, y - x, np.cumsum(np.diff(x, prepend=0) > settings.window))
+            length = x[bounds[1:] - 1] + seed_words - x[bounds[:-1]]
+            yield pa.record_batch([*(values[bounds[:-1]] for values in rows), length], _MATCH_FIELDS)
+
+    with workspace(seeds.sparkSession, "seeds") as store:
+        seeds = store(seeds)
+        sources = store(
+            seeds.where("is_first")
+            .groupBy("seed")
+            .agg(F.min("doc_id").alias("source_doc_id"), F.min_by("x", "doc_id").alias("y"), F.count("*").alias("n"))
+            .where("n > 1")
+        )
+        hits = seeds.join(sources.hint("merge"), "seed").where("doc_id > source_doc_id").select(*_MATCH_FIELDS[:-1])
+        schema = ", ".join(f"{name} long" for name in _MATCH_FIELDS)
+        return checkpoint(hits.repartition("doc_id").sortWithinPartitions("doc_id", "x").mapInArrow(diagonals, schema))
+
+
+def _chains(matches: DataFrame, settings: PassageSettings) -> DataFrame:
+    """One row per chain: its anchors `xs` and `ys`, and the words from `low` to `high` that it needs of its source."""
+    k, margin = settings.seed_words, settings.min_words
 
     def chain_document(doc_id: int, rows: Iterator[list[int]]) -> Iterator[dict]:
         found = [
@@ -164,12 +216,12 @@ def _chains(matches: DataFrame, settings: PassageSettings) -> DataFrame:
 
     def chain_all(batches):
         for batch, _ in whole_groups(batches, ["doc_id"]):
-            documents = groupby(diagonals(batch), lambda row: row[0])
+            documents = groupby(np.column_stack(columns(batch, *_MATCH_FIELDS)).tolist(), lambda row: row[0])
             found = [row for doc_id, rows in documents for row in chain_document(doc_id, rows)]
             yield pa.RecordBatch.from_pylist(found, _CHAIN_SCHEMA)
 
     schema = "doc_id long, source_doc_id long, low int, high int, xs array<int>, ys array<int>"
-    return matches.repartition("doc_id").sortWithinPartitions("doc_id", "x").mapInArrow(chain_all, schema)
+    return matches.repartition("doc_id").sortWithinPartitions(*_MATCH_FIELDS).mapInArrow(chain_all, schema)
 
 
 def _source_words(docs: DataFrame, chained: DataFrame) -> DataFrame:
@@ -201,23 +253,29 @@ def _aligned(docs: DataFrame, chained: DataFrame, settings: PassageSettings) ->
     chain = F.struct("source_doc_id", "low", "xs", "ys", "words")
     per_document = with_words.groupBy("doc_id").agg(F.collect_list(chain).alias("chains"))
 
+    def alignments(target: np.ndarray, own_chains: list[dict]) -> Iterator[tuple[int, ...]]:
+        for source_id, low, xs, ys, source in map(dict.values, own_chains):
+            anchors, source = [(x, y - low) for x, y in zip(xs, ys)], np.frombuffer(source, np.uint32)
+            found = align(target, source, anchors, settings.min_identity, settings.max_edit_run)
+            for start, end, source_start, source_end, n_edits in found:
+                if end - start >= settings.min_words:
+                    yield source_id, start, end, low + source_start, low + source_end, n_edits
+
     def passages(chunk: pa.RecordBatch) -> Iterator[tuple[int, ...]]:
         words = find_words(chunk["text"])
         targets = np.split(hash_words(words).astype(np.uint32), words.bounds[1:-1])
         for text_no, (doc_id, own) in enumerate(zip(chunk["doc_id"].to_pylist(), chunk["chains"].to_pylist())):
-            for source_id, low, xs, ys, source in map(dict.values, own):
-                anchors, source = [(x, y - low) for x, y in zip(xs, ys)], np.frombuffer(source, np.uint32)
-                found = align(targets[text_no], source, anchors, settings.min_identity, settings.max_edit_run)
-                for start, end, source_start, source_end, n_edits in found:
-                    if end - start >= settings.min_words:
-                        cut = _bytes_to_cut(words, text_no, start, end)
-                        yield doc_id, source_id, start, end, low + source_start, low + source_end, n_edits, *cut
+            reached = 0
+            for found in sorted(alignments(targets[text_no], own), key=lambda row: (row[1], -row[2], row)):
+                if (end := found[2]) > reached:
+                    reached = end
+                    yield doc_id, *found, *_bytes_to_cut(words, text_no, found[1], end)
 
     names = [*PASSAGE_FIELDS, "start_byte", "end_byte"]
 
     def align_all(batches):
         for chunk in text_chunks(batches):
-            found = np.array(sorted(set(passages(chunk))), np.int64).reshape(-1, len(names)).T
+            found = np.array(list(passages(chunk)), np.int64).reshape(-1, len(names)).T
             yield pa.record_batch([*found[:2].copy(), *found[2:].astype(np.int32, order="C")], names)
 
     targets, _ = split_by_id(docs, chained.select("doc_id").distinct())

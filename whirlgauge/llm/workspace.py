@@ -1,5 +1,6 @@
 """Intermediate tables in the shared folder, where they outlive any executor."""
 
+import gc
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
@@ -23,3 +24,6 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[Store]:
     numbers = count()
     with own_folder(spark, purpose) as folder:
         yield lambda rows: write_table(rows, f"{folder}/table-{next(numbers)}")
+    # Spark deletes a shuffle's files when the object behind it is collected, which an idle heap puts off for long.
+    gc.collect()
+    spark._jvm.System.gc()
