@@ -44,6 +44,19 @@ def setting(spark, key: str, value):
         spark.conf.unset(key)
 
 
+@contextmanager
+def console_of(spark):
+    """Catch what the JVM prints, in a stream that has a `toString`."""
+    java = spark._jvm.java
+    usual, caught = java.lang.System.out, java.io.ByteArrayOutputStream()
+    console = getattr(getattr(spark._jvm.scala, "Console$"), "MODULE$")
+    console.setOutDirect(java.io.PrintStream(caught, True))
+    try:
+        yield caught
+    finally:
+        console.setOutDirect(usual)
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 

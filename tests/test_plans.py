@@ -9,8 +9,8 @@ from whirlgauge.operators.messages import decode
 from whirlgauge.operators.scoring import strict_verdicts
 from whirlgauge.queries import frames, messages, reports, scoring, spectra
 from whirlgauge.queries.steps import stored_model
-from whirlgauge.session import apply_defaults
-from whirlgauge.sources.tables import read_messages
+from whirlgauge.session import WORKLOAD_DEFAULTS, apply_defaults
+from whirlgauge.sources.tables import read_messages, read_samples
 
 
 @pytest.mark.parametrize(
@@ -60,7 +60,16 @@ def test_a_filter_on_verdicts_does_not_parse_the_message_again(spark, tiny_table
 def test_defaults_leave_the_session_s_own_settings_alone(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "9999")
-    apply_defaults(session)
+    apply_defaults(session, *WORKLOAD_DEFAULTS)
     assert session.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == "9999"
     assert session.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
-    assert session.conf.get("spark.sql.parquet.columnarReaderBatchSize") == "64"
+    assert session.conf.get("spark.sql.files.openCostInBytes") == "131072"
+
+
+def test_only_reading_messages_changes_a_caller_s_session(spark, tiny_tables):
+    session = spark.newSession()
+    before = session.conf.getAll
+    read_samples(session, tiny_tables)
+    assert session.conf.getAll == before
+    read_messages(session, tiny_tables)
+    assert session.conf.getAll == before | {"spark.sql.parquet.columnarReaderBatchSize": "64"}

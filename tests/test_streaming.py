@@ -1,5 +1,6 @@
 """Streams that get their input in several batches, are restarted in between, and replay a batch after a crash."""
 
+import os
 import time
 from pathlib import Path
 
@@ -8,7 +9,7 @@ import pytest
 
 from tests import expected
 from tests import brute_force as brute
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_same_rows, console_of, run_sql
 from tests.odd_tables import MIDNIGHT, write_rows
 from whirlgauge.plans.rescore import rescore, store_verdicts, verdict_table
 from whirlgauge.queries import streams_sql
@@ -145,7 +146,8 @@ def test_idle_frames_can_be_forgotten(spark, tmp_path, inbox, out):
     assert (held[0], held[-1]) == (2, 0) and spark.read.parquet(out).count() == 1
 
 
-def test_the_pace_limits_each_batch(spark, tmp_path, inbox, topic, served, out):
+def test_the_pace_limits_each_batch(spark, tmp_path, inbox, served, out):
+    topic = FolderTopic(str(inbox), messages_per_file=1)
     for offset_no in range(3):
         write_rows(inbox / f"{offset_no}.parquet", "frame_messages", [(0, offset_no, MIDNIGHT, None, b"[]")])
     run = StreamRun(spark, f"{tmp_path}/checkpoint", Pace(until_caught_up=True))
@@ -154,14 +156,40 @@ def test_the_pace_limits_each_batch(spark, tmp_path, inbox, topic, served, out):
     assert [progress.numInputRows for progress in query.recentProgress] == [1, 1, 1]
 
 
-def test_the_monitor_shows_only_what_came_after_its_first_start(spark, tmp_path, inbox, topic, out, capsys):
+def test_a_limit_that_the_files_cannot_keep_is_refused(spark, tmp_path, inbox, topic, out):
+    write_rows(inbox / "0.parquet", "frame_messages", [(0, at, MIDNIGHT, None, b"[]") for at in range(3)])
+    run = StreamRun(spark, f"{tmp_path}/checkpoint", Pace(per_batch=2, until_caught_up=True))
+    with pytest.raises(ValueError, match="cannot be read 2 messages at a time"):
+        serving.serve(run, topic, None, to_table(out))
+    with pytest.raises(Exception, match="0.parquet has more than 2 messages"):
+        serving.serve(run, FolderTopic(str(inbox), messages_per_file=2), None, to_table(out)).awaitTermination()
+
+
+@pytest.mark.parametrize("table", ["frame_messages", "live_samples"])
+def test_a_file_with_an_old_time_stamp_is_read_after_a_restart(spark, tmp_path, inbox, topic, out, table):
     run = StreamRun(spark, f"{tmp_path}/checkpoint", BACKLOG)
-    write_rows(inbox / "old.parquet", "frame_messages", [(0, 0, MIDNIGHT, None, b"[]")])
-    serving.monitor(run, topic, None, out).awaitTermination()
-    write_rows(inbox / "new.parquet", "frame_messages", [(0, at, MIDNIGHT, None, b"[]") for at in range(1, 26)])
-    serving.monitor(run, topic, None, out).awaitTermination()
-    assert serving.monitor_log(spark, out).read().count() == 25
-    assert capsys.readouterr().out.count("|-1 ") == 20
+    for at, age_days in enumerate([0, 8]):
+        row = (0, at, MIDNIGHT, None, b"[]") if table == "frame_messages" else ("r", at, MIDNIGHT, 1, 2, 3, 4, 5)
+        write_rows(inbox / f"{at}.parquet", table, [row])
+        os.utime(inbox / f"{at}.parquet", (time.time() - age_days * 86_400,) * 2)
+        rows = run.subscribe(topic) if table == "frame_messages" else run.follow_samples(inbox)
+        run.start(rows, to_table(out)).awaitTermination()
+    assert spark.read.parquet(out).count() == 2
+
+
+def test_the_monitor_prints_only_what_appeared_after_its_first_start(spark, tmp_path, inbox):
+    topic = FolderTopic(str(inbox), messages_per_file=25)
+    run = StreamRun(spark, f"{tmp_path}/checkpoint", Pace(per_batch=25, until_caught_up=True))
+    write_rows(inbox / "_unfinished", "frame_messages", [(0, at, MIDNIGHT, None, b"[]") for at in range(10, 35)])
+    for at in range(10):
+        write_rows(inbox / f"old-{at}.parquet", "frame_messages", [(0, at, MIDNIGHT, None, b"[]")])
+    with console_of(spark) as printed:
+        serving.monitor(run, topic, None).awaitTermination()
+        (inbox / "_unfinished").rename(inbox / "new.parquet")
+        query = serving.monitor(run, topic, None)
+        query.awaitTermination()
+    assert [(progress.batchId, progress.numInputRows) for progress in query.recentProgress] == [(1, 25)]
+    assert printed.toString().count("|2025-03-04 05:45:00|-1 ") == 20 and printed.toString().count("Batch: ") == 1
 
 
 def test_a_merge_writes_only_new_and_changed_verdicts(spark, odd_tables, served, out):

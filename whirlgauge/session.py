@@ -25,10 +25,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# For any session. Each group is applied as a whole, and only if the session has set none of its keys.
+# For those too. Each group is applied as a whole, and only if the session has set none of its keys.
 WORKLOAD_DEFAULTS = (
-    # A message is some 430 KB, so Spark's 4096 rows per Parquet batch would need 1.7 GB per task.
-    {"spark.sql.parquet.columnarReaderBatchSize": "64"},
     # Sensor data packs about 35 to 1, so even a small file is worth splitting.
     {"spark.sql.files.openCostInBytes": "131072"},
     # Equal stages of different jobs then have equal code, which is compiled only once.
@@ -41,16 +39,24 @@ WORKLOAD_DEFAULTS = (
     },
 )
 
+# A message is some 430 KB, so Spark's 4096 rows per Parquet batch would need 1.7 GB per task.
+MESSAGE_DEFAULTS = {"spark.sql.parquet.columnarReaderBatchSize": "64"}
+
 
 def create_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for one of the jobs. Master, memory and the like come from `spark-submit` or from `settings`."""
     builder = SparkSession.builder.appName(name).config(map={**SESSION_SETTINGS, **(settings or {})})
-    return apply_defaults(builder.getOrCreate())
+    return apply_defaults(builder.getOrCreate(), *WORKLOAD_DEFAULTS)
+
+
+def for_messages(spark: SparkSession) -> SparkSession:
+    """Ready a session to read messages from Parquet. No other job changes a setting of the caller's session."""
+    return apply_defaults(spark, MESSAGE_DEFAULTS)
 
 
-def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Fill in `WORKLOAD_DEFAULTS`. They affect memory use and speed, never results."""
-    for group in WORKLOAD_DEFAULTS:
+def apply_defaults(spark: SparkSession, *groups: Mapping[str, str]) -> SparkSession:
+    """Fill in each group of which the session has set nothing. They affect memory use and speed, never results."""
+    for group in groups:
         if all(spark.conf.get(key, None) is None for key in group):
             for key, value in group.items():
                 spark.conf.set(key, value)

@@ -39,11 +39,19 @@ def open_folder(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri).removeprefix("file:"))
 
 
-def first_seen_millis(spark: SparkSession, marker: str) -> int:
-    """When this was first called for `marker`, by the file system's own clock."""
-    system, path = _locate(spark, marker)
-    system.createNewFile(path)
-    return system.getFileStatus(path).getModificationTime()
+def touch(spark: SparkSession, path: str) -> None:
+    system, located = _locate(spark, path)
+    system.createNewFile(located)
+
+
+def hidden_files(spark: SparkSession, folder: str, ending: str) -> Iterator[str]:
+    """The files at any depth of `folder` that Spark's readers hide by name, and that end in the glob `ending`."""
+    system, _ = _locate(spark, folder)
+    level = re.sub(r"[][*?{}\\]", r"\\\g<0>", qualified(spark, folder))
+    while system.globStatus(_locate(spark, level)[1]):
+        for status in system.globStatus(_locate(spark, f"{level}/[_.]*{ending}")[1]):
+            yield status.getPath().toString()
+        level += "/[^_.]*"
 
 
 def write_whole(spark: SparkSession, folder: str, name: str, write: Callable[[str], None]) -> None:

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from whirlgauge.session import apply_defaults
+from whirlgauge.session import for_messages
 from whirlgauge.spec import MEASUREMENTS, ONE_SECOND, FrameSpec
 
 MEASUREMENT_COLUMNS = ", ".join(f"{name} double" for name in MEASUREMENTS)
@@ -13,10 +14,13 @@ SCHEMAS = {
     "sensor_samples": f"recording string, sample_id bigint, {MEASUREMENT_COLUMNS}",
     "live_samples": f"recording string, seq bigint, received_at timestamp, {MEASUREMENT_COLUMNS}",
     "csv_lines": "file_name string, line_no bigint, line_text string",
+    "campaign_lines": "file_name string, line_no bigint, line_text string",
     "frame_messages": (
         "partition_no bigint, offset_no bigint, kafka_timestamp timestamp, msg_key binary, msg_value binary"
     ),
-    "training_log": "run_id bigint, hidden_layers bigint, epoch_no bigint, train_loss double, val_loss double",
+    "training_log": (
+        "run_id bigint, hidden_layers bigint, epoch_no bigint, train_loss double, val_loss double, logged_at timestamp"
+    ),
     "saved_models": (
         "model_name string, layout string, hidden_layers bigint, centers array<double>, scales array<double>"
     ),
@@ -29,8 +33,8 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a standard table with its fixed schema, after giving the session the workload defaults."""
-    return apply_defaults(spark).read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    """Read a standard table with its fixed schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
 def read_samples(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,7 +42,7 @@ def read_samples(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "frame_messages")
+    return read_table(for_messages(spark), folder, "frame_messages")
 
 
 def with_spec(rows: DataFrame, spec: FrameSpec) -> DataFrame:
@@ -55,9 +59,14 @@ def spec_of(rows: DataFrame) -> FrameSpec:
     return FrameSpec(specs[0].sample_rate, specs[0].seconds, tuple(specs[0].channels)) if specs else ONE_SECOND
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A stream reader that takes every file. By default Spark passes over those that are a week older than the newest."""
+    return spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True)
+
+
 def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow the Parquet files at or below `path` as a stream."""
-    reader = apply_defaults(spark).readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = file_stream(spark).schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)

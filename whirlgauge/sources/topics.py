@@ -10,8 +10,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from whirlgauge.session import apply_defaults
-from whirlgauge.sources.files import child_names, first_seen_millis, write_whole
+from whirlgauge.session import for_messages
+from whirlgauge.sources.files import child_names, exists, touch, write_whole
 from whirlgauge.sources.tables import SCHEMAS, stream_files
 
 TOPIC_NAME = "sensor-data"
@@ -55,13 +55,13 @@ class KafkaTopic:
         self._connect(rows.write, {**PRODUCER_DEFAULTS, "topic": self.name}).mode("append").save()
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._messages(apply_defaults(spark).read, {})
+        return self._messages(spark.read, {})
 
     def subscribe(self, spark: SparkSession, checkpoint: str, per_batch: int | None, only_new: bool) -> DataFrame:
         """Follow the topic, `per_batch` messages at a time. `only_new` skips what precedes the stream's first start."""
         limit = {"maxOffsetsPerTrigger": str(per_batch)} if per_batch else {}
         start = {"startingOffsets": "latest" if only_new else "earliest"}
-        return self._messages(apply_defaults(spark).readStream, {**start, **limit})
+        return self._messages(spark.readStream, {**start, **limit})
 
     def _messages(self, reader, defaults: Mapping[str, str]) -> DataFrame:
         records = self._connect(reader, {**CONSUMER_DEFAULTS, "subscribe": self.name, **defaults}).load()
@@ -85,7 +85,7 @@ class KafkaTopic:
 class FolderTopic:
     """Any Parquet file or folder with the message columns, such as an archive of a real topic.
 
-    A stream takes whole files, so `per_batch` counts files; set `messages_per_file` to 1 to pace single messages.
+    A stream takes whole files, so it can only keep a limit per batch of at least `messages_per_file`.
     """
 
     path: str
@@ -112,14 +112,28 @@ class FolderTopic:
         write_whole(spark, self.path, f"{len(delivered):08d}-{delivery}", writer.parquet)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return apply_defaults(spark).read.schema(MESSAGE_SCHEMA).parquet(str(self.path), recursiveFileLookup=True)
+        return for_messages(spark).read.schema(MESSAGE_SCHEMA).parquet(str(self.path), recursiveFileLookup=True)
 
     def subscribe(self, spark: SparkSession, checkpoint: str, per_batch: int | None, only_new: bool) -> DataFrame:
-        messages = stream_files(spark, str(self.path), MESSAGE_SCHEMA, per_batch)
-        if not only_new:
+        """Follow the topic, at most `per_batch` messages at a time. `only_new` skips what it held at the first start."""
+        if per_batch and per_batch < self.messages_per_file:
+            raise ValueError(f"files of {self.messages_per_file} messages cannot be read {per_batch} messages at a time")
+        if only_new:
+            self._skip_history(spark, checkpoint)
+        n_files = per_batch and per_batch // self.messages_per_file
+        messages = stream_files(for_messages(spark), str(self.path), MESSAGE_SCHEMA, n_files)
+        if not per_batch:
             return messages
-        since = first_seen_millis(spark, f"{checkpoint}/first-start")
-        return messages.where(f"_metadata.file_modification_time >= timestamp_millis({since})")
+        complaint = F.format_string(f"%s has more than {self.messages_per_file} messages", "_metadata.file_path")
+        return messages.where(F.assert_true(F.col("_metadata.row_index") < self.messages_per_file, complaint).isNull())
+
+    def _skip_history(self, spark: SparkSession, checkpoint: str) -> None:
+        """Enter all present files into a new checkpoint as done, by one batch that is never computed."""
+        marker = f"{checkpoint}/history-skipped"
+        if not exists(spark, marker):
+            writer = stream_files(spark, str(self.path), MESSAGE_SCHEMA).writeStream.foreachBatch(lambda *_: None)
+            writer.trigger(availableNow=True).start(checkpointLocation=str(checkpoint)).awaitTermination()
+            touch(spark, marker)
 
 
 Topic = KafkaTopic | FolderTopic

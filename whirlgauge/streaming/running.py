@@ -18,7 +18,7 @@ CONSOLE_ROWS = 20
 
 @dataclass(frozen=True)
 class Pace:
-    """`per_batch` limits the messages or files in a batch; None takes all that wait.
+    """`per_batch` limits the messages, or the files of samples, in a batch; None takes all that wait.
 
     A stream fires every `interval_seconds` until it is stopped. With `until_caught_up` it works through what waits at
     its start as fast as it can, and ends.
