@@ -26,21 +26,21 @@ def archived_topic(tables: str) -> FolderTopic:
     return FolderTopic(table_path(tables, "frame_messages"))
 
 
-def restored_archive(spark: SparkSession, tables: str) -> str:
+def restored_archive(spark: SparkSession, tables: str, name: str = "csv_lines") -> str:
     """A new folder that holds the archived recordings as CSV files again."""
-    return restore_files(read_table(spark, tables, "csv_lines"), scratch_folder(spark, "recordings"))
+    return restore_files(read_table(spark, tables, name), scratch_folder(spark, "recordings"))
 
 
 @contextmanager
 def samples_via_database(spark: SparkSession, tables: str, database: Database | None) -> Iterator[DataFrame]:
-    """Load the archived recordings into a database and read them back.
+    """Load the archived recordings into a database and read back every row that it then holds.
 
     Unless one is given, it is the one that the session names, or else a temporary embedded one.
     """
     database = database or Database.from_session(spark)
     with nullcontext(database) if database else embedded_database(spark) as target:
         loaded = load_folder(spark, restored_archive(spark, tables), scratch_folder(spark, "samples"))
-        yield target.read_all(spark, copy_to_database(loaded, target))
+        yield target.read_all(spark, copy_to_database(loaded, target), as_stored=True)
 
 
 def strictly_served(spark: SparkSession, tables: str, model: Model | None) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import batched
 from math import ceil
 
 from py4j.protocol import Py4JJavaError
@@ -24,6 +25,9 @@ _ID = EXTERNAL_NAMES["sample_id"]
 _SETTINGS = "spark.whirlgauge.jdbc."
 _TABLES_PER_PLAN = 64
 
+# A table's name, or its schema and its name.
+TableName = str | tuple[str, str]
+
 
 @dataclass(frozen=True)
 class Database:
@@ -34,6 +38,7 @@ class Database:
     quote: str = '"'
     max_name_length: int = 128
     rows_per_task: int = 250_000
+    tables_at_once: int = 8
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> "Database | None":
@@ -42,52 +47,83 @@ class Database:
         options = {key.removeprefix(_SETTINGS): settings[key] for key in settings if key.startswith(_SETTINGS)}
         return cls(options.pop("url"), options) if "url" in options else None
 
-    def append(self, samples: DataFrame, table: str) -> None:
+    def append(self, samples: DataFrame, table: TableName) -> None:
         """Append samples in batches, creating the table if needed. NaN and infinity are stored as null."""
-        values = (f"{finite_or_null(name)} AS {EXTERNAL_NAMES[name]}" for name in MEASUREMENTS)
-        writer = self._connect(samples.selectExpr(f"sample_id AS {_ID}", *values).write, batchsize=BATCH_ROWS)
-        writer.option("dbtable", self._quoted(table)).mode("append").save()
+        self._insert(samples, table, f"sample_id AS {_ID}")
 
-    def append_missing(self, samples: DataFrame, table: str) -> None:
+    def append_missing(self, samples: DataFrame, table: TableName) -> None:
         """Append only the samples whose id the table lacks, as after a failed or an earlier copy."""
         self.append(samples.where("false"), table)
         stored = self.read(samples.sparkSession, table).select("sample_id")
         self.append(samples.join(stored, "sample_id", "anti"), table)
 
-    def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """The samples that the table holds now, as recording `table`, read in parallel ranges of ids.
+    def append_in_order(self, samples: DataFrame, table: TableName) -> None:
+        """Append only the measurements to an existing table that assigns rising ids itself, in `sample_id` order.
+
+        The order of the inserts decides the ids, so ranges of `rows_per_task` ids go one after the other, each as one
+        transaction. A table that does not exist is an error.
+        """
+        self._connect(samples.sparkSession.read, dbtable=self._quoted(table)).load()
+        waiting = samples
+        while (first := waiting.agg(F.min("sample_id")).first()[0]) is not None:
+            beyond = F.col("sample_id") >= first + self.rows_per_task
+            self._insert(waiting.where(~beyond).repartition(1).sortWithinPartitions("sample_id"), table)
+            waiting = samples.where(beyond)
+
+    def read(self, spark: SparkSession, table: TableName) -> DataFrame:
+        return self.read_all(spark, [table])
+
+    def read_all(self, spark: SparkSession, tables: Sequence[TableName], as_stored: bool = False) -> DataFrame:
+        """The samples that the tables hold now, each table as the recording of its name, read in ranges of ids.
 
-        A writer that was lost just after its commit is run again and stores its rows twice. That shows as more rows
-        than ids, and only then are the copies looked for.
+        A writer that was lost just after its commit is run again and stores its rows twice. So, unless the rows are
+        wanted `as_stored`, exact copies count once, and different rows with one id are an error.
         """
-        key, source = self._quoted(_ID), self._quoted(table)
-        extent = f"SELECT MIN({key}) AS low, MAX({key}) AS high, COUNT(*) AS n_rows FROM {source}"
-        low, high, n_rows = (int(value or 0) for value in self._connect(spark.read, query=extent).load().collect()[0])
 
+        def read_group(group: Sequence[TableName]) -> DataFrame:
+            jobs = zip(group, self._extents(spark, group), strict=True)
+            parts = in_parallel(spark, lambda job: self._read(spark, *job, as_stored), jobs, self.tables_at_once)
+            return reduce(DataFrame.union, parts)
+
+        if len(tables) <= _TABLES_PER_PLAN:
+            return read_group(tables) if tables else small_table(spark, SCHEMAS["sensor_samples"])
+        return reduce(DataFrame.union, (checkpoint(read_group(group)) for group in batched(tables, _TABLES_PER_PLAN)))
+
+    def _extents(self, spark: SparkSession, tables: Sequence[TableName]) -> list[list[int]]:
+        """Each table's least and greatest id and its numbers of rows and of ids, by one query for all."""
+        key = self._quoted(_ID)
+        totals = f"MIN({key}) AS low, MAX({key}) AS high, COUNT(*) AS n_rows, COUNT(DISTINCT {key}) AS n_ids"
+        each = (f"SELECT {at} AS place, {totals} FROM {self._quoted(table)}" for at, table in enumerate(tables))
+        rows = self._connect(spark.read, query=" UNION ALL ".join(each)).load().collect()
+        return [[int(value or 0) for value in row[1:]] for row in sorted(rows)]
+
+    def _read(self, spark: SparkSession, table: TableName, extent: list[int], as_stored: bool) -> DataFrame:
+        low, high, n_rows, n_ids = extent
         n_ranges = ceil(n_rows / self.rows_per_task) or 1
         ranges = {"partitionColumn": _ID, "lowerBound": low, "upperBound": high, "numPartitions": n_ranges}
         reader = self._connect(spark.read, fetchsize=BATCH_ROWS, **ranges)
-        rows = reader.option("dbtable", source).load().where(f"{_ID} <= {high}")
+        rows = reader.option("dbtable", self._quoted(table)).load().where(f"{_ID} <= {high} OR {_ID} IS NULL")
         values = (f"double({EXTERNAL_NAMES[name]}) AS {name}" for name in MEASUREMENTS)
         samples = rows.selectExpr(f"bigint({_ID}) AS sample_id", *values)
-        if n_rows > high - low + 1:
-            samples = samples.dropDuplicates(["sample_id"])
-        return samples.select(F.lit(table).alias("recording"), "*")
-
-    def read_all(self, spark: SparkSession, tables: Sequence[str]) -> DataFrame:
-        """The samples of several tables. Many tables are read group by group, so that no plan grows too large."""
-        if len(tables) <= _TABLES_PER_PLAN:
-            parts = in_parallel(spark, lambda table: self.read(spark, table), tables)
-        else:
-            groups = (tables[at : at + _TABLES_PER_PLAN] for at in range(0, len(tables), _TABLES_PER_PLAN))
-            parts = [checkpoint(self.read_all(spark, group)) for group in groups]
-        return reduce(DataFrame.union, parts) if parts else small_table(spark, SCHEMAS["sensor_samples"])
+        recording = table if isinstance(table, str) else ".".join(table)
+        if n_rows > n_ids and not as_stored:
+            samples = checkpoint(samples.distinct())
+            if samples.count() > n_ids:
+                raise ValueError(f"table {recording} has different rows with the same {_ID}, or a row without one")
+        return samples.select(F.lit(recording).alias("recording"), "*")
+
+    def _insert(self, samples: DataFrame, table: TableName, *keys: str) -> None:
+        values = (f"{finite_or_null(name)} AS {EXTERNAL_NAMES[name]}" for name in MEASUREMENTS)
+        writer = self._connect(samples.selectExpr(*keys, *values).write, batchsize=BATCH_ROWS)
+        writer.option("dbtable", self._quoted(table)).mode("append").save()
 
     def _connect(self, reader_or_writer, **defaults):
         return reader_or_writer.format("jdbc").options(**{**defaults, **self.options, "url": self.url})
 
-    def _quoted(self, name: str) -> str:
+    def _quoted(self, name: TableName) -> str:
         """Any name as an identifier. One of a length that the database refuses is told apart by its digest."""
+        if not isinstance(name, str):
+            return ".".join(map(self._quoted, name))
         if not 0 < len(name) <= self.max_name_length:
             name = f"{name[: self.max_name_length - 17]}~{hashlib.sha256(name.encode()).hexdigest()[:16]}"
         return self.quote + name.replace(self.quote, self.quote * 2) + self.quote

@@ -1,19 +1,33 @@
 """Watching a folder for recording files."""
 
+import logging
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from whirlgauge.plans.ingest import load_text, sample_table
-from whirlgauge.sources.csv_files import scan_text
+from whirlgauge.sources.csv_files import scan_text, unreadable_names
 from whirlgauge.streaming.running import StreamRun, to_function
 
+log = logging.getLogger(__name__)
+
 
 def watch_folder(run: StreamRun, source: str, destination: str) -> StreamingQuery:
     """Load each recording that appears in `source` once, by the rules of the batch load.
 
     A recording must be moved into the folder whole. A batch takes all new files whatever the pace, because the parts
-    of one recording have to be numbered together.
+    of one recording have to be numbered together. Files that Spark cannot read because of their names are logged as
+    errors at the start and with every batch; they do not stop the others.
     """
     table = sample_table(run.spark, destination)
-    # A file that is moved in keeps its old time stamp, and by default Spark would pass over it after a week.
-    text = scan_text(run.spark.readStream.option("maxFileAge", "36500d"), source)
-    return run.start(text, to_function(lambda batch, _: load_text(batch, source, table)))
+
+    def check_names() -> None:
+        if complaint := unreadable_names(run.spark, source):
+            log.error(complaint)
+
+    def load(batch: DataFrame, _: int) -> None:
+        check_names()
+        load_text(batch, source, table)
+
+    check_names()
+    return run.start(scan_text(run.spark, source, as_stream=True), to_function(load))
