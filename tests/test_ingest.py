@@ -1,5 +1,6 @@
 """Loading real CSV files, resuming a load, and the database."""
 
+import os
 from math import inf, nan
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from tests.comparing import assert_same_rows, plan_of, setting
 from tests.odd_tables import HEADER
 from whirlgauge.operators.lookups import as_lookup
-from whirlgauge.plans.ingest import load_folder, quarantine_lines, sample_table, scan_by_header
+from whirlgauge.plans.ingest import copy_to_database, load_folder, quarantine_lines, sample_table, scan_by_header
 from whirlgauge.session import small_table
 from whirlgauge.sources.csv_files import read_lines, restore_files
 from whirlgauge.sources.database import Database, embedded_database
@@ -44,6 +45,47 @@ def test_files_of_many_splits_keep_their_order(spark, source, tmp_path):
     assert loaded(table) == [(name, k, k, 1) for name, n_samples in sizes.items() for k in range(1, n_samples + 1)]
 
 
+def test_files_in_a_subfolder_stay_apart_and_any_line_break_will_do(spark, source, tmp_path):
+    (source / "archive").mkdir()
+    (source / "archive" / "0D.csv").write_bytes(recording(9, "\r").encode())
+    (source / "archive" / "4E.csv").write_text(recording(2))
+    parts = small_table(spark, SCHEMAS["csv_lines"], [("1D.csv", at, f"{at},1,2,3,4") for at in range(4)])
+    restore_files(parts, f"{tmp_path}/restored", lines_per_part=2)
+    (tmp_path / "restored" / "file_name=1D.csv").rename(source / "file_name=1D.csv")
+    table = load_folder(spark, str(source), f"{tmp_path}/samples")
+    sizes = {"1D.csv": 3, "archive/0D.csv": 9, "archive/4E.csv": 2}
+    assert loaded(table) == [(name, k, k, 1) for name, n_samples in sizes.items() for k in range(1, n_samples + 1)]
+
+
+@pytest.mark.parametrize("name", ["_1D.csv", "deep/er/.1D.CSV"])
+def test_a_recording_that_spark_would_hide_is_named(spark, source, tmp_path, caplog, name):
+    (source / name).parent.mkdir(parents=True, exist_ok=True)
+    (source / name).write_text(recording(2))
+    with pytest.raises(ValueError, match=name):
+        load_folder(spark, str(source), f"{tmp_path}/samples")
+    watch_folder(backlog_run(spark), str(source), f"{tmp_path}/samples").awaitTermination()
+    assert name in caplog.text
+
+
+def test_a_repeated_load_opens_no_unchanged_file(spark, source, tmp_path):
+    file = source / "a.csv"
+    file.write_text(f"{recording(1)}x,x,x,x,x\n")
+    load_folder(spark, str(source), f"{tmp_path}/samples")
+    # Same length and time stamp, but one sample more for whoever reads it again.
+    stamp = file.stat().st_mtime_ns
+    file.write_text(recording(2))
+    os.utime(file, ns=(stamp, stamp))
+    (source / "b.csv").write_text(recording(1))
+    assert loaded(load_folder(spark, str(source), f"{tmp_path}/samples")) == [("a.csv", 1, 1, 1), ("b.csv", 1, 1, 2)]
+
+
+def test_line_numbers_hold_when_spark_would_split_the_files_otherwise(spark, source):
+    (source / "a.csv").write_text("\n".join(map(str, range(1, 3001))))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 1001):
+        lines = read_lines(spark, str(source))
+    assert lines.where("line_no = line_text").count() == 3000
+
+
 def test_an_archive_comes_back_line_by_line_from_its_parts(spark, tmp_path):
     texts = ["1,1,1,1,1", *(f"line {at}" for at in range(40)), ""]
     archive = small_table(spark, SCHEMAS["csv_lines"], [("x.csv", at - 25, text) for at, text in enumerate(texts)])
@@ -102,13 +144,22 @@ def test_a_failed_write_leaves_nothing_and_a_repeated_one_adds_nothing(spark, tm
     assert sorted(table.read().collect()) == sorted(spark.read.parquet(str(tmp_path)).collect()) == [(0, 1), (1, 1)]
 
 
-def test_a_keyed_table_keeps_the_newest_rows_and_reads_back_to_its_last_full_version(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "key int, value int", ("key",), full_every=3)
+def test_a_keyed_table_keeps_the_newest_rows_and_reads_few_versions(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key int, value int", ("key",), fan_in=3)
     for version, rows in enumerate([[(1, 0), (2, 0), (9, 0)], [(1, 1)], [], [(2, None)], [(3, 4)]]):
         table.upsert(small_table(spark, table.schema, rows), version)
     table.upsert(small_table(spark, table.schema, [(3, 99)]), 4)
     assert_same_rows(table.read(), [(1, 1), (2, None), (3, 4), (9, 0)])
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"version=3", "version=4"}
+    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"version=0", "version=3", "version=4"}
+
+
+def test_what_a_keyed_table_writes_follows_the_changes_and_not_its_size(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id long", ("id",), fan_in=2)
+    table.upsert(spark.range(1000), 0)
+    for version in range(1, 17):
+        table.upsert(spark.range(-version, 1 - version, numPartitions=1), version)
+    assert table.read().count() == 1016
+    assert spark.read.parquet(str(tmp_path)).where("version > 0").count() == 48
 
 
 def test_the_database_returns_every_value_across_batches_and_ranges(spark):
@@ -131,6 +182,33 @@ def test_rows_that_a_repeated_task_stored_twice_are_read_once(spark):
         assert_same_rows(database.read(spark, "r"), [("r", 1, None, None, None, None, 1), ("r", 2, 1, 1, 1, 1, 1)])
 
 
+@pytest.mark.parametrize("last_id", [3, 10])
+def test_repeated_ids_are_treated_alike_with_and_without_gaps(spark, last_id):
+    samples = small_table(spark, SCHEMAS["sensor_samples"], [("r", at, 1, 1, 1, 1, 1) for at in (1, 2, 2, last_id)])
+    with embedded_database(spark) as database:
+        database.append(samples, "r")
+        assert sorted(row.sample_id for row in database.read(spark, "r").collect()) == [1, 2, last_id]
+        assert database.read_all(spark, ["r"], as_stored=True).count() == 4
+        database.append(small_table(spark, SCHEMAS["sensor_samples"], [("r", 2, 9, 1, 1, 1, 1)]), "r")
+        with pytest.raises(ValueError, match="different rows with the same Id"):
+            database.read(spark, "r")
+
+
+def test_a_table_that_assigns_its_ids_gets_the_samples_in_order(spark, source, tmp_path):
+    (source / "a.csv").write_text(recording(50))
+    samples = load_folder(spark, str(source), f"{tmp_path}/samples").repartition(5)
+    columns = ", ".join(f'"{name}" DOUBLE' for name in HEADER.split(","))
+    with embedded_database(spark) as embedded:
+        database = Database(embedded.url, rows_per_task=20)
+        with pytest.raises(Exception, match="does not exist"):
+            database.append_in_order(samples, ("dbo", "run"))
+        statement = spark._jvm.java.sql.DriverManager.getConnection(database.url).createStatement()
+        statement.execute(f'CREATE TABLE "dbo"."run" ("Id" INT GENERATED ALWAYS AS IDENTITY (START WITH 101), {columns})')
+        tables = copy_to_database(samples, database, Database.append_in_order, {"a.csv": ("dbo", "run")}.get)
+        rows = [("dbo.run", 100 + k, k, 1, 2, 3, 4) for k in range(1, 51)]
+        assert_same_rows(database.read_all(spark, tables), rows)
+
+
 def test_a_repeated_copy_fills_only_the_holes(spark):
     samples = small_table(spark, SCHEMAS["sensor_samples"], [("r", at, 1, 1, 1, 1, 1) for at in range(1, 6)])
     with embedded_database(spark) as database:

@@ -52,14 +52,15 @@ class AppendTable:
 class KeyedTable:
     """One current row per key. An upsert writes only the rows that changed, and readers take the newest.
 
-    Every `full_every`-th version holds the whole table, so reading never goes further back than that.
+    A version whose number is a multiple of `fan_in` ** k also takes in the changes of that many versions before it. So
+    over n versions a row is written about log n times, and a reader opens about as many times `fan_in` of them.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: tuple[str, ...]
-    full_every: int = 32
+    fan_in: int = 8
 
     def last_version(self) -> int:
         return self._versions.last_run()
@@ -69,8 +70,9 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert or replace `rows`, which have one row per key. Repeating a version changes nothing."""
-        if version and version % self.full_every == 0:
-            rows = self._newest(self._log().unionByName(rows.withColumn("version", F.lit(version))))
+        if (span := self._span(version)) > 1:
+            earlier = self._log(after=version - span)
+            rows = self._newest(earlier.unionByName(rows.withColumn("version", F.lit(version))))
         self._versions.append(rows, version)
 
     def read(self) -> DataFrame:
@@ -80,10 +82,20 @@ class KeyedTable:
     def _versions(self) -> AppendTable:
         return AppendTable(self.spark, self.path, self.schema, "version")
 
-    def _log(self) -> DataFrame:
-        versions = self._versions.runs()
-        last_full = max((version for version in versions if version % self.full_every == 0), default=0)
-        return self._versions.read([version for version in versions if version >= last_full])
+    def _span(self, version: int) -> int:
+        """Of how many versions, itself included, a version holds the changes."""
+        span = 1
+        while version and version % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        return span
+
+    def _log(self, after: int = -1) -> DataFrame:
+        """The fewest versions that hold all changes since version `after`."""
+        needed = []
+        for version in reversed(self._versions.runs()):
+            if version > after and (not needed or version <= needed[-1] - self._span(needed[-1])):
+                needed.append(version)
+        return self._versions.read(needed)
 
     def _newest(self, log: DataFrame) -> DataFrame:
         columns = [name for name in log.columns if name != "version"]

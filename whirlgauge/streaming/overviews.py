@@ -107,7 +107,9 @@ def merge_alarms(verdicts: DataFrame, path: str, version: int, gap_seconds: int
     slotted = times.selectExpr("*", f"at - pmod(at, {_HOUR}) AS hour", f"at - pmod(at, {gap}) AS slot")
     totals = ["min(at) AS start", "max(at) AS `end`", "count(*) AS n_messages", "sum(probability) AS probability"]
     with cached(slotted.groupBy(*_ALARM_KEY, "slot").agg(*map(F.expr, totals)).drop("slot")) as slots:
-        stored = table.read().join(slots, _ALARM_KEY, "semi").select(*_ALARM_KEY, F.inline("alarms"))
+        # The range of hours reaches the scan, which then passes over the files of all others.
+        nearby = table.read().where(F.col("hour").between(*slots.agg(F.min("hour"), F.max("hour")).first()))
+        stored = nearby.join(slots, _ALARM_KEY, "semi").select(*_ALARM_KEY, F.inline("alarms"))
         merged = merge_within(slots.unionByName(stored), _ALARM_KEY, gap, _ALARM_TOTALS)
         alarms = F.collect_list(F.struct("start", "end", *_ALARM_TOTALS))
         table.upsert(merged.groupBy(*_ALARM_KEY).agg(alarms.alias("alarms")), version)
