@@ -1,5 +1,7 @@
 """Ordering, framing and interval merging on small frames, where every border is easy to reach."""
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -8,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, plan_of
 from whirlgauge.operators.blocks import BLOCK_IDS, map_sorted_blocks, pack_pieces, rebatch
 from whirlgauge.operators.framing import cut_frames, sample_positions, whole_frames, with_channel_arrays
 from whirlgauge.operators.intervals import merge_intervals
@@ -59,6 +61,20 @@ def test_one_long_recording_is_sorted_by_many_tasks(spark):
     assert sum(loads) == 40 * BLOCK_IDS and max(loads) < sum(loads) / 3
 
 
+@pytest.mark.parametrize("sample_id", ["id * 244141", "if(id < 600000, id, id * 244141)", "id - 5 + id DIV 3 * 1e9BD"])
+def test_blocks_are_neither_tiny_nor_huge_however_the_ids_are_spaced(spark, sample_id):
+    samples = spark.range(1_200_000).selectExpr("string(id DIV 600000) AS recording", f"{sample_id} AS sample_id", "0D x")
+    blocks = map_sorted_blocks(samples, ["x"], lambda blocks: pa.record_batch({"n": np.diff(blocks.runs([]))}), "n long")
+    sizes = [row.n for row in blocks.collect()]
+    assert sum(sizes) == 1_200_000 and len(sizes) < 50 and max(sizes) < 3 * BLOCK_IDS
+
+
+def test_only_the_fragments_at_block_ends_are_shuffled_again(spark):
+    frames = cut_frames(spark.range(BLOCK_IDS * 2).selectExpr("'r' AS recording", "id + 1 AS sample_id", "0D x"), FOUR)
+    assert len(frames.collect()) == BLOCK_IDS // 2
+    assert re.search(r"partial_listagg.*\n.*Filter .*n_samples#\d+L < 4", plan_of(frames))
+
+
 def test_samples_that_change_between_two_reads_are_refused(spark):
     unstable = F.udf(lambda: int(np.random.default_rng().integers(2**40)), "long").asNondeterministic()
     samples = spark.range(50).withColumns({"recording": F.lit("r"), "sample_id": unstable(), "x": F.lit(0.0)})

@@ -3,6 +3,7 @@
 Samples are tiny and number in the trillions, so they are never shuffled row by row. Each scan task packs the rows
 it holds into pieces, by recording and id range. A block is all pieces of one such range. Ids are unique within a
 recording, so a block holds at most `BLOCK_IDS` samples, and a long recording spreads over the whole cluster.
+Where ids lie far apart, as time stamps do, the ranges are widened until they hold about as many again.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -15,10 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from whirlgauge.functions.signals import NULL_BITS, from_binary, to_binary
+from whirlgauge.operators.lookups import as_lookup
 from whirlgauge.operators.ordering import with_preceding_total
 
 BLOCK_BITS = 16
 BLOCK_IDS = 2**BLOCK_BITS
+WIDEST_BITS = 62
+
+# The spacing of the ids is judged on one sample in this many.
+PROBE_ONE_IN = 1024
 
 # A task packs this many rows at a time, into pieces that are smaller than a frame.
 PACKING_ROWS = 65_536
@@ -45,9 +51,9 @@ class SortedBlocks:
         return self.recordings.take(np.searchsorted(self.block_starts, indices, side="right") - 1)
 
 
-def offset_type(width: int) -> np.dtype:
-    """The integer type in which pieces store positions within a range of `width`."""
-    return np.min_scalar_type(width - 1)
+def offset_type(width: int | str) -> np.dtype:
+    """The integer type in which pieces store positions within a range of `width`, which may name a column."""
+    return np.dtype(np.int64) if isinstance(width, str) else np.min_scalar_type(width - 1)
 
 
 def rebatch(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
@@ -63,7 +69,7 @@ def rebatch(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Recor
         yield pa.concat_batches(held)
 
 
-def pack_pieces(samples: DataFrame, position: str, width: int, columns: Sequence[str]) -> DataFrame:
+def pack_pieces(samples: DataFrame, position: str, width: int | str, columns: Sequence[str]) -> DataFrame:
     """Pack each task's samples by `recording` and `block` = floor(`position` / `width`), without a shuffle.
 
     A piece's `offsets` are its samples' positions within the block, and `values` their `columns` as a packed signal.
@@ -75,7 +81,8 @@ def pack_pieces(samples: DataFrame, position: str, width: int, columns: Sequence
             yield _pack(batch, width)
 
     values = (f"CAST(`{name}` AS DOUBLE) AS value_{at}" for at, name in enumerate(columns))
-    narrow = samples.selectExpr("recording", f"CAST(`{position}` AS BIGINT)", *values)
+    widths = [width] if isinstance(width, str) else []
+    narrow = samples.selectExpr("recording", f"CAST(`{position}` AS BIGINT)", *values, *widths)
     return narrow.mapInArrow(pack, "recording string, block bigint, offsets binary, values binary")
 
 
@@ -85,20 +92,24 @@ def map_sorted_blocks(
     """Apply `function` to the samples in time order, each with `seq`, its gap-free position in its recording.
 
     The position at which a block starts comes from a count that reads only the two key columns. It travels to the
-    block as one more, empty, piece; so the samples are shuffled once and nothing is broadcast.
+    block as one more, empty, piece; so the samples are shuffled once.
     """
-    n_columns = len(columns)
+    samples, n_columns = samples.where("recording IS NOT NULL AND sample_id IS NOT NULL"), len(columns)
+    bits, width = BLOCK_BITS, BLOCK_IDS
+    if (wider := _wider_blocks(samples)) is not None:
+        bits, width = f"coalesce(_bits, {WIDEST_BITS})", "_width"
+        samples = samples.join(wider, "recording", "left").withColumn(width, F.expr(f"shiftleft(1L, {bits})"))
 
     def apply(batches):
         for pieces in _whole_blocks(batches):
-            yield function(_sort(pieces, n_columns))
+            yield function(_sort(pieces, n_columns, offset_type(width)))
 
-    samples = samples.where("recording IS NOT NULL AND sample_id IS NOT NULL")
-    keys = samples.selectExpr("recording", f"coalesce(shiftright(bigint(sample_id), {BLOCK_BITS}), 0) AS block")
-    sizes = keys.groupBy("recording", "block").count()
+    block = f"coalesce(shiftright(bigint(sample_id), {bits}), 0)"
+    keys = samples.selectExpr("recording", f"{block} AS block", f"shiftleft({block}, {bits}) AS base")
+    sizes = keys.groupBy("recording", "block", "base").count()
     starts = with_preceding_total(sizes, ["recording"], ["block"], F.col("count"), F.shiftright("block", BLOCK_BITS))
     return (
-        pack_pieces(samples, "sample_id", BLOCK_IDS, columns)
+        pack_pieces(samples, "sample_id", width, columns)
         .unionByName(starts.drop("total"), allowMissingColumns=True)
         .repartition("recording", "block")
         .sortWithinPartitions("block", "recording", F.asc_nulls_last("preceding"))
@@ -106,13 +117,32 @@ def map_sorted_blocks(
     )
 
 
-def _pack(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
+def _wider_blocks(samples: DataFrame) -> DataFrame | None:
+    """If most blocks would be nearly empty: per recording, the `_bits` of the widest ranges that none overfills.
+
+    The fullest range decides, so a recording with dense stretches between long gaps keeps narrow ones. A recording that
+    is not listed has had no sample probed, and so is short enough for any range.
+    """
+    probed = samples.selectExpr("recording", "bigint(sample_id) AS id").where(f"pmod(xxhash64(id), {PROBE_ONE_IN}) = 0")
+    n_blocks = f"approx_count_distinct(xxhash64(recording, shiftright(id, {BLOCK_BITS})), 0.2)"
+    per_block = BLOCK_IDS // PROBE_ONE_IN
+    if not probed.selectExpr(f"{n_blocks} > greatest(count(*) / 4, {per_block})").first()[0]:
+        return None
+    ranges = probed.selectExpr("*", f"explode(sequence({BLOCK_BITS}, {WIDEST_BITS})) AS _bits")
+    sizes = ranges.groupBy("recording", "_bits", F.expr("shiftright(id, _bits)")).count()
+    fitting = f"greatest(coalesce(min(_bits) FILTER (WHERE count > {2 * per_block}) - 1, {WIDEST_BITS}), {BLOCK_BITS})"
+    return as_lookup(sizes.groupBy("recording").agg(F.expr(f"{fitting} AS _bits")))
+
+
+def _pack(batch: pa.RecordBatch, width: int | str) -> pa.RecordBatch:
     names, positions, *columns = batch.columns
-    names = names.dictionary_encode()
+    names, dtype = names.dictionary_encode(), offset_type(width)
     codes, positions = names.indices.to_numpy(), positions.to_numpy()
     order = np.lexsort((positions, codes))
     order = order[_changes(codes[order], positions[order])]
     codes, positions = codes[order], positions[order]
+    if isinstance(width, str):
+        width = columns.pop().to_numpy()[order]
     blocks = positions // width
 
     values = np.empty((len(batch), len(columns)))
@@ -128,7 +158,7 @@ def _pack(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
         {
             "recording": names.dictionary.take(codes[opens]),
             "block": blocks[opens],
-            "offsets": to_binary((positions - blocks * width).astype(offset_type(width)), bounds),
+            "offsets": to_binary((positions - blocks * width).astype(dtype), bounds),
             "values": to_binary(values.take(order, axis=0), bounds),
         }
     )
@@ -152,22 +182,24 @@ def _whole_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.concat_batches(held)
 
 
-def _sort(pieces: pa.RecordBatch, n_columns: int) -> SortedBlocks:
-    heads = pieces.select(["recording", "block", "count", "preceding"]).drop_null()
+def _sort(pieces: pa.RecordBatch, n_columns: int, dtype: np.dtype) -> SortedBlocks:
+    heads = pieces.select(["recording", "base", "count", "preceding"]).drop_null()
     sizes = heads["count"].to_numpy()
     starts = np.cumsum(sizes) - sizes
-    offsets = from_binary(pieces["offsets"], offset_type(BLOCK_IDS))
+    offsets = from_binary(pieces["offsets"], dtype)
 
     arrived = np.cumsum(pc.binary_length(pieces["offsets"]).fill_null(0).to_numpy()) // offsets.itemsize
     is_head = pieces["preceding"].is_valid().to_numpy(zero_copy_only=False)
     if len(offsets) != sizes.sum() or not np.array_equal(arrived[is_head], starts):
         raise RuntimeError("a recording repeats a sample id, or the samples changed while they were being read")
 
-    order = np.argsort(np.repeat(np.arange(len(sizes)) << BLOCK_BITS, sizes) | offsets, kind="stable")
+    block_nos = np.repeat(np.arange(len(sizes)), sizes)
+    is_narrow = dtype == offset_type(BLOCK_IDS)
+    order = np.argsort(block_nos << BLOCK_BITS | offsets, kind="stable") if is_narrow else np.lexsort((offsets, block_nos))
     return SortedBlocks(
         recordings=heads["recording"],
         block_starts=starts,
-        sample_id=np.repeat(heads["block"].to_numpy() << BLOCK_BITS, sizes) | offsets[order],
+        sample_id=np.repeat(heads["base"].to_numpy(), sizes) | offsets[order],
         seq=np.repeat(heads["preceding"].to_numpy() - starts, sizes) + np.arange(len(order)),
         values=from_binary(pieces["values"], np.float64).reshape(len(order), n_columns).take(order, axis=0),
     )

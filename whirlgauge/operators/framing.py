@@ -31,7 +31,8 @@ def cut_frames(
     null, NaN or infinite) and the packed `signal`. `with_ids` adds the packed `sample_ids`. `with_speed` adds
     `mean_rpm`, the mean of the finite, positive shaft speeds.
 
-    Each block is cut at the frame borders inside it, and the fragments are joined by frame.
+    Each block is cut at the frame borders inside it. Most frames are whole by then; only the fragments at the blocks'
+    ends are shuffled again, to be joined by frame.
     """
     columns, schema = list(spec.channels), _FRAGMENT_SCHEMA
     totals = [
@@ -47,13 +48,17 @@ def cut_frames(
     if with_speed:
         columns.append("measured_rpm")
         schema += ", rpm_sum double, rpm_count bigint"
-        totals.append("try_divide(sum(rpm_sum), sum(rpm_count)) AS mean_rpm")
+        totals += ["sum(rpm_sum) AS rpm_sum", "sum(rpm_count) AS rpm_count"]
 
     length, n_channels = spec.length, len(spec.channels)
     fragments = map_sorted_blocks(
         samples, columns, lambda blocks: _fragments(blocks, length, n_channels, with_ids, with_speed), schema
     )
-    return fragments.groupBy(*FRAME_KEY).agg(*map(F.expr, totals))
+    joined = fragments.where(f"n_samples < {length}").groupBy(*FRAME_KEY).agg(*map(F.expr, totals))
+    frames = fragments.where(f"n_samples = {length}").unionByName(joined)
+    if with_speed:
+        return frames.selectExpr("* EXCEPT (rpm_sum, rpm_count)", "try_divide(rpm_sum, rpm_count) AS mean_rpm")
+    return frames
 
 
 def whole_frames(samples: DataFrame, spec: FrameSpec = ONE_SECOND, **options: bool) -> DataFrame:
@@ -66,14 +71,19 @@ def clean_frames(samples: DataFrame, spec: FrameSpec = ONE_SECOND, **options: bo
     return whole_frames(samples, spec, **options).where("is_clean")
 
 
-def clean_frame_keys(samples: DataFrame, spec: FrameSpec = ONE_SECOND) -> DataFrame:
-    """`recording`, `frame_id` and `n_samples` of the clean frames, without moving their values.
+def frame_outlines(samples: DataFrame, spec: FrameSpec = ONE_SECOND) -> DataFrame:
+    """The `whole_frames` without their `signal`, found without moving their values.
 
     Zero times a value is zero only if the value is finite, so one column of zeros stands in for all channels.
     """
     probe = " + ".join(f"abs(`{name}`) * 0" for name in spec.channels)
     probed = samples.selectExpr("recording", "sample_id", f"{probe} AS probe")
-    return clean_frames(probed, replace(spec, channels=("probe",))).select(*FRAME_KEY, "n_samples")
+    return whole_frames(probed, replace(spec, channels=("probe",))).drop("signal")
+
+
+def clean_frame_keys(samples: DataFrame, spec: FrameSpec = ONE_SECOND) -> DataFrame:
+    """`recording`, `frame_id` and `n_samples` of the clean frames."""
+    return frame_outlines(samples, spec).where("is_clean").select(*FRAME_KEY, "n_samples")
 
 
 def labelled_frames(
