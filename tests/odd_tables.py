@@ -21,6 +21,7 @@ SCHEMAS = {
     "sensor_samples": [("recording", pa.string()), ("sample_id", pa.int64()), *_MEASURED],
     "live_samples": [("recording", pa.string()), ("seq", pa.int64()), ("received_at", _TIME), *_MEASURED],
     "csv_lines": [("file_name", pa.string()), ("line_no", pa.int64()), ("line_text", pa.string())],
+    "campaign_lines": [("file_name", pa.string()), ("line_no", pa.int64()), ("line_text", pa.string())],
     "frame_messages": [
         *[("partition_no", pa.int64()), ("offset_no", pa.int64()), ("kafka_timestamp", _TIME)],
         *[("msg_key", pa.binary()), ("msg_value", pa.binary())],
@@ -52,6 +53,7 @@ ODD_PAYLOADS = [
     *["", " \n", "hello", "5", '"text"', "null", "[]", " [ ] ", "{}", "[null]", "[1,2]", "[[]]", '[""]', _SAMPLE],
     *[f"\n {_SAMPLE} ", f"[{_SAMPLE},null]", f"[{_SAMPLE},7]", f"[{_SAMPLE}", f"[{_SAMPLE},]", f"[{_SAMPLE}] x"],
     *[f"[{_SAMPLE}][]", f"[{_SAMPLE}]]", f"[{_SAMPLE}],[]", f"{_SAMPLE},{_SAMPLE}", f"{BOM}[{_SAMPLE}]"],
+    *[f"[{_SAMPLE}],[]] junk", f"{_SAMPLE}],[{_SAMPLE}]]"],
     *[_SAMPLE.replace('"', "'"), _SAMPLE.lower(), '{"x":{"Vibration_1":5},"Vibration_3":3,"Vibration_2":2}'],
     *[f"[{_SAMPLE.replace(':1', ':' + value)},{_SAMPLE}]" for value in [*_ODD_VALUES, "NaN", "01", "1e39", "16777217"]],
 ]
@@ -65,6 +67,7 @@ def write_odd_tables(folder, keep_only: set[str] | None = None) -> str:
         "sensor_samples": _sensor_samples(rng),
         "live_samples": _live_samples(rng),
         "csv_lines": _csv_lines(rng),
+        "campaign_lines": [],
         "frame_messages": _frame_messages(rng),
         "training_log": _training_log(),
         "saved_models": entries,

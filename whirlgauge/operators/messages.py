@@ -1,5 +1,6 @@
 """Frame messages: a frame as a JSON array with one object per sample. Both directions use Spark's own JSON codec."""
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -29,6 +30,9 @@ _TEXT = "try_validate_utf8(string(msg_value))"
 _IS_LONE_OBJECT = r"startswith(trim(LEADING ' \t\r\n' FROM string(msg_value)), '{')"
 _STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
+# Numbers that no sender can know, each exact as a 32-bit float. They mark the end of a value.
+_SEAL = [secrets.randbits(24) for _ in range(6)]
+
 
 def encode_frames(frames: DataFrame) -> DataFrame:
     """Replace the packed `sample_ids` and `signal`, of all measurements, by a random `msg_key` and JSON `msg_value`."""
@@ -94,8 +98,12 @@ def _once(expression: str, name: str) -> str:
 
 
 def _wrapped_items(keys: list[str]) -> str:
-    """Parse the value as the first of two list items, because `from_json` ignores what follows a complete value."""
-    wrapped = f"concat(if({_IS_LONE_OBJECT}, '[[', '['), {_TEXT}, if({_IS_LONE_OBJECT}, '],[]]', ',[]]'))"
+    """Parse the value as the first of two list items, because `from_json` ignores what follows a complete value.
+
+    The second item holds the `_SEAL`. If that is read, nothing in the value has closed the list early.
+    """
+    seal = ",".join(f'{{"{keys[0]}":{number}}}' for number in _SEAL)
+    wrapped = f"concat(if({_IS_LONE_OBJECT}, '[[', '['), {_TEXT}, if({_IS_LONE_OBJECT}, ']', ''), ',[{seal}]]')"
     return f"from_json({wrapped}, 'array<{_samples_type(keys, 'float')}>', {_STANDARD_JSON})"
 
 
@@ -107,6 +115,7 @@ def _samples(keys: list[str]) -> str:
     )
     as_text = f"from_json({_TEXT}, '{_samples_type(keys, 'string')}')"
     return f"""CASE
+        WHEN get(_items, 1).{keys[0]} IS DISTINCT FROM array({", ".join(f"{number}F" for number in _SEAL)}) THEN NULL
         WHEN array_size(_items) != 2 OR ({_IS_LONE_OBJECT} AND array_size(_items[0]) != 1) THEN NULL
         WHEN {" OR ".join(_has_null(f"_items[0].{key}") for key in keys)}
             THEN zip_with(_items[0], {as_text}, (number, word) -> struct({fields}))
