@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force as brute
 from tests.comparing import assert_same_rows
-from whirlgauge.models.exchange import MAX_SHARES, combine, new_exchange, open_folder
+from whirlgauge.models.exchange import MAX_SHARES, combine, new_exchange
 from whirlgauge.models.model import Model, Scaler
 from whirlgauge.models.network import Network, summed_loss
 from whirlgauge.models.progress import Epoch, TrainingSettings, best_of
@@ -21,9 +21,10 @@ from whirlgauge.models.training import train_network, train_whole_set
 from whirlgauge.operators.evaluation import mean_loss
 from whirlgauge.operators.framing import labelled_frames
 from whirlgauge.operators.scoring import logits, score_with_each
-from whirlgauge.plans.training import sweep_depths, train_dense, train_resumably
+from whirlgauge.plans.training import DEPTHS, sweep_depths, train_dense, train_resumably
 from whirlgauge.plans.training_set import prepare, read_training_set, store_training_set
 from whirlgauge.session import small_table
+from whirlgauge.sources.files import open_folder
 from whirlgauge.sources.tables import read_samples
 from whirlgauge.spec import FRAME_KEY, FrameSpec
 
@@ -202,5 +203,16 @@ def test_models_beyond_the_broadcast_limit_are_scored_group_by_group(spark, odd_
     assert len(list(registry.load_groups(9000))) > 2
     at_once = score_with_each(frames, registry).toArrow()
     assert_same_rows(score_with_each(frames, registry, max_parameters=9000), at_once, rtol=0, atol=0)
-    with pytest.raises(ValueError, match="the limit is 3000"):
-        score_with_each(frames, registry, max_parameters=3000)
+
+
+def test_a_model_too_large_to_broadcast_is_read_from_the_shared_folder(spark, odd_tables, monkeypatch):
+    frames, registry = labelled_frames(read_samples(spark, odd_tables)), Registry.from_tables(spark, odd_tables)
+    at_once = score_with_each(frames, registry).toArrow()
+    monkeypatch.setattr("whirlgauge.operators.scoring.MAX_PARAMETERS", 3000)
+    assert_same_rows(score_with_each(frames, registry, max_parameters=3000), at_once, rtol=0, atol=0)
+
+
+def test_a_full_shard_s_features_outweigh_the_state_that_it_writes_for_a_whole_sweep():
+    usual = TrainingSettings()
+    n_parameters = sum(Network.zeros((2048, *[usual.units] * depth, 1), np.float32).parameters.size for depth in DEPTHS)
+    assert 3 * n_parameters < 2048 * usual.frames_per_shard

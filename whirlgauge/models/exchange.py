@@ -7,10 +7,11 @@ a mounted path, HDFS, S3, GCS or Azure.
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from math import ceil
 
 import numpy as np
@@ -18,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from whirlgauge.session import scratch_folder
-from whirlgauge.sources.files import open_folder, qualified
+from whirlgauge.sources.files import open_folder, own_folder, qualified
 
-# Every reader averages up to this many files for itself. More are first combined by a tree of Spark tasks.
+# The application averages up to this many files itself. More are first combined by a tree of Spark tasks.
 MAX_SHARES = 4
 FAN_IN = 16
 
@@ -46,6 +47,14 @@ class Exchange:
             file.write(pa.py_buffer(np.ascontiguousarray(values, self.dtype)))
         return name
 
+    def get(self, name: str) -> np.ndarray:
+        system, folder = open_folder(self.uri)
+        values = np.empty(self.shape, self.dtype)
+        with system.open_input_stream(f"{folder}/{name}") as file:
+            if file.readinto(values) != values.nbytes:
+                raise OSError(f"{folder}/{name} is cut off")
+        return values
+
     def mean(self, shares: Sequence[Share]) -> np.ndarray:
         """The weighted mean, always added up in the order given so that reruns agree to the bit."""
         system, folder = open_folder(self.uri)
@@ -70,13 +79,24 @@ class Exchange:
 @contextmanager
 def new_exchange(spark: SparkSession, shape: tuple[int, ...], dtype: str) -> Iterator[Exchange]:
     """An exchange in a scratch folder of its own, which is removed at the end."""
-    exchange = Exchange(qualified(spark, scratch_folder(spark, "exchange")), shape, dtype)
+    with own_folder(spark, "exchange") as folder:
+        yield Exchange(folder, shape, dtype)
+
+
+def store_array(spark: SparkSession, values: np.ndarray) -> Callable[[], np.ndarray]:
+    """Leave an array in the shared folder, and return a function with which any task can read it."""
+    exchange = Exchange(qualified(spark, scratch_folder(spark, "array")), values.shape, values.dtype.name)
     system, folder = open_folder(exchange.uri)
     system.create_dir(folder)
-    try:
-        yield exchange
-    finally:
-        system.delete_dir(folder)
+    return partial(exchange.get, exchange.put(values))
+
+
+def take_mean(spark: SparkSession, exchange: Exchange, shares: list[Share]) -> np.ndarray:
+    """The weighted mean of any number of shares, whose files are then removed."""
+    shares = combine(spark, exchange, shares)
+    mean = exchange.mean(shares)
+    exchange.discard(shares)
+    return mean
 
 
 def combine(spark: SparkSession, exchange: Exchange, shares: list[Share]) -> list[Share]:

@@ -35,9 +35,8 @@ USABLE = "ok"
 SERVED_MODEL = "served"
 ANALYSIS_MODEL = "depth_2"
 
-# The most weights that are fetched and broadcast at once: 128 MB as 32-bit floats.
+# The most weights that are broadcast at once: 128 MB as 32-bit floats.
 MAX_PARAMETERS = 32_000_000
-MAX_MODELS = 10_000
 
 _FOLDER_SCHEMA = (
     f"{SCHEMAS['saved_models']}, {SPEC_COLUMNS}, "
@@ -104,19 +103,22 @@ class Registry:
 
     def usable(self) -> "Registry":
         """The registry without its broken models."""
-        return self.named(*self._usable_sizes())
+        names = self.statuses().where(F.col("status") == USABLE).select("model_name")
+        entries, units = (table.join(names, "model_name", "semi") for table in (self.entries, self.units))
+        return replace(self, entries=entries, units=units)
 
     def broken_entries(self) -> list[str]:
         """The names that have an entry but no usable model."""
         return [row.model_name for row in self._checked if row.status not in (USABLE, "no_entry")]
 
     def load_groups(self, max_parameters: int = MAX_PARAMETERS) -> Iterator[tuple[list[Model], bool]]:
-        """Fetch the usable models by name, in groups of at most `max_parameters`; with each, whether more follow."""
+        """Fetch the usable models by name, in groups of at most `max_parameters`; with each, whether more follow.
+
+        A model that is larger by itself is a group of its own.
+        """
         group, size = [], 0
-        for name, n_parameters in self._usable_sizes().items():
-            if n_parameters > max_parameters:
-                raise ValueError(f"model {name} has {n_parameters} parameters; the limit is {max_parameters}")
-            if size + n_parameters > max_parameters:
+        for name, _, n_parameters in (row for row in self._checked if row.status == USABLE):
+            if group and size + n_parameters > max_parameters:
                 yield self._fetch(group), True
                 group, size = [], 0
             group.append(name)
@@ -178,13 +180,8 @@ class Registry:
 
     @cached_property
     def _checked(self) -> list[Row]:
-        rows = self.statuses().orderBy("model_name").take(MAX_MODELS + 1)
-        if len(rows) > MAX_MODELS:
-            raise ValueError(f"a registry can be loaded with at most {MAX_MODELS} models; choose some by name")
-        return rows
-
-    def _usable_sizes(self) -> dict[str, int]:
-        return {row.model_name: row.n_parameters for row in self._checked if row.status == USABLE}
+        """One short row per name, fetched a partition at a time."""
+        return sorted(self.statuses().toLocalIterator(prefetchPartitions=True))
 
     def _fetch(self, names: Sequence[str]) -> list[Model]:
         if not names:

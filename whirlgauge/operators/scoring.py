@@ -1,6 +1,6 @@
 """Scoring frames and messages. Spectrum and network run in one pass, so features never travel between processes."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import replace
 from functools import reduce
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from whirlgauge.functions.signals import PACKED, TILE_ROWS, Signal, map_signals, to_lists
 from whirlgauge.functions.spectra import LAYOUTS
 from whirlgauge.functions.verdicts import verdict_columns
+from whirlgauge.models.exchange import store_array
 from whirlgauge.models.model import Model
 from whirlgauge.models.network import Network
 from whirlgauge.models.registry import MAX_PARAMETERS, Registry
@@ -22,7 +23,8 @@ from whirlgauge.spec import MESSAGE_KEY, ONE_SECOND, FrameSpec
 def logits(spark: SparkSession, models: Sequence[Model], signal: Signal = PACKED) -> Column:
     """An array with each model's logit for the signal, on its own layout and in double precision.
 
-    The weights are broadcast after a check of their size. `score_with_each` takes any number of models.
+    Weights within `MAX_PARAMETERS` are broadcast, and larger ones are read from the shared folder. `score_with_each`
+    takes any number of models.
     """
     if not models:
         return F.expr("CAST(array() AS ARRAY<DOUBLE>)")
@@ -117,15 +119,13 @@ def verdicts_of_every_model(messages: DataFrame, registry: Registry) -> DataFram
 
 def _scorer(spark: SparkSession, models: Sequence[Model], layouts: Mapping[str, Callable]) -> Callable:
     networks = list(dict.fromkeys(model.network for model in models))
-    if sum(network.parameters.size for network in networks) > MAX_PARAMETERS:
-        raise ValueError(f"at most {MAX_PARAMETERS} parameters are broadcast at once")
-    shipped = spark.sparkContext.broadcast([(network.widths, network.parameters) for network in networks])
+    fetch_networks = _shipped(spark, networks)
     recipes = [(networks.index(model.network), replace(model, network=None)) for model in models]
     in_double = []
 
     def score(signals: np.ndarray):
         if not in_double:
-            in_double.extend(Network(*network).astype(np.float64) for network in shipped.value)
+            in_double.extend(network.astype(np.float64) for network in fetch_networks())
         features = {name: _full_tile(layouts[name](signals)) for name in {model.layout for _, model in recipes}}
         with np.errstate(invalid="ignore", over="ignore"):
             columns = [in_double[at].logits(model.inputs(features[model.layout])) for at, model in recipes]
@@ -134,6 +134,16 @@ def _scorer(spark: SparkSession, models: Sequence[Model], layouts: Mapping[str,
     return score
 
 
+def _shipped(spark: SparkSession, networks: Sequence[Network]) -> Callable[[], Iterator[Network]]:
+    """A function with which a task gets the networks."""
+    widths, vectors = [network.widths for network in networks], [network.parameters for network in networks]
+    if sum(vector.size for vector in vectors) <= MAX_PARAMETERS:
+        broadcast = spark.sparkContext.broadcast(vectors)
+        return lambda: map(Network, widths, broadcast.value)
+    stored = [store_array(spark, vector) for vector in vectors]
+    return lambda: map(Network, widths, (fetch() for fetch in stored))
+
+
 def _full_tile(features: np.ndarray) -> np.ndarray:
     """Matrix products of one shape and memory order give equal frames exactly equal logits, in any batch."""
     tile = np.zeros((TILE_ROWS, features.shape[1]))
