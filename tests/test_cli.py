@@ -1,5 +1,7 @@
 """The command line, from a folder of CSV files to trained models and stored verdicts."""
 
+import re
+
 import numpy as np
 import pytest
 
@@ -21,7 +23,7 @@ def work(spark, tmp_path_factory):
         lines = (",".join(map(str, row)) for row in measurements(rng, n_frames * N, int(name[0])))
         (folder / "csv" / f"{name}.csv").write_text("\n".join([HEADER, *lines, "end of run"]))
     run(f"ingest {folder}/csv {folder}/samples --quarantine {folder}/rejected")
-    run(f"sweep {folder}/models --csv {folder}/csv --depths 1 --units 8 --epochs 10")
+    run(f"sweep {folder}/models --csv {folder}/csv --depths 1 --units 8 --epochs 10 --log {folder}/log")
     return folder
 
 
@@ -43,16 +45,30 @@ def test_loaded_recordings_are_published_served_and_rescored(spark, work, tmp_pa
     assert "inserted|   17" in capsys.readouterr().out
 
 
-def test_recordings_pass_through_a_database(spark, work, tmp_path):
+def test_recordings_pass_through_a_database(spark, work, tmp_path, capsys):
     (tmp_path / "jdbc").write_text("# settings\nfetchsize=500\n")
     run(f"watch {work}/csv {tmp_path}/samples --checkpoint {tmp_path}/checkpoint --until-caught-up")
     with embedded_database(spark) as database:
         run(f"export {tmp_path}/samples {database.url} --jdbc-settings {tmp_path}/jdbc")
         source = f"--database {database.url} --tables 0E.csv 4E.csv"
         run(f"publish {tmp_path}/state {source} --topic-folder {tmp_path}/topic")
+        capsys.readouterr()
+        run(f"sweep {tmp_path}/a {source} 0D.csv 4D.csv --depths 0 --epochs 2")
+        via_database = capsys.readouterr().out
+        with pytest.raises(SystemExit, match="no frames to train on"):
+            run(f"sweep {tmp_path}/none {source}")
+    run(f"sweep {tmp_path}/b --loaded {work}/samples --depths 0 --epochs 2")
+    assert capsys.readouterr().out == via_database
     assert spark.read.parquet(f"{tmp_path}/topic/*").count() == 5
 
 
+def test_the_reports_take_what_a_sweep_wrote(work, capsys):
+    run(f"report {work}/models --loaded {work}/samples")
+    assert re.search(r"depth_1\| +1\| +pairs\| +0E\+4E\| +140\| +5\| +1\.0\|", capsys.readouterr().out)
+    run(f"epochs {work}/log")
+    assert re.search(r"\| +1\| +1\| +\d+\|[^|]+\| +10\|", capsys.readouterr().out)
+
+
 def test_the_chain_handles_each_frame_once(spark, work, tmp_path):
     for _ in range(2):
         run(f"chain {work}/csv {tmp_path} --models {work}/models --model depth_1")

@@ -98,6 +98,9 @@ OPEN_ENDED = [
     messages.database_to_topic,
     messages.distinct_frames_approx,
     training.train_depth_sweep,
+    training.train_from_csv,
+    training.train_then_report,
+    training.sweep_training_log,
     training.train_mlp,
     training.train_resume,
     training.train_then_serve,

@@ -10,17 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from whirlgauge.models.model import Model
 from whirlgauge.models.progress import TrainingSettings
-from whirlgauge.models.registry import SERVED_MODEL, load_model
+from whirlgauge.models.registry import SERVED_MODEL, Registry, load_model
+from whirlgauge.operators.csv_lines import recording_of
+from whirlgauge.operators.history import best_epochs, rank_depths
 from whirlgauge.plans import ingest, training
 from whirlgauge.plans.chain import files_to_verdicts
 from whirlgauge.plans.publish import Publisher
+from whirlgauge.plans.report import accuracy_report
 from whirlgauge.plans.rescore import rescore
+from whirlgauge.plans.training_log import TrainingLog
 from whirlgauge.plans.training_set import prepare
 from whirlgauge.queries import files, frames, messages, reports, scoring, spectra, streams
 from whirlgauge.queries import training as training_queries
 from whirlgauge.session import create_session
 from whirlgauge.sources.csv_files import read_lines
-from whirlgauge.sources.database import Database
+from whirlgauge.sources.database import Database, TableName
 from whirlgauge.sources.tables import SCHEMAS
 from whirlgauge.sources.topics import TOPIC_NAME, FolderTopic, KafkaTopic, Topic
 from whirlgauge.spec import CHANNELS, ONE_SECOND, FrameSpec
@@ -36,13 +40,15 @@ QUERIES = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
+_NOTHING_TO_TRAIN_ON = "no frames to train on: development recordings have names that end in 0D to 4D"
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     options = build_parser().parse_args(arguments)
     report = options.job(SparkSession.getActiveSession() or create_session(f"whirlgauge {options.command}"), options)
     if report is not None:
-        report.show(100, truncate=60)
+        report.show(options.show or 2**31 - 2, truncate=60)
 
 
 def run_ingest(spark: SparkSession, options) -> None:
@@ -60,7 +66,9 @@ def run_watch(spark: SparkSession, options) -> None:
 def run_export(spark: SparkSession, options) -> None:
     """Copy the sample table to a database, one table per file; a repeated run adds only what is missing."""
     loaded = ingest.sample_table(spark, options.loaded).read()
-    ingest.copy_to_database(loaded, _database(options), only_missing=True)
+    append = Database.append_in_order if options.assigned_ids else Database.append_missing
+    tables = options.table_names
+    ingest.copy_to_database(loaded, _database(options), append, lambda name: _table(options, tables.get(name, name)))
 
 
 def run_publish(spark: SparkSession, options) -> DataFrame:
@@ -73,16 +81,34 @@ def run_publish(spark: SparkSession, options) -> DataFrame:
 def run_sweep(spark: SparkSession, options) -> DataFrame:
     """Train, save and evaluate one network per depth."""
     prepared = prepare(_samples(spark, options), _spec(options), options.seed)
-    return training.sweep_depths(prepared, options.models, _settings(options), options.depths).orderBy("hidden_layers")
+    if not prepared.n_train:
+        raise SystemExit(_NOTHING_TO_TRAIN_ON)
+    log = TrainingLog(spark, options.log) if options.log else None
+    report = training.sweep_depths(prepared, options.models, _settings(options), options.depths, log)
+    return report.orderBy("hidden_layers")
 
 
 def run_train(spark: SparkSession, options) -> DataFrame:
     """Train one network in a run folder, going on from where an earlier run stopped."""
     settings = _settings(options, hidden_layers=options.depth)
     history = training.train_resumably(_samples(spark, options), options.run_folder, settings, _spec(options))
+    if not history:
+        raise SystemExit(_NOTHING_TO_TRAIN_ON)
     return training.history_table(spark, history)
 
 
+def run_report(spark: SparkSession, options) -> DataFrame:
+    """Report the accuracy of a folder's models against unbalance, by class and by pair."""
+    report = accuracy_report(_samples(spark, options), Registry.from_folder(spark, options.models))
+    return report.orderBy("model_name", "basis", "group_label")
+
+
+def run_epochs(spark: SparkSession, options) -> DataFrame:
+    """List the best epoch of each run and depth in a training log, or compare the depths over all runs."""
+    log = TrainingLog(spark, options.log).read()
+    return rank_depths(log).orderBy("hidden_layers") if options.rank else best_epochs(log).orderBy(log.columns[:2])
+
+
 def run_serve(spark: SparkSession, options) -> None:
     """Give every message on the topic a verdict."""
     run, topic, model = _stream_run(spark, options), _topic(options), _model(spark, options)
@@ -126,7 +152,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     def add(name: str, job: Callable, positionals: Sequence[str], *groups: Callable) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        command.set_defaults(job=job)
+        command.set_defaults(job=job, show=0)
         for positional in positionals:
             command.add_argument(positional)
         for add_group in groups:
@@ -136,10 +162,15 @@ def build_parser() -> argparse.ArgumentParser:
     load = add("ingest", run_ingest, ["source", "destination"])
     load.add_argument("--quarantine", help="new table for the skipped lines")
     add("watch", run_watch, ["source", "destination"], _add_stream)
-    add("export", run_export, ["loaded", "database"], _add_database_settings)
-    add("publish", run_publish, ["state"], _add_samples, _add_topic)
+    export = add("export", run_export, ["loaded", "database"], _add_database_settings)
+    export.add_argument("--table-names", type=_read_settings, default={}, help="file of file name=table name lines")
+    export.add_argument("--assigned-ids", action="store_true", help="append everything to tables that number their rows")
+    add("publish", run_publish, ["state"], _add_samples, _add_topic, _add_show)
     sweep = add("sweep", run_sweep, ["models"], _add_samples, _add_training)
     sweep.add_argument("--depths", type=int, nargs="+", default=training.DEPTHS)
+    sweep.add_argument("--log", help="training log to which every epoch is added")
+    add("report", run_report, ["models"], _add_samples)
+    add("epochs", run_epochs, ["log"], _add_show).add_argument("--rank", action="store_true")
     train = add("train", run_train, ["run_folder"], _add_samples, _add_training)
     train.add_argument("--depth", type=int, default=TrainingSettings.hidden_layers)
     serve = add("serve", run_serve, [], _add_topic, _add_model, _add_stream, _add_sink)
@@ -147,14 +178,18 @@ def build_parser() -> argparse.ArgumentParser:
     add("monitor", run_monitor, [], _add_topic, _add_model, _add_stream)
     add("live", run_live, ["source"], _add_model, _add_stream, _add_sink)
     add("rescore", run_rescore, ["table"], _add_topic, _add_model)
-    add("chain", run_chain, ["source", "work_folder"], _add_model)
-    query = add("query", run_query, [])
+    add("chain", run_chain, ["source", "work_folder"], _add_model, _add_show)
+    query = add("query", run_query, [], _add_show)
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help=", ".join(sorted(QUERIES)))
     query.add_argument("tables")
     query.add_argument("--output", help="write Parquet to this new folder instead of printing")
     return parser
 
 
+def _add_show(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--show", type=int, default=100, help="rows to print; 0 for all")
+
+
 def _add_samples(command: argparse.ArgumentParser) -> None:
     source = command.add_mutually_exclusive_group(required=True)
     source.add_argument("--samples", help="Parquet table with recording, sample_id and the measurements")
@@ -171,16 +206,23 @@ def _samples(spark: SparkSession, options) -> DataFrame:
     if options.csv:
         return ingest.scan_by_header(spark, options.csv).samples()
     if options.database:
-        return _database(options).read_all(spark, options.tables)
+        samples = _database(options).read_all(spark, [_table(options, name) for name in options.tables])
+        return samples.withColumn("recording", recording_of("recording"))
     return spark.read.schema(SCHEMAS["sensor_samples"]).parquet(options.samples)
 
 
 def _add_database_settings(command: argparse.ArgumentParser) -> None:
     command.add_argument("--jdbc-settings", type=_read_settings, default={}, help="file of key=value JDBC options")
+    command.add_argument("--schema", help="database schema of the tables")
+    command.add_argument("--tables-at-once", type=int, default=Database.tables_at_once)
 
 
 def _database(options) -> Database:
-    return Database(options.database, options.jdbc_settings)
+    return Database(options.database, options.jdbc_settings, tables_at_once=options.tables_at_once)
+
+
+def _table(options, name: str) -> TableName:
+    return (options.schema, name) if options.schema else name
 
 
 def _add_topic(command: argparse.ArgumentParser) -> None:
@@ -188,7 +230,7 @@ def _add_topic(command: argparse.ArgumentParser) -> None:
     place.add_argument("--brokers", help="Kafka bootstrap servers")
     place.add_argument("--topic-folder", help="folder that stands in for the topic")
     command.add_argument("--topic", default=TOPIC_NAME)
-    command.add_argument("--messages-per-file", type=int, default=FolderTopic.messages_per_file, help="in the folder")
+    command.add_argument("--messages-per-file", type=int, default=1, help="in the folder; at most --per-batch")
     command.add_argument("--kafka-settings", type=_read_settings, default={}, help="file of key=value Kafka options")
 
 
@@ -209,7 +251,7 @@ def _model(spark: SparkSession, options) -> Model | None:
 
 def _add_stream(command: argparse.ArgumentParser) -> None:
     command.add_argument("--checkpoint", required=True, help="shared folder for the stream's progress")
-    command.add_argument("--per-batch", type=int, default=LIVE.per_batch, help="messages or files per batch; 0 for all")
+    command.add_argument("--per-batch", type=int, default=LIVE.per_batch, help="messages, or files of samples; 0 for all")
     command.add_argument("--interval", type=float, default=LIVE.interval_seconds, help="seconds between batches")
     command.add_argument("--until-caught-up", action="store_true", help="end when the backlog is done")
 
@@ -236,6 +278,7 @@ def _add_training(command: argparse.ArgumentParser) -> None:
     command.add_argument("--learning-rate", type=float, default=TrainingSettings.learning_rate)
     command.add_argument("--batch-size", type=int, default=TrainingSettings.batch_size)
     command.add_argument("--epochs", type=int, default=TrainingSettings.epochs)
+    command.add_argument("--frames-per-shard", type=int, default=TrainingSettings.frames_per_shard)
     command.add_argument("--seed", type=int, default=TrainingSettings.seed)
 
 
@@ -244,8 +287,8 @@ def _spec(options) -> FrameSpec:
 
 
 def _settings(options, **more) -> TrainingSettings:
-    given = {name: getattr(options, name) for name in ("units", "learning_rate", "batch_size", "epochs", "seed")}
-    return TrainingSettings(**given, **more)
+    names = ("units", "learning_rate", "batch_size", "epochs", "seed", "frames_per_shard")
+    return TrainingSettings(**{name: getattr(options, name) for name in names}, **more)
 
 
 def _read_settings(path: str) -> dict[str, str]:
