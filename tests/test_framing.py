@@ -63,8 +63,9 @@ def test_one_long_recording_is_sorted_by_many_tasks(spark):
 
 @pytest.mark.parametrize("sample_id", ["id * 244141", "if(id < 600000, id, id * 244141)", "id - 5 + id DIV 3 * 1e9BD"])
 def test_blocks_are_neither_tiny_nor_huge_however_the_ids_are_spaced(spark, sample_id):
-    samples = spark.range(1_200_000).selectExpr("string(id DIV 600000) AS recording", f"{sample_id} AS sample_id", "0D x")
-    blocks = map_sorted_blocks(samples, ["x"], lambda blocks: pa.record_batch({"n": np.diff(blocks.runs([]))}), "n long")
+    columns = ["string(id DIV 600000) AS recording", f"{sample_id} AS sample_id", "0D AS x"]
+    samples = spark.range(1_200_000).selectExpr(*columns)
+    blocks = map_sorted_blocks(samples, ["x"], lambda some: pa.record_batch({"n": np.diff(some.runs([]))}), "n long")
     sizes = [row.n for row in blocks.collect()]
     assert sum(sizes) == 1_200_000 and len(sizes) < 50 and max(sizes) < 3 * BLOCK_IDS
 

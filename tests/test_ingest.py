@@ -203,7 +203,8 @@ def test_a_table_that_assigns_its_ids_gets_the_samples_in_order(spark, source, t
         with pytest.raises(Exception, match="does not exist"):
             database.append_in_order(samples, ("dbo", "run"))
         statement = spark._jvm.java.sql.DriverManager.getConnection(database.url).createStatement()
-        statement.execute(f'CREATE TABLE "dbo"."run" ("Id" INT GENERATED ALWAYS AS IDENTITY (START WITH 101), {columns})')
+        key = '"Id" INT GENERATED ALWAYS AS IDENTITY (START WITH 101)'
+        statement.execute(f'CREATE TABLE "dbo"."run" ({key}, {columns})')
         tables = copy_to_database(samples, database, Database.append_in_order, {"a.csv": ("dbo", "run")}.get)
         rows = [("dbo.run", 100 + k, k, 1, 2, 3, 4) for k in range(1, 51)]
         assert_same_rows(database.read_all(spark, tables), rows)

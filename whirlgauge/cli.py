@@ -164,7 +164,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("watch", run_watch, ["source", "destination"], _add_stream)
     export = add("export", run_export, ["loaded", "database"], _add_database_settings)
     export.add_argument("--table-names", type=_read_settings, default={}, help="file of file name=table name lines")
-    export.add_argument("--assigned-ids", action="store_true", help="append everything to tables that number their rows")
+    export.add_argument("--assigned-ids", action="store_true", help="append all samples to tables that assign ids")
     add("publish", run_publish, ["state"], _add_samples, _add_topic, _add_show)
     sweep = add("sweep", run_sweep, ["models"], _add_samples, _add_training)
     sweep.add_argument("--depths", type=int, nargs="+", default=training.DEPTHS)
@@ -251,7 +251,7 @@ def _model(spark: SparkSession, options) -> Model | None:
 
 def _add_stream(command: argparse.ArgumentParser) -> None:
     command.add_argument("--checkpoint", required=True, help="shared folder for the stream's progress")
-    command.add_argument("--per-batch", type=int, default=LIVE.per_batch, help="messages, or files of samples; 0 for all")
+    command.add_argument("--per-batch", type=int, default=LIVE.per_batch, help="messages or sample files; 0 for all")
     command.add_argument("--interval", type=float, default=LIVE.interval_seconds, help="seconds between batches")
     command.add_argument("--until-caught-up", action="store_true", help="end when the backlog is done")
 

@@ -194,8 +194,7 @@ def _sort(pieces: pa.RecordBatch, n_columns: int, dtype: np.dtype) -> SortedBloc
         raise RuntimeError("a recording repeats a sample id, or the samples changed while they were being read")
 
     block_nos = np.repeat(np.arange(len(sizes)), sizes)
-    is_narrow = dtype == offset_type(BLOCK_IDS)
-    order = np.argsort(block_nos << BLOCK_BITS | offsets, kind="stable") if is_narrow else np.lexsort((offsets, block_nos))
+    order = np.lexsort([block_nos << BLOCK_BITS | offsets] if dtype == offset_type(BLOCK_IDS) else [offsets, block_nos])
     return SortedBlocks(
         recordings=heads["recording"],
         block_starts=starts,

@@ -60,7 +60,7 @@ def spec_of(rows: DataFrame) -> FrameSpec:
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A stream reader that takes every file. By default Spark passes over those that are a week older than the newest."""
+    """A stream reader that takes every file. By default Spark passes over those a week older than the newest."""
     return spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True)
 
 

@@ -115,9 +115,9 @@ class FolderTopic:
         return for_messages(spark).read.schema(MESSAGE_SCHEMA).parquet(str(self.path), recursiveFileLookup=True)
 
     def subscribe(self, spark: SparkSession, checkpoint: str, per_batch: int | None, only_new: bool) -> DataFrame:
-        """Follow the topic, at most `per_batch` messages at a time. `only_new` skips what it held at the first start."""
+        """Follow the topic, at most `per_batch` messages at a time. `only_new` skips its files at the first start."""
         if per_batch and per_batch < self.messages_per_file:
-            raise ValueError(f"files of {self.messages_per_file} messages cannot be read {per_batch} messages at a time")
+            raise ValueError(f"files of {self.messages_per_file} cannot be read {per_batch} messages at a time")
         if only_new:
             self._skip_history(spark, checkpoint)
         n_files = per_batch and per_batch // self.messages_per_file
