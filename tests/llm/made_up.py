@@ -32,7 +32,7 @@ def odd_rows(first_id: int = 9000) -> list[tuple]:
     odd = [None, "", " \n\t", "\x00  é 𝄞\r\n", prose("long", 30_000), "x" * 3000]
     rows = [(first_id + n, text) for n, text in enumerate(odd)]
     twice = (first_id + 10, prose("twice", 70))
-    return [*rows, (None, prose("no id", 70)), twice, twice, (first_id + 11, "a first text"), (first_id + 11, "b other")]
+    return [*rows, (None, prose("no id", 70)), twice, twice, (first_id + 11, "a text"), (first_id + 11, "b other")]
 
 
 def by_id(rows: list[tuple]) -> dict[int, str]:

@@ -41,7 +41,8 @@ def field(spark, small_tables):
 
 
 def test_the_query_returns_each_pages_article(spark, small_tables):
-    found = queries.page_texts(spark, small_tables).join(read(spark, small_tables, "pages"), ["page_id", "url"]).collect()
+    pages = read(spark, small_tables, "pages")
+    found = queries.page_texts(spark, small_tables).join(pages, ["page_id", "url"]).collect()
     assert len(found) == 250
     for page in found:
         blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page.html, re.S)[1])
@@ -58,7 +59,8 @@ def test_layouts_that_training_never_saw(spark, field):
 def test_labelled_pages_overrule_the_conventions(spark):
     def page(n: int) -> tuple:
         wanted, quoted = f"{prose(n, 40)}\n\n{prose(n + 100, 20)}", prose(-n, 30)
-        return n, None, f"<article><p>{wanted.replace('\n\n', '<p>')}<blockquote>{quoted}</blockquote></article>", wanted
+        paragraphs = wanted.replace("\n\n", "<p>")
+        return n, None, f"<article><p>{paragraphs}<blockquote>{quoted}</blockquote></article>", wanted
 
     pages = small_table(spark, f"{PAGE_COLUMNS}, wanted string", map(page, range(30)))
     trained = train_extractor(pages.where("page_id < 20"), truth="wanted", max_pages=15)
@@ -75,7 +77,7 @@ def test_odd_rows(spark, field):
         (f"<article>{'<div>' * 3000}<p>{long}", long),
     ]
     rows = [(None, None, markup) for markup, _ in cases * 2]
-    pages = small_table(spark, PAGE_COLUMNS, rows).withColumns({"text": F.lit(1), "n_chars": F.lit("x"), "key": F.lit(2)})
+    pages = small_table(spark, PAGE_COLUMNS, rows).withColumns(dict.fromkeys(["text", "n_chars", "key"], F.lit(1.5)))
     for model in (field, train_extractor(pages)):
         assert extract_main_text(pages, model).collect() == [(None, None, text, len(text)) for _, text in cases * 2]
 
@@ -87,7 +89,7 @@ def test_no_pages(spark):
 
 
 TAGS = "p div li td tr a b article nav svg button table br".split()
-MARKUP = [*(f"<{tag}>" for tag in TAGS), *(f"</{tag}>" for tag in TAGS), "<p hidden>", "<![", "<!--", "<", "&#", "x", " "]
+MARKUP = [f"<{end}{tag}>" for tag in TAGS for end in ("", "/")] + ["<p hidden>", "<![", "<!--", "<", "&#", "x", " "]
 
 
 @settings(deadline=None, database=None, max_examples=500)

@@ -64,7 +64,7 @@ def test_hits_follow_words_across_case_and_punctuation(spark):
 
 
 def test_a_stored_index_answers_proximity_queries(spark, tmp_path):
-    rows = [(0, "a b c d rare"), (1, "a b extra c d rare"), (2, "b a c d rare"), (3, "a x x b c d rare"), (4, "a b c d")]
+    rows = [(0, "a b c d rare"), (1, "a b x c d rare"), (2, "b a c d rare"), (3, "a x x b c d rare"), (4, "a b c d")]
     InvertedIndex.build(documents(spark, rows), str(tmp_path / "index"))
     index = InvertedIndex.open(spark, str(tmp_path / "index"))
     benchmark = small_table(spark, "item_id long, text string", [(1, "a b c d rare")])

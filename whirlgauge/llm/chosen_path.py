@@ -127,8 +127,8 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
 
 def _final_buckets(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     """`bucket`, its `size` and `node`, for all buckets of two or more sets at which the recursion ends."""
-    roots = [F.struct(F.xxhash64(F.lit(run)).alias("bucket"), F.lit(2**62).alias("size")) for run in range(settings.runs)]
-    waiting, final = sets.withColumn("parents", F.array(*roots)), None
+    roots = F.expr(f"transform(sequence(1, {settings.runs}), run -> struct(xxhash64(run) AS bucket, {2**62} AS size))")
+    waiting, final = sets.withColumn("parents", roots), None
     for depth in range(1, settings.max_depth + 1):
         paths = checkpoint(_extend_paths(waiting, settings.sampling_rate))
         sizes = paths.groupBy("bucket").agg(F.count("*").alias("size"), F.max("parent_size").alias("parent_size"))

@@ -8,12 +8,13 @@ from typing import NamedTuple
 
 # Elements by the part that HTML gives them: without content, not shown as text, and flowing within a block.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+UNSEEN = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr picture q rp rt ruby s samp "
     "small span strike strong sub sup time tt u var".split()
 )
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # The open elements that a start tag closes by itself, besides a paragraph.
 CLOSES = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -31,7 +32,7 @@ CLUTTER_WORDS = frozenset(
 CONTENT_WORDS = frozenset("article content entry main post prose story text".split())
 
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_KNOWN_TAGS = CLUTTER_TAGS | HEADINGS | frozenset("article blockquote dl figure li main ol pre section table ul".split())
+_KNOWN_TAGS = CLUTTER_TAGS | frozenset("article blockquote dl figure li main ol pre section table ul".split())
 
 
 class Block(NamedTuple):

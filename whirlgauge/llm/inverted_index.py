@@ -101,7 +101,7 @@ def _intersect(matches: DataFrame, postings: DataFrame, terms: DataFrame, slop:
         probes.join(lists.hint("merge"), ["doc_id", "position", "term"], "left")
         .where("found OR n_wanted IS NULL")
         .groupBy("phrase_id", "doc_id", "start", "exact", F.coalesce("n_wanted", F.lit(0)).alias("n_wanted"))
-        .agg(F.size(F.collect_set("offset")).alias("n_near"), F.count_if(F.expr("found AND shift = 0")).alias("n_exact"))
+        .agg(F.expr("size(collect_set(offset)) AS n_near"), F.expr("count_if(found AND shift = 0) AS n_exact"))
         .where("n_near = n_wanted")
         .select("phrase_id", "doc_id", "start", F.expr("exact AND n_exact = n_wanted").alias("exact"))
     )

@@ -49,7 +49,7 @@ def extract_main_text(pages: DataFrame, field: ChainField) -> DataFrame:
 
 
 def train_extractor(pages: DataFrame, truth: str | None = None, max_pages: int = MAX_TRAINING_PAGES) -> ChainField:
-    """Fit the field on at most `max_pages` pages, and of those on `MAX_TRAINING_CHAINS` chains of `CHAIN_BLOCKS` blocks.
+    """Fit the field on at most `MAX_TRAINING_CHAINS` chains of `CHAIN_BLOCKS` blocks, from at most `max_pages` pages.
 
     `truth` names a column with each page's main text, in which its article blocks then stand. Without one, pages that
     mark their main region with `article` or `main` label themselves. If no page has labels, the result is
@@ -72,8 +72,8 @@ def train_extractor(pages: DataFrame, truth: str | None = None, max_pages: int =
             found = map(labelled, chunk["text"].to_pylist(), chunk["truth"].to_pylist())
             yield pa.RecordBatch.from_pylist([chain for chains in found for chain in chains], _LABELLED_SCHEMA)
 
-    known = F.col(truth) if truth else F.lit(None).cast("string")
-    rows = pages.select(F.xxhash64("page_id", "url").alias("key"), whole_text("html").alias("text"), known.alias("truth"))
+    known = (F.col(truth) if truth else F.lit(None)).cast("string").alias("truth")
+    rows = pages.select(F.xxhash64("page_id", "url").alias("key"), whole_text("html").alias("text"), known)
     rows = rows.where("truth IS NOT NULL") if truth else rows
     sample = rows.join(F.broadcast(bounded_sample(rows.select("key"), F.col("key"), max_pages)), "key", "semi")
     chains = checkpoint(sample.mapInArrow(label, "features array<array<string>>, labels array<boolean>"))

@@ -77,7 +77,7 @@ def remove_repeats(docs: DataFrame, settings: SuffixSettings = SuffixSettings())
 
 
 def _anchors(batch: pa.RecordBatch, settings: SuffixSettings) -> Iterator[tuple[list[bytes], np.ndarray, np.ndarray]]:
-    """Yields keys, hashes of their anchors, and their places: `doc_id`, `start` and `end` of what their windows cover."""
+    """Yields keys, hashes of their anchors, and their places: the document, start and end of their windows."""
     window, width = settings.window, settings.anchor_bytes
     (data, offsets), (doc_ids,) = flat_bytes(batch["text"]), columns(batch, "doc_id")
     for base in range(0, len(data) - window + 1, _WINDOWS_AT_ONCE):

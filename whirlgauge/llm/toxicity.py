@@ -144,7 +144,7 @@ def fit_severity(examples: Examples) -> SeverityModel:
 
 
 def _telling_terms(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """At most `MAX_TERMS` terms and their evidence: a lower confidence bound of their log odds ratio for toxic texts."""
+    """At most `MAX_TERMS` terms and their evidence: a lower confidence bound of the log odds ratio of toxicity."""
 
     def tally(batches):
         for chunk in text_chunks(batches, 2 << 20):

@@ -128,7 +128,8 @@ def _token_runs(docs: DataFrame, vocabulary: Vocabulary, dtype: str) -> DataFram
             (doc_ids,) = columns(chunk, "doc_id")
             runs = group_bounds(doc_ids - np.arange(len(doc_ids)))
             packed = [compress(run.as_buffer()) for run in binary_array(ids.astype(dtype), bounds[runs])]
-            yield pa.record_batch({"first_doc_id": doc_ids[runs[:-1]], "n_tokens": np.diff(bounds[runs]), "ids": packed})
+            sizes = np.diff(bounds[runs])
+            yield pa.record_batch({"first_doc_id": doc_ids[runs[:-1]], "n_tokens": sizes, "ids": packed})
 
     return docs.mapInArrow(tokenise, "first_doc_id long, n_tokens long, ids binary")
 
