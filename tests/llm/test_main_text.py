@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm.made_up import prose
 from whirlgauge.llm import queries
 from whirlgauge.llm.corpus import read
+from whirlgauge.llm.crf import ChainField
 from whirlgauge.llm.html_blocks import leaf_blocks
 from whirlgauge.llm.main_text import CONVENTIONS, extract_main_text, train_extractor
 from whirlgauge.session import small_table
@@ -25,6 +26,10 @@ LAYOUTS = [
     "</p></div></div><div class=comments><p>{x}</p></div><form><label>Name</label><button>Send</button></form>",
     "<form id=page><table><tr><td>{menu}<td><div>{article}</div></table><div>&copy; {x}</div></form>",
     "<div role=navigation>{menu}</div><div role=main>{article}<div hidden>{x}</div></div><div><p>{x}</p></div>",
+    "<div class=a1>{menu}</div><div class=b2>{x}</div><div class=c3><div class=d4>{article}</div><div class=e5>"
+    "<article><h3><a href=/b>Next</a></h3><p>{x}</p></article></div></div><div class=f6><div><b>ann</b><p>{x}</p></div><div>"
+    "<b>bo</b><p>{x}</p></div></div><div class=g7>&copy; {x}</div>",
+    "<article class='post tag-legal comments-open'>{article}</article><div class=replies><p>{long}</p></div>",
 ]
 
 
@@ -50,10 +55,17 @@ def test_the_query_returns_each_pages_article(spark, small_tables):
         assert page.text == "\n\n".join(filter(None, blocks)) and page.n_chars == len(page.text)
 
 
+def test_a_field_that_starts_from_zero_learns_the_same_articles(spark, small_tables, field):
+    pages = read(spark, small_tables, "pages")
+    learned = train_extractor(pages.where("page_id < 100"), prior=ChainField({}, [[0, 0], [0, 0]]))
+    held_out = pages.where("page_id >= 100")
+    assert extract_main_text(held_out, learned).collect() == extract_main_text(held_out, field).collect()
+
+
 def test_layouts_that_training_never_saw(spark, field):
-    pages = small_table(spark, PAGE_COLUMNS, [(n, "url", made_up_page(n)[0]) for n in range(8)])
+    pages = small_table(spark, PAGE_COLUMNS, [(n, "url", made_up_page(n)[0]) for n in range(12)])
     found = extract_main_text(pages, field).orderBy("page_id").collect()
-    assert [page.text for page in found] == [made_up_page(n)[1] for n in range(8)]
+    assert [page.text for page in found] == [made_up_page(n)[1] for n in range(12)]
 
 
 def test_labelled_pages_overrule_the_conventions(spark):

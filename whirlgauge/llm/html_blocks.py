@@ -32,6 +32,8 @@ CLUTTER_WORDS = frozenset(
 CONTENT_WORDS = frozenset("article content entry main post prose story text".split())
 
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# As in "has-sidebar" or "tag-legal", which do not say what the element itself is.
+_ABOUT_OTHERS = re.compile(r"\b(?:has|with|no|tag|category)-\S*")
 _KNOWN_TAGS = CLUTTER_TAGS | frozenset("article blockquote dl figure li main ol pre section table ul".split())
 
 
@@ -101,17 +103,30 @@ def _describe_elements(elements: list[_Element], leaves: list[_Leaf]) -> bool:
         element.n_chars = element.near_chars = 0
     _weigh(others, [leaf for leaf in leaves if "clutter" not in leaf.element.context])
     filled = [element for element in elements if element.n_chars]
-    articles = [element for element in filled if element.tag == "article"]
+    # Teasers and comments are often articles too, but small ones.
+    large = [element for element in filled if element.holds_title or 4 * element.n_chars > root.n_chars]
+    articles = [element for element in large if element.tag == "article"]
     mains = [element for element in filled if element.tag == "main" or "role:main" in element.names]
     region = max(articles or mains, key=lambda element: (element.holds_title, element.n_chars), default=None)
     densest = max(filled, key=lambda element: element.near_chars, default=None)
-    for marked, feature in ((region, "region:inside"), (densest, "densest")):
+    for marked, feature in ((region, "region:inside"), (densest, "densest"), (_titled_part(leaves), "titled")):
         for element in elements:
             if element is marked or (element.parent and feature in element.parent.context):
                 element.context |= {feature}
     return region is not None
 
 
+def _titled_part(leaves: list[_Leaf]) -> _Element | None:
+    """The smallest element short of the whole page that holds the last headline and twice as much other text."""
+    headlines = [leaf.element for leaf in leaves if leaf.element.tag == "h1" and "clutter" not in leaf.element.context]
+    if not headlines:
+        return None
+    part = headlines[-1]
+    while part.parent and part.n_chars <= 3 * headlines[-1].n_chars:
+        part = part.parent
+    return part if part.parent else None
+
+
 def _weigh(elements: list[_Element], leaves: list[_Leaf]) -> None:
     for element, text, link_share in leaves:
         size = round(len(text) * (1 - link_share))
@@ -128,9 +143,9 @@ def _weigh(elements: list[_Element], leaves: list[_Leaf]) -> None:
 def _own_features(element: _Element, page_chars: int) -> set[str]:
     own = {f"in:{element.tag}"} if element.tag in _KNOWN_TAGS else set()
     by_tag, by_name = element.tag in CLUTTER_TAGS, not CLUTTER_WORDS.isdisjoint(element.names)
-    # A form or a "with-sidebar" around the whole page is no clutter, and neither is an article's own headline.
+    # A form or a "sidebar-layout" around the whole page is no clutter, and neither is an article's own headline.
     wraps_page = element.holds_title and 2 * element.n_chars > page_chars and (element.tag == "form" or not by_tag)
-    heads_article = element.holds_title and "in:article" in element.parent.context
+    heads_article = element.holds_title and "in:article" in own | element.parent.context
     if wraps_page and (by_tag or by_name) or heads_article:
         return own - {"in:form", "in:header"}
     if by_tag or by_name:
@@ -209,5 +224,5 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
 def _names(attributes: dict[str, str]) -> frozenset[str]:
     if not attributes:
         return frozenset()
-    written = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
+    written = _ABOUT_OTHERS.sub("", " ".join(attributes.get(name, "") for name in ("class", "id", "role")))
     return frozenset([*map(str.lower, _NAME_PART.findall(written)), f"role:{attributes.get('role')}"])

@@ -19,7 +19,7 @@ CHAIN_BLOCKS = 64
 # Where training starts and what it is drawn back to: the conventions of the web, for layouts that no example shows.
 CONVENTIONS = ChainField(
     {"bias": -1.5, "region:inside": 5, "region:outside": -5, "clutter": -14, "densest": 3, "named:content": 1}
-    | {"tag:h1": 2, "links:2": -1, "links:3": -4},
+    | {"titled": 1.5, "before_title": -1.5, "tag:h1": 2, "links:2": -1, "links:3": -4},
     [[0.5, 0], [0, 0.5]],
 )
 
@@ -48,12 +48,13 @@ def extract_main_text(pages: DataFrame, field: ChainField) -> DataFrame:
     return rows.mapInArrow(extract, rows.schema).withColumn("n_chars", F.length("text").cast("long"))
 
 
-def train_extractor(pages: DataFrame, truth: str | None = None, max_pages: int = MAX_TRAINING_PAGES) -> ChainField:
+def train_extractor(
+    pages: DataFrame, truth: str | None = None, max_pages: int = MAX_TRAINING_PAGES, prior: ChainField = CONVENTIONS
+) -> ChainField:
     """Fit the field on at most `MAX_TRAINING_CHAINS` chains of `CHAIN_BLOCKS` blocks, from at most `max_pages` pages.
 
     `truth` names a column with each page's main text, in which its article blocks then stand. Without one, pages that
-    mark their main region with `article` or `main` label themselves. If no page has labels, the result is
-    `CONVENTIONS`.
+    mark their main region with `article` or `main` label themselves. If no page has labels, the result is `prior`.
     """
 
     def labelled(html: str, known: str | None) -> list[dict]:
@@ -82,7 +83,7 @@ def train_extractor(pages: DataFrame, truth: str | None = None, max_pages: int =
         for features, labels in bounded_sample(chains, F.struct("features", "labels"), MAX_TRAINING_CHAINS).collect()
         for hidden in _DISGUISES
     ]
-    return fit_field(examples, CONVENTIONS)
+    return fit_field(examples, prior)
 
 
 def _marked_as_main(features: list[str]) -> bool:
