@@ -96,12 +96,13 @@ def estimate_prior(trusted: np.ndarray, corpus: np.ndarray) -> float:
     """The share of good texts, from two histograms of one score.
 
     Above a score that no bad text reaches, the corpus has `prior` times the share that the trusted texts have. Every
-    cut gives an upper bound, and the one that is lowest with its sampling error added is taken.
+    cut gives an upper bound, and the one that is lowest with its sampling error added is taken. The result is
+    shaded down a little, since a prior that is too high forces bad texts in, while one too low does little harm.
     """
     above_trusted, above_corpus = (np.cumsum(counts[::-1]) / counts.sum() for counts in (trusted, corpus))
     error = np.sqrt(2 / trusted.sum()) + np.sqrt(2 / corpus.sum())
     best = np.argmin((above_corpus + error) / above_trusted.clip(1e-12))
-    return float(np.clip(above_corpus[best] / above_trusted[best], 0.01, 1))
+    return float(np.clip(above_corpus[best] / above_trusted[best] - error / 4, 0.01, 1))
 
 
 def _contrast_gradient(weights: np.ndarray, positive: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
