@@ -27,8 +27,8 @@ LAYOUTS = [
     "<form id=page><table><tr><td>{menu}<td><div>{article}</div></table><div>&copy; {x}</div></form>",
     "<div role=navigation>{menu}</div><div role=main>{article}<div hidden>{x}</div></div><div><p>{x}</p></div>",
     "<div class=a1>{menu}</div><div class=b2>{x}</div><div class=c3><div class=d4>{article}</div><div class=e5>"
-    "<article><h3><a href=/b>Next</a></h3><p>{x}</p></article></div></div><div class=f6><div><b>ann</b><p>{x}</p></div><div>"
-    "<b>bo</b><p>{x}</p></div></div><div class=g7>&copy; {x}</div>",
+    "<article><h3><a href=/b>Next</a></h3><p>{x}</p></article></div></div><div class=f6><div><b>ann</b><p>{x}</p>"
+    "</div><div><b>bo</b><p>{x}</p></div></div><div class=g7>&copy; {x}</div>",
     "<article class='post tag-legal comments-open'>{article}</article><div class=replies><p>{long}</p></div>",
 ]
 

@@ -1,16 +1,19 @@
 """Jaccard self-join on word shingles by chosen paths (Christiani, Pagh and Sivertsen, 2018).
 
 1. Documents with the same shingles become one set, which is embedded as a MinHash sketch.
-2. Each run splits the sets into buckets on sampled tokens that they share, and splits large buckets again. Enough
-   runs for the target recall go side by side.
-3. Small buckets are compared by brute force on the sketches' digests. Sets that may be similar join one cluster.
+2. Each run splits the sets into buckets on sampled tokens that they share, and splits large buckets again. Runs go
+   side by side, and are added until they reach the target recall at the depth to which the splitting went.
+3. Small buckets are compared by brute force on the sketches' digests, and sets that may be similar join one cluster.
+   So do all sets of a large bucket that are too alike to be parted.
 4. The clusters are checked on the shingles themselves, so no link is false.
 
-No step emits pairs. Tasks return spanning forests and link counts, and groups too large for one task go in tiles.
+No step emits pairs. Tasks return spanning forests and link counts, and clusters too large for one task go in tiles.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count
+from functools import reduce
+from itertools import combinations, count
 from math import comb
 
 import numpy as np
@@ -29,6 +32,7 @@ from whirlgauge.operators.lookups import as_lookup
 from whirlgauge.session import checkpoint
 
 _FINGERPRINT = ["shingle_sum", "sketch_hash"]
+_TILE = ["cluster", "low", "high"]
 _PATHS_AT_ONCE = 512
 
 
@@ -36,15 +40,14 @@ _PATHS_AT_ONCE = 512
 class JoinSettings:
     """`recall` is the least chance that a pair at exactly `threshold` is found; more similar pairs fare better.
 
-    A bucket is split again unless it has at most `block_sets` sets, lies `max_depth` deep, or has kept half of the
-    bucket before it, which shows that its sets are too alike to part. A task compares two blocks at a time, each of
-    about `block_sets` sets and `block_shingles` shingles at most.
+    A bucket is small with up to `block_sets` sets. The first runs are as many as splitting `expected_depth` times calls
+    for. A task checks two blocks of a cluster, each of about `block_sets` sets and `block_shingles` shingles at most.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     recall: float = 0.999
-    max_depth: int = 5
+    expected_depth: int = 5
     block_sets: int = 1024
     block_shingles: int = 500_000
 
@@ -63,11 +66,10 @@ class JoinSettings:
         chances = _binomial(self.threshold + (1 - self.threshold) / 4)
         return int(np.searchsorted(np.cumsum(chances), (1 - self.recall) / 10))
 
-    @property
-    def runs(self) -> int:
-        """How many runs keep the other misses within their allowance, even for a pair that is split to the end."""
+    def runs(self, depth: int) -> int:
+        """How many runs keep the other misses within their allowance, for a pair that is split `depth` times."""
         survives = np.ones(SKETCH_SIZE)
-        for _ in range(self.max_depth):
+        for _ in range(depth):
             survives = 1 - (1 - self.sampling_rate * survives) ** np.arange(1, SKETCH_SIZE + 1)
         chances = _binomial(self.threshold)[1:]
         return next(runs for runs in count(1) if chances @ (1 - survives) ** runs <= 0.9 * (1 - self.recall))
@@ -87,8 +89,7 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
         copies = [F.min("doc_id").alias("node"), F.count("*").alias("copies")]
         sets = store(sketches.groupBy(*_FINGERPRINT).agg(*copies, *alike))
 
-        buckets = _final_buckets(sets.select("node", "sketch"), settings).join(sets.select("node", "digest"), "node")
-        clusters = connected_components(_compare_digests(buckets, settings))
+        clusters = connected_components(_candidate_edges(sets, settings))
         checked = checkpoint(_compare_shingles(_cluster_texts(docs, sets, clusters, settings), settings))
         classes = connected_components(checked.where("root < node").select("node", "root"))
         links = checked.groupBy("node").agg(F.sum("n_links").alias("n_links"))
@@ -125,27 +126,55 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
     return embedded.withColumn("sketch_hash", F.xxhash64("sketch"))
 
 
-def _final_buckets(sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """`bucket`, its `size` and `node`, for all buckets of two or more sets at which the recursion ends."""
-    roots = F.expr(f"transform(sequence(1, {settings.runs}), run -> struct(xxhash64(run) AS bucket, {2**62} AS size))")
-    waiting, final = sets.withColumn("parents", roots), None
-    for depth in range(1, settings.max_depth + 1):
+def _candidate_edges(sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Edges from `node` to a smaller `root` that connect the sets which may be similar."""
+    ended, n_runs, depth = [], 0, settings.expected_depth
+    while n_runs < (needed := settings.runs(depth)):
+        levels = list(_split(sets.select("node", "sketch"), range(n_runs, needed), settings))
+        ended, n_runs, depth = ended + levels, needed, max(depth, len(levels))
+    buckets = reduce(DataFrame.union, ended)
+    small = buckets.where("root IS NULL").select("bucket", "node").join(sets.select("node", "digest"), "node")
+    return _compare_digests(small, settings).union(buckets.where("root < node").select("node", "root"))
+
+
+def _split(sets: DataFrame, runs: range, settings: JoinSettings) -> Iterator[DataFrame]:
+    """Level by level, each `node` of each `bucket` at which the splitting ends. In large ones `root` is the least.
+
+    A large bucket ends when it has kept half of its parent and its sets are much alike. Keeping half is not enough:
+    unrelated documents do so whenever two tokens of a line that they all have are sampled in a row.
+    """
+    roots = F.transform(F.lit(list(runs)), lambda run: F.struct(F.xxhash64(run), F.lit(2**62)))
+    waiting, is_large = sets.withColumn("parents", roots), F.count("*") > settings.block_sets
+    is_dense = F.lit(False)
+    while True:
         paths = checkpoint(_extend_paths(waiting, settings.sampling_rate))
-        sizes = paths.groupBy("bucket").agg(F.count("*").alias("size"), F.max("parent_size").alias("parent_size"))
-        splits = F.expr(f"size > {settings.block_sets} AND size < parent_size / 2 AND {depth} < {settings.max_depth}")
-        sizes = checkpoint(sizes.where("size > 1").select("bucket", "size", splits.alias("splits")))
-        members = paths.join(sizes.hint("merge"), "bucket")
-        ended = members.where("NOT splits").select("bucket", "size", "node")
-        final = ended if final is None else final.union(ended)
-        if sizes.where("splits").count() == 0:
-            break
+        buckets = paths.groupBy("bucket").agg(
+            F.count("*").alias("size"),
+            (is_large & ~is_dense).alias("splits"),
+            F.when(is_large & is_dense, F.min("node")).alias("root"),
+        )
+        buckets = checkpoint(buckets.where("size > 1"))
+        members = checkpoint(paths.select("bucket", "node").join(buckets.hint("merge"), "bucket"))
+        yield members.where("NOT splits").select("bucket", "node", "root")
+        if buckets.where("splits").count() == 0:
+            return
         parents = F.collect_list(F.struct("bucket", "size")).alias("parents")
         waiting = members.where("splits").groupBy("node").agg(parents).join(sets, "node")
-    return final
+        is_dense = (2 * F.count("*") >= F.max("parent_size")) & (_likeness() >= settings.threshold / 2)
+
+
+def _likeness() -> Column:
+    """An estimate of a bucket's mean similarity, from the `bits` of four of its sets."""
+    drawn = [F.min_by("bits", F.xxhash64("bucket", "node", F.lit(draw))) for draw in range(4)]
+    differences = [F.bit_count(one.bitwiseXOR(other)) for one, other in combinations(drawn, 2)]
+    return 1 - sum(differences) / (32 * len(differences))
 
 
 def _extend_paths(sets: DataFrame, rate: float) -> DataFrame:
-    """Send each set from each of its `parents` into one bucket per token that a hash of path and token samples."""
+    """Send each set from each of its `parents` into one bucket per token that a hash of path and token samples.
+
+    `bits` has one bit of each of 64 tokens of the set.
+    """
     cut = np.uint64(rate * 2**64)
     places = np.arange(SKETCH_SIZE, dtype=np.uint64) << 32
 
@@ -162,18 +191,11 @@ def _extend_paths(sets: DataFrame, rate: float) -> DataFrame:
                 chosen.append(first + sampled // SKETCH_SIZE)
                 buckets.append(longer[sampled])
             chosen, buckets = np.concatenate(chosen), mix(np.concatenate(buckets)).view(np.int64)
+            bits = np.packbits(tokens[:, :64] % 2 > 0).view(np.int64)[rows[chosen]]
             nodes = batch["node"].take(rows[chosen])
-            yield pa.record_batch({"bucket": buckets, "node": nodes, "parent_size": sizes[chosen]})
-
-    return sets.mapInArrow(extend, "bucket long, node long, parent_size long")
+            yield pa.record_batch({"bucket": buckets, "node": nodes, "bits": bits, "parent_size": sizes[chosen]})
 
-
-def _in_tiles(rows: DataFrame, group: str, n_blocks: Column) -> DataFrame:
-    """Deal each group into blocks, and sort its rows into one tile per pair of blocks, `low` up to `high`."""
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("node"), n_blocks))
-    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
-    rows = rows.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
-    return rows.repartition(group, "low", "high").sortWithinPartitions(group, "low", "high", "node")
+    return sets.mapInArrow(extend, "bucket long, node long, bits long, parent_size long")
 
 
 def _compare_digests(buckets: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -181,7 +203,7 @@ def _compare_digests(buckets: DataFrame, settings: JoinSettings) -> DataFrame:
     min_agreement = settings.min_agreement
 
     def compare(batches):
-        for batch, bounds in whole_groups(batches, ["bucket", "low", "high"]):
+        for batch, bounds in whole_groups(batches, ["bucket"]):
             digests = flat_bytes(batch["digest"])[0].reshape(-1, DIGEST_BYTES)
             nodes, node_no = np.unique(batch["node"].to_numpy(), return_inverse=True)
             labels, rows = np.arange(len(nodes)), np.arange(batch.num_rows)
@@ -193,8 +215,7 @@ def _compare_digests(buckets: DataFrame, settings: JoinSettings) -> DataFrame:
             led = nodes[labels] < nodes
             yield pa.record_batch({"node": nodes[led], "root": nodes[labels[led]]})
 
-    n_blocks = F.ceil(F.col("size") / settings.block_sets)
-    return _in_tiles(buckets, "bucket", n_blocks).mapInArrow(compare, "node long, root long")
+    return buckets.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(compare, "node long, root long")
 
 
 def _cluster_texts(docs: DataFrame, sets: DataFrame, clusters: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -207,6 +228,14 @@ def _cluster_texts(docs: DataFrame, sets: DataFrame, clusters: DataFrame, settin
     return docs.withColumnRenamed("doc_id", "node").join(as_lookup(members), "node")
 
 
+def _in_tiles(members: DataFrame) -> DataFrame:
+    """Deal each cluster into its blocks, and sort its rows into one tile per pair of blocks, `low` up to `high`."""
+    rows = members.withColumn("block", F.expr("pmod(xxhash64(node), n_blocks)"))
+    rows = rows.withColumn("other", F.expr("explode(sequence(0, n_blocks - 1))"))
+    rows = rows.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    return rows.repartition(*_TILE).sortWithinPartitions(*_TILE, "node")
+
+
 def _compare_shingles(members: DataFrame, settings: JoinSettings) -> DataFrame:
     """Per tile and `node`: the documents of other sets that it links to, and the least `root` that it reaches."""
 
@@ -222,8 +251,8 @@ def _compare_shingles(members: DataFrame, settings: JoinSettings) -> DataFrame:
         return np.array([nodes, nodes[labels], n_links])[:, n_links > 0]
 
     def compare(batches):
-        for batch, bounds in whole_groups(batches, ["cluster", "low", "high"]):
+        for batch, bounds in whole_groups(batches, _TILE):
             found = np.hstack([compare_tile(batch[start:stop]) for start, stop in zip(bounds, bounds[1:])])
             yield pa.record_batch(list(np.ascontiguousarray(found)), ["node", "root", "n_links"])
 
-    return _in_tiles(members, "cluster", F.col("n_blocks")).mapInArrow(compare, "node long, root long, n_links long")
+    return _in_tiles(members).mapInArrow(compare, "node long, root long, n_links long")
