@@ -102,7 +102,7 @@ def test_the_first_chain_is_the_best_of_all_collinear_subsets(matches):
 def test_alignment_crosses_edits_and_stops_at_unrelated_words():
     source = np.arange(100)
     target = np.r_[900:905, 10:30, 777, 31:50, 52:70, 778, 779, 70:90, 950:990]
-    assert list(align(target, source, [(30, 35)], 0.8, 10)) == [(5, 85, 10, 90, 5)]
+    assert list(align(target, source, [Match(30, 35, 8)], 0.8, 10)) == [(5, 85, 10, 90, 5)]
 
 
 def test_viterbi_and_marginals_agree_with_enumeration():

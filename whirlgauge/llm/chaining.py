@@ -84,22 +84,32 @@ def chains(matches: Sequence[Match], overlap: int, max_gap: int) -> Iterator[lis
 
 
 def align(
-    target: np.ndarray, source: np.ndarray, anchors: Sequence[tuple[int, int]], min_identity: float, max_edit_run: int
+    target: np.ndarray, source: np.ndarray, chain: Sequence[Match], min_identity: float, max_edit_run: int
 ) -> Iterator[Alignment]:
-    """Align two word sequences outwards from a chain's anchors, and yield the stretches that are alike enough.
+    """Align two word sequences outwards from a chain of exact matches, and yield the stretches that are alike enough.
 
     Each stretch begins and ends with equal words, at least `min_identity` of it is equal, and it has at most
-    `max_edit_run` edits in a row. A run of equal words around an anchor is never divided.
+    `max_edit_run` edits in a row. Every match of the chain lies whole in one of them.
     """
     runs, x_done, y_done = [], 0, 0
-    for x, y in anchors:
-        if x >= x_done and target[x] == source[y]:
+    for x, y, length in chain:
+        if x >= x_done:
             behind = _walk(target[x_done:x][::-1], source[y_done if y_done <= y else 0 : y][::-1])
             runs += [Match(x - run.x - run.length, y - run.y - run.length, run.length) for run in behind][::-1]
+            runs.append(Match(x, y, length))
+            x, y = x + length, y + length
             runs += [Match(x + run.x, y + run.y, run.length) for run in _walk(target[x:], source[y:])]
             x_done, y_done = runs[-1].x + runs[-1].length, runs[-1].y + runs[-1].length
+            continue
+        # In repetitive text a walk can pass into a match on another diagonal, and end inside it.
+        passing = runs[bisect_left(runs, x + 1, key=lambda run: run.x) - 1]
+        if passing.x + passing.length < x + length:
+            yield Alignment(x, x + length, y, y + length, 0)
+    yield from _stretches(runs, min_identity, max_edit_run)
 
-    # Equal words and edits are weighed so that a stretch is worth 0 at exactly `min_identity`.
+
+def _stretches(runs: list[Match], min_identity: float, max_edit_run: int) -> Iterator[Alignment]:
+    """The stretches of greatest worth, with equal words and edits weighed so that it is 0 at `min_identity`."""
     edits = [0, *map(_gap, runs, runs[1:])]
     first = 0
     while first < len(runs):

@@ -6,6 +6,7 @@ first copy standing. A document's matches with one source are chained, and each
 
 The seeds of a passage may all have come first in other documents, each of which has too little of it. So where shared
 seeds abound and no one source accounts for them, every stretch of a passage's least length becomes a seed as well.
+With that an exact repeat can only be missed if it also repeats itself, as a run of one word does.
 """
 
 from collections.abc import Iterator
@@ -27,11 +28,11 @@ from whirlgauge.llm.workspace import workspace
 from whirlgauge.session import checkpoint
 
 PASSAGE_FIELDS = ("doc_id", "source_doc_id", "start", "end", "source_start", "source_end", "n_edits")
-_SEED_COLUMNS = "seed long, doc_id long, x int, is_first boolean"
+_SEED_COLUMNS = "seed long, doc_id long, x int, is_first boolean, sequel int"
 _MATCH_FIELDS = ("doc_id", "source_doc_id", *Match._fields)
 _CHAIN_SCHEMA = pa.schema(
     {"doc_id": pa.int64(), "source_doc_id": pa.int64(), "low": pa.int32(), "high": pa.int32()}
-    | {"xs": pa.list_(pa.int32()), "ys": pa.list_(pa.int32())}
+    | {"matches": pa.list_(pa.list_(pa.int32()))}
 )
 
 
@@ -54,6 +55,11 @@ class PassageSettings:
         if self.seed_words + self.window - 1 > self.min_words:
             raise ValueError("a passage of min_words must hold a whole window of seeds")
 
+    @property
+    def sequel_words(self) -> int:
+        """How far a hit is checked beyond its seed, so that the hits of an exact passage leave no word between them."""
+        return min(max(self.window - self.seed_words, 0), self.seed_words)
+
     @property
     def min_span(self) -> int:
         return min(self.min_words - 2 * (self.window - 1), self.seed_words + self.window)
@@ -92,7 +98,7 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
 
 
 def _seeds(docs: DataFrame, settings: PassageSettings) -> DataFrame:
-    """`seed`, `doc_id`, its word position `x`, and whether it `is_first` of its kind in the document.
+    """`seed`, `doc_id`, its word position `x`, whether it `is_first` of its kind there, and a hash of its `sequel`.
 
     A k-mer that recurs in its document also gets a seed that is numbered by occurrence. The copies of a repetitive text
     then match in order, and not all with its first period.
@@ -107,15 +113,21 @@ def _seeds(docs: DataFrame, settings: PassageSettings) -> DataFrame:
             chosen = window_minima(kmers, window)[ranges(bounds[:-1], n_windows)]
             chosen = chosen[group_bounds(chosen)[:-1]]
             doc = np.searchsorted(bounds, chosen, "right") - 1
-            # In a run of one word every position is a least one.
-            spaced = ranges(0, np.diff(group_bounds(kmers[chosen], doc))) % window == 0
+            # In a run of one word every position is a least one. One per window and the last will do.
+            runs = group_bounds(kmers[chosen], doc)
+            laps = (chosen - chosen[runs[:-1]][owners(runs)]) // window
+            spaced = np.zeros(len(chosen), bool)
+            spaced[group_bounds(owners(runs), laps)[:-1]] = spaced[runs[1:] - 1] = True
             chosen, doc = chosen[spaced], doc[spaced]
 
             occurrence = _occurrences(kmers[chosen], doc)
             rows = np.concatenate([np.arange(len(chosen)), np.flatnonzero(occurrence)])
             is_first = np.arange(len(rows)) < len(chosen)
             seeds = kmers[chosen[rows]] + (occurrence[rows] * is_first).view(np.uint64)
-            yield _seed_rows(chunk, seeds, doc[rows], (chosen - bounds[doc])[rows], is_first)
+            chosen, doc = chosen[rows], doc[rows]
+            ahead = chosen + settings.sequel_words
+            sequels = pa.array(kmers.take(ahead, mode="clip").astype(np.int32), mask=ahead >= bounds[doc + 1])
+            yield _seed_rows(chunk, seeds, doc, chosen - bounds[doc], is_first).append_column("sequel", sequels)
 
     return docs.mapInArrow(winnow, _SEED_COLUMNS)
 
@@ -140,7 +152,8 @@ def _whole_seeds(docs: DataFrame, matches: DataFrame, settings: PassageSettings)
             for step in range(1, size):
                 seeds = seeds * GOLDEN + hashes[firsts + step]
             doc = np.searchsorted(words.bounds, firsts, "right") - 1
-            yield _seed_rows(chunk, seeds, doc, firsts - words.bounds[doc], _occurrences(seeds, doc) == 0)
+            rows = _seed_rows(chunk, seeds, doc, firsts - words.bounds[doc], _occurrences(seeds, doc) == 0)
+            yield rows.append_column("sequel", pa.nulls(len(rows), pa.int32()))
 
     own = matches.groupBy("doc_id").agg(F.collect_list(F.struct("x", "length")).alias("matches"))
     matched, _ = split_by_id(docs, matches.select("doc_id").distinct())
@@ -164,37 +177,36 @@ def _seed_rows(
 
 
 def _matches(seeds: DataFrame, seed_words: int, settings: PassageSettings) -> DataFrame:
-    """Join each seed with its first occurrence, and make neighbouring seeds of one diagonal a single `Match`.
+    """Join each seed with its first occurrence, and make the hits that touch on one diagonal one exact `Match`.
 
     A document has one match per seed at most, so its group is bounded by its own length.
     """
 
     def diagonals(batches):
         for batch, _ in whole_groups(batches, ["doc_id"]):
-            doc, source, x, y = rows = np.array(columns(batch, "doc_id", "source_doc_id", "x", "y"))
+            doc, source, x, y, length = rows = np.array(columns(batch, *_MATCH_FIELDS))
             stretches = group_bounds(doc, np.cumsum(np.diff(x, prepend=0) > settings.min_words))
             spans = x[stretches[1:] - 1] + seed_words - x[stretches[:-1]]
-            doc, source, x, y = rows = rows[:, (spans >= settings.min_span)[owners(stretches)]]
-            doc, source, x, y = rows = rows[:, np.lexsort((x, y - x, source, doc))]
-            bounds = group_bounds(doc, source, y - x, np.cumsum(np.diff(x, prepend=0) > settings.window))
-            length = x[bounds[1:] - 1] + seed_words - x[bounds[:-1]]
-            yield pa.record_batch([*(values[bounds[:-1]] for values in rows), length], _MATCH_FIELDS)
+            doc, source, x, y, length = rows = rows[:, (spans >= settings.min_span)[owners(stretches)]]
+            doc, source, x, y, length = rows[:, np.lexsort((y - x, source, doc))]
+            bounds = group_bounds(doc, source, y - x)
+            first, start, end = merge_spans(bounds[owners(bounds)], x, x + length)
+            merged = [doc[first], source[first], start, start + (y - x)[first], end - start]
+            yield pa.record_batch(merged, _MATCH_FIELDS)
 
     with workspace(seeds.sparkSession, "seeds") as store:
         seeds = store(seeds)
-        sources = store(
-            seeds.where("is_first")
-            .groupBy("seed")
-            .agg(F.min("doc_id").alias("source_doc_id"), F.min_by("x", "doc_id").alias("y"), F.count("*").alias("n"))
-            .where("n > 1")
-        )
-        hits = seeds.join(sources.hint("merge"), "seed").where("doc_id > source_doc_id").select(*_MATCH_FIELDS[:-1])
+        first = ["min(doc_id) AS source_doc_id", "min_by(x, doc_id) AS y", "min_by(sequel, doc_id) AS source_sequel"]
+        sources = seeds.where("is_first").groupBy("seed").agg(*map(F.expr, first), F.count("*").alias("n_docs"))
+        hits = seeds.join(store(sources.where("n_docs > 1")).hint("merge"), "seed").where("doc_id > source_doc_id")
+        length = f"{seed_words} + if(sequel = source_sequel, {settings.sequel_words}, 0)"
+        hits = hits.withColumn("length", F.expr(length)).select(*_MATCH_FIELDS)
         schema = ", ".join(f"{name} long" for name in _MATCH_FIELDS)
         return checkpoint(hits.repartition("doc_id").sortWithinPartitions("doc_id", "x").mapInArrow(diagonals, schema))
 
 
 def _chains(matches: DataFrame, settings: PassageSettings) -> DataFrame:
-    """One row per chain: its anchors `xs` and `ys`, and the words from `low` to `high` that it needs of its source."""
+    """One row per chain: its `matches`, and the words from `low` to `high` that it needs of its source."""
     k, margin = settings.seed_words, settings.min_words
 
     def chain_document(doc_id: int, rows: Iterator[list[int]]) -> Iterator[dict]:
@@ -207,11 +219,10 @@ def _chains(matches: DataFrame, settings: PassageSettings) -> DataFrame:
         for start, end, source, chain in sorted(found, key=lambda entry: (entry[0], -entry[1])):
             # A stray seed inside a longer chain is a common phrase, and that chain's alignment passes over it.
             if end > reached or end - start >= settings.min_span:
-                anchors = [(x + shift, y + shift) for x, y, length in chain for shift in sorted({0, length - k})]
-                xs, ys = zip(*anchors)
                 # Rounding lets the many chains that want one passage ask for the same words.
-                low, high = max(ys[0] // margin - 1, 0) * margin, ((ys[-1] + k) // margin + 2) * margin
-                yield {"doc_id": doc_id, "source_doc_id": source, "low": low, "high": high, "xs": xs, "ys": ys}
+                low = max(chain[0].y // margin - 1, 0) * margin
+                high = ((chain[-1].y + chain[-1].length) // margin + 2) * margin
+                yield {"doc_id": doc_id, "source_doc_id": source, "low": low, "high": high, "matches": chain}
             reached = max(reached, end)
 
     def chain_all(batches):
@@ -220,7 +231,7 @@ def _chains(matches: DataFrame, settings: PassageSettings) -> DataFrame:
             found = [row for doc_id, rows in documents for row in chain_document(doc_id, rows)]
             yield pa.RecordBatch.from_pylist(found, _CHAIN_SCHEMA)
 
-    schema = "doc_id long, source_doc_id long, low int, high int, xs array<int>, ys array<int>"
+    schema = "doc_id long, source_doc_id long, low int, high int, matches array<array<int>>"
     return matches.repartition("doc_id").sortWithinPartitions(*_MATCH_FIELDS).mapInArrow(chain_all, schema)
 
 
@@ -250,13 +261,13 @@ def _source_words(docs: DataFrame, chained: DataFrame) -> DataFrame:
 
 def _aligned(docs: DataFrame, chained: DataFrame, settings: PassageSettings) -> DataFrame:
     with_words = chained.join(_source_words(docs, chained).hint("merge"), ["source_doc_id", "low", "high"])
-    chain = F.struct("source_doc_id", "low", "xs", "ys", "words")
+    chain = F.struct("source_doc_id", "low", "matches", "words")
     per_document = with_words.groupBy("doc_id").agg(F.collect_list(chain).alias("chains"))
 
     def alignments(target: np.ndarray, own_chains: list[dict]) -> Iterator[tuple[int, ...]]:
-        for source_id, low, xs, ys, source in map(dict.values, own_chains):
-            anchors, source = [(x, y - low) for x, y in zip(xs, ys)], np.frombuffer(source, np.uint32)
-            found = align(target, source, anchors, settings.min_identity, settings.max_edit_run)
+        for source_id, low, matches, source in map(dict.values, own_chains):
+            matches, source = [Match(x, y - low, length) for x, y, length in matches], np.frombuffer(source, np.uint32)
+            found = align(target, source, matches, settings.min_identity, settings.max_edit_run)
             for start, end, source_start, source_end, n_edits in found:
                 if end - start >= settings.min_words:
                     yield source_id, start, end, low + source_start, low + source_end, n_edits
