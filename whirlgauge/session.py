@@ -50,7 +50,7 @@ def create_session(name: str, settings: Mapping[str, str] | None = None) -> Spar
 
 
 def for_messages(spark: SparkSession) -> SparkSession:
-    """Ready a session to read messages from Parquet. No other job changes a setting of the caller's session."""
+    """Ready a session to read messages from Parquet. Jobs on samples leave the caller's session as it is."""
     return apply_defaults(spark, MESSAGE_DEFAULTS)
 
 
