@@ -7,7 +7,7 @@
    So do all sets of a large bucket that are too alike to be parted.
 4. The clusters are checked on the shingles themselves, so no link is false.
 
-No step emits pairs. Tasks return spanning forests and link counts, and clusters too large for one task go in tiles.
+No step emits pairs. Tasks return spanning forests and link counts.
 """
 
 from collections.abc import Iterator
@@ -22,13 +22,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from whirlgauge.llm.batches import binary_array, columns, flat_bytes, text_chunks, whole_groups
+from whirlgauge.llm.batches import binary_array, flat_bytes, text_chunks, whole_groups
+from whirlgauge.llm.cluster_check import Similarity, check_clusters
 from whirlgauge.llm.components import connected_components, unite
 from whirlgauge.llm.corpus import one_row_per_id, texts
-from whirlgauge.llm.shingles import DIGEST_BYTES, SKETCH_SIZE, agreement, digest, jaccard, shingle, sketch
+from whirlgauge.llm.shingles import DIGEST_BYTES, SKETCH_SIZE, agreement, digest, shingle, sketch
 from whirlgauge.llm.words import GOLDEN, mix
 from whirlgauge.llm.workspace import workspace
-from whirlgauge.operators.lookups import as_lookup
 from whirlgauge.session import checkpoint
 
 _FINGERPRINT = ["shingle_sum", "sketch_hash"]
@@ -37,19 +37,14 @@ _PATHS_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
-class JoinSettings:
+class JoinSettings(Similarity):
     """`recall` is the least chance that a pair at exactly `threshold` is found; more similar pairs fare better.
 
-    A bucket is small with up to `block_sets` sets. The first runs are as many as splitting `expected_depth` times calls
-    for. A task checks two blocks of a cluster, each of about `block_sets` sets and `block_shingles` shingles at most.
+    The first runs are as many as splitting `expected_depth` times calls for. A bucket of up to `block_sets` is small.
     """
 
-    threshold: float = 0.8
-    shingle_words: int = 5
     recall: float = 0.999
     expected_depth: int = 5
-    block_sets: int = 1024
-    block_shingles: int = 500_000
 
     def __post_init__(self):
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1):
@@ -90,7 +85,9 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
         sets = store(sketches.groupBy(*_FINGERPRINT).agg(*copies, *alike))
 
         clusters = connected_components(_candidate_edges(sets, settings))
-        checked = checkpoint(_compare_shingles(_cluster_texts(docs, sets, clusters, settings), settings))
+        members = clusters.union(clusters.select("root", "root").distinct()).withColumnRenamed("root", "cluster")
+        members = members.join(sets.select("node", "copies", "n_shingles"), "node")
+        checked = checkpoint(check_clusters(members, docs, settings))
         classes = connected_components(checked.where("root < node").select("node", "root"))
         links = checked.groupBy("node").agg(F.sum("n_links").alias("n_links"))
 
@@ -216,43 +213,3 @@ def _compare_digests(buckets: DataFrame, settings: JoinSettings) -> DataFrame:
             yield pa.record_batch({"node": nodes[led], "root": nodes[labels[led]]})
 
     return buckets.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(compare, "node long, root long")
-
-
-def _cluster_texts(docs: DataFrame, sets: DataFrame, clusters: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The `text` and `copies` of each set in a `cluster`, with the `n_blocks` that this cluster needs."""
-    members = clusters.union(clusters.select("root", "root").distinct()).withColumnRenamed("root", "cluster")
-    members = checkpoint(members.join(sets.select("node", "copies", "n_shingles"), "node"))
-    load = F.greatest(F.count("*") / settings.block_sets, F.sum("n_shingles") / settings.block_shingles)
-    blocks = members.groupBy("cluster").agg(F.least(F.ceil(load), F.count("*")).alias("n_blocks"))
-    members = members.join(as_lookup(blocks), "cluster").drop("n_shingles")
-    return docs.withColumnRenamed("doc_id", "node").join(as_lookup(members), "node")
-
-
-def _in_tiles(members: DataFrame) -> DataFrame:
-    """Deal each cluster into its blocks, and sort its rows into one tile per pair of blocks, `low` up to `high`."""
-    rows = members.withColumn("block", F.expr("pmod(xxhash64(node), n_blocks)"))
-    rows = rows.withColumn("other", F.expr("explode(sequence(0, n_blocks - 1))"))
-    rows = rows.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    return rows.repartition(*_TILE).sortWithinPartitions(*_TILE, "node")
-
-
-def _compare_shingles(members: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Per tile and `node`: the documents of other sets that it links to, and the least `root` that it reaches."""
-
-    def compare_tile(tile: pa.RecordBatch) -> np.ndarray:
-        nodes, copies, block, low, high = columns(tile, "node", "copies", "block", "low", "high")
-        left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-        linked = jaccard(*shingle(tile["text"], settings.shingle_words), left, right) >= settings.threshold
-        linked &= left[:, None] != right
-        labels, n_links = np.arange(len(nodes)), np.zeros_like(copies)
-        n_links[left], n_links[right] = linked @ copies[right], copies[left] @ linked
-        one, other = np.nonzero(linked)
-        unite(labels, left[one], right[other])
-        return np.array([nodes, nodes[labels], n_links])[:, n_links > 0]
-
-    def compare(batches):
-        for batch, bounds in whole_groups(batches, _TILE):
-            found = np.hstack([compare_tile(batch[start:stop]) for start, stop in zip(bounds, bounds[1:])])
-            yield pa.record_batch(list(np.ascontiguousarray(found)), ["node", "root", "n_links"])
-
-    return _in_tiles(members).mapInArrow(compare, "node long, root long, n_links long")
