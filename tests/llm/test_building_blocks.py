@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from whirlgauge.llm.batches import merge_spans, whole_groups
-from whirlgauge.llm.chaining import GAP_COST, Match, align, chains
+from whirlgauge.llm.chaining import GAP_COST, Alignment, Match, align, chains, fewest_that_cover
 from whirlgauge.llm.crf import ChainField, fit_field, marginals
 from whirlgauge.llm.feistel import permute
 from whirlgauge.llm.string_runs import front_code, merge_runs, neighbour_prefixes
@@ -105,6 +105,11 @@ def test_alignment_crosses_edits_and_stops_at_unrelated_words():
     assert list(align(target, source, [Match(30, 35, 8)], 0.8, 10)) == [(5, 85, 10, 90, 5)]
 
 
+def test_alignments_that_add_no_word_are_left_out():
+    sliding = [Alignment(start, start + 50, 0, 50, 0) for start in range(71)]
+    assert [one.start for one in fewest_that_cover([*sliding, Alignment(3, 20, 0, 17, 0)])] == [0, 50, 70]
+
+
 def test_viterbi_and_marginals_agree_with_enumeration():
     draw = np.random.default_rng(0)
     scores, transitions = draw.normal(size=7), draw.normal(size=(2, 2))

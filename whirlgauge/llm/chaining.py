@@ -1,7 +1,7 @@
 """Collinear chains of matches between two word sequences, and their alignment."""
 
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -108,6 +108,17 @@ def align(
     yield from _stretches(runs, min_identity, max_edit_run)
 
 
+def fewest_that_cover(alignments: Iterable[Alignment]) -> list[Alignment]:
+    """A smallest choice that covers the same words of the target, in order."""
+    kept = []
+    for one in sorted(alignments, key=lambda one: (one.start, -one.end, one.n_edits)):
+        if not kept or one.end > kept[-1].end:
+            if len(kept) > 1 and one.start <= kept[-2].end:
+                kept.pop()
+            kept.append(one)
+    return kept
+
+
 def _stretches(runs: list[Match], min_identity: float, max_edit_run: int) -> Iterator[Alignment]:
     """The stretches of greatest worth, with equal words and edits weighed so that it is 0 at `min_identity`."""
     edits = [0, *map(_gap, runs, runs[1:])]

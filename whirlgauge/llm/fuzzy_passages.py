@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from whirlgauge.llm.batches import columns, group_bounds, merge_spans, owners, ranges, text_chunks, whole_groups
-from whirlgauge.llm.chaining import Match, align, chains
+from whirlgauge.llm.chaining import Alignment, Match, align, chains, fewest_that_cover
 from whirlgauge.llm.corpus import one_row_per_id, split_by_id, texts, whole_text
 from whirlgauge.llm.spans import cut_spans
+from whirlgauge.llm.text_statistics import WORD
 from whirlgauge.llm.words import GOLDEN, Words, find_words, hash_ngrams, hash_words, mix, window_minima
 from whirlgauge.llm.workspace import workspace
 from whirlgauge.session import checkpoint
@@ -66,7 +67,7 @@ class PassageSettings:
 
 
 def find_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
-    """One row per passage that a document shares with one of a lower id. They may overlap, but none lies in another.
+    """One row per passage that a document shares with one of a lower id. They may overlap, but none is needless.
 
     `start` and `end` count its words in `doc_id`, and `source_start` and `source_end` those in `source_doc_id`.
     `n_edits` counts the words changed, added or dropped. `start_byte` and `end_byte` say what to cut to remove it.
@@ -92,8 +93,7 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     changed = F.col("row").withField("text", text)
     if "n_chars" in docs.columns:
         changed = changed.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
-    is_emptied = F.coalesce(F.get("removed", 0) == F.struct(F.lit(0), F.octet_length("text")), F.lit(False))
-    rows = cut_spans(rows, spans).where(~is_emptied)
+    rows = cut_spans(rows, spans).where(untouched | text.rlike(WORD))
     return rows.select(F.inline(F.array(F.when(untouched, F.col("row")).otherwise(changed))))
 
 
@@ -264,23 +264,24 @@ def _aligned(docs: DataFrame, chained: DataFrame, settings: PassageSettings) ->
     chain = F.struct("source_doc_id", "low", "matches", "words")
     per_document = with_words.groupBy("doc_id").agg(F.collect_list(chain).alias("chains"))
 
-    def alignments(target: np.ndarray, own_chains: list[dict]) -> Iterator[tuple[int, ...]]:
-        for source_id, low, matches, source in map(dict.values, own_chains):
+    def alignments(target: np.ndarray, own_chains: list[dict]) -> dict[Alignment, int]:
+        """Those that are long enough, each with its source."""
+        found = {}
+        for source_id, low, matches, source in sorted(tuple(chain.values()) for chain in own_chains):
             matches, source = [Match(x, y - low, length) for x, y, length in matches], np.frombuffer(source, np.uint32)
-            found = align(target, source, matches, settings.min_identity, settings.max_edit_run)
-            for start, end, source_start, source_end, n_edits in found:
-                if end - start >= settings.min_words:
-                    yield source_id, start, end, low + source_start, low + source_end, n_edits
+            for one in align(target, source, matches, settings.min_identity, settings.max_edit_run):
+                if one.end - one.start >= settings.min_words:
+                    placed = one._replace(source_start=low + one.source_start, source_end=low + one.source_end)
+                    found.setdefault(placed, source_id)
+        return found
 
     def passages(chunk: pa.RecordBatch) -> Iterator[tuple[int, ...]]:
         words = find_words(chunk["text"])
         targets = np.split(hash_words(words).astype(np.uint32), words.bounds[1:-1])
         for text_no, (doc_id, own) in enumerate(zip(chunk["doc_id"].to_pylist(), chunk["chains"].to_pylist())):
-            reached = 0
-            for found in sorted(alignments(targets[text_no], own), key=lambda row: (row[1], -row[2], row)):
-                if (end := found[2]) > reached:
-                    reached = end
-                    yield doc_id, *found, *_bytes_to_cut(words, text_no, found[1], end)
+            sources = alignments(targets[text_no], own)
+            for one in fewest_that_cover(sources):
+                yield doc_id, sources[one], *one, *_bytes_to_cut(words, text_no, one.start, one.end)
 
     names = [*PASSAGE_FIELDS, "start_byte", "end_byte"]
 
