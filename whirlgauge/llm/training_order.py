@@ -13,7 +13,7 @@ Tasks write the shards through Arrow, which must be able to open the folder: a m
 
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import astuple, dataclass
 
 import numpy as np
@@ -117,13 +117,17 @@ def shard_name(shard: int) -> str:
     return f"shard-{shard:08d}.bin"
 
 
+def _compressor(level: int, usual_bytes: int = 0) -> Callable[[bytes], bytes]:
+    """Ids repeat in pairs and triples, which the default settings pass over."""
+    settings = zstandard.ZstdCompressionParameters.from_level(level, source_size=usual_bytes, min_match=4)
+    return zstandard.ZstdCompressor(compression_params=settings).compress
+
+
 def _token_runs(docs: DataFrame, vocabulary: Vocabulary, dtype: str) -> DataFrame:
     """The compressed ids of each run of successive `doc_id`s in a batch. No other document can come between these."""
 
     def tokenise(batches):
-        # Ids repeat in short groups, which the default settings pass over.
-        settings = zstandard.ZstdCompressionParameters.from_level(3, min_match=4)
-        compress = zstandard.ZstdCompressor(compression_params=settings).compress
+        compress = _compressor(level=5)
         for chunk, ids, bounds in vocabulary.encode(batches):
             (doc_ids,) = columns(chunk, "doc_id")
             runs = group_bounds(doc_ids - np.arange(len(doc_ids)))
@@ -139,7 +143,7 @@ def _fragments(runs: DataFrame, layout: Layout) -> DataFrame:
     length = layout.sequence_length
 
     def cut(batches):
-        compress = zstandard.ZstdCompressor(1).compress
+        compress = _compressor(level=3, usual_bytes=layout.stride)
         for batch in batches:
             for start, packed in zip(batch["preceding"].to_pylist(), batch["ids"]):
                 ids = np.frombuffer(zstandard.decompress(packed.as_buffer()), layout.dtype)
