@@ -30,6 +30,7 @@ from whirlgauge.session import checkpoint
 _END_OF_SUFFIX, _BETWEEN_KEYS = b"\xff", b"\xfe"
 
 _WINDOWS_AT_ONCE = 1 << 15
+_MAX_MERGING_TASKS = 200_000
 _CROWDED_CELLS = 1 << 22
 _RUN_COLUMNS = "bucket int, shared binary, tails binary, places binary, spans binary"
 
@@ -44,7 +45,7 @@ class SuffixSettings:
     """
 
     window: int = 200
-    run_keys: int = 150_000
+    run_keys: int = 100_000
     bucket_bytes: int = 8 << 20
     crowd: int = 65_536
     sample_one_in: int = 64
@@ -71,7 +72,8 @@ def remove_repeats(docs: DataFrame, settings: SuffixSettings = SuffixSettings())
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_buckets = max(n_bytes // settings.bucket_bytes, docs.sparkSession.sparkContext.defaultParallelism)
     runs = _sorted_runs(docs, n_buckets, _crowded_anchors(docs, settings), settings)
-    spans = checkpoint(_repeated_spans(runs.repartition("bucket").sortWithinPartitions("bucket"), settings))
+    exchanged = runs.repartitionById(min(n_buckets, _MAX_MERGING_TASKS), "bucket").sortWithinPartitions("bucket")
+    spans = checkpoint(_repeated_spans(exchanged, settings))
     size = F.octet_length("text").cast("long")
     return cut_spans(docs, spans).select("doc_id", size.alias("n_bytes"), "removed", "kept")
 
@@ -138,7 +140,7 @@ def _sorted_runs(docs: DataFrame, n_buckets: int, crowded_cells: np.ndarray, set
                 single = covered[shift : shift + window] + _END_OF_SUFFIX
                 buckets[xxhash.xxh3_64_intdigest(single) % n_buckets].append((single, number, shift))
 
-        compress = zstandard.ZstdCompressor(1).compress
+        compress = zstandard.ZstdCompressor(3).compress
         finished = np.array_split(np.column_stack(merge_spans(*places[repeats].T)), len(buckets))
         rows = []
         for (bucket, entries), spans in zip(buckets.items(), finished):
