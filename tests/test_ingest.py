@@ -61,8 +61,9 @@ def test_files_in_a_subfolder_stay_apart_and_any_line_break_will_do(spark, sourc
 def test_a_recording_that_spark_would_hide_is_named(spark, source, tmp_path, caplog, name):
     (source / name).parent.mkdir(parents=True, exist_ok=True)
     (source / name).write_text(recording(2))
-    with pytest.raises(ValueError, match=name):
-        load_folder(spark, str(source), f"{tmp_path}/samples")
+    for given in (source, source / name):
+        with pytest.raises(ValueError, match=(source / name).name):
+            load_folder(spark, str(given), f"{tmp_path}/samples")
     watch_folder(backlog_run(spark), str(source), f"{tmp_path}/samples").awaitTermination()
     assert name in caplog.text
 
