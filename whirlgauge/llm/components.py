@@ -15,11 +15,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the join with it is one that adaptive execution can split.
     """
     while True:
-        nodes = checkpoint(edges.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots")))
-        parents = nodes.select(F.col("node").alias("root"), F.col("roots")[0].alias("above"))
-        steps = nodes.withColumn("root", F.col("roots")[0]).join(parents.hint("merge"), "root", "left")
+        # With the filter that the join implies for one side on both, the two share their shuffle.
+        nodes = edges.where("node IS NOT NULL").groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots"))
+        parents = nodes.selectExpr("node AS root", "roots[0] AS above")
+        steps = checkpoint(nodes.selectExpr("*", "roots[0] AS root").join(parents.hint("merge"), "root", "left"))
         if steps.where("above IS NOT NULL OR size(roots) > 1").count() == 0:
-            return nodes.select("node", F.col("roots")[0].alias("root"))
+            return steps.select("node", "root")
         movers = F.array_append(F.slice("roots", 2, F.size("roots")), F.col("node"))
         edges = steps.select(F.explode(movers).alias("node"), F.coalesce("above", "root").alias("root"))
 
