@@ -26,13 +26,13 @@ from whirlgauge.llm.batches import binary_array, flat_bytes, text_chunks, whole_
 from whirlgauge.llm.cluster_check import Similarity, check_clusters
 from whirlgauge.llm.components import connected_components, unite
 from whirlgauge.llm.corpus import one_row_per_id, texts
+from whirlgauge.llm.hot_keys import salted_join
 from whirlgauge.llm.shingles import DIGEST_BYTES, SKETCH_SIZE, agreement, digest, shingle, sketch
 from whirlgauge.llm.words import GOLDEN, mix
 from whirlgauge.llm.workspace import workspace
 from whirlgauge.session import checkpoint
 
 _FINGERPRINT = ["shingle_sum", "sketch_hash"]
-_TILE = ["cluster", "low", "high"]
 _PATHS_AT_ONCE = 512
 
 
@@ -96,7 +96,8 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
             F.coalesce("root", "node").alias("class_id"),
             F.expr("copies - 1 + coalesce(n_links, 0)").alias("n_links"),
         )
-        return checkpoint(sketches.join(verdicts.hint("merge"), _FINGERPRINT).select("doc_id", "class_id", "n_links"))
+        judged = salted_join(sketches, verdicts, sets.selectExpr(*_FINGERPRINT, "copies AS size"), "doc_id")
+        return checkpoint(judged.select("doc_id", "class_id", "n_links"))
 
 
 def _binomial(chance: float) -> np.ndarray:
@@ -151,7 +152,8 @@ def _split(sets: DataFrame, runs: range, settings: JoinSettings) -> Iterator[Dat
             F.when(is_large & is_dense, F.min("node")).alias("root"),
         )
         buckets = checkpoint(buckets.where("size > 1"))
-        members = checkpoint(paths.select("bucket", "node").join(buckets.hint("merge"), "bucket"))
+        sizes = buckets.select("bucket", "size")
+        members = checkpoint(salted_join(paths.select("bucket", "node"), buckets, sizes, "node"))
         yield members.where("NOT splits").select("bucket", "node", "root")
         if buckets.where("splits").count() == 0:
             return

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from whirlgauge.llm.batches import columns, text_chunks, whole_groups
 from whirlgauge.llm.components import unite
+from whirlgauge.llm.hot_keys import salted_join
 from whirlgauge.llm.shingles import jaccard, shingle
 from whirlgauge.operators.lookups import as_lookup
 from whirlgauge.session import checkpoint
@@ -46,15 +47,18 @@ def check_clusters(members: DataFrame, docs: DataFrame, settings: Similarity) ->
     def with_text(rows: DataFrame) -> DataFrame:
         return docs.withColumnRenamed("doc_id", "node").join(as_lookup(rows), "node")
 
+    def with_plan(rows: DataFrame, plans: DataFrame) -> DataFrame:
+        return salted_join(rows, plans, plans.selectExpr("cluster", "n_sets AS size"), "node")
+
     members = checkpoint(members.withColumn("in_core", F.lit(False)))
-    plans = as_lookup(_plans(members, settings))
+    plans = checkpoint(_plans(members, settings))
     crowds = plans.where(F.col("fringe_blocks") >= CROWD_BLOCKS)
     if crowds.count():
-        core = _core(checkpoint(with_text(members.join(crowds, "cluster"))), settings)
+        core = _core(checkpoint(with_text(with_plan(members, crowds))), crowds, settings)
         members = checkpoint(members.drop("in_core").join(core, "node", "left").fillna({"in_core": False}))
-        plans = as_lookup(_plans(members, settings))
+        plans = checkpoint(_plans(members, settings))
 
-    members = members.join(plans, "cluster")
+    members = checkpoint(with_plan(members, plans))
     in_cores = members.where("in_core").selectExpr("node", "core_root AS root", "core_copies - copies AS n_links")
     return _compare_tiles(_in_tiles(with_text(members.where("fringe_blocks > 0"))), settings).union(in_cores)
 
@@ -75,7 +79,7 @@ def _plans(members: DataFrame, settings: Similarity) -> DataFrame:
     )
 
 
-def _core(crowds: DataFrame, settings: Similarity) -> DataFrame:
+def _core(crowds: DataFrame, plans: DataFrame, settings: Similarity) -> DataFrame:
     """Whether each `node` is `in_core`.
 
     Two sets are linked if they differ in at most `allowance` times their sizes together. That holds for any two that
@@ -104,7 +108,9 @@ def _core(crowds: DataFrame, settings: Similarity) -> DataFrame:
 
     drawn = crowds.where(f"node = cluster OR pmod(xxhash64(node), n_sets) < {CONSENSUS_SETS}")
     texts = drawn.groupBy("cluster").agg(F.collect_list("text").alias("texts"))
-    agreed = crowds.join(texts.mapInArrow(agree, "cluster long, consensus binary").hint("merge"), "cluster")
+    consensus = texts.mapInArrow(agree, "cluster long, consensus binary")
+    blocks = plans.selectExpr("cluster", "fringe_blocks AS size")
+    agreed = salted_join(crowds, consensus, blocks, "node", size_per_salt=1)
     return agreed.select("node", "text", "consensus").mapInArrow(measure, "node long, in_core boolean")
 
 

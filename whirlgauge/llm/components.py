@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from whirlgauge.llm.hot_keys import key_sizes, salted_join
 from whirlgauge.session import checkpoint
 
 
@@ -12,17 +13,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In every step a node keeps the least of its roots, hands that one to its other roots, and jumps to that root's own
     root. Edges are only grouped by their larger end, so the centre of a large component is no hot key for that, and
-    the join with it is one that adaptive execution can split.
+    the join with it is salted.
     """
-    while True:
-        # With the filter that the join implies for one side on both, the two share their shuffle.
-        nodes = edges.where("node IS NOT NULL").groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots"))
-        parents = nodes.selectExpr("node AS root", "roots[0] AS above")
-        steps = checkpoint(nodes.selectExpr("*", "roots[0] AS root").join(parents.hint("merge"), "root", "left"))
-        if steps.where("above IS NOT NULL OR size(roots) > 1").count() == 0:
-            return steps.select("node", "root")
-        movers = F.array_append(F.slice("roots", 2, F.size("roots")), F.col("node"))
-        edges = steps.select(F.explode(movers).alias("node"), F.coalesce("above", "root").alias("root"))
+
+    def by_node(edges: DataFrame) -> DataFrame:
+        totals = ["sort_array(collect_set(root)) AS roots", "bool_or(moved) AS moved"]
+        return checkpoint(edges.groupBy("node").agg(*map(F.expr, totals))).withColumn("root", F.col("roots")[0])
+
+    nodes = by_node(edges.withColumn("moved", F.lit(True)))
+    while nodes.where("moved").count():
+        parents = nodes.selectExpr("node AS root", "root AS above")
+        steps = salted_join(nodes, parents, key_sizes(nodes, "root"), "node", "left")
+        movers = "explode(array_append(slice(roots, 2, size(roots)), node)) AS node"
+        moved = "above IS NOT NULL OR size(roots) > 1 AS moved"
+        nodes = by_node(steps.selectExpr(movers, "coalesce(above, root) AS root", moved))
+    return nodes.select("node", "root")
 
 
 def unite(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from whirlgauge.llm.batches import columns, group_bounds, merge_spans, owners, ranges, text_chunks, whole_groups
 from whirlgauge.llm.chaining import Alignment, Match, align, chains, fewest_that_cover
 from whirlgauge.llm.corpus import one_row_per_id, split_by_id, texts, whole_text
+from whirlgauge.llm.hot_keys import key_sizes, salted_join
 from whirlgauge.llm.spans import cut_spans
 from whirlgauge.llm.text_statistics import WORD
 from whirlgauge.llm.words import GOLDEN, Words, find_words, hash_ngrams, hash_words, mix, window_minima
@@ -198,7 +199,9 @@ def _matches(seeds: DataFrame, seed_words: int, settings: PassageSettings) -> Da
         seeds = store(seeds)
         first = ["min(doc_id) AS source_doc_id", "min_by(x, doc_id) AS y", "min_by(sequel, doc_id) AS source_sequel"]
         sources = seeds.where("is_first").groupBy("seed").agg(*map(F.expr, first), F.count("*").alias("n_docs"))
-        hits = seeds.join(store(sources.where("n_docs > 1")).hint("merge"), "seed").where("doc_id > source_doc_id")
+        sources = store(sources.where("n_docs > 1"))
+        sizes = sources.selectExpr("seed", "n_docs AS size")
+        hits = salted_join(seeds, sources, sizes, "doc_id").where("doc_id > source_doc_id")
         length = f"{seed_words} + if(sequel = source_sequel, {settings.sequel_words}, 0)"
         hits = hits.withColumn("length", F.expr(length)).select(*_MATCH_FIELDS)
         schema = ", ".join(f"{name} long" for name in _MATCH_FIELDS)
@@ -260,7 +263,8 @@ def _source_words(docs: DataFrame, chained: DataFrame) -> DataFrame:
 
 
 def _aligned(docs: DataFrame, chained: DataFrame, settings: PassageSettings) -> DataFrame:
-    with_words = chained.join(_source_words(docs, chained).hint("merge"), ["source_doc_id", "low", "high"])
+    sizes = key_sizes(chained, "source_doc_id", "low", "high")
+    with_words = salted_join(chained, _source_words(docs, chained), sizes, "doc_id")
     chain = F.struct("source_doc_id", "low", "matches", "words")
     per_document = with_words.groupBy("doc_id").agg(F.collect_list(chain).alias("chains"))
 
