@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.made_up import by_id, documents, odd_rows, prose
 from whirlgauge.llm import queries
-from whirlgauge.llm.packing import cut_into_pieces, pack, shortest_pack_first
+from whirlgauge.llm.packing import assemble_sequences, cut_into_pieces, pack, shortest_pack_first
 from whirlgauge.llm.tokens import DEFAULT_FILE, load_vocabulary
 from whirlgauge.llm.training_order import read_training_order, shard_name, write_training_order
 
@@ -83,6 +83,21 @@ def test_packed_pieces_hold_every_row_whole(spark, vocabulary, ids_of):
     assert Counter((piece.doc_id, piece.start, bytes(piece.ids), piece.doc_tokens) for piece in pieces) == expected
 
 
+def test_the_documents_can_be_read_back_from_the_padded_sequences(spark, vocabulary, ids_of):
+    texts = by_id([(n, prose(n, 7 * n)) for n in range(30)] + odd_rows())
+    packed = pack(cut_into_pieces(documents(spark, list(texts.items())), vocabulary, 256), 256)
+    parts = {}
+    for sequence in assemble_sequences(packed, 256, pad_id=70_000).collect():
+        ids = np.frombuffer(sequence.ids, "<u4").tolist()
+        assert ids[sequence.n_tokens :] == [70_000] * (256 - sequence.n_tokens)
+        parts |= {(doc_id, start): ids[at : at + length] for at, length, doc_id, start in sequence.pieces}
+    read_back = defaultdict(list)
+    for (doc_id, _), ids in sorted(parts.items()):
+        read_back[doc_id] += ids
+    assert read_back == {doc_id: ids_of(text) for doc_id, text in texts.items()}
+    assert assemble_sequences(packed.limit(0)).count() == 0
+
+
 def test_the_packing_query_has_checksums_and_little_padding(spark, small_tables, ids_of):
     pieces = queries.packed_pieces(spark, small_tables).collect()
     ids = {row.doc_id: ids_of(row.text) for row in spark.read.parquet(f"{small_tables}/documents.parquet").collect()}

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from whirlgauge.llm.batches import binary_array, bounds_of, owners, ranges
 from whirlgauge.llm.corpus import texts
-from whirlgauge.llm.tokens import Vocabulary
+from whirlgauge.llm.tokens import END_OF_DOCUMENT, Vocabulary
 from whirlgauge.operators.lookups import as_lookup
 from whirlgauge.operators.ordering import with_position
 from whirlgauge.session import checkpoint, small_table
@@ -75,6 +75,22 @@ def pack(pieces: DataFrame, max_length: int = SEQUENCE_LENGTH) -> DataFrame:
     )
 
 
+def assemble_sequences(
+    packed: DataFrame, max_length: int = SEQUENCE_LENGTH, pad_id: int = END_OF_DOCUMENT
+) -> DataFrame:
+    """Join packed pieces that carry their `ids` into one row per sequence, ready for a trainer.
+
+    Returns `sequence_id`, `ids` (padded to `max_length`), `n_tokens` (without the padding) and its `pieces` in order,
+    whose bounds keep attention within a document. No pieces, no rows.
+    """
+    ids, padding = F.expr("listagg(ids) WITHIN GROUP (ORDER BY offset)"), pad_id.to_bytes(4, "little")
+    return packed.groupBy("sequence_id").agg(
+        F.rpad(ids, max_length * len(padding), F.lit(padding)).alias("ids"),
+        F.sum("length").alias("n_tokens"),
+        F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "start"))).alias("pieces"),
+    )
+
+
 def shortest_pack_first(histogram: Mapping[int, int], max_length: int) -> list[Placement]:
     """Place the lengths from the longest down, each into the packs that are shortest so far.
 
