@@ -17,13 +17,22 @@ from whirlgauge.spec import ONE_SECOND, FrameSpec
 CONCAT = "concat"
 INTERLEAVED = "interleaved"
 
+# NumPy transforms up to this many signals side by side, and any left over by code that may round differently.
+_FFT_LANES = 8
+
 
 def magnitudes(signals: np.ndarray, n_bins: int) -> np.ndarray:
-    """The first `n_bins` magnitudes along the last axis; all NaN where the input is not all finite."""
+    """The first `n_bins` magnitudes along the last axis; all NaN where the input is not all finite.
+
+    Equal signals get exactly equal magnitudes, wherever they stand in a batch.
+    """
+    rows = signals.reshape(-1, signals.shape[-1])
+    lacking = -len(rows) % _FFT_LANES
+    padded = np.pad(rows, ((0, lacking), (0, 0))) if lacking else rows
     with np.errstate(invalid="ignore", over="ignore"):
-        result = np.abs(np.fft.rfft(signals)[..., :n_bins])
-    result[~np.isfinite(signals).all(axis=-1)] = np.nan
-    return result
+        result = np.abs(np.fft.rfft(padded)[: len(rows), :n_bins])
+    result[~np.isfinite(rows).all(axis=1)] = np.nan
+    return result.reshape(*signals.shape[:-1], result.shape[1])
 
 
 def _concat(signals: np.ndarray) -> np.ndarray:
