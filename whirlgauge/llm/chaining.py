@@ -2,6 +2,8 @@
 
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
+from heapq import heappop, heappush
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -9,9 +11,11 @@ import numpy as np
 # What a chain pays for each word between two matches, in either text. A matched word earns 1.
 GAP_COST = 0.1
 
-# After a mismatch an alignment skips up to this many words, to where so many agree again.
-MAX_SKIP, RESUME_WORDS = 4, 3
-_SKIPS = sorted(np.ndindex(MAX_SKIP + 1, MAX_SKIP + 1), key=lambda skip: (max(skip), abs(skip[0] - skip[1])))[1:]
+# After a mismatch an alignment takes the fewest edits that lead to this many equal words in a row.
+RESUME_WORDS = 4
+
+# Keeps a stretch of exactly the least identity from failing by rounding.
+ROUNDING = 1e-7
 
 
 class Match(NamedTuple):
@@ -58,6 +62,9 @@ def chains(matches: Sequence[Match], overlap: int, max_gap: int) -> Iterator[lis
     its own and a part of the successor. A sweep along the target keeps the former in a Fenwick tree over the source
     (Abouelhoda and Ohlebusch, 2005). Chains are cut at gaps of more than `max_gap` words.
     """
+    if len(matches) == 1:
+        yield list(matches)
+        return
     source_ends = sorted(y + length - overlap for _, y, length in matches)
     tree = PrefixMaximum(len(matches), (-np.inf, -1))
     scores, before = [0.0] * len(matches), [-1] * len(matches)
@@ -84,28 +91,35 @@ def chains(matches: Sequence[Match], overlap: int, max_gap: int) -> Iterator[lis
 
 
 def align(
-    target: np.ndarray, source: np.ndarray, chain: Sequence[Match], min_identity: float, max_edit_run: int
+    target: np.ndarray,
+    source: np.ndarray,
+    chain: Sequence[Match],
+    min_identity: float,
+    max_edit_run: int,
+    min_words: int = RESUME_WORDS,
 ) -> Iterator[Alignment]:
-    """Align two word sequences outwards from a chain of exact matches, and yield the stretches that are alike enough.
+    """Align two word sequences outwards from a chain of matches, and yield the stretches that are alike enough.
 
-    Each stretch begins and ends with equal words, at least `min_identity` of it is equal, and it has at most
-    `max_edit_run` edits in a row. Every match of the chain lies whole in one of them.
+    Each stretch has at least `min_words` words of the target and begins and ends with equal words. At least
+    `min_identity` of it is equal, and it has at most `max_edit_run` edits in a row. Stretches may overlap.
     """
-    runs, x_done, y_done = [], 0, 0
-    for x, y, length in chain:
-        if x >= x_done:
-            behind = _walk(target[x_done:x][::-1], source[y_done if y_done <= y else 0 : y][::-1])
-            runs += [Match(x - run.x - run.length, y - run.y - run.length, run.length) for run in behind][::-1]
-            runs.append(Match(x, y, length))
-            x, y = x + length, y + length
-            runs += [Match(x + run.x, y + run.y, run.length) for run in _walk(target[x:], source[y:])]
-            x_done, y_done = runs[-1].x + runs[-1].length, runs[-1].y + runs[-1].length
+    walked, covered = {}, bytearray(len(target))
+    for x, y, length in (run for match in chain for run in _equal_runs(target, source, match)):
+        if any(run.x <= x < run.x + run.length for run in reversed(walked.get(y - x, []))):
+            continue
+        before = _equal_words(target[:x][::-1], source[:y][::-1])
+        x, y, length = x - before, y - before, before + _equal_words(target[x:], source[y:])
+        if covered.find(0, x, x + length) < 0:
             continue
-        # In repetitive text a walk can pass into a match on another diagonal, and end inside it.
-        passing = runs[bisect_left(runs, x + 1, key=lambda run: run.x) - 1]
-        if passing.x + passing.length < x + length:
-            yield Alignment(x, x + length, y, y + length, 0)
-    yield from _stretches(runs, min_identity, max_edit_run)
+        behind = _walk(target[:x][::-1], source[:y][::-1], min_identity, max_edit_run)
+        runs = [Match(x - run.x - run.length, y - run.y - run.length, run.length) for run in behind][::-1]
+        ahead = _walk(target[x:], source[y:], min_identity, max_edit_run)
+        runs += [Match(x + run.x, y + run.y, run.length) for run in ahead]
+        for run in runs:
+            walked.setdefault(run.y - run.x, []).append(run)
+        for one in _stretches(runs, min_identity, min_words):
+            covered[one.start : one.end] = b"\1" * (one.end - one.start)
+            yield one
 
 
 def fewest_that_cover(alignments: Iterable[Alignment]) -> list[Alignment]:
@@ -119,23 +133,27 @@ def fewest_that_cover(alignments: Iterable[Alignment]) -> list[Alignment]:
     return kept
 
 
-def _stretches(runs: list[Match], min_identity: float, max_edit_run: int) -> Iterator[Alignment]:
-    """The stretches of greatest worth, with equal words and edits weighed so that it is 0 at `min_identity`."""
-    edits = [0, *map(_gap, runs, runs[1:])]
-    first = 0
-    while first < len(runs):
-        last, best = first, runs[first].length * (1 - min_identity)
-        worth = best
-        for at in range(first + 1, len(runs)):
-            worth -= edits[at] * min_identity
-            if worth < 0 or edits[at] > max_edit_run:
-                break
-            worth += runs[at].length * (1 - min_identity)
-            if worth >= best:
-                last, best = at, worth
-        x, y, length = runs[last]
-        yield Alignment(runs[first].x, x + length, runs[first].y, y + length, sum(edits[first + 1 : last + 1]))
-        first = last + 1
+def _stretches(runs: list[Match], min_identity: float, min_words: int) -> Iterator[Alignment]:
+    """For each run that is too long for chance, the stretch of greatest worth and `min_words` or more that holds it.
+
+    Equal words and edits are weighed so that the worth is 0 at `min_identity`. Stretches below that are left out.
+    """
+    if runs[-1].x + runs[-1].length - runs[0].x < min_words:
+        return
+    x, y, length = np.array(runs).T
+    edits = np.cumsum([0, *map(_gap, runs, runs[1:])])
+    after = np.cumsum(length) * (1 - min_identity + ROUNDING) - edits * min_identity
+    before = after - length * (1 - min_identity + ROUNDING)
+    lowest, latest = np.minimum.accumulate(before), np.searchsorted(x, x + length - min_words, "right") - 1
+    last = -1
+    for held in np.flatnonzero(length >= min(RESUME_WORDS, length.max())).tolist():
+        if held > last:
+            firsts = latest[held:].clip(max=held)
+            worth = np.where(firsts >= 0, after[held:] - lowest[firsts], -1)
+            if worth[best := int(worth.argmax())] >= 0:
+                first, last = before[: firsts[best] + 1].argmin(), held + best
+                ends = x[first], x[last] + length[last], y[first], y[last] + length[last]
+                yield Alignment(*map(int, ends), int(edits[last] - edits[first]))
 
 
 def _gap(earlier: Match, later: Match) -> int:
@@ -143,20 +161,60 @@ def _gap(earlier: Match, later: Match) -> int:
     return max(abs(later.x - earlier.x - earlier.length), abs(later.y - earlier.y - earlier.length))
 
 
-def _walk(target: np.ndarray, source: np.ndarray) -> Iterator[Match]:
-    """The runs of equal words from the start of both, for as long as a short skip leads to another."""
+def _walk(target: np.ndarray, source: np.ndarray, min_identity: float, max_edit_run: int) -> Iterator[Match]:
+    """The runs of equal words from the start of both, for as long as a `_detour` leads to another."""
     x = y = 0
+    sight = 2 * RESUME_WORDS * (max_edit_run + 1)
     while True:
         if length := _equal_words(target[x:], source[y:]):
             yield Match(x, y, length)
         x, y = x + length, y + length
-        here, there = (side[: MAX_SKIP + RESUME_WORDS].tolist() for side in (target[x:], source[y:]))
-        for i, j in _SKIPS:
-            if i + RESUME_WORDS <= len(here) and here[i : i + RESUME_WORDS] == there[j : j + RESUME_WORDS]:
-                x, y = x + i, y + j
-                break
-        else:
+        runs = _detour(target[x : x + sight].tolist(), source[y : y + sight].tolist(), min_identity, max_edit_run)
+        yield from (Match(x + i, y + j, length) for i, j, length in runs if length < RESUME_WORDS)
+        if not runs or runs[-1].length < RESUME_WORDS:
             return
+        x, y = x + runs[-1].x, y + runs[-1].y
+
+
+def _detour(here: list[int], there: list[int], min_identity: float, max_edit_run: int) -> tuple[Match, ...]:
+    """The runs on the way of fewest edits to `RESUME_WORDS` equal words or, if there is none, on the best way tried.
+
+    Ways lead from run to run and are tried in the order of their edits. One ends when it has more than `max_edit_run`
+    edits in a row, or that many more than its equal words make up for.
+    """
+    credit = (1 - min_identity + ROUNDING) / min_identity
+    ways, seen, best, best_score = [(0, 0, 0, 0, 0, ())], set(), (), -np.inf
+    while ways:
+        n_edits, minus_equal, _, x, y, runs = heappop(ways)
+        if runs and runs[-1].length == RESUME_WORDS:
+            return runs
+        if (x, y) in seen:
+            continue
+        seen.add((x, y))
+        if runs and (score := -minus_equal - n_edits / 2) > best_score:
+            best, best_score = runs, score
+        room = min(max_edit_run, int(max_edit_run - n_edits - credit * minus_equal)) + 1
+        near = there[y : y + room]
+        for i, word in enumerate(here[x : x + room], x):
+            for j, other in enumerate(near if word in near else (), y):
+                if word == other and (i == x or j == y or here[i - 1] != there[j - 1]):
+                    length, most = 1, min(RESUME_WORDS, len(here) - i, len(there) - j)
+                    while length < most and here[i + length] == there[j + length]:
+                        length += 1
+                    cost = n_edits + max(i - x, j - y), minus_equal - length, abs(i - j)
+                    heappush(ways, (*cost, i + length, j + length, (*runs, Match(i, j, length))))
+    return best
+
+
+def _equal_runs(target: np.ndarray, source: np.ndarray, match: Match) -> list[Match]:
+    """The match if it is exact, and else its parts of at least `RESUME_WORDS` words that are."""
+    x, y, length = match
+    low, high = max(0, -y), min(length, len(source) - y)
+    if low >= high:
+        return []
+    differing = (target[x + low : x + high] != source[y + low : y + high]).nonzero()[0] + low
+    cuts = [low - 1, *differing.tolist(), high]
+    return [Match(x + a + 1, y + a + 1, b - a - 1) for a, b in pairwise(cuts) if b - a > min(RESUME_WORDS, length)]
 
 
 def _equal_words(target: np.ndarray, source: np.ndarray) -> int:

@@ -1,17 +1,16 @@
 """Passages that a document takes, exactly or with edits, from an earlier one: seed, chain, align.
 
-Seeds are winnowed word k-mers, so two texts that share `seed_words + window - 1` words share a seed. Each occurrence
-is joined with the seed's first one in the corpus. That makes the work linear in a passage's copies, and leaves the
-first copy standing. A document's matches with one source are chained, and each chain is aligned word by word.
+Every word k-mer is a seed, and k is so small that a passage keeps some of them whole wherever its edits fall. Each
+occurrence is joined with the seed's first one in the corpus. That makes the work linear in a passage's copies, and
+leaves the first copy standing. A document's matches with one source are chained, and the chains aligned word by word.
 
-The seeds of a passage may all have come first in other documents, each of which has too little of it. So where shared
-seeds abound and no one source accounts for them, every stretch of a passage's least length becomes a seed as well.
-With that an exact repeat can only be missed if it also repeats itself, as a run of one word does.
+The seeds of a passage may all have come first in other documents, each of which has too little of it. So the regions
+that no long match accounts for are joined once more, among themselves: by longer seeds, up to a passage's least length.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched, groupby
+from itertools import batched, groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,51 +19,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from whirlgauge.llm.batches import columns, group_bounds, merge_spans, owners, ranges, text_chunks, whole_groups
-from whirlgauge.llm.chaining import Alignment, Match, align, chains, fewest_that_cover
+from whirlgauge.llm.chaining import ROUNDING, Alignment, Match, align, chains, fewest_that_cover
 from whirlgauge.llm.corpus import one_row_per_id, split_by_id, texts, whole_text
 from whirlgauge.llm.hot_keys import key_sizes, salted_join
+from whirlgauge.llm.seed_exchange import HIT_FIELDS, PARCEL_COLUMNS, first_hits, parcels, seed_records
 from whirlgauge.llm.spans import cut_spans
 from whirlgauge.llm.text_statistics import WORD
-from whirlgauge.llm.words import GOLDEN, Words, find_words, hash_ngrams, hash_words, mix, window_minima
-from whirlgauge.llm.workspace import workspace
+from whirlgauge.llm.words import GOLDEN, Words, find_words, hash_ngrams, hash_words, mix
+from whirlgauge.llm.workspace import release_shuffles, workspace
 from whirlgauge.session import checkpoint
 
 PASSAGE_FIELDS = ("doc_id", "source_doc_id", "start", "end", "source_start", "source_end", "n_edits")
-_SEED_COLUMNS = "seed long, doc_id long, x int, is_first boolean, sequel int"
-_MATCH_FIELDS = ("doc_id", "source_doc_id", *Match._fields)
 _CHAIN_SCHEMA = pa.schema(
     {"doc_id": pa.int64(), "source_doc_id": pa.int64(), "low": pa.int32(), "high": pa.int32()}
     | {"matches": pa.list_(pa.list_(pa.int32()))}
 )
 
+# The seeds of this much text meet in one bucket.
+BUCKET_BYTES = 2_500_000
+
 
 @dataclass(frozen=True)
 class PassageSettings:
     """A passage has at least `min_words` words, `min_identity` of them unedited and `max_edit_run` edits in a row.
 
-    Chains bridge `max_gap` words without a seed. They are aligned where shared seeds, from whatever source, span
-    `min_span` words, which those of an exact passage always do.
+    Seeds have `seed_words` words, and chains bridge `max_gap` words without one.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
     max_edit_run: int = 10
-    seed_words: int = 8
-    window: int = 12
+    seed_words: int = 4
     max_gap: int = 100
 
     def __post_init__(self):
-        if self.seed_words + self.window - 1 > self.min_words:
-            raise ValueError("a passage of min_words must hold a whole window of seeds")
+        if self.min_intact(self.seed_words) < 1:
+            raise ValueError("seed_words is so large that edits can break every seed of a passage")
 
     @property
-    def sequel_words(self) -> int:
-        """How far a hit is checked beyond its seed, so that the hits of an exact passage leave no word between them."""
-        return min(max(self.window - self.seed_words, 0), self.seed_words)
+    def margin(self) -> int:
+        """How far the source of a shortest passage can reach beyond one of its seeds."""
+        return int(self.min_words / self.min_identity + ROUNDING) - self.seed_words
 
-    @property
-    def min_span(self) -> int:
-        return min(self.min_words - 2 * (self.window - 1), self.seed_words + self.window)
+    def min_intact(self, n: int) -> int:
+        """How many word n-grams a passage shares with its source at least, within twice `min_words` words."""
+        return int(np.ceil(self.min_words * (1 - n * (1 - self.min_identity)) - n + 1 - ROUNDING))
 
 
 def find_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
@@ -77,9 +76,18 @@ def find_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()
     is not compared with itself. Rows without an id or with a repeated one are treated as `one_row_per_id` says.
     """
     docs = one_row_per_id(texts(docs))
-    matches = _matches(_seeds(docs, settings), settings.seed_words, settings)
-    whole = _matches(_whole_seeds(docs, matches, settings), settings.min_words, settings)
-    return checkpoint(_aligned(docs, checkpoint(_chains(matches.union(whole), settings)), settings))
+    n_buckets = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES + 1
+    with workspace(docs.sparkSession, "seeds") as store:
+        matches = store(_matches(_seeds(docs, n_buckets, settings), n_buckets, settings))
+        release_shuffles(docs.sparkSession)
+        further = _matches(_further_seeds(docs, matches, n_buckets, settings), n_buckets, settings)
+        chained = store(_chains(matches.where("has_enough").union(further), settings))
+        del further
+        release_shuffles(docs.sparkSession)
+        sizes = key_sizes(chained, "source_doc_id", "low", "high")
+        chained = store(salted_join(chained, _source_words(docs, chained), sizes, "doc_id"))
+        release_shuffles(docs.sparkSession)
+        return checkpoint(_aligned(docs, chained, settings))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -98,144 +106,135 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     return rows.select(F.inline(F.array(F.when(untouched, F.col("row")).otherwise(changed))))
 
 
-def _seeds(docs: DataFrame, settings: PassageSettings) -> DataFrame:
-    """`seed`, `doc_id`, its word position `x`, whether it `is_first` of its kind there, and a hash of its `sequel`.
+def _seeds(docs: DataFrame, n_buckets: int, settings: PassageSettings) -> DataFrame:
+    """Parcels with a seed for every k-mer of the texts that are long enough to hold a passage or its source.
 
     A k-mer that recurs in its document also gets a seed that is numbered by occurrence. The copies of a repetitive text
     then match in order, and not all with its first period.
     """
-    window = settings.window
-
-    def winnow(batches):
-        for chunk in text_chunks(batches):
-            words = find_words(chunk["text"])
-            kmers, bounds = hash_ngrams(hash_words(words), words.bounds, settings.seed_words)
-            n_windows = (np.diff(bounds) - window + 1) * (np.diff(words.bounds) >= settings.min_words)
-            chosen = window_minima(kmers, window)[ranges(bounds[:-1], n_windows)]
-            chosen = chosen[group_bounds(chosen)[:-1]]
-            doc = np.searchsorted(bounds, chosen, "right") - 1
-            # In a run of one word every position is a least one. One per window and the last will do.
-            runs = group_bounds(kmers[chosen], doc)
-            laps = (chosen - chosen[runs[:-1]][owners(runs)]) // window
-            spaced = np.zeros(len(chosen), bool)
-            spaced[group_bounds(owners(runs), laps)[:-1]] = spaced[runs[1:] - 1] = True
-            chosen, doc = chosen[spaced], doc[spaced]
-
-            occurrence = _occurrences(kmers[chosen], doc)
-            rows = np.concatenate([np.arange(len(chosen)), np.flatnonzero(occurrence)])
-            is_first = np.arange(len(rows)) < len(chosen)
-            seeds = kmers[chosen[rows]] + (occurrence[rows] * is_first).view(np.uint64)
-            chosen, doc = chosen[rows], doc[rows]
-            ahead = chosen + settings.sequel_words
-            sequels = pa.array(kmers.take(ahead, mode="clip").astype(np.int32), mask=ahead >= bounds[doc + 1])
-            yield _seed_rows(chunk, seeds, doc, chosen - bounds[doc], is_first).append_column("sequel", sequels)
-
-    return docs.mapInArrow(winnow, _SEED_COLUMNS)
-
-
-def _whole_seeds(docs: DataFrame, matches: DataFrame, settings: PassageSettings) -> DataFrame:
-    """A seed for every `min_words` words that lie among a document's matches, but not inside a single one."""
-    size, reach = settings.min_words, settings.window - 1
-
-    def hash_stretches(batches):
-        for chunk in text_chunks(batches):
-            words = find_words(chunk["text"])
-            doc = pc.list_parent_indices(chunk["matches"]).to_numpy()
-            x, length = (field.to_numpy() for field in chunk["matches"].flatten().flatten())
-            n_words = np.diff(words.bounds)[doc]
-            near_doc, low, high = merge_spans(doc, (x - reach).clip(0), (x + length + reach).clip(max=n_words))
-            wanted = np.zeros(len(words.starts), bool)
-            wanted[ranges(words.bounds[near_doc] + low, (high - low - size + 1).clip(0))] = True
-            wanted[ranges(words.bounds[doc] + x, (length - size + 1).clip(0))] = False
-
-            firsts, hashes = np.flatnonzero(wanted), hash_words(words)
-            seeds = hashes[firsts]
-            for step in range(1, size):
-                seeds = seeds * GOLDEN + hashes[firsts + step]
-            doc = np.searchsorted(words.bounds, firsts, "right") - 1
-            rows = _seed_rows(chunk, seeds, doc, firsts - words.bounds[doc], _occurrences(seeds, doc) == 0)
-            yield rows.append_column("sequel", pa.nulls(len(rows), pa.int32()))
-
-    own = matches.groupBy("doc_id").agg(F.collect_list(F.struct("x", "length")).alias("matches"))
-    matched, _ = split_by_id(docs, matches.select("doc_id").distinct())
-    return matched.join(own.hint("merge"), "doc_id").mapInArrow(hash_stretches, _SEED_COLUMNS)
-
-
-def _occurrences(seeds: np.ndarray, doc: np.ndarray) -> np.ndarray:
-    """How often each seed has occurred before in its document."""
+    k = settings.seed_words
+
+    def seeds(chunk: pa.RecordBatch) -> Iterator[np.ndarray]:
+        words, ids = find_words(chunk["text"]), chunk["doc_id"].to_numpy()
+        kmers, bounds = hash_ngrams(hash_words(words), words.bounds, k)
+        doc = owners(bounds)
+        wanted = np.flatnonzero((np.diff(words.bounds) >= settings.min_intact(1))[doc])
+        kmers, doc, x = kmers[wanted], doc[wanted], wanted - bounds[doc[wanted]]
+        occurrence, needed, _ = _recurrences(kmers, doc, x, settings.min_intact(k), settings)
+        yield seed_records(kmers[needed], ids[doc[needed]], x[needed], k)
+        again = np.flatnonzero(occurrence)
+        yield seed_records(mix(kmers[again] + occurrence[again].view(np.uint64)), ids[doc[again]], x[again], k)
+
+    def pack(batches):
+        return parcels((part for chunk in text_chunks(batches) for part in seeds(chunk)), n_buckets)
+
+    return docs.mapInArrow(pack, PARCEL_COLUMNS)
+
+
+def _further_seeds(docs: DataFrame, matches: DataFrame, n_buckets: int, settings: PassageSettings) -> DataFrame:
+    """Parcels of seeds for the regions whose k-mers may all lead to another place than their source."""
+
+    def seeds(chunk: pa.RecordBatch) -> Iterator[np.ndarray]:
+        doc = pc.list_parent_indices(chunk["matches"]).to_numpy()
+        fields = [field.to_numpy(zero_copy_only=False) for field in chunk["matches"].flatten().flatten()]
+        own = np.array([doc, *fields[:-1]])
+        yield from _long_seeds(chunk, own, settings)
+
+    def pack(batches):
+        return parcels((part for chunk in text_chunks(batches) for part in seeds(chunk)), n_buckets)
+
+    own = matches.groupBy("doc_id").agg(F.collect_list(F.struct(*HIT_FIELDS[1:], "has_enough")).alias("matches"))
+    return docs.join(own.hint("merge"), "doc_id", "left").mapInArrow(pack, PARCEL_COLUMNS)
+
+
+def _long_seeds(chunk: pa.RecordBatch, matches: np.ndarray, settings: PassageSettings) -> Iterator[np.ndarray]:
+    """A seed for every `min_words` words, and half as many, whose k-mers all match, but not in one match."""
+    k, words, ids = settings.seed_words, find_words(chunk["text"]), chunk["doc_id"].to_numpy()
+    kmers, bounds = hash_ngrams(hash_words(words), words.bounds, k)
+    doc, x = owners(bounds), ranges(0, np.diff(bounds))
+    starts, lengths = bounds[matches[0]] + matches[2], matches[4]
+    known = np.zeros(len(kmers), bool)
+    known[ranges(starts, lengths - k + 1)] = True
+    runs = group_bounds(known, doc)
+    for size in (max(settings.min_words // 2, k), settings.min_words):
+        wanted = np.zeros(len(kmers), bool)
+        wanted[ranges(runs[:-1], (np.diff(runs) - size + k).clip(0) * known[runs[:-1]])] = True
+        wanted[ranges(starts, (lengths - size + 1).clip(0))] = False
+        firsts = np.flatnonzero(wanted)
+        seeds = kmers[firsts + size - k]
+        for step in range(0, size - k, k):
+            seeds = seeds * GOLDEN + kmers[firsts + step]
+        _, needed, _ = _recurrences(seeds, doc[firsts], x[firsts], 1, settings)
+        yield seed_records(mix(seeds[needed]), ids[doc[firsts[needed]]], x[firsts[needed]], size)
+
+
+def _recurrences(
+    seeds: np.ndarray, doc: np.ndarray, x: np.ndarray, n_outer: int, settings: PassageSettings
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For seeds in the order of the texts: how often each came before in its text, if it is needed, and if it recurs.
+
+    One with `n_outer` equals close by on either side is not needed: a passage that holds it holds those of a side.
+    """
     keyed = seeds + doc.view(np.uint64) * GOLDEN
-    order = np.argsort(keyed, kind="stable")
-    occurrence = np.empty_like(order)
-    occurrence[order] = ranges(0, np.diff(group_bounds(keyed[order])))
-    return occurrence
-
-
-def _seed_rows(
-    chunk: pa.RecordBatch, seeds: np.ndarray, doc: np.ndarray, x: np.ndarray, is_first: np.ndarray
-) -> pa.RecordBatch:
-    values = [mix(seeds).view(np.int64), chunk["doc_id"].take(doc), np.int32(x), is_first]
-    return pa.record_batch(values, ["seed", "doc_id", "x", "is_first"])
-
-
-def _matches(seeds: DataFrame, seed_words: int, settings: PassageSettings) -> DataFrame:
-    """Join each seed with its first occurrence, and make the hits that touch on one diagonal one exact `Match`.
-
-    A document has one match per seed at most, so its group is bounded by its own length.
+    order = np.argsort(keyed)
+    sizes = np.diff(group_bounds(keyed[order]))
+    order = np.sort(order[np.repeat(sizes > 1, sizes)])
+    order = order[np.argsort(keyed[order], kind="stable")]
+    occurrence, needed, recurs = np.zeros(len(x), np.int64), np.ones(len(x), bool), np.zeros(len(x), bool)
+    occurrence[order], recurs[order] = ranges(0, np.diff(group_bounds(keyed[order]))), True
+    sizes = np.diff(group_bounds(keyed[order], x[order] // (settings.min_words - settings.seed_words + 1)))
+    rank = ranges(0, sizes)
+    needed[order] = (rank < n_outer) | (rank >= np.repeat(sizes, sizes) - n_outer)
+    return occurrence, needed, recurs
+
+
+def _matches(seeds: DataFrame, n_buckets: int, settings: PassageSettings) -> DataFrame:
+    """Join each seed with its first occurrence, and make the hits that touch on one diagonal one `Match`.
+
+    A match `has_enough` unless the k-mers around it that any earlier text has are fewer than every passage shares.
+    A document has one hit per seed at most, so its group is bounded by its own length.
     """
+    k, reach = settings.seed_words, 2 * settings.min_words
 
     def diagonals(batches):
         for batch, _ in whole_groups(batches, ["doc_id"]):
-            doc, source, x, y, length = rows = np.array(columns(batch, *_MATCH_FIELDS))
-            stretches = group_bounds(doc, np.cumsum(np.diff(x, prepend=0) > settings.min_words))
-            spans = x[stretches[1:] - 1] + seed_words - x[stretches[:-1]]
-            doc, source, x, y, length = rows = rows[:, (spans >= settings.min_span)[owners(stretches)]]
-            doc, source, x, y, length = rows[:, np.lexsort((y - x, source, doc))]
+            doc, source, x, y, length = rows = np.array(columns(batch, *HIT_FIELDS))
+            doc, source, x, y, length = rows[:, np.lexsort((x, y - x, source, doc))]
             bounds = group_bounds(doc, source, y - x)
             first, start, end = merge_spans(bounds[owners(bounds)], x, x + length)
+            base, n_kmers = owners(group_bounds(doc[first])) << 32, end - start - k + 1
+            around = _total_below(base + start, n_kmers, base + end + reach)
+            around -= _total_below(base + end, n_kmers, base + start - reach)
             merged = [doc[first], source[first], start, start + (y - x)[first], end - start]
-            yield pa.record_batch(merged, _MATCH_FIELDS)
+            yield pa.record_batch([*merged, around >= settings.min_intact(k)], [*HIT_FIELDS, "has_enough"])
+
+    hits = first_hits(seeds, n_buckets).repartition("doc_id").sortWithinPartitions("doc_id")
+    schema = ", ".join(f"{name} long" for name in HIT_FIELDS)
+    return hits.mapInArrow(diagonals, f"{schema}, has_enough boolean")
 
-    with workspace(seeds.sparkSession, "seeds") as store:
-        seeds = store(seeds)
-        first = ["min(doc_id) AS source_doc_id", "min_by(x, doc_id) AS y", "min_by(sequel, doc_id) AS source_sequel"]
-        sources = seeds.where("is_first").groupBy("seed").agg(*map(F.expr, first), F.count("*").alias("n_docs"))
-        sources = store(sources.where("n_docs > 1"))
-        sizes = sources.selectExpr("seed", "n_docs AS size")
-        hits = salted_join(seeds, sources, sizes, "doc_id").where("doc_id > source_doc_id")
-        length = f"{seed_words} + if(sequel = source_sequel, {settings.sequel_words}, 0)"
-        hits = hits.withColumn("length", F.expr(length)).select(*_MATCH_FIELDS)
-        schema = ", ".join(f"{name} long" for name in _MATCH_FIELDS)
-        return checkpoint(hits.repartition("doc_id").sortWithinPartitions("doc_id", "x").mapInArrow(diagonals, schema))
+
+def _total_below(places: np.ndarray, weights: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    order = np.argsort(places)
+    return np.append(0, np.cumsum(weights[order]))[np.searchsorted(places[order], limits)]
 
 
 def _chains(matches: DataFrame, settings: PassageSettings) -> DataFrame:
     """One row per chain: its `matches`, and the words from `low` to `high` that it needs of its source."""
-    k, margin = settings.seed_words, settings.min_words
-
-    def chain_document(doc_id: int, rows: Iterator[list[int]]) -> Iterator[dict]:
-        found = [
-            (chain[0].x, chain[-1].x + chain[-1].length, source, chain)
-            for source, own in groupby(rows, lambda row: row[1])
-            for chain in chains([Match(*row[2:]) for row in own], k - 1, settings.max_gap)
-        ]
-        reached = 0
-        for start, end, source, chain in sorted(found, key=lambda entry: (entry[0], -entry[1])):
-            # A stray seed inside a longer chain is a common phrase, and that chain's alignment passes over it.
-            if end > reached or end - start >= settings.min_span:
-                # Rounding lets the many chains that want one passage ask for the same words.
-                low = max(chain[0].y // margin - 1, 0) * margin
-                high = ((chain[-1].y + chain[-1].length) // margin + 2) * margin
-                yield {"doc_id": doc_id, "source_doc_id": source, "low": low, "high": high, "matches": chain}
-            reached = max(reached, end)
+    k, margin = settings.seed_words, settings.margin
+
+    def chain_source(doc_id: int, source: int, rows: Iterator[list[int]]) -> Iterator[dict]:
+        for chain in chains(list(dict.fromkeys(Match(*row[2:]) for row in rows)), k - 1, settings.max_gap):
+            low, high = max(chain[0].y - margin, 0), max(chain[-1].y + chain[-1].length + margin, 0)
+            yield {"doc_id": doc_id, "source_doc_id": source, "low": low, "high": high, "matches": chain}
 
     def chain_all(batches):
         for batch, _ in whole_groups(batches, ["doc_id"]):
-            documents = groupby(np.column_stack(columns(batch, *_MATCH_FIELDS)).tolist(), lambda row: row[0])
-            found = [row for doc_id, rows in documents for row in chain_document(doc_id, rows)]
+            pairs = groupby(np.column_stack(columns(batch, *HIT_FIELDS)).tolist(), lambda row: row[:2])
+            found = [row for pair, rows in pairs for row in chain_source(*pair, rows)]
             yield pa.RecordBatch.from_pylist(found, _CHAIN_SCHEMA)
 
     schema = "doc_id long, source_doc_id long, low int, high int, matches array<array<int>>"
-    return matches.repartition("doc_id").sortWithinPartitions(*_MATCH_FIELDS).mapInArrow(chain_all, schema)
+    return matches.repartition("doc_id").sortWithinPartitions(*HIT_FIELDS).mapInArrow(chain_all, schema)
 
 
 def _source_words(docs: DataFrame, chained: DataFrame) -> DataFrame:
@@ -263,27 +262,35 @@ def _source_words(docs: DataFrame, chained: DataFrame) -> DataFrame:
 
 
 def _aligned(docs: DataFrame, chained: DataFrame, settings: PassageSettings) -> DataFrame:
-    sizes = key_sizes(chained, "source_doc_id", "low", "high")
-    with_words = salted_join(chained, _source_words(docs, chained), sizes, "doc_id")
     chain = F.struct("source_doc_id", "low", "matches", "words")
-    per_document = with_words.groupBy("doc_id").agg(F.collect_list(chain).alias("chains"))
+    per_document = chained.groupBy("doc_id").agg(F.collect_list(chain).alias("chains"))
 
-    def alignments(target: np.ndarray, own_chains: list[dict]) -> dict[Alignment, int]:
+    def alignments(target: np.ndarray, own_chains: Iterator[tuple]) -> dict[Alignment, int]:
         """Those that are long enough, each with its source."""
-        found = {}
-        for source_id, low, matches, source in sorted(tuple(chain.values()) for chain in own_chains):
-            matches, source = [Match(x, y - low, length) for x, y, length in matches], np.frombuffer(source, np.uint32)
-            for one in align(target, source, matches, settings.min_identity, settings.max_edit_run):
-                if one.end - one.start >= settings.min_words:
-                    placed = one._replace(source_start=low + one.source_start, source_end=low + one.source_end)
-                    found.setdefault(placed, source_id)
+        found, covered, pairs = {}, bytearray(len(target)), _word_pairs(target)
+        reach, min_pairs = 2 * settings.min_words, settings.min_intact(2)
+        longest_first = sorted(own_chains, key=lambda own: (-sum(match[2] for match in own[2]), own))
+        for source_id, low, matches, source in longest_first:
+            start, end = max(matches[0][0] - reach, 0), matches[-1][0] + matches[-1][2] + reach
+            if covered.find(0, start, end) < 0:
+                continue
+            source = np.frombuffer(source, np.uint32)
+            # Counting the shared pairs of words is much cheaper than aligning, and no passage has fewer.
+            if sum(map(set(_word_pairs(source)).__contains__, pairs[start:end])) < min_pairs:
+                continue
+            matches = [Match(x, y - low, length) for x, y, length in matches]
+            for one in align(target, source, matches, settings.min_identity, settings.max_edit_run, settings.min_words):
+                placed = one._replace(source_start=low + one.source_start, source_end=low + one.source_end)
+                found.setdefault(placed, source_id)
+                covered[one.start : one.end] = b"\1" * (one.end - one.start)
         return found
 
     def passages(chunk: pa.RecordBatch) -> Iterator[tuple[int, ...]]:
         words = find_words(chunk["text"])
         targets = np.split(hash_words(words).astype(np.uint32), words.bounds[1:-1])
-        for text_no, (doc_id, own) in enumerate(zip(chunk["doc_id"].to_pylist(), chunk["chains"].to_pylist())):
-            sources = alignments(targets[text_no], own)
+        rows, sizes = _chain_rows(chunk["chains"].flatten()), chunk["chains"].value_lengths().to_pylist()
+        for text_no, (doc_id, size) in enumerate(zip(chunk["doc_id"].to_pylist(), sizes)):
+            sources = alignments(targets[text_no], islice(rows, size))
             for one in fewest_that_cover(sources):
                 yield doc_id, sources[one], *one, *_bytes_to_cut(words, text_no, one.start, one.end)
 
@@ -299,6 +306,17 @@ def _aligned(docs: DataFrame, chained: DataFrame, settings: PassageSettings) ->
     return targets.join(per_document.hint("merge"), "doc_id").mapInArrow(align_all, schema)
 
 
+def _chain_rows(chained: pa.StructArray) -> Iterator[tuple]:
+    source_ids, lows, matches, words = chained.flatten()
+    flat = iter(matches.flatten().flatten().to_numpy().reshape(-1, len(Match._fields)).tolist())
+    own = (list(islice(flat, size)) for size in matches.value_lengths().to_numpy().tolist())
+    return zip(source_ids.to_numpy().tolist(), lows.to_numpy().tolist(), own, words.to_numpy(zero_copy_only=False))
+
+
+def _word_pairs(hashes: np.ndarray) -> list[int]:
+    return (hashes[:-1] * np.uint32(0x9E3779B1) + hashes[1:]).tolist()
+
+
 def _bytes_to_cut(words: Words, text_no: int, start: int, end: int) -> tuple[int, int]:
     """The bytes of a text's words from `start` to `end`, with the blanks on one side. A line break after them stays."""
     (first, stop), (base, limit) = words.bounds[text_no : text_no + 2], words.offsets[text_no : text_no + 2]

@@ -1,6 +1,7 @@
 """Intermediate tables in the shared folder, where they outlive any executor."""
 
 import gc
+import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
@@ -27,3 +28,11 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[Store]:
     # Spark deletes a shuffle's files when the object behind it is collected, which an idle heap puts off for long.
     gc.collect()
     spark._jvm.System.gc()
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffles of the DataFrames that are out of use, before the next ones are written."""
+    gc.collect()
+    # Py4J lets go of their objects in the JVM from a thread that wakes once a second.
+    time.sleep(1.2)
+    spark._jvm.System.gc()
