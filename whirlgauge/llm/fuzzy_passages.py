@@ -5,7 +5,9 @@ occurrence is joined with the seed's first one in the corpus. That makes the wor
 leaves the first copy standing. A document's matches with one source are chained, and the chains aligned word by word.
 
 The seeds of a passage may all have come first in other documents, each of which has too little of it. So the regions
-that no long match accounts for are joined once more, among themselves: by longer seeds, up to a passage's least length.
+that no long match accounts for are joined once more, among themselves: by longer seeds, up to a passage's least length,
+and by which earlier pieces they put side by side, which edits do not change. An exact repeat can only be missed if it repeats itself. An
+edited one can only be if all that it shares with its source, pairs of pieces too, also came first in other documents.
 """
 
 from collections.abc import Iterator
@@ -38,6 +40,9 @@ _CHAIN_SCHEMA = pa.schema(
 # The seeds of this much text meet in one bucket.
 BUCKET_BYTES = 2_500_000
 
+# Matches are named after the pieces of this many words that they touch in their source.
+PIECE_WORDS = 16
+
 
 @dataclass(frozen=True)
 class PassageSettings:
@@ -139,6 +144,7 @@ def _further_seeds(docs: DataFrame, matches: DataFrame, n_buckets: int, settings
         fields = [field.to_numpy(zero_copy_only=False) for field in chunk["matches"].flatten().flatten()]
         own = np.array([doc, *fields[:-1]])
         yield from _long_seeds(chunk, own, settings)
+        yield _pair_seeds(chunk, own[:, fields[-1] & (own[-1] < settings.min_words)], settings)
 
     def pack(batches):
         return parcels((part for chunk in text_chunks(batches) for part in seeds(chunk)), n_buckets)
@@ -168,6 +174,32 @@ def _long_seeds(chunk: pa.RecordBatch, matches: np.ndarray, settings: PassageSet
         yield seed_records(mix(seeds[needed]), ids[doc[firsts[needed]]], x[firsts[needed]], size)
 
 
+def _pair_seeds(chunk: pa.RecordBatch, matches: np.ndarray, settings: PassageSettings) -> np.ndarray:
+    """A seed for every piece of an earlier text that the matches touch, and for it with each unrelated one nearby.
+
+    One whole k-mer of a piece is enough to name it, and the distance does not count. So an edited copy of a text that
+    is made of earlier pieces has the same seeds. They line two texts up, but do not prove that their words are equal.
+    """
+    k, (doc, source, x, y, length) = settings.seed_words, matches
+    counts = (y + length - k) // PIECE_WORDS - y // PIECE_WORDS + 1
+    base = ranges(y // PIECE_WORDS, counts) * PIECE_WORDS
+    doc, source, x, y, length = np.repeat(matches, counts, axis=1)
+    low, high = np.maximum(y, base), np.minimum(y + length, base + PIECE_WORDS + k - 1)
+    pieces = np.array([doc, source, x + low - y, high - low, low - base, base, y - x])
+    doc, source, x, length, shift, base, diagonal = pieces[:, np.lexsort((high, low, source, pieces[2], doc))]
+
+    names, places = mix(mix(np.uint64(source)) + np.uint64(base + 1) * GOLDEN), (doc << 32) + x
+    nearest = np.searchsorted(places, places - settings.min_words)
+    counts = np.searchsorted(places, places + settings.min_words, "right") - nearest
+    one, other = np.repeat(np.arange(len(doc)), counts), ranges(nearest, counts)
+    unrelated = (source[one] != source[other]) | (abs(diagonal[one] - diagonal[other]) > settings.max_edit_run)
+    one, other = np.array([one, other])[:, unrelated | (one == other)]
+    seeds = mix(names[one] * GOLDEN + names[other])
+    _, needed, _ = _recurrences(seeds, doc[one], x[one], 1, settings)
+    one = one[needed]
+    return seed_records(seeds[needed], chunk["doc_id"].to_numpy()[doc[one]], x[one], length[one], shift[one])
+
+
 def _recurrences(
     seeds: np.ndarray, doc: np.ndarray, x: np.ndarray, n_outer: int, settings: PassageSettings
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
