@@ -44,6 +44,20 @@ def test_lines_go_per_host_and_thin_documents_with_them(spark):
     assert [row.n_repeat_words for row in found if row.doc_id in (20, 21)] == [12, 12]
 
 
+def test_the_line_limit_is_the_same_in_a_large_host(spark):
+    in_six, in_five = prose("in six", 20), prose("in five", 20)
+    texts = [f"{in_six if n < 6 else in_five}\n{prose(n, 3)}" for n in range(11)]
+    hosted = [(text, host) for host in ("small", "large") for text in texts]
+    hosted += [(prose(n, 12), "large") for n in range(100, 3600)]
+    rows = [(n, *row) for n, row in enumerate(hosted)]
+    found = apply_quality_rules(documents(spark, rows)).orderBy("doc_id").collect()
+    assert [row.doc_id for row in found if row.n_lines_removed] == [*range(6), *range(11, 17)]
+    assert [row.doc_id for row in found if not row.kept] == [*range(6), *range(11, 17)]
+
+    table = pa.table(list(map(list, zip(*rows))), ["doc_id", "text", "source"])
+    assert [row[:-1] for row in found] == by_sql(queries_sql.QUALITY_RULES, documents=table)
+
+
 def test_hits_follow_words_across_case_and_punctuation(spark):
     item = "one two three four five six seven eight nine ten eleven École"
     items = [(10, item), (9, item.upper()), (9, item), (2, "Short, item!"), (3, "?!"), (4, None), (None, "b other")]

@@ -14,7 +14,7 @@ from whirlgauge.session import checkpoint
 
 @dataclass(frozen=True)
 class Limits:
-    """A line goes if more than `line_docs` of its host's documents have it, and more than `line_share` of them.
+    """A line goes if more than `line_docs` of its host's documents have it, however many others the host has.
 
     A document fails the base rules with fewer than `min_words` words, or with more than `repeat_percent` of them in
     repeated windows. It is depleted if lines went and fewer than `min_words_left` words, or less than
@@ -22,7 +22,6 @@ class Limits:
     """
 
     line_docs: int = 5
-    line_share: float = 0.002
     min_words: int = 10
     repeat_percent: int = 20
     min_words_left: int = 5
@@ -75,19 +74,13 @@ def hashed_lines(docs: DataFrame) -> DataFrame:
 
 
 def frequent_lines(lines: DataFrame, limits: Limits) -> DataFrame:
-    """The pairs of `host` and `line` that are above the limits.
+    """The pairs of `host` and `line` that are above the limit.
 
     Spark counts distinct values in two steps, of which the first is spread by value. So neither a large host nor a
     common line meets in one task.
     """
-    hosts = lines.groupBy("host").agg(F.count_distinct("content").alias("host_docs"))
     counts = lines.groupBy("host", "line").agg(F.count_distinct("content").alias("n_docs"))
-    return (
-        counts.where(F.col("n_docs") > limits.line_docs)
-        .join(as_lookup(hosts), "host")
-        .where(F.col("n_docs") > limits.line_share * F.col("host_docs"))
-        .select("host", "line")
-    )
+    return counts.where(F.col("n_docs") > limits.line_docs).select("host", "line")
 
 
 def _without_lines(text: Column, line_nos: Column) -> Column:

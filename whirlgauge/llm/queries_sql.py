@@ -23,8 +23,7 @@ WITH docs AS (
     FROM (SELECT doc_id, source, sha256(text) AS content, unnest(string_split(text, chr(10))) AS line FROM docs)
     WHERE len(words) > 0
 ), judged_lines AS (
-    SELECT *, count(DISTINCT content) OVER (PARTITION BY source, normalised)
-        > greatest(5, 0.002 * count(DISTINCT content) OVER (PARTITION BY source)) AS goes
+    SELECT *, count(DISTINCT content) OVER (PARTITION BY source, normalised) > 5 AS goes
     FROM lines
 ), per_document AS (
     SELECT doc_id, count(*) - count(DISTINCT line) AS n_dup_lines, count(*) FILTER (goes) AS n_lines_removed,
