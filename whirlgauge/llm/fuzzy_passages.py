@@ -6,7 +6,7 @@ leaves the first copy standing. A document's matches with one source are chained
 
 The seeds of a passage may all have come first in other documents, each of which has too little of it. So the regions
 that no long match accounts for are joined once more, among themselves: by longer seeds, up to a passage's least length,
-and by which earlier pieces they put side by side, which edits do not change. An exact repeat can only be missed if it repeats itself. An
+and by which earlier pieces they put side by side, which edits do not change. With that no exact repeat is missed. An
 edited one can only be if all that it shares with its source, pairs of pieces too, also came first in other documents.
 """
 
@@ -154,12 +154,12 @@ def _further_seeds(docs: DataFrame, matches: DataFrame, n_buckets: int, settings
 
 
 def _long_seeds(chunk: pa.RecordBatch, matches: np.ndarray, settings: PassageSettings) -> Iterator[np.ndarray]:
-    """A seed for every `min_words` words, and half as many, whose k-mers all match, but not in one match."""
+    """A seed for every `min_words` words, and half as many, whose k-mers all match or recur, but not in one match."""
     k, words, ids = settings.seed_words, find_words(chunk["text"]), chunk["doc_id"].to_numpy()
     kmers, bounds = hash_ngrams(hash_words(words), words.bounds, k)
     doc, x = owners(bounds), ranges(0, np.diff(bounds))
     starts, lengths = bounds[matches[0]] + matches[2], matches[4]
-    known = np.zeros(len(kmers), bool)
+    _, _, known = _recurrences(kmers, doc, x, 1, settings)
     known[ranges(starts, lengths - k + 1)] = True
     runs = group_bounds(known, doc)
     for size in (max(settings.min_words // 2, k), settings.min_words):
