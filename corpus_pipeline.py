@@ -41,8 +41,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise what is left, and give every piece its place in a sequence of 2048 tokens."""
-    return packing_list(docs)
+    """Tokenise what is left, and return every piece with its `ids` and its place in a sequence of 2048 tokens.
+
+    `packing.assemble_sequences` turns the result into one padded row per sequence.
+    """
+    return packing_list(docs, with_ids=True)
 
 
 STAGES = [

@@ -97,7 +97,8 @@ def toxicity_model(spark: SparkSession, folder: str) -> SeverityModel:
     return fit_severity(grade_flags(examples))
 
 
-def packing_list(docs: DataFrame) -> DataFrame:
-    """The packed pieces of `docs`, with a checksum in place of their ids."""
+def packing_list(docs: DataFrame, with_ids: bool = False) -> DataFrame:
+    """The packed pieces of `docs`, with a checksum of their ids and, if `with_ids`, the `ids` themselves."""
     pieces = cut_into_pieces(docs, load_vocabulary(docs.sparkSession))
-    return pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    pieces = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
+    return pack(pieces if with_ids else pieces.drop("ids"))
