@@ -8,10 +8,14 @@ The seeds of a passage may all have come first in other documents, each of which
 that no long match accounts for are joined once more, among themselves: by longer seeds, up to a passage's least length,
 and by which earlier pieces they put side by side, which edits do not change. With that no exact repeat is missed. An
 edited one can only be if all that it shares with its source, pairs of pieces too, also came first in other documents.
+
+Most matches are chance, and the more so the larger the corpus. So chains are first screened on one byte per word, and
+every large exchange runs in as many passes as keep its shuffle files to about the size of the text.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import batched, groupby, islice
 
 import numpy as np
@@ -20,7 +24,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from whirlgauge.llm.batches import columns, group_bounds, merge_spans, owners, ranges, text_chunks, whole_groups
+from whirlgauge.llm.batches import (
+    binary_array,
+    columns,
+    flat_bytes,
+    group_bounds,
+    list_array,
+    merge_spans,
+    owners,
+    ranges,
+    text_chunks,
+    whole_groups,
+)
 from whirlgauge.llm.chaining import ROUNDING, Alignment, Match, align, chains, fewest_that_cover
 from whirlgauge.llm.corpus import one_row_per_id, split_by_id, texts, whole_text
 from whirlgauge.llm.hot_keys import key_sizes, salted_join
@@ -28,7 +43,7 @@ from whirlgauge.llm.seed_exchange import HIT_FIELDS, PARCEL_COLUMNS, first_hits,
 from whirlgauge.llm.spans import cut_spans
 from whirlgauge.llm.text_statistics import WORD
 from whirlgauge.llm.words import GOLDEN, Words, find_words, hash_ngrams, hash_words, mix
-from whirlgauge.llm.workspace import release_shuffles, workspace
+from whirlgauge.llm.workspace import Part, Passes, Store, workspace
 from whirlgauge.session import checkpoint
 
 PASSAGE_FIELDS = ("doc_id", "source_doc_id", "start", "end", "source_start", "source_end", "n_edits")
@@ -37,8 +52,18 @@ _CHAIN_SCHEMA = pa.schema(
     | {"matches": pa.list_(pa.list_(pa.int32()))}
 )
 
-# The seeds of this much text meet in one bucket.
-BUCKET_BYTES = 2_500_000
+# About this many seeds meet in one bucket.
+BUCKET_SEEDS = 400_000
+
+# What one pass may shuffle: this much for each word of the corpus, and in any case the minimum.
+PASS_BYTES_PER_WORD = 6
+MIN_PASS_BYTES = 64_000_000
+
+# About what a packed seed, a row of a hit or match, and a row of a chain take in shuffle files.
+_SEED_BYTES, _HIT_BYTES, _CHAIN_BYTES = 11, 16, 60
+
+# Chains are screened this many at a time, in a table of hashed word pairs that stays in the CPU's cache.
+_SCREENED_CHAINS, _PAIR_BITS = 64, 14
 
 # Matches are named after the pieces of this many words that they touch in their source.
 PIECE_WORDS = 16
@@ -81,18 +106,22 @@ def find_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()
     is not compared with itself. Rows without an id or with a repeated one are treated as `one_row_per_id` says.
     """
     docs = one_row_per_id(texts(docs))
-    n_buckets = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES + 1
-    with workspace(docs.sparkSession, "seeds") as store:
-        matches = store(_matches(_seeds(docs, n_buckets, settings), n_buckets, settings))
-        release_shuffles(docs.sparkSession)
-        further = _matches(_further_seeds(docs, matches, n_buckets, settings), n_buckets, settings)
-        chained = store(_chains(matches.where("has_enough").union(further), settings))
-        del further
-        release_shuffles(docs.sparkSession)
-        sizes = key_sizes(chained, "source_doc_id", "low", "high")
-        chained = store(salted_join(chained, _source_words(docs, chained), sizes, "doc_id"))
-        release_shuffles(docs.sparkSession)
-        return checkpoint(_aligned(docs, chained, settings))
+    with workspace(docs.sparkSession, "passages") as store:
+        sketches = store(_sketches(docs))
+        n_words = _total(sketches, "n_words")
+        passes = Passes(max(PASS_BYTES_PER_WORD * n_words, MIN_PASS_BYTES))
+        with workspace(docs.sparkSession, "chains") as store_chains:
+            chained = _all_chains(docs, n_words, passes, store_chains, settings)
+            n_bytes = _total(chained, f"high - low + {_CHAIN_BYTES}") + n_words
+            chained = passes.run(store, n_bytes, partial(_screened, chained, sketches, settings))
+
+        def aligned(part: Part) -> DataFrame:
+            own = part.of(chained, "doc_id")
+            sizes = key_sizes(own, "source_doc_id", "low", "high")
+            targets, _ = split_by_id(docs, own.select("doc_id").distinct())
+            return _aligned(targets, salted_join(own, _source_words(docs, own), sizes, "doc_id"), settings)
+
+        return checkpoint(passes.run(store, _total(chained, f"8L * (high - low) + {_CHAIN_BYTES}"), aligned))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -111,7 +140,38 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     return rows.select(F.inline(F.array(F.when(untouched, F.col("row")).otherwise(changed))))
 
 
-def _seeds(docs: DataFrame, n_buckets: int, settings: PassageSettings) -> DataFrame:
+def _total(rows: DataFrame, expression: str) -> int:
+    return rows.agg(F.sum(F.expr(expression))).first()[0] or 0
+
+
+def _all_chains(docs: DataFrame, n_words: int, passes: Passes, store: Store, settings: PassageSettings) -> DataFrame:
+    """The `_chains` of the matches of all kinds of seeds. Hits and matches are on disk only while they are needed."""
+
+    def hits_of(seeds: Callable[[Part, int], DataFrame], n_seeds: int, part: Part) -> DataFrame:
+        n_buckets = n_seeds // part.n_parts // BUCKET_SEEDS + 1
+        return first_hits(seeds(part, n_buckets), n_buckets)
+
+    def matches_of(store_matches: Store, *kinds: tuple[Callable, int]) -> DataFrame:
+        with workspace(docs.sparkSession, "hits") as store_hits:
+            found = (passes.run(store_hits, _SEED_BYTES * n, partial(hits_of, seeds, n)) for seeds, n in kinds)
+            hits = reduce(DataFrame.union, found)
+            return passes.run(store_matches, _HIT_BYTES * hits.count(), partial(_matches, hits, settings))
+
+    with workspace(docs.sparkSession, "matches") as store_matches:
+        matches = matches_of(store_matches, (partial(_seeds, docs, settings), n_words))
+        short = matches.where(f"has_enough AND length < {settings.min_words}")
+        n_pieces = F.sum((F.col("length") - settings.seed_words) / PIECE_WORDS + 1).alias("n")
+        nearby = short.groupBy("doc_id", F.expr(f"x DIV {2 * settings.min_words}")).agg(n_pieces)
+        further = matches_of(
+            store_matches,
+            (partial(_region_seeds, docs, matches, settings), max(_total(short, "length"), n_words // 2)),
+            (partial(_piece_seeds, short, settings), _total(nearby, "ceil(n * n)")),
+        )
+        matches = matches.where("has_enough").union(further)
+        return passes.run(store, _HIT_BYTES * matches.count(), partial(_chains, matches, settings))
+
+
+def _seeds(docs: DataFrame, settings: PassageSettings, part: Part, n_buckets: int) -> DataFrame:
     """Parcels with a seed for every k-mer of the texts that are long enough to hold a passage or its source.
 
     A k-mer that recurs in its document also gets a seed that is numbered by occurrence. The copies of a repetitive text
@@ -123,7 +183,7 @@ def _seeds(docs: DataFrame, n_buckets: int, settings: PassageSettings) -> DataFr
         words, ids = find_words(chunk["text"]), chunk["doc_id"].to_numpy()
         kmers, bounds = hash_ngrams(hash_words(words), words.bounds, k)
         doc = owners(bounds)
-        wanted = np.flatnonzero((np.diff(words.bounds) >= settings.min_intact(1))[doc])
+        wanted = np.flatnonzero((np.diff(words.bounds) >= settings.min_intact(1))[doc] & part.holds(kmers))
         kmers, doc, x = kmers[wanted], doc[wanted], wanted - bounds[doc[wanted]]
         occurrence, needed, _ = _recurrences(kmers, doc, x, settings.min_intact(k), settings)
         yield seed_records(kmers[needed], ids[doc[needed]], x[needed], k)
@@ -131,28 +191,42 @@ def _seeds(docs: DataFrame, n_buckets: int, settings: PassageSettings) -> DataFr
         yield seed_records(mix(kmers[again] + occurrence[again].view(np.uint64)), ids[doc[again]], x[again], k)
 
     def pack(batches):
-        return parcels((part for chunk in text_chunks(batches) for part in seeds(chunk)), n_buckets)
+        return parcels((some for chunk in text_chunks(batches) for some in seeds(chunk)), n_buckets)
 
     return docs.mapInArrow(pack, PARCEL_COLUMNS)
 
 
-def _further_seeds(docs: DataFrame, matches: DataFrame, n_buckets: int, settings: PassageSettings) -> DataFrame:
-    """Parcels of seeds for the regions whose k-mers may all lead to another place than their source."""
+def _region_seeds(
+    docs: DataFrame, matches: DataFrame, settings: PassageSettings, part: Part, n_buckets: int
+) -> DataFrame:
+    """Parcels of `_long_seeds` for the regions whose k-mers may all lead to another place than their source."""
 
     def seeds(chunk: pa.RecordBatch) -> Iterator[np.ndarray]:
         doc = pc.list_parent_indices(chunk["matches"]).to_numpy()
         fields = [field.to_numpy(zero_copy_only=False) for field in chunk["matches"].flatten().flatten()]
-        own = np.array([doc, *fields[:-1]])
-        yield from _long_seeds(chunk, own, settings)
-        yield _pair_seeds(chunk, own[:, fields[-1] & (own[-1] < settings.min_words)], settings)
+        return (some[part.holds(some["seed"])] for some in _long_seeds(chunk, np.array([doc, *fields]), settings))
 
     def pack(batches):
-        return parcels((part for chunk in text_chunks(batches) for part in seeds(chunk)), n_buckets)
+        return parcels((some for chunk in text_chunks(batches) for some in seeds(chunk)), n_buckets)
 
-    own = matches.groupBy("doc_id").agg(F.collect_list(F.struct(*HIT_FIELDS[1:], "has_enough")).alias("matches"))
+    own = matches.repartition("doc_id").groupBy("doc_id")
+    own = own.agg(F.collect_list(F.struct(*HIT_FIELDS[1:])).alias("matches"))
     return docs.join(own.hint("merge"), "doc_id", "left").mapInArrow(pack, PARCEL_COLUMNS)
 
 
+def _piece_seeds(matches: DataFrame, settings: PassageSettings, part: Part, n_buckets: int) -> DataFrame:
+    """Parcels of the `_pair_seeds` of short matches."""
+
+    def seeds(batch: pa.RecordBatch, bounds: np.ndarray) -> np.ndarray:
+        own = np.array([owners(bounds), *columns(batch, *HIT_FIELDS[1:])])
+        return _pair_seeds(batch["doc_id"].to_numpy()[bounds[:-1]], own, settings, part)
+
+    def pack(batches):
+        return parcels((seeds(*group) for group in whole_groups(batches, ["doc_id"])), n_buckets)
+
+    return matches.repartition("doc_id").sortWithinPartitions("doc_id").mapInArrow(pack, PARCEL_COLUMNS)
+
+
 def _long_seeds(chunk: pa.RecordBatch, matches: np.ndarray, settings: PassageSettings) -> Iterator[np.ndarray]:
     """A seed for every `min_words` words, and half as many, whose k-mers all match or recur, but not in one match."""
     k, words, ids = settings.seed_words, find_words(chunk["text"]), chunk["doc_id"].to_numpy()
@@ -174,7 +248,7 @@ def _long_seeds(chunk: pa.RecordBatch, matches: np.ndarray, settings: PassageSet
         yield seed_records(mix(seeds[needed]), ids[doc[firsts[needed]]], x[firsts[needed]], size)
 
 
-def _pair_seeds(chunk: pa.RecordBatch, matches: np.ndarray, settings: PassageSettings) -> np.ndarray:
+def _pair_seeds(ids: np.ndarray, matches: np.ndarray, settings: PassageSettings, part: Part) -> np.ndarray:
     """A seed for every piece of an earlier text that the matches touch, and for it with each unrelated one nearby.
 
     One whole k-mer of a piece is enough to name it, and the distance does not count. So an edited copy of a text that
@@ -195,9 +269,11 @@ def _pair_seeds(chunk: pa.RecordBatch, matches: np.ndarray, settings: PassageSet
     unrelated = (source[one] != source[other]) | (abs(diagonal[one] - diagonal[other]) > settings.max_edit_run)
     one, other = np.array([one, other])[:, unrelated | (one == other)]
     seeds = mix(names[one] * GOLDEN + names[other])
+    held = part.holds(seeds)
+    seeds, one = seeds[held], one[held]
     _, needed, _ = _recurrences(seeds, doc[one], x[one], 1, settings)
     one = one[needed]
-    return seed_records(seeds[needed], chunk["doc_id"].to_numpy()[doc[one]], x[one], length[one], shift[one])
+    return seed_records(seeds[needed], ids[doc[one]], x[one], length[one], shift[one])
 
 
 def _recurrences(
@@ -220,8 +296,8 @@ def _recurrences(
     return occurrence, needed, recurs
 
 
-def _matches(seeds: DataFrame, n_buckets: int, settings: PassageSettings) -> DataFrame:
-    """Join each seed with its first occurrence, and make the hits that touch on one diagonal one `Match`.
+def _matches(hits: DataFrame, settings: PassageSettings, part: Part) -> DataFrame:
+    """Make the hits that touch on one diagonal one `Match`.
 
     A match `has_enough` unless the k-mers around it that any earlier text has are fewer than every passage shares.
     A document has one hit per seed at most, so its group is bounded by its own length.
@@ -240,7 +316,7 @@ def _matches(seeds: DataFrame, n_buckets: int, settings: PassageSettings) -> Dat
             merged = [doc[first], source[first], start, start + (y - x)[first], end - start]
             yield pa.record_batch([*merged, around >= settings.min_intact(k)], [*HIT_FIELDS, "has_enough"])
 
-    hits = first_hits(seeds, n_buckets).repartition("doc_id").sortWithinPartitions("doc_id")
+    hits = part.of(hits, "doc_id").repartition("doc_id").sortWithinPartitions("doc_id")
     schema = ", ".join(f"{name} long" for name in HIT_FIELDS)
     return hits.mapInArrow(diagonals, f"{schema}, has_enough boolean")
 
@@ -250,7 +326,7 @@ def _total_below(places: np.ndarray, weights: np.ndarray, limits: np.ndarray) ->
     return np.append(0, np.cumsum(weights[order]))[np.searchsorted(places[order], limits)]
 
 
-def _chains(matches: DataFrame, settings: PassageSettings) -> DataFrame:
+def _chains(matches: DataFrame, settings: PassageSettings, part: Part) -> DataFrame:
     """One row per chain: its `matches`, and the words from `low` to `high` that it needs of its source."""
     k, margin = settings.seed_words, settings.margin
 
@@ -259,14 +335,81 @@ def _chains(matches: DataFrame, settings: PassageSettings) -> DataFrame:
             low, high = max(chain[0].y - margin, 0), max(chain[-1].y + chain[-1].length + margin, 0)
             yield {"doc_id": doc_id, "source_doc_id": source, "low": low, "high": high, "matches": chain}
 
+    def lone_chains(rows: np.ndarray) -> pa.RecordBatch:
+        (doc, source, _, y, length), bounds = rows.T, np.arange(len(rows) + 1)
+        own = list_array(list_array(rows[:, 2:].astype(np.int32).ravel(), bounds * len(Match._fields)), bounds)
+        ends = np.int32([y - margin, y + length + margin]).clip(0)
+        return pa.record_batch([doc, source, *ends, own], _CHAIN_SCHEMA.names)
+
     def chain_all(batches):
         for batch, _ in whole_groups(batches, ["doc_id"]):
-            pairs = groupby(np.column_stack(columns(batch, *HIT_FIELDS)).tolist(), lambda row: row[:2])
-            found = [row for pair, rows in pairs for row in chain_source(*pair, rows)]
+            rows = np.column_stack(columns(batch, *HIT_FIELDS))
+            sizes = np.diff(group_bounds(rows[:, 0], rows[:, 1]))
+            is_lone = np.repeat(sizes == 1, sizes)
+            yield lone_chains(rows[is_lone])
+            pairs = groupby(rows[~is_lone].tolist(), lambda row: row[:2])
+            found = [row for pair, own in pairs for row in chain_source(*pair, own)]
             yield pa.RecordBatch.from_pylist(found, _CHAIN_SCHEMA)
 
     schema = "doc_id long, source_doc_id long, low int, high int, matches array<array<int>>"
-    return matches.repartition("doc_id").sortWithinPartitions(*HIT_FIELDS).mapInArrow(chain_all, schema)
+    dealt = part.of(matches, "doc_id").repartition("doc_id").sortWithinPartitions(*HIT_FIELDS)
+    return dealt.mapInArrow(chain_all, schema)
+
+
+def _sketches(docs: DataFrame) -> DataFrame:
+    """Each document's `n_words`, and its `sketch`: one byte of the hash of each."""
+
+    def sketch(batches):
+        for chunk in text_chunks(batches):
+            words = find_words(chunk["text"])
+            octets = binary_array((hash_words(words) >> 24).astype(np.uint8), words.bounds)
+            yield pa.record_batch({"doc_id": chunk["doc_id"], "n_words": np.diff(words.bounds), "sketch": octets})
+
+    return docs.mapInArrow(sketch, "doc_id long, n_words long, sketch binary")
+
+
+def _screened(chained: DataFrame, sketches: DataFrame, settings: PassageSettings, part: Part) -> DataFrame:
+    """The chains around which the two sketches share as many word pairs as every passage does.
+
+    Equal words have equal bytes, so this counts no fewer pairs than `_aligned`, and drops nothing that it would keep.
+    """
+    reach, min_pairs = 2 * settings.min_words, settings.min_intact(2)
+
+    def screen(batches):
+        for batch in batches:
+            enough = _shared_pairs(batch["here"], batch["there"]) >= min_pairs
+            yield batch.drop_columns(["here", "there"]).filter(enough)
+
+    chained, sketches = part.of(chained, "doc_id"), sketches.drop("n_words")
+    sources = sketches.withColumnRenamed("doc_id", "source_doc_id")
+    sourced = salted_join(chained, sources, key_sizes(chained, "source_doc_id"), "doc_id")
+    sourced = sourced.selectExpr(*chained.columns, "substring(sketch, low + 1, high - low) AS there")
+    start = f"greatest(matches[0][0] - {reach}, 0)"
+    end = f"element_at(matches, -1)[0] + element_at(matches, -1)[2] + {reach}"
+    both = sourced.join(part.of(sketches, "doc_id").hint("merge"), "doc_id")
+    both = both.selectExpr(*sourced.columns, f"substring(sketch, {start} + 1, {end} - {start}) AS here")
+    return both.mapInArrow(screen, chained.schema)
+
+
+def _shared_pairs(here: pa.Array, there: pa.Array) -> np.ndarray:
+    """For each row, at least as many as there are pairs of successive bytes in `here` that `there` has too."""
+
+    def cells(values: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        data, offsets = flat_bytes(values)
+        pairs = data.astype(np.uint16)
+        pairs[:-1] |= pairs[1:] << 8
+        pairs = pairs * np.uint16(0x9E37) >> 16 - _PAIR_BITS
+        for first in range(0, len(values), _SCREENED_CHAINS):
+            bounds = offsets[first : first + _SCREENED_CHAINS + 1]
+            bases = np.repeat(np.arange(len(bounds) - 1) << _PAIR_BITS, np.diff(bounds))
+            yield bases + pairs[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+    table, counts = np.zeros(_SCREENED_CHAINS << _PAIR_BITS, bool), [np.zeros(0, np.int64)]
+    for (asked, bounds), (known, _) in zip(cells(here), cells(there)):
+        table[known] = True
+        counts.append(np.diff(np.searchsorted(np.flatnonzero(table[asked]), bounds)))
+        table[known] = False
+    return np.concatenate(counts)
 
 
 def _source_words(docs: DataFrame, chained: DataFrame) -> DataFrame:
@@ -293,7 +436,7 @@ def _source_words(docs: DataFrame, chained: DataFrame) -> DataFrame:
     return sources.join(wanted.hint("merge"), "doc_id").mapInArrow(cut, schema)
 
 
-def _aligned(docs: DataFrame, chained: DataFrame, settings: PassageSettings) -> DataFrame:
+def _aligned(targets: DataFrame, chained: DataFrame, settings: PassageSettings) -> DataFrame:
     chain = F.struct("source_doc_id", "low", "matches", "words")
     per_document = chained.groupBy("doc_id").agg(F.collect_list(chain).alias("chains"))
 
@@ -333,7 +476,6 @@ def _aligned(docs: DataFrame, chained: DataFrame, settings: PassageSettings) ->
             found = np.array(list(passages(chunk)), np.int64).reshape(-1, len(names)).T
             yield pa.record_batch([*found[:2].copy(), *found[2:].astype(np.int32, order="C")], names)
 
-    targets, _ = split_by_id(docs, chained.select("doc_id").distinct())
     schema = ", ".join(f"{name} {'long' if name.endswith('doc_id') else 'int'}" for name in names)
     return targets.join(per_document.hint("merge"), "doc_id").mapInArrow(align_all, schema)
 

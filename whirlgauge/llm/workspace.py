@@ -4,9 +4,14 @@ import gc
 import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import reduce
 from itertools import count
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from whirlgauge.sources.files import own_folder
 
@@ -36,3 +41,35 @@ def release_shuffles(spark: SparkSession) -> None:
     # Py4J lets go of their objects in the JVM from a thread that wakes once a second.
     time.sleep(1.2)
     spark._jvm.System.gc()
+
+
+class Part(NamedTuple):
+    """One of `n_parts` about equal shares of all keys."""
+
+    number: int
+    n_parts: int
+
+    def of(self, rows: DataFrame, key: str) -> DataFrame:
+        return rows.where(F.pmod(F.xxhash64(key), F.lit(self.n_parts)) == self.number)
+
+    def holds(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes.astype(np.uint32) >> 8) % self.n_parts == self.number
+
+
+@dataclass
+class Passes:
+    """Runs jobs part by part, so that the shuffle files on disk at one time take about `max_bytes`."""
+
+    max_bytes: int
+    held_bytes: int = 0
+
+    def run(self, store: Store, n_bytes: int, job: Callable[[Part], DataFrame]) -> DataFrame:
+        """The stored rows of `job` for all parts. `n_bytes` estimates what they shuffle; it never shapes the result."""
+        n_parts, tables = n_bytes // self.max_bytes + 1, []
+        for number in range(n_parts):
+            tables.append(store(job(Part(number, n_parts))))
+            self.held_bytes += n_bytes // n_parts
+            if self.held_bytes > self.max_bytes // 4:
+                release_shuffles(tables[-1].sparkSession)
+                self.held_bytes = 0
+        return reduce(DataFrame.union, tables)
