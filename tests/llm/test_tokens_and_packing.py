@@ -16,6 +16,7 @@ from whirlgauge.llm import queries
 from whirlgauge.llm.packing import assemble_sequences, cut_into_pieces, pack, shortest_pack_first
 from whirlgauge.llm.tokens import DEFAULT_FILE, load_vocabulary
 from whirlgauge.llm.training_order import read_training_order, shard_name, write_training_order
+from whirlgauge.session import shared_folder
 
 
 @pytest.fixture(scope="module")
@@ -132,3 +133,14 @@ def test_no_documents_give_no_pieces_and_no_shards(spark, vocabulary, tmp_path):
     assert pack(cut_into_pieces(documents(spark, []), vocabulary)).count() == 0
     assert write_training_order(documents(spark, []), str(tmp_path / "shards"), vocabulary).count() == 0
     assert not list(read_training_order(str(tmp_path / "shards")))
+
+
+def test_packing_stores_the_ids_once(spark):
+    pieces = spark.range(500).selectExpr("id % 50 AS doc_id", "0L AS start", "1000L AS length")
+    pieces = pieces.selectExpr("*", "binary(rpad(string(doc_id), 4000, 'x')) AS ids")
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(folder.rglob("part-*"))
+    packed = pack(pieces)
+    assert sum(file.stat().st_size for file in set(folder.rglob("part-*")) - before) < 1.2 * 500 * 4000
+    places = sorted((row.sequence_id, row.offset, len(row.ids)) for row in packed.collect())
+    assert places == [(sequence_id, offset, 4000) for sequence_id in range(250) for offset in (0, 1000)]

@@ -61,18 +61,22 @@ def pack(pieces: DataFrame, max_length: int = SEQUENCE_LENGTH) -> DataFrame:
 
     Pieces of equal length are ranked by `doc_id` and `start`; exact ties get successive ranks. Other columns are
     carried along, and earlier `sequence_id` and `offset` columns are replaced. No pieces, no rows.
+
+    Only the keys are ranked, so the other columns are stored once and shuffled once.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    rows = checkpoint(pieces.select("length", "doc_id", "start", F.struct("*").alias("piece")))
-    histogram = dict(rows.groupBy("length").count().take(max_length + 1))
+    rows = checkpoint(pieces.select(F.monotonically_increasing_id().alias("row_no"), F.struct("*").alias("piece")))
+    keys = checkpoint(rows.select("row_no", "piece.length", "piece.doc_id", "piece.start"))
+    histogram = dict(keys.groupBy("length").count().take(max_length + 1))
     schema = ", ".join(f"{field} long" for field in Placement._fields)
     plan = as_lookup(small_table(pieces.sparkSession, schema, shortest_pack_first(histogram, max_length)))
-    return (
-        with_position(rows, ["length"], ["doc_id", "start"])
+    places = (
+        with_position(keys, ["length"], ["doc_id", "start"])
         .join(plan, "length")
         .where("position >= first_rank AND position < first_rank + count")
-        .select("piece.*", F.expr("first_sequence + position - first_rank").alias("sequence_id"), "offset")
+        .select("row_no", F.expr("first_sequence + position - first_rank").alias("sequence_id"), "offset")
     )
+    return rows.join(places.hint("shuffle_hash"), "row_no").select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(
