@@ -90,6 +90,14 @@ def test_every_frame_is_in_one_shard_and_no_shard_has_most(frames):
     assert len(sizes) == 9 and sum(row.n for row in sizes) == 5000 and max(row.n for row in sizes) < 700
 
 
+@pytest.mark.parametrize(("n_frames", "n_shards"), [(600, 2), (9000, 5), (60_000, 12)])
+def test_frames_that_would_fill_few_shards_are_spread_over_more(spark, n_frames, n_shards):
+    columns = "'r' AS recording", "id AS frame_id", "0 AS label", "false AS is_test", "array(1D) AS features"
+    with deal(spark.range(n_frames).selectExpr(*columns), n_frames, 1) as shards:
+        sizes = shards.job(lambda _, blocks: {"n": sum(len(block.labels) for block in blocks)}, "n long")()
+    assert len(sizes) == n_shards and sum(row.n for row in sizes) == n_frames
+
+
 @pytest.mark.parametrize("frames_per_shard", [10**6, 400])
 def test_whole_set_steps_do_not_depend_on_the_sharding(frames, points, frames_per_shard):
     start = Network.random((4, 3, 1), seed=2).astype(np.float64)
