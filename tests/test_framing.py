@@ -16,7 +16,7 @@ from whirlgauge.operators.framing import cut_frames, sample_positions, whole_fra
 from whirlgauge.operators.intervals import merge_intervals
 from whirlgauge.operators.ordering import with_position
 from whirlgauge.operators.quality import id_gaps, sensor_faults
-from whirlgauge.session import small_table
+from whirlgauge.session import BATCH_BY_BYTES, BATCH_BY_ROWS, limit_batches, small_table
 from whirlgauge.spec import FrameSpec
 
 FOUR = FrameSpec(sample_rate=4, channels=("x",))
@@ -135,3 +135,29 @@ def test_rebatching_keeps_rows_and_order(sizes, n_rows):
     result = list(rebatch(batches, n_rows))
     assert [n for batch in result for n in batch["n"].to_pylist()] == list(range(sum(sizes)))
     assert all(len(batch) == n_rows for batch in result[:-1]) and all(map(len, result))
+
+
+def test_a_task_sorts_few_blocks_at_a_time_however_large_its_batches_are(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "64m")
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    samples = session.range(10 * BLOCK_IDS).selectExpr("'r' AS recording", "id + 5 AS sample_id", "0D AS x")
+    sorts = map_sorted_blocks(samples, ["x"], lambda blocks: pa.record_batch({"n": [len(blocks.seq)]}), "n long")
+    sizes = [row.n for row in sorts.collect()]
+    assert sum(sizes) == 10 * BLOCK_IDS and max(sizes) <= 3 * BLOCK_IDS
+    assert session.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == "64m"
+
+
+def test_each_job_s_batch_limits_replace_the_last_one_s_but_not_the_caller_s(spark):
+    session = spark.newSession()
+
+    def limits():
+        return {key: value for key in BATCH_BY_ROWS if (value := session.conf.get(key, None))}
+
+    cut_frames(small_table(session, SAMPLES), FOUR)
+    assert limits() == BATCH_BY_ROWS
+    limit_batches(session, BATCH_BY_BYTES)
+    assert limits() == BATCH_BY_BYTES
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "9999")
+    limit_batches(session, BATCH_BY_ROWS)
+    assert limits() == BATCH_BY_BYTES | {"spark.sql.execution.arrow.maxRecordsPerBatch": "9999"}

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from whirlgauge.operators.lookups import as_lookup
-from whirlgauge.session import apply_defaults
+from whirlgauge.session import BATCH_BY_BYTES, limit_batches
 from whirlgauge.sources.tables import table_path
 
 SCHEMAS = {
@@ -19,9 +19,6 @@ SCHEMAS = {
     "benchmark": "item_id bigint, text string",
 }
 
-# A batch on its way to Python is held several times outside the heap. Spark's 64 MB are much for a small executor.
-TEXT_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4000000"}
-
 # A hash table of this many bare ids takes some tens of megabytes.
 MAX_BROADCAST_IDS = 1_000_000
 
@@ -35,8 +32,8 @@ def whole_text(name: str = "text") -> Column:
 
 
 def texts(docs: DataFrame) -> DataFrame:
-    """Just `doc_id` and a `text` that is never null. The session gets `TEXT_DEFAULTS` where it has set nothing."""
-    apply_defaults(docs.sparkSession, TEXT_DEFAULTS)
+    """Just `doc_id` and a `text` that is never null. The session gets `BATCH_BY_BYTES` where it has set nothing."""
+    limit_batches(docs.sparkSession, BATCH_BY_BYTES)
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text())
 
 

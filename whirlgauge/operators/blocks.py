@@ -8,6 +8,7 @@ Where ids lie far apart, as time stamps do, the ranges are widened until they ho
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from whirlgauge.functions.signals import NULL_BITS, from_binary, to_binary
 from whirlgauge.operators.lookups import as_lookup
 from whirlgauge.operators.ordering import with_preceding_total
+from whirlgauge.session import BATCH_BY_ROWS, limit_batches
 
 BLOCK_BITS = 16
 BLOCK_IDS = 2**BLOCK_BITS
@@ -30,6 +32,9 @@ PROBE_ONE_IN = 1024
 PACKING_ROWS = 65_536
 PIECE_ROWS = 1024
 
+# Sorting takes some hundred bytes a sample, so a task sorts only the blocks that start within this many at a time.
+SORTING_ROWS = 131_072
+
 
 @dataclass(frozen=True)
 class SortedBlocks:
@@ -92,8 +97,10 @@ def map_sorted_blocks(
     """Apply `function` to the samples in time order, each with `seq`, its gap-free position in its recording.
 
     The position at which a block starts comes from a count that reads only the two key columns. It travels to the
-    block as one more, empty, piece; so the samples are shuffled once.
+    block as one more, empty, piece; so the samples are shuffled once. The session gets `BATCH_BY_ROWS` where the
+    caller has set no limit.
     """
+    limit_batches(samples.sparkSession, BATCH_BY_ROWS)
     samples, n_columns = samples.where("recording IS NOT NULL AND sample_id IS NOT NULL"), len(columns)
     bits, width = BLOCK_BITS, BLOCK_IDS
     if (wider := _wider_blocks(samples)) is not None:
@@ -102,7 +109,7 @@ def map_sorted_blocks(
 
     def apply(batches):
         for pieces in _whole_blocks(batches):
-            yield function(_sort(pieces, n_columns, offset_type(width)))
+            yield from (function(_sort(few, n_columns, offset_type(width))) for few in _few_blocks(pieces))
 
     block = f"coalesce(shiftright(bigint(sample_id), {bits}), 0)"
     keys = samples.selectExpr("recording", f"{block} AS block", f"shiftleft({block}, {bits}) AS base")
@@ -182,6 +189,14 @@ def _whole_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.concat_batches(held)
 
 
+def _few_blocks(pieces: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut whole blocks into groups of at most `SORTING_ROWS` samples and one block."""
+    heads = np.flatnonzero(pieces["preceding"].is_valid().to_numpy(zero_copy_only=False))
+    sizes = pieces["count"].take(heads).to_numpy()
+    cuts = heads[1:][np.diff((np.cumsum(sizes) - sizes) // SORTING_ROWS) > 0]
+    return (pieces.slice(start, stop - start) for start, stop in pairwise([0, *cuts.tolist(), len(pieces)]))
+
+
 def _sort(pieces: pa.RecordBatch, n_columns: int, dtype: np.dtype) -> SortedBlocks:
     heads = pieces.select(["recording", "base", "count", "preceding"]).drop_null()
     sizes = heads["count"].to_numpy()

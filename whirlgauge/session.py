@@ -42,6 +42,17 @@ WORKLOAD_DEFAULTS = (
 # A message is some 430 KB, so Spark's 4096 rows per Parquet batch would need 1.7 GB per task.
 MESSAGE_DEFAULTS = {"spark.sql.parquet.columnarReaderBatchSize": "64"}
 
+# Spark's Arrow batches reach 64 MB, and every Python worker holds one several times. Rows no larger than a frame are
+# limited by their number, which costs nothing per row, and all others by their bytes.
+BATCH_BY_ROWS = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
+}
+BATCH_BY_BYTES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4000000"}
+
+# Tells the limits that a job has set from those of the caller.
+_OWN_LIMITS_SETTING = "spark.whirlgauge.arrow.ownLimits"
+
 
 def create_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for one of the jobs. Master, memory and the like come from `spark-submit` or from `settings`."""
@@ -50,10 +61,22 @@ def create_session(name: str, settings: Mapping[str, str] | None = None) -> Spar
 
 
 def for_messages(spark: SparkSession) -> SparkSession:
-    """Ready a session to read messages from Parquet. Jobs on samples leave the caller's session as it is."""
+    """Ready a session to read messages from Parquet. Reading samples leaves the caller's session as it is."""
     return apply_defaults(spark, MESSAGE_DEFAULTS)
 
 
+def limit_batches(spark: SparkSession, limits: Mapping[str, str]) -> None:
+    """Give the session a job's Arrow batch `limits` in place of an earlier job's. The caller's own always stay."""
+    present = {key: value for key in BATCH_BY_ROWS if (value := spark.conf.get(key, None))}
+    if present and str(present) != spark.conf.get(_OWN_LIMITS_SETTING, None):
+        apply_defaults(spark, BATCH_BY_BYTES)
+    elif present != limits:
+        for key in present:
+            spark.conf.unset(key)
+        spark.conf.set(_OWN_LIMITS_SETTING, str(limits))
+        apply_defaults(spark, limits)
+
+
 def apply_defaults(spark: SparkSession, *groups: Mapping[str, str]) -> SparkSession:
     """Fill in each group of which the session has set nothing. They affect memory use and speed, never results."""
     for group in groups:
