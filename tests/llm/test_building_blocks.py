@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from whirlgauge.llm.batches import merge_spans, whole_groups
+from whirlgauge.llm.batches import merge_spans, sort_hashes, sort_order, whole_groups
 from whirlgauge.llm.chaining import GAP_COST, Alignment, Match, align, chains, fewest_that_cover
 from whirlgauge.llm.crf import ChainField, fit_field, marginals
 from whirlgauge.llm.feistel import permute
@@ -126,3 +126,18 @@ def test_the_field_learns_from_neighbours_what_features_do_not_tell():
     examples = [([["on"], ["?"], ["?"]], [1, 1, 1]), ([["off"], ["?"], ["?"]], [0, 0, 0])]
     field = fit_field(examples, ChainField({}, [[0, 0], [0, 0]]))
     assert [field.decode(features) for features, _ in examples] == [labels for _, labels in examples]
+
+
+@unhurried
+@given(st.lists(st.tuples(*[st.integers(-2, 2) | st.integers(-(2**63), 2**63 - 1)] * 3)))
+def test_sort_order_is_the_stable_order_by_keys_of_any_range(rows):
+    keys = np.array(rows, np.int64).reshape(-1, 3).T
+    assert sort_order(*keys).tolist() == sorted(range(len(rows)), key=rows.__getitem__)
+
+
+@unhurried
+@given(st.lists(st.integers(0, 5) | st.integers(0, 2**64 - 1)))
+def test_hashes_are_sorted_stably_even_if_only_their_low_bits_differ(hashes):
+    order, in_order = sort_hashes(np.array(hashes, np.uint64))
+    assert order.tolist() == sorted(range(len(hashes)), key=hashes.__getitem__)
+    assert in_order.tolist() == sorted(hashes)

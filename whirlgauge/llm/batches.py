@@ -80,11 +80,51 @@ def ranges(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], sizes) + np.arange(bounds[-1])
 
 
+def sort_order(*keys: np.ndarray) -> np.ndarray:
+    """The stable order by integer `keys`, of which the first counts most.
+
+    NumPy sorts plain numbers many times faster than it finds their order. So as many bits of the keys as fit are put
+    above the row's number, and sorted with it.
+    """
+    order, row_bits = np.arange(len(keys[0])), len(keys[0]).bit_length()
+    if not len(order):
+        return order
+    digits, used = [], 64
+    for key in reversed(keys):
+        key = (key.astype(np.int64, copy=False) - key.min().astype(np.int64)).view(np.uint64)
+        n_bits = int(key.max()).bit_length()
+        for part, width in [(key, n_bits)] if n_bits <= 32 else [(key & 0xFFFFFFFF, 32), (key >> 32, n_bits - 32)]:
+            if not digits or used + width > 64:
+                digits.append(np.zeros(len(order), np.uint64))
+                used = row_bits
+            digits[-1] |= part << used
+            used += width
+    rows = order.view(np.uint64)
+    for digit in digits:
+        order = order[(np.sort(digit[order] | rows) & (2**row_bits - 1)).view(np.int64)]
+    return order
+
+
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of 64-bit hashes, and the hashes in it. Their high bits nearly always settle it in one sort."""
+    low = np.uint64(2 ** len(hashes).bit_length() - 1)
+    keys = hashes & ~low
+    keys |= np.arange(len(hashes), dtype=np.uint64)
+    keys.sort()
+    keys &= low
+    order = keys.view(np.int64)
+    hashes = hashes[order]
+    if (hashes[1:] < hashes[:-1]).any():
+        mended = np.argsort(hashes, kind="stable")
+        return order[mended], hashes[mended]
+    return order, hashes
+
+
 def merge_spans(keys: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Unite the spans of each key that overlap or touch. They come back ordered by key and start."""
     if not len(keys):
         return keys, starts, ends
-    by_start, by_end = np.lexsort((starts, keys)), np.lexsort((ends, keys))
+    by_start, by_end = sort_order(keys, starts), sort_order(keys, ends)
     keys, starts, ends = keys[by_start], starts[by_start], ends[by_end]
     apart = (keys[1:] != keys[:-1]) | (starts[1:] > ends[:-1])
     first, last = np.append(True, apart), np.append(apart, True)

@@ -17,6 +17,8 @@ RESUME_WORDS = 4
 # Keeps a stretch of exactly the least identity from failing by rounding.
 ROUNDING = 1e-7
 
+_AHEAD, _BACK = 1, -1
+
 
 class Match(NamedTuple):
     """`length` words from `x` in the target and from `y` in the source."""
@@ -42,15 +44,17 @@ class PrefixMaximum:
         self.nodes = [lowest] * (size + 1)
 
     def put(self, place: int, value) -> None:
-        place += 1
-        while place < len(self.nodes):
-            self.nodes[place] = max(self.nodes[place], value)
+        nodes, place = self.nodes, place + 1
+        # Each node on the way covers the one before it, so it holds no less.
+        while place < len(nodes) and value > nodes[place]:
+            nodes[place] = value
             place += place & -place
 
     def among_first(self, count: int):
-        best = self.lowest
+        nodes, best = self.nodes, self.lowest
         while count:
-            best = max(best, self.nodes[count])
+            if nodes[count] > best:
+                best = nodes[count]
             count -= count & -count
         return best
 
@@ -91,8 +95,8 @@ def chains(matches: Sequence[Match], overlap: int, max_gap: int) -> Iterator[lis
 
 
 def align(
-    target: np.ndarray,
-    source: np.ndarray,
+    target: list[int] | np.ndarray,
+    source: list[int] | np.ndarray,
     chain: Sequence[Match],
     min_identity: float,
     max_edit_run: int,
@@ -103,18 +107,18 @@ def align(
     Each stretch has at least `min_words` words of the target and begins and ends with equal words. At least
     `min_identity` of it is equal, and it has at most `max_edit_run` edits in a row. Stretches may overlap.
     """
+    target, source = (words if isinstance(words, list) else words.tolist() for words in (target, source))
     walked, covered = {}, bytearray(len(target))
     for x, y, length in (run for match in chain for run in _equal_runs(target, source, match)):
-        if any(run.x <= x < run.x + run.length for run in reversed(walked.get(y - x, []))):
+        if y - x in walked and any(run.x <= x < run.x + run.length for run in reversed(walked[y - x])):
             continue
-        before = _equal_words(target[:x][::-1], source[:y][::-1])
-        x, y, length = x - before, y - before, before + _equal_words(target[x:], source[y:])
+        before = _equal_words(target, source, x, y, _BACK)
+        x, y, length = x - before, y - before, before + length + _equal_words(target, source, x + length, y + length)
         if covered.find(0, x, x + length) < 0:
             continue
-        behind = _walk(target[:x][::-1], source[:y][::-1], min_identity, max_edit_run)
-        runs = [Match(x - run.x - run.length, y - run.y - run.length, run.length) for run in behind][::-1]
-        ahead = _walk(target[x:], source[y:], min_identity, max_edit_run)
-        runs += [Match(x + run.x, y + run.y, run.length) for run in ahead]
+        behind = _walk(target, source, x, y, _BACK, min_identity, max_edit_run)
+        ahead = _walk(target, source, x + length, y + length, _AHEAD, min_identity, max_edit_run)
+        runs = [*reversed(behind), Match(x, y, length), *ahead]
         for run in runs:
             walked.setdefault(run.y - run.x, []).append(run)
         for one in _stretches(runs, min_identity, min_words):
@@ -140,6 +144,12 @@ def _stretches(runs: list[Match], min_identity: float, min_words: int) -> Iterat
     """
     if runs[-1].x + runs[-1].length - runs[0].x < min_words:
         return
+    if sum(run.length for run in runs) * (1 + 2 * ROUNDING) < min_identity * min_words:
+        return
+    if len(runs) == 1:
+        x, y, length = runs[0]
+        yield Alignment(x, x + length, y, y + length, 0)
+        return
     x, y, length = np.array(runs).T
     edits = np.cumsum([0, *map(_gap, runs, runs[1:])])
     after = np.cumsum(length) * (1 - min_identity + ROUNDING) - edits * min_identity
@@ -161,22 +171,28 @@ def _gap(earlier: Match, later: Match) -> int:
     return max(abs(later.x - earlier.x - earlier.length), abs(later.y - earlier.y - earlier.length))
 
 
-def _walk(target: np.ndarray, source: np.ndarray, min_identity: float, max_edit_run: int) -> Iterator[Match]:
-    """The runs of equal words from the start of both, for as long as a `_detour` leads to another."""
-    x = y = 0
-    sight = 2 * RESUME_WORDS * (max_edit_run + 1)
+def _walk(
+    target: list[int], source: list[int], x: int, y: int, way: int, min_identity: float, max_edit_run: int
+) -> list[Match]:
+    """The runs of equal words beyond a mismatch at `x` and `y`, for as long as a `_detour` leads to another."""
+    found, sight = [], 2 * RESUME_WORDS * (max_edit_run + 1)
     while True:
-        if length := _equal_words(target[x:], source[y:]):
-            yield Match(x, y, length)
-        x, y = x + length, y + length
-        runs = _detour(target[x : x + sight].tolist(), source[y : y + sight].tolist(), min_identity, max_edit_run)
-        yield from (Match(x + i, y + j, length) for i, j, length in runs if length < RESUME_WORDS)
-        if not runs or runs[-1].length < RESUME_WORDS:
-            return
-        x, y = x + runs[-1].x, y + runs[-1].y
-
-
-def _detour(here: list[int], there: list[int], min_identity: float, max_edit_run: int) -> tuple[Match, ...]:
+        if way == _AHEAD:
+            here, there = target[x : x + sight], source[y : y + sight]
+        else:
+            here, there = target[max(x - sight, 0) : x][::-1], source[max(y - sight, 0) : y][::-1]
+        length = 0
+        for i, j, length in _detour(here, there, min_identity, max_edit_run):
+            if length == RESUME_WORDS:
+                length = _equal_words(target, source, x + way * i, y + way * j, way)
+            back = 0 if way == _AHEAD else length
+            found.append(Match(x + way * i - back, y + way * j - back, length))
+        if length < RESUME_WORDS:
+            return found
+        x, y = x + way * (i + length), y + way * (j + length)
+
+
+def _detour(here: list[int], there: list[int], min_identity: float, max_edit_run: int) -> tuple[tuple, ...]:
     """The runs on the way of fewest edits to `RESUME_WORDS` equal words or, if there is none, on the best way tried.
 
     Ways lead from run to run and are tried in the order of their edits. One ends when it has more than `max_edit_run`
@@ -186,7 +202,7 @@ def _detour(here: list[int], there: list[int], min_identity: float, max_edit_run
     ways, seen, best, best_score = [(0, 0, 0, 0, 0, ())], set(), (), -np.inf
     while ways:
         n_edits, minus_equal, _, x, y, runs = heappop(ways)
-        if runs and runs[-1].length == RESUME_WORDS:
+        if runs and runs[-1][2] == RESUME_WORDS:
             return runs
         if (x, y) in seen:
             continue
@@ -194,34 +210,40 @@ def _detour(here: list[int], there: list[int], min_identity: float, max_edit_run
         if runs and (score := -minus_equal - n_edits / 2) > best_score:
             best, best_score = runs, score
         room = min(max_edit_run, int(max_edit_run - n_edits - credit * minus_equal)) + 1
-        near = there[y : y + room]
-        for i, word in enumerate(here[x : x + room], x):
-            for j, other in enumerate(near if word in near else (), y):
+        own, near = here[x : x + room], there[y : y + room]
+        common = set(own).intersection(near)
+        for i, word in enumerate(own if common else (), x):
+            if word not in common:
+                continue
+            for j, other in enumerate(near, y):
                 if word == other and (i == x or j == y or here[i - 1] != there[j - 1]):
                     length, most = 1, min(RESUME_WORDS, len(here) - i, len(there) - j)
                     while length < most and here[i + length] == there[j + length]:
                         length += 1
                     cost = n_edits + max(i - x, j - y), minus_equal - length, abs(i - j)
-                    heappush(ways, (*cost, i + length, j + length, (*runs, Match(i, j, length))))
+                    heappush(ways, (*cost, i + length, j + length, (*runs, (i, j, length))))
     return best
 
 
-def _equal_runs(target: np.ndarray, source: np.ndarray, match: Match) -> list[Match]:
+def _equal_runs(target: list[int], source: list[int], match: Match) -> list[Match]:
     """The match if it is exact, and else its parts of at least `RESUME_WORDS` words that are."""
     x, y, length = match
     low, high = max(0, -y), min(length, len(source) - y)
     if low >= high:
         return []
-    differing = (target[x + low : x + high] != source[y + low : y + high]).nonzero()[0] + low
-    cuts = [low - 1, *differing.tolist(), high]
+    here, there = target[x + low : x + high], source[y + low : y + high]
+    differing = [] if here == there else [at for at, (one, other) in enumerate(zip(here, there), low) if one != other]
+    cuts = [low - 1, *differing, high]
     return [Match(x + a + 1, y + a + 1, b - a - 1) for a, b in pairwise(cuts) if b - a > min(RESUME_WORDS, length)]
 
 
-def _equal_words(target: np.ndarray, source: np.ndarray) -> int:
-    end = min(len(target), len(source))
-    for start in range(0, end, 512):
-        stop = min(start + 512, end)
-        differs = target[start:stop] != source[start:stop]
-        if differs[first := int(differs.argmax())]:
-            return start + first
-    return end
+def _equal_words(target: list[int], source: list[int], x: int, y: int, way: int = _AHEAD) -> int:
+    """How many words are equal from `x` and `y` on, or up to them."""
+    if way == _AHEAD:
+        most = min(len(target) - x, len(source) - y)
+    else:
+        most, x, y = min(x, y), x - 1, y - 1
+    count = 0
+    while count < most and target[x] == source[y]:
+        count, x, y = count + 1, x + way, y + way
+    return count

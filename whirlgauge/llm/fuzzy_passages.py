@@ -33,13 +33,24 @@ from whirlgauge.llm.batches import (
     merge_spans,
     owners,
     ranges,
+    sort_hashes,
+    sort_order,
     text_chunks,
     whole_groups,
 )
 from whirlgauge.llm.chaining import ROUNDING, Alignment, Match, align, chains, fewest_that_cover
 from whirlgauge.llm.corpus import one_row_per_id, split_by_id, texts, whole_text
 from whirlgauge.llm.hot_keys import key_sizes, salted_join
-from whirlgauge.llm.seed_exchange import HIT_FIELDS, PARCEL_COLUMNS, first_hits, parcels, seed_records
+from whirlgauge.llm.seed_exchange import (
+    HIT_FIELDS,
+    PARCEL_COLUMNS,
+    Records,
+    bucket_hits,
+    chosen,
+    first_hits,
+    parcels,
+    seed_records,
+)
 from whirlgauge.llm.spans import cut_spans
 from whirlgauge.llm.text_statistics import WORD
 from whirlgauge.llm.words import GOLDEN, Words, find_words, hash_ngrams, hash_words, mix
@@ -55,6 +66,9 @@ _CHAIN_SCHEMA = pa.schema(
 # About this many seeds meet in one bucket.
 BUCKET_SEEDS = 400_000
 
+# The hits of documents with about this many seeds together meet in one bucket, and are merged so many at a time.
+HIT_BUCKET_SEEDS, _MERGED_HITS = 1_000_000, 32_768
+
 # What one pass may shuffle: this much for each word of the corpus, and in any case the minimum.
 PASS_BYTES_PER_WORD = 6
 MIN_PASS_BYTES = 64_000_000
@@ -114,12 +128,13 @@ def find_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()
             chained = _all_chains(docs, n_words, passes, store_chains, settings)
             n_bytes = _total(chained, f"high - low + {_CHAIN_BYTES}") + n_words
             chained = passes.run(store, n_bytes, partial(_screened, chained, sketches, settings))
+        # The passes share most of their sources, so these are read and counted once for all of them.
+        sources, sizes = store(_source_words(docs, chained)), store(key_sizes(chained, "source_doc_id", "low", "high"))
 
         def aligned(part: Part) -> DataFrame:
             own = part.of(chained, "doc_id")
-            sizes = key_sizes(own, "source_doc_id", "low", "high")
             targets, _ = split_by_id(docs, own.select("doc_id").distinct())
-            return _aligned(targets, salted_join(own, _source_words(docs, own), sizes, "doc_id"), settings)
+            return _aligned(targets, salted_join(own, sources, sizes, "doc_id"), settings)
 
         return checkpoint(passes.run(store, _total(chained, f"8L * (high - low) + {_CHAIN_BYTES}"), aligned))
 
@@ -146,18 +161,21 @@ def _total(rows: DataFrame, expression: str) -> int:
 
 def _all_chains(docs: DataFrame, n_words: int, passes: Passes, store: Store, settings: PassageSettings) -> DataFrame:
     """The `_chains` of the matches of all kinds of seeds. Hits and matches are on disk only while they are needed."""
+    spark = docs.sparkSession
 
-    def hits_of(seeds: Callable[[Part, int], DataFrame], n_seeds: int, part: Part) -> DataFrame:
+    def hits_of(seeds: Callable[[Part, int], DataFrame], n_seeds: int, n_hit_buckets: int, part: Part) -> DataFrame:
         n_buckets = n_seeds // part.n_parts // BUCKET_SEEDS + 1
-        return first_hits(seeds(part, n_buckets), n_buckets)
+        return first_hits(seeds(part, n_buckets), n_buckets, n_hit_buckets)
 
     def matches_of(store_matches: Store, *kinds: tuple[Callable, int]) -> DataFrame:
-        with workspace(docs.sparkSession, "hits") as store_hits:
-            found = (passes.run(store_hits, _SEED_BYTES * n, partial(hits_of, seeds, n)) for seeds, n in kinds)
-            hits = reduce(DataFrame.union, found)
-            return passes.run(store_matches, _HIT_BYTES * hits.count(), partial(_matches, hits, settings))
-
-    with workspace(docs.sparkSession, "matches") as store_matches:
+        n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        n_buckets = max(sum(n for _, n in kinds) // HIT_BUCKET_SEEDS + 1, n_partitions)
+        with workspace(spark, "hits") as store_hits:
+            jobs = ((_SEED_BYTES * n, partial(hits_of, seeds, n, n_buckets)) for seeds, n in kinds)
+            hits = reduce(DataFrame.union, (passes.run(store_hits, *job) for job in jobs))
+            return passes.run(store_matches, _HIT_BYTES * _total(hits, "n_records"), partial(_matches, hits, settings))
+
+    with workspace(spark, "matches") as store_matches:
         matches = matches_of(store_matches, (partial(_seeds, docs, settings), n_words))
         short = matches.where(f"has_enough AND length < {settings.min_words}")
         n_pieces = F.sum((F.col("length") - settings.seed_words) / PIECE_WORDS + 1).alias("n")
@@ -179,7 +197,7 @@ def _seeds(docs: DataFrame, settings: PassageSettings, part: Part, n_buckets: in
     """
     k = settings.seed_words
 
-    def seeds(chunk: pa.RecordBatch) -> Iterator[np.ndarray]:
+    def seeds(chunk: pa.RecordBatch) -> Iterator[Records]:
         words, ids = find_words(chunk["text"]), chunk["doc_id"].to_numpy()
         kmers, bounds = hash_ngrams(hash_words(words), words.bounds, k)
         doc = owners(bounds)
@@ -201,10 +219,11 @@ def _region_seeds(
 ) -> DataFrame:
     """Parcels of `_long_seeds` for the regions whose k-mers may all lead to another place than their source."""
 
-    def seeds(chunk: pa.RecordBatch) -> Iterator[np.ndarray]:
+    def seeds(chunk: pa.RecordBatch) -> Iterator[Records]:
         doc = pc.list_parent_indices(chunk["matches"]).to_numpy()
         fields = [field.to_numpy(zero_copy_only=False) for field in chunk["matches"].flatten().flatten()]
-        return (some[part.holds(some["seed"])] for some in _long_seeds(chunk, np.array([doc, *fields]), settings))
+        found = _long_seeds(chunk, np.array([doc, *fields]), settings)
+        return (chosen(some, part.holds(some["seed"])) for some in found)
 
     def pack(batches):
         return parcels((some for chunk in text_chunks(batches) for some in seeds(chunk)), n_buckets)
@@ -217,7 +236,7 @@ def _region_seeds(
 def _piece_seeds(matches: DataFrame, settings: PassageSettings, part: Part, n_buckets: int) -> DataFrame:
     """Parcels of the `_pair_seeds` of short matches."""
 
-    def seeds(batch: pa.RecordBatch, bounds: np.ndarray) -> np.ndarray:
+    def seeds(batch: pa.RecordBatch, bounds: np.ndarray) -> Records:
         own = np.array([owners(bounds), *columns(batch, *HIT_FIELDS[1:])])
         return _pair_seeds(batch["doc_id"].to_numpy()[bounds[:-1]], own, settings, part)
 
@@ -227,7 +246,7 @@ def _piece_seeds(matches: DataFrame, settings: PassageSettings, part: Part, n_bu
     return matches.repartition("doc_id").sortWithinPartitions("doc_id").mapInArrow(pack, PARCEL_COLUMNS)
 
 
-def _long_seeds(chunk: pa.RecordBatch, matches: np.ndarray, settings: PassageSettings) -> Iterator[np.ndarray]:
+def _long_seeds(chunk: pa.RecordBatch, matches: np.ndarray, settings: PassageSettings) -> Iterator[Records]:
     """A seed for every `min_words` words, and half as many, whose k-mers all match or recur, but not in one match."""
     k, words, ids = settings.seed_words, find_words(chunk["text"]), chunk["doc_id"].to_numpy()
     kmers, bounds = hash_ngrams(hash_words(words), words.bounds, k)
@@ -248,7 +267,7 @@ def _long_seeds(chunk: pa.RecordBatch, matches: np.ndarray, settings: PassageSet
         yield seed_records(mix(seeds[needed]), ids[doc[firsts[needed]]], x[firsts[needed]], size)
 
 
-def _pair_seeds(ids: np.ndarray, matches: np.ndarray, settings: PassageSettings, part: Part) -> np.ndarray:
+def _pair_seeds(ids: np.ndarray, matches: np.ndarray, settings: PassageSettings, part: Part) -> Records:
     """A seed for every piece of an earlier text that the matches touch, and for it with each unrelated one nearby.
 
     One whole k-mer of a piece is enough to name it, and the distance does not count. So an edited copy of a text that
@@ -260,7 +279,7 @@ def _pair_seeds(ids: np.ndarray, matches: np.ndarray, settings: PassageSettings,
     doc, source, x, y, length = np.repeat(matches, counts, axis=1)
     low, high = np.maximum(y, base), np.minimum(y + length, base + PIECE_WORDS + k - 1)
     pieces = np.array([doc, source, x + low - y, high - low, low - base, base, y - x])
-    doc, source, x, length, shift, base, diagonal = pieces[:, np.lexsort((high, low, source, pieces[2], doc))]
+    doc, source, x, length, shift, base, diagonal = pieces[:, sort_order(doc, pieces[2], source, low, high)]
 
     names, places = mix(mix(np.uint64(source)) + np.uint64(base + 1) * GOLDEN), (doc << 32) + x
     nearest = np.searchsorted(places, places - settings.min_words)
@@ -283,14 +302,14 @@ def _recurrences(
 
     One with `n_outer` equals close by on either side is not needed: a passage that holds it holds those of a side.
     """
-    keyed = seeds + doc.view(np.uint64) * GOLDEN
-    order = np.argsort(keyed)
-    sizes = np.diff(group_bounds(keyed[order]))
-    order = np.sort(order[np.repeat(sizes > 1, sizes)])
-    order = order[np.argsort(keyed[order], kind="stable")]
+    order, keyed = sort_hashes(seeds + doc.view(np.uint64) * GOLDEN)
+    tied = np.zeros(len(x) + 1, bool)
+    tied[1:-1] = keyed[1:] == keyed[:-1]
+    several = np.flatnonzero(tied[1:] | tied[:-1])
+    order, keyed = order[several], keyed[several]
     occurrence, needed, recurs = np.zeros(len(x), np.int64), np.ones(len(x), bool), np.zeros(len(x), bool)
-    occurrence[order], recurs[order] = ranges(0, np.diff(group_bounds(keyed[order]))), True
-    sizes = np.diff(group_bounds(keyed[order], x[order] // (settings.min_words - settings.seed_words + 1)))
+    occurrence[order], recurs[order] = ranges(0, np.diff(group_bounds(keyed))), True
+    sizes = np.diff(group_bounds(keyed, x[order] // (settings.min_words - settings.seed_words + 1)))
     rank = ranges(0, sizes)
     needed[order] = (rank < n_outer) | (rank >= np.repeat(sizes, sizes) - n_outer)
     return occurrence, needed, recurs
@@ -300,23 +319,27 @@ def _matches(hits: DataFrame, settings: PassageSettings, part: Part) -> DataFram
     """Make the hits that touch on one diagonal one `Match`.
 
     A match `has_enough` unless the k-mers around it that any earlier text has are fewer than every passage shares.
-    A document has one hit per seed at most, so its group is bounded by its own length.
+    A document has one hit per seed at most, so a bucket of hits is bounded by the length of its documents.
     """
     k, reach = settings.seed_words, 2 * settings.min_words
 
+    def merge(doc: np.ndarray, source: np.ndarray, x: np.ndarray, y: np.ndarray, length: np.ndarray) -> pa.RecordBatch:
+        bounds = group_bounds(doc, source, y - x)
+        first, start, end = merge_spans(bounds[owners(bounds)], x, x + length)
+        base, n_kmers = owners(group_bounds(doc[first])) << 32, end - start - k + 1
+        around = _total_below(base + start, n_kmers, base + end + reach)
+        around -= _total_below(base + end, n_kmers, base + start - reach)
+        merged = [doc[first], source[first], start, start + (y - x)[first], end - start]
+        return pa.record_batch([*merged, around >= settings.min_intact(k)], [*HIT_FIELDS, "has_enough"])
+
     def diagonals(batches):
-        for batch, _ in whole_groups(batches, ["doc_id"]):
-            doc, source, x, y, length = rows = np.array(columns(batch, *HIT_FIELDS))
-            doc, source, x, y, length = rows[:, np.lexsort((x, y - x, source, doc))]
-            bounds = group_bounds(doc, source, y - x)
-            first, start, end = merge_spans(bounds[owners(bounds)], x, x + length)
-            base, n_kmers = owners(group_bounds(doc[first])) << 32, end - start - k + 1
-            around = _total_below(base + start, n_kmers, base + end + reach)
-            around -= _total_below(base + end, n_kmers, base + start - reach)
-            merged = [doc[first], source[first], start, start + (y - x)[first], end - start]
-            yield pa.record_batch([*merged, around >= settings.min_intact(k)], [*HIT_FIELDS, "has_enough"])
-
-    hits = part.of(hits, "doc_id").repartition("doc_id").sortWithinPartitions("doc_id")
+        for own in bucket_hits(batches):
+            order = sort_order(own["doc_id"], own["source_doc_id"], own["y"] - own["x"])
+            starts = group_bounds(own["doc_id"][order])[:-1]
+            for some in np.split(order, starts[1:][np.diff(starts // _MERGED_HITS) > 0]):
+                yield merge(*(own[name][some].astype(np.int64) for name in HIT_FIELDS))
+
+    hits = part.of(hits, "bucket").repartition("bucket").sortWithinPartitions("bucket")
     schema = ", ".join(f"{name} long" for name in HIT_FIELDS)
     return hits.mapInArrow(diagonals, f"{schema}, has_enough boolean")
 
@@ -344,8 +367,11 @@ def _chains(matches: DataFrame, settings: PassageSettings, part: Part) -> DataFr
     def chain_all(batches):
         for batch, _ in whole_groups(batches, ["doc_id"]):
             rows = np.column_stack(columns(batch, *HIT_FIELDS))
-            sizes = np.diff(group_bounds(rows[:, 0], rows[:, 1]))
-            is_lone = np.repeat(sizes == 1, sizes)
+            doc, source, x, _, length = rows.T
+            bounds, is_far = group_bounds(doc, source), np.append(True, x[1:] - (x + length)[:-1] > settings.max_gap)
+            is_far[bounds[:-1]] = True
+            # Where no chain could bridge the gap between any two matches with a source, each is a chain of its own.
+            is_lone = np.repeat(np.logical_and.reduceat(is_far, bounds[:-1]), np.diff(bounds))
             yield lone_chains(rows[is_lone])
             pairs = groupby(rows[~is_lone].tolist(), lambda row: row[:2])
             found = [row for pair, own in pairs for row in chain_source(*pair, own)]
@@ -371,7 +397,7 @@ def _sketches(docs: DataFrame) -> DataFrame:
 def _screened(chained: DataFrame, sketches: DataFrame, settings: PassageSettings, part: Part) -> DataFrame:
     """The chains around which the two sketches share as many word pairs as every passage does.
 
-    Equal words have equal bytes, so this counts no fewer pairs than `_aligned`, and drops nothing that it would keep.
+    Equal words have equal bytes, so this counts no fewer pairs than the texts share, and drops no passage.
     """
     reach, min_pairs = 2 * settings.min_words, settings.min_intact(2)
 
@@ -440,19 +466,15 @@ def _aligned(targets: DataFrame, chained: DataFrame, settings: PassageSettings)
     chain = F.struct("source_doc_id", "low", "matches", "words")
     per_document = chained.groupBy("doc_id").agg(F.collect_list(chain).alias("chains"))
 
-    def alignments(target: np.ndarray, own_chains: Iterator[tuple]) -> dict[Alignment, int]:
+    def alignments(target: list[int], own_chains: Iterator[tuple]) -> dict[Alignment, int]:
         """Those that are long enough, each with its source."""
-        found, covered, pairs = {}, bytearray(len(target)), _word_pairs(target)
-        reach, min_pairs = 2 * settings.min_words, settings.min_intact(2)
+        found, covered, reach = {}, bytearray(len(target)), 2 * settings.min_words
         longest_first = sorted(own_chains, key=lambda own: (-sum(match[2] for match in own[2]), own))
         for source_id, low, matches, source in longest_first:
             start, end = max(matches[0][0] - reach, 0), matches[-1][0] + matches[-1][2] + reach
             if covered.find(0, start, end) < 0:
                 continue
-            source = np.frombuffer(source, np.uint32)
-            # Counting the shared pairs of words is much cheaper than aligning, and no passage has fewer.
-            if sum(map(set(_word_pairs(source)).__contains__, pairs[start:end])) < min_pairs:
-                continue
+            source = np.frombuffer(source, np.uint32).tolist()
             matches = [Match(x, y - low, length) for x, y, length in matches]
             for one in align(target, source, matches, settings.min_identity, settings.max_edit_run, settings.min_words):
                 placed = one._replace(source_start=low + one.source_start, source_end=low + one.source_end)
@@ -465,7 +487,7 @@ def _aligned(targets: DataFrame, chained: DataFrame, settings: PassageSettings)
         targets = np.split(hash_words(words).astype(np.uint32), words.bounds[1:-1])
         rows, sizes = _chain_rows(chunk["chains"].flatten()), chunk["chains"].value_lengths().to_pylist()
         for text_no, (doc_id, size) in enumerate(zip(chunk["doc_id"].to_pylist(), sizes)):
-            sources = alignments(targets[text_no], islice(rows, size))
+            sources = alignments(targets[text_no].tolist(), islice(rows, size))
             for one in fewest_that_cover(sources):
                 yield doc_id, sources[one], *one, *_bytes_to_cut(words, text_no, one.start, one.end)
 
@@ -487,10 +509,6 @@ def _chain_rows(chained: pa.StructArray) -> Iterator[tuple]:
     return zip(source_ids.to_numpy().tolist(), lows.to_numpy().tolist(), own, words.to_numpy(zero_copy_only=False))
 
 
-def _word_pairs(hashes: np.ndarray) -> list[int]:
-    return (hashes[:-1] * np.uint32(0x9E3779B1) + hashes[1:]).tolist()
-
-
 def _bytes_to_cut(words: Words, text_no: int, start: int, end: int) -> tuple[int, int]:
     """The bytes of a text's words from `start` to `end`, with the blanks on one side. A line break after them stays."""
     (first, stop), (base, limit) = words.bounds[text_no : text_no + 2], words.offsets[text_no : text_no + 2]

@@ -1,98 +1,161 @@
-"""Joining seeds with their first occurrence. There is a seed for every word, so they travel packed and not as rows."""
+"""Joining seeds with their first occurrence.
 
-from collections.abc import Iterable, Iterator
+There is a seed for every word and a hit for many of them, so both travel packed in parcels and not as rows.
+"""
+
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from whirlgauge.llm.batches import group_bounds, owners
+from whirlgauge.llm.batches import group_bounds, ranges, sort_hashes, sort_order
+from whirlgauge.llm.words import mix
+
+# One array per field, all equally long.
+Records = dict[str, np.ndarray]
 
 # A seed stands for `length` words from `x`. Equal seeds line up `shift` words before that.
-SEED = np.dtype([("seed", "<u8"), ("doc_id", "<i8"), ("x", "<i4"), ("length", "<i4"), ("shift", "<i4")])
-PARCEL_COLUMNS = "bucket long, is_repeat boolean, seeds binary"
-HIT_FIELDS = ("doc_id", "source_doc_id", "x", "y", "length")
-HIT_COLUMNS = "doc_id long, source_doc_id long, x int, y int, length int"
+SEED = {"seed": "<u8", "doc_id": "<i8", "x": "<i4", "length": "<i4", "shift": "<i4"}
+HIT = {"doc_id": "<i8", "source_doc_id": "<i8", "x": "<i4", "y": "<i4", "length": "<i4"}
+HIT_FIELDS = tuple(HIT)
+PARCEL_COLUMNS = "bucket long, is_repeat boolean, n_records long, records binary"
+HIT_PARCEL_COLUMNS = "bucket long, n_records long, records binary"
 
-# About this many seeds are sorted at a time.
+# About this many seeds or hits are sorted at a time.
 BLOCK_SEEDS = 400_000
 
 
-def seed_records(seeds: np.ndarray, doc_ids: np.ndarray, x: np.ndarray, length, shift=0) -> np.ndarray:
-    records = np.empty(len(seeds), SEED)
-    for name, values in zip(SEED.names, (seeds, doc_ids, x, length, shift)):
-        records[name] = values
-    return records
+def seed_records(seeds: np.ndarray, doc_ids: np.ndarray, x: np.ndarray, length, shift=0) -> Records:
+    fields = zip(SEED.items(), (seeds, doc_ids, x, length, shift))
+    return {name: np.broadcast_to(np.asarray(values, kind), len(seeds)) for (name, kind), values in fields}
+
+
+def chosen(records: Records, which: np.ndarray) -> Records:
+    return {name: values[which] for name, values in records.items()}
 
 
-def parcels(records: Iterable[np.ndarray], n_buckets: int) -> Iterator[pa.RecordBatch]:
+def parcels(records: Iterable[Records], n_buckets: int) -> Iterator[pa.RecordBatch]:
     """Deal evenly hashed seeds into buckets. Those that are not the first of their kind in a block are kept apart."""
-    compress = zstandard.ZstdCompressor(level=1).compress
-    for block in _blocks(records):
-        parcel = ((block["seed"] >> 32) * np.uint64(n_buckets) >> 32).astype(np.int64) * 2 + 1
-        parcel[_firsts(block)] -= 1
-        order = np.argsort(parcel.astype(np.min_scalar_type(2 * n_buckets)), kind="stable")
-        bounds = group_bounds(parcel[order])
-        octets, parcel = block.take(order).view(np.uint8).reshape(-1, SEED.itemsize), parcel[order[bounds[:-1]]]
-        packed = [compress(part.T.tobytes()) for part in np.split(octets, bounds[1:-1])]
-        yield pa.record_batch({"bucket": parcel // 2, "is_repeat": parcel % 2 == 1, "seeds": packed})
+    for block in map(_joined, _blocks(records, _count)):
+        parcel = ((block["seed"] >> 32) * np.uint64(n_buckets) >> 32).astype(np.min_scalar_type(2 * n_buckets)) * 2 + 1
+        parcel[_firsts(block)[0]] -= 1
+        parcel, packed = _packed(block, parcel, np.argsort(parcel, kind="stable"))
+        yield pa.record_batch({"bucket": parcel // 2, "is_repeat": parcel % 2 == 1, **packed})
 
 
-def first_hits(packed: DataFrame, n_buckets: int) -> DataFrame:
-    """One row for each seed in the `parcels` that a document of a lower id has too, with its first occurrence.
+def first_hits(packed: DataFrame, n_buckets: int, n_hit_buckets: int) -> DataFrame:
+    """A hit for each seed in the `parcels` that a document of a lower id has too, with its first occurrence.
 
     A task holds one bucket without its repeats, which only stream through. So a common seed costs no memory.
+    The hits come in parcels too, dealt into `n_hit_buckets` by their document; `bucket_hits` opens them.
     """
 
-    def join(batches):
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for (_, is_repeat), own in groupby(rows, lambda row: row[:2]):
-            parts = (_unpacked(row[2]) for row in own)
+    def join(batches: Iterable[pa.RecordBatch]) -> Iterator[Records]:
+        for (_, is_repeat), own in groupby(_rows(batches), itemgetter(0, 1)):
             if not is_repeat:
-                parts = [_joined(parts)]
-                firsts = parts[0].take(_firsts(parts[0]))
-                known = firsts["seed"].copy()
-            for block in _blocks(parts):
-                block = block.take(np.argsort(block["seed"]))
-                source = firsts.take(np.searchsorted(known, block["seed"]))
-                later = np.flatnonzero(block["doc_id"] > source["doc_id"])
-                later = later[np.lexsort((block["x"][later], block["doc_id"][later]))]
-                hit, source = block.take(later), source.take(later)
-                y = source["x"] - source["shift"] + hit["shift"]
-                yield pa.record_batch([hit["doc_id"], source["doc_id"], hit["x"], y, hit["length"]], HIT_FIELDS)
-
-    n_tasks = max(n_buckets // 8, int(packed.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+                bucket = _unpacked(own, SEED)
+                firsts, shared, their_firsts = _firsts(bucket)
+                yield _hits(bucket, shared, bucket, their_firsts)
+                continue
+            known = bucket["seed"][firsts]
+            for rows in _blocks(own, itemgetter(2)):
+                repeats = _unpacked(rows, SEED)
+                order, seeds = sort_hashes(repeats["seed"])
+                yield _hits(repeats, order, bucket, firsts[np.searchsorted(known, seeds)])
+
+    def pack(batches):
+        for hits in map(_joined, _blocks(join(batches), _count)):
+            buckets = (mix(hits["doc_id"].view(np.uint64)) >> 32) * np.uint64(n_hit_buckets) >> 32
+            buckets, packed = _packed(hits, buckets, sort_order(buckets, hits["doc_id"], hits["x"]))
+            yield pa.record_batch({"bucket": buckets, **packed})
+
+    n_tasks = max(n_buckets // 8, min(n_buckets, 4 * packed.sparkSession.sparkContext.defaultParallelism))
     dealt = packed.repartition(n_tasks, "bucket").sortWithinPartitions("bucket", "is_repeat")
-    return dealt.mapInArrow(join, HIT_COLUMNS)
+    return dealt.mapInArrow(pack, HIT_PARCEL_COLUMNS)
+
+
+def bucket_hits(batches: Iterable[pa.RecordBatch]) -> Iterator[Records]:
+    """All hits of one bucket after the other, from parcels of `first_hits` that are sorted by bucket."""
+    return (_unpacked(own, HIT) for _, own in groupby(_rows(batches), itemgetter(0)))
+
+
+def _hits(seeds: Records, at: np.ndarray, sources: Records, source_at: np.ndarray) -> Records:
+    later = np.flatnonzero(seeds["doc_id"][at] > sources["doc_id"][source_at])
+    at, source_at = at[later], source_at[later]
+    y = sources["x"][source_at] - sources["shift"][source_at] + seeds["shift"][at]
+    return dict(zip(HIT, (seeds["doc_id"][at], sources["doc_id"][source_at], seeds["x"][at], y, seeds["length"][at])))
 
 
-def _firsts(records: np.ndarray) -> np.ndarray:
-    """The index of each seed's occurrence with the least `doc_id` and `x`, in the order of the seeds."""
-    order = np.argsort(records["seed"])
-    bounds = group_bounds(records["seed"][order])
-    shared = np.flatnonzero((np.diff(bounds) > 1)[owners(bounds)])
-    rivals = records.take(order[shared])
-    order[shared] = order[shared][np.lexsort([rivals[name] for name in ("shift", "x", "doc_id", "seed")])]
-    return order[bounds[:-1]]
+def _firsts(records: Records) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The index of each seed's occurrence with the least `doc_id` and `x`, in the order of the seeds.
 
+    After these come the indices of all occurrences of the seeds that have several, and for each that of the first.
+    """
+    order, seeds = sort_hashes(records["seed"])
+    bounds = group_bounds(seeds)
+    firsts, sizes = order[bounds[:-1]], np.diff(bounds)
+    several = np.flatnonzero(sizes > 1)
+    shared, their_seeds = order[ranges(bounds[several], sizes[several])], np.repeat(several, sizes[several])
+    rivals, seed_nos = shared, their_seeds
+    for name in ("doc_id", "x", "shift"):
+        if len(rivals) > len(several):
+            values, bounds = records[name][rivals], group_bounds(seed_nos)
+            least = np.flatnonzero(values == np.repeat(np.minimum.reduceat(values, bounds[:-1]), np.diff(bounds)))
+            rivals, seed_nos = rivals[least], seed_nos[least]
+    firsts[seed_nos] = rivals
+    return firsts, shared, firsts[their_seeds]
+
+
+def _count(records: Records) -> int:
+    return len(records["doc_id"])
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    return (row for batch in batches for row in zip(*batch.to_pydict().values()))
 
-def _blocks(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+
+def _blocks(parts: Iterable, size_of: Callable[..., int]) -> Iterator[list]:
     held, size = [], 0
     for part in parts:
         held.append(part)
-        size += len(part)
+        size += size_of(part)
         if size >= BLOCK_SEEDS:
-            block, held, size = _joined(held), [], 0
-            yield block
+            yield held
+            held, size = [], 0
     if size:
-        yield _joined(held)
+        yield held
+
 
+def _joined(parts: Sequence[Records]) -> Records:
+    return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
 
-def _joined(parts: Iterable[np.ndarray]) -> np.ndarray:
-    return np.concatenate([part.view(np.uint8) for part in parts]).view(SEED)
 
+def _packed(records: Records, parcel: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, dict]:
+    """The numbers of the parcels, which rise along `order`, and their `n_records` and `records`.
 
-def _unpacked(packed: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(SEED.itemsize, -1).T.ravel().view(SEED)
+    A parcel holds the first byte of all its records, then the second and so on, which compresses well.
+    """
+    planes, at = np.zeros((sum(values.itemsize for values in records.values()), len(order)), np.uint8), 0
+    for values in records.values():
+        if used := values.itemsize if values.min() < 0 else (int(values.max()).bit_length() + 7) // 8:
+            planes[at : at + used] = values.take(order).view(np.uint8).reshape(len(order), -1).T[:used]
+        at += values.itemsize
+    bounds, compress = group_bounds(parcel[order]), zstandard.ZstdCompressor(level=1).compress
+    packed = [compress(part.copy().data) for part in np.split(planes, bounds[1:-1], axis=1)]
+    return parcel[order[bounds[:-1]]].astype(np.int64), {"n_records": np.diff(bounds), "records": packed}
+
+
+def _unpacked(rows: Iterable[tuple], fields: Mapping[str, str]) -> Records:
+    decompress = zstandard.ZstdDecompressor().decompress
+    parts = [np.frombuffer(decompress(packed), np.uint8).reshape(-1, size) for *_, size, packed in rows]
+    planes = np.concatenate(parts, axis=1)
+    records = {name: np.zeros(planes.shape[1], kind) for name, kind in fields.items()}
+    places = (place for values in records.values() for place in values.view(np.uint8).reshape(len(values), -1).T)
+    for place, plane in zip(places, planes, strict=True):
+        if plane.max():
+            place[:] = plane
+    return records

@@ -31,7 +31,7 @@ class Words(NamedTuple):
 
 def find_words(texts: pa.Array, word_bytes: np.ndarray = NOT_BLANK) -> Words:
     data, offsets = flat_bytes(texts)
-    inside = word_bytes.take(data)
+    inside = np.frombuffer(data.tobytes().translate(word_bytes.tobytes()), bool)
     joined = np.zeros(len(data) + 1, bool)
     joined[1:-1] = inside[1:] & inside[:-1]
     joined[offsets] = False
