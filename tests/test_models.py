@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force as brute
 from tests.comparing import assert_same_rows
-from whirlgauge.models.exchange import MAX_SHARES, combine, new_exchange
+from whirlgauge.models.exchange import MAX_SHARES, combine, new_exchange, take_mean
 from whirlgauge.models.model import Model, Scaler
 from whirlgauge.models.network import Network, summed_loss
 from whirlgauge.models.progress import Epoch, TrainingSettings, best_of
@@ -20,7 +20,7 @@ from whirlgauge.models.shards import deal
 from whirlgauge.models.training import train_network, train_whole_set
 from whirlgauge.operators.evaluation import mean_loss
 from whirlgauge.operators.framing import labelled_frames
-from whirlgauge.operators.scoring import logits, score_with_each
+from whirlgauge.operators.scoring import _shipped, logits, score_with_each
 from whirlgauge.plans.training import DEPTHS, sweep_depths, train_dense, train_resumably
 from whirlgauge.plans.training_set import prepare, read_training_set, store_training_set
 from whirlgauge.session import small_table
@@ -224,3 +224,11 @@ def test_a_full_shard_s_features_outweigh_the_state_that_it_writes_for_a_whole_s
     usual = TrainingSettings()
     n_parameters = sum(Network.zeros((2048, *[usual.units] * depth, 1), np.float32).parameters.size for depth in DEPTHS)
     assert 3 * n_parameters < 2048 * usual.frames_per_shard
+
+
+def test_broadcast_weights_are_widened_once_for_all_tasks_of_a_process(spark):
+    network = Network.random((4, 3, 1), 1)
+    fetch = _shipped(spark, [network])
+    (first,), (again,) = fetch(), fetch()
+    assert first is again and first.parameters.dtype == np.float64
+    assert first.parameters.tolist() == network.parameters.tolist()

@@ -4,6 +4,7 @@ import os
 import time
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -19,7 +20,7 @@ from whirlgauge.sources.tables import read_messages
 from whirlgauge.sources.topics import FolderTopic
 from whirlgauge.spec import FrameSpec
 from whirlgauge.streaming import frames, overviews, serving
-from whirlgauge.streaming.running import BACKLOG, Pace, StreamRun, to_table
+from whirlgauge.streaming.running import BACKLOG, Pace, StreamRun, to_function, to_table
 
 
 @pytest.fixture(scope="module")
@@ -206,3 +207,15 @@ def test_a_merge_writes_only_new_and_changed_verdicts(spark, odd_tables, served,
     files = verdict_table(spark, out).read().inputFiles()
     assert_same_rows(rescore(messages, served, "served", out), rows)
     assert verdict_table(spark, out).read().inputFiles() == files
+
+
+def test_a_paced_stream_resumes_without_rewriting_its_list_of_files_every_tenth_batch(spark, inbox, tmp_path):
+    session, topic, offsets = spark.newSession(), FolderTopic(str(inbox), messages_per_file=1), []
+    run = StreamRun(session, f"{tmp_path}/checkpoint", Pace(1, until_caught_up=True))
+    sink = to_function(lambda batch, _: offsets.append([row.offset_no for row in batch.collect()]))
+    for arrivals in (range(11), range(11, 12)):
+        for offset in arrivals:
+            pq.write_table(pa.table({"offset_no": [offset]}), inbox / f"{offset}.parquet")
+        run.start(run.subscribe(topic), sink).awaitTermination()
+    assert sorted(offsets) == [[offset] for offset in range(12)]
+    assert sorted(path.name for path in tmp_path.glob("checkpoint/sources/0/[0-9]*")) == sorted(map(str, range(12)))
