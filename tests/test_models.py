@@ -249,3 +249,10 @@ def test_frames_without_error_are_left_out_of_the_backward_pass(monkeypatch, n_e
     assert len(network.backpropagate(features, labels, gradient)) == 32
     assert n_frames == [n_erring] * 3
     np.testing.assert_allclose(gradient, each.mean(axis=0), rtol=1e-3, atol=1e-7)
+
+
+def test_a_dozen_small_states_are_averaged_without_a_spark_job(spark):
+    with new_exchange(spark, (3, 2049), "float32") as exchange:
+        shares = [(exchange.put(np.full(exchange.shape, value)), value) for value in range(1, 13)]
+        np.testing.assert_allclose(take_mean(None, exchange, shares), 650 / 78, rtol=1e-6)
+        assert os.listdir(open_folder(exchange.uri)[1]) == []

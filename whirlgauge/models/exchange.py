@@ -12,7 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
-from math import ceil
+from math import ceil, prod
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,9 @@ from whirlgauge.sources.files import open_folder, own_folder, qualified
 MAX_SHARES = 4
 FAN_IN = 16
 
+# It also averages up to this many small ones, which it reads in less time than a Spark job takes to start.
+MAX_SMALL_SHARES, SMALL_SHARE_BYTES = 64, 262_144
+
 _CHUNK = 131_072
 
 # The name of a file and the number of frames behind it.
@@ -93,7 +96,9 @@ def store_array(spark: SparkSession, values: np.ndarray) -> Callable[[], np.ndar
 
 def take_mean(spark: SparkSession, exchange: Exchange, shares: list[Share]) -> np.ndarray:
     """The weighted mean of any number of shares, whose files are then removed."""
-    shares = combine(spark, exchange, shares)
+    is_small = prod(exchange.shape) * np.dtype(exchange.dtype).itemsize <= SMALL_SHARE_BYTES
+    if not is_small or len(shares) > MAX_SMALL_SHARES:
+        shares = combine(spark, exchange, shares)
     mean = exchange.mean(shares)
     exchange.discard(shares)
     return mean
