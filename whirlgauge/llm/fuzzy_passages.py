@@ -9,14 +9,15 @@ that no long match accounts for are joined once more, among themselves: by longe
 and by which earlier pieces they put side by side, which edits do not change. With that no exact repeat is missed. An
 edited one can only be if all that it shares with its source, pairs of pieces too, also came first in other documents.
 
-Most matches are chance, and the more so the larger the corpus. So chains are first screened on one byte per word, and
-every large exchange runs in as many passes as keep its shuffle files to about the size of the text.
+Most matches are chance, and the more so the larger the corpus. So a chain is kept only where matched k-mers lie as
+densely as in a passage, and is then screened on one byte per word. Every large exchange runs in as many passes as keep
+its shuffle files to about the size of the text.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import batched, groupby, islice
+from itertools import batched, groupby, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -79,6 +80,9 @@ _SEED_BYTES, _HIT_BYTES, _CHAIN_BYTES = 11, 16, 60
 # Chains are screened this many at a time, in a table of hashed word pairs that stays in the CPU's cache.
 _SCREENED_CHAINS, _PAIR_BITS = 64, 14
 
+# About this many pairs of a chain and a match near it are weighed at a time.
+_WEIGHED_PAIRS = 65_536
+
 # Matches are named after the pieces of this many words that they touch in their source.
 PIECE_WORDS = 16
 
@@ -134,7 +138,8 @@ def find_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()
         def aligned(part: Part) -> DataFrame:
             own = part.of(chained, "doc_id")
             targets, _ = split_by_id(docs, own.select("doc_id").distinct())
-            return _aligned(targets, salted_join(own, sources, sizes, "doc_id"), settings)
+            needed = sources.where(F.col("sole_doc_id").isNull() | part.has("sole_doc_id")).drop("sole_doc_id")
+            return _aligned(targets, salted_join(own, needed, sizes, "doc_id"), settings)
 
         return checkpoint(passes.run(store, _total(chained, f"8L * (high - low) + {_CHAIN_BYTES}"), aligned))
 
@@ -185,7 +190,8 @@ def _all_chains(docs: DataFrame, n_words: int, passes: Passes, store: Store, set
             (partial(_region_seeds, docs, matches, settings), max(_total(short, "length"), n_words // 2)),
             (partial(_piece_seeds, short, settings), _total(nearby, "ceil(n * n)")),
         )
-        matches = matches.where("has_enough").union(further)
+        matches = matches.where("has_enough").selectExpr(*HIT_FIELDS, "true AS of_kmers")
+        matches = matches.union(further.selectExpr(*HIT_FIELDS, "false AS of_kmers"))
         return passes.run(store, _HIT_BYTES * matches.count(), partial(_chains, matches, settings))
 
 
@@ -350,7 +356,7 @@ def _total_below(places: np.ndarray, weights: np.ndarray, limits: np.ndarray) ->
 
 
 def _chains(matches: DataFrame, settings: PassageSettings, part: Part) -> DataFrame:
-    """One row per chain: its `matches`, and the words from `low` to `high` that it needs of its source."""
+    """One row per `_supported` chain: its `matches`, and the words of its source from `low` to `high`."""
     k, margin = settings.seed_words, settings.margin
 
     def chain_source(doc_id: int, source: int, rows: Iterator[list[int]]) -> Iterator[dict]:
@@ -372,16 +378,51 @@ def _chains(matches: DataFrame, settings: PassageSettings, part: Part) -> DataFr
             is_far[bounds[:-1]] = True
             # Where no chain could bridge the gap between any two matches with a source, each is a chain of its own.
             is_lone = np.repeat(np.logical_and.reduceat(is_far, bounds[:-1]), np.diff(bounds))
-            yield lone_chains(rows[is_lone])
             pairs = groupby(rows[~is_lone].tolist(), lambda row: row[:2])
             found = [row for pair, own in pairs for row in chain_source(*pair, own)]
-            yield pa.RecordBatch.from_pylist(found, _CHAIN_SCHEMA)
+            chained = pa.concat_batches([lone_chains(rows[is_lone]), pa.RecordBatch.from_pylist(found, _CHAIN_SCHEMA)])
+            yield chained.filter(_supported(chained, rows[columns(batch, "of_kmers")[0]], settings))
 
     schema = "doc_id long, source_doc_id long, low int, high int, matches array<array<int>>"
     dealt = part.of(matches, "doc_id").repartition("doc_id").sortWithinPartitions(*HIT_FIELDS)
     return dealt.mapInArrow(chain_all, schema)
 
 
+def _supported(chained: pa.RecordBatch, kmer_matches: np.ndarray, settings: PassageSettings) -> np.ndarray:
+    """Whether some stretch near each chain has as many matched k-mers as a passage of its length keeps whole.
+
+    A k-mer that a text shares with a source came first in that source or before it, so later sources do not count.
+    """
+    k, reach = settings.seed_words, 2 * settings.min_words
+    kmers_per_word = 1 - k * (1 - settings.min_identity)
+    doc, source, x, _, length = kmer_matches[sort_order(kmer_matches[:, 0], kmer_matches[:, 2])].T
+    own_doc, own_source = columns(chained, "doc_id", "source_doc_id")
+    own, bounds = chained["matches"].flatten().flatten().to_numpy(), chained["matches"].offsets.to_numpy()
+    own_x, _, own_length = own.reshape(-1, len(Match._fields)).T
+
+    ids = np.union1d(doc, own_doc)
+    starts, base = (np.searchsorted(ids, doc) << 32) + x, np.searchsorted(ids, own_doc) << 32
+    nearest = np.searchsorted(np.maximum.accumulate(starts + length), base + own_x[bounds[:-1]] - reach)
+    counts = (np.searchsorted(starts, base + (own_x + own_length)[bounds[1:] - 1] + reach) - nearest).clip(0)
+
+    supported = np.zeros(len(chained), bool)
+    for low, high in pairwise(group_bounds(np.cumsum(counts) // _WEIGHED_PAIRS)):
+        chain, match = np.repeat(np.arange(low, high), counts[low:high]), ranges(nearest[low:high], counts[low:high])
+        counting = source[match] <= own_source[chain]
+        chain, match = chain[counting], match[counting]
+        if not len(chain):
+            continue
+        after = np.cumsum(length[match] - k + 1)
+        before = np.append(0, after[:-1])
+        latest = np.searchsorted(before, after - settings.min_intact(k), "right") - 1
+        # A stretch reaches at least from the last k-mer of its first match to the first k-mer of its last.
+        opening = np.floor(before - kmers_per_word * (x[match] + length[match] - k)).astype(np.int64)
+        apart = (chain - low) * (np.ptp(opening) + 1)
+        surplus = after - kmers_per_word * (x[match] + k) - (np.minimum.accumulate(opening - apart) + apart)[latest]
+        supported[chain[(latest >= 0) & (chain[latest] == chain) & (np.round(surplus, 3) >= 1 - k)]] = True
+    return supported
+
+
 def _sketches(docs: DataFrame) -> DataFrame:
     """Each document's `n_words`, and its `sketch`: one byte of the hash of each."""
 
@@ -439,26 +480,32 @@ def _shared_pairs(here: pa.Array, there: pa.Array) -> np.ndarray:
 
 
 def _source_words(docs: DataFrame, chained: DataFrame) -> DataFrame:
-    """The word hashes for each distinct `source_doc_id`, `low` and `high`. A source's text is moved only once."""
-    wanted = chained.select(F.col("source_doc_id").alias("doc_id"), F.array("low", "high").alias("range"))
-    wanted = wanted.distinct().groupBy("doc_id").agg(F.collect_list("range").alias("ranges"))
+    """The word hashes for each distinct `source_doc_id`, `low` and `high`. A source's text is moved only once.
+
+    Words that just one document asks for have its id as `sole_doc_id`, so that only its pass need move them.
+    """
+    sole = F.expr("if(min(doc_id) = max(doc_id), min(doc_id), NULL) AS sole_doc_id")
+    wanted = chained.groupBy("source_doc_id", "low", "high").agg(sole)
+    wanted = wanted.selectExpr("source_doc_id AS doc_id", "array(low, high, sole_doc_id) AS range")
+    wanted = wanted.groupBy("doc_id").agg(F.collect_list("range").alias("ranges"))
 
     def slices(chunk: pa.RecordBatch) -> Iterator[tuple]:
         words = find_words(chunk["text"])
         hashes = np.split(hash_words(words).astype(np.uint32), words.bounds[1:-1])
         for doc_id, own, asked in zip(chunk["doc_id"].to_pylist(), hashes, chunk["ranges"].to_pylist()):
-            yield from ((doc_id, low, high, own[low:high].tobytes()) for low, high in asked)
+            yield from ((doc_id, low, high, own[low:high].tobytes(), sole_id) for low, high, sole_id in asked)
 
     def cut(batches):
         for chunk in text_chunks(batches):
             for rows in batched(slices(chunk), 256):
-                doc_ids, lows, highs, words = map(list, zip(*rows))
+                doc_ids, lows, highs, words, sole_ids = map(list, zip(*rows))
                 yield pa.record_batch(
                     {"source_doc_id": doc_ids, "low": np.int32(lows), "high": np.int32(highs), "words": words}
+                    | {"sole_doc_id": pa.array(sole_ids, pa.int64())}
                 )
 
     sources, _ = split_by_id(docs, chained.select(F.col("source_doc_id").alias("doc_id")).distinct())
-    schema = "source_doc_id long, low int, high int, words binary"
+    schema = "source_doc_id long, low int, high int, words binary, sole_doc_id long"
     return sources.join(wanted.hint("merge"), "doc_id").mapInArrow(cut, schema)
 
 

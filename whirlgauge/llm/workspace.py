@@ -10,7 +10,7 @@ from itertools import count
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from whirlgauge.sources.files import own_folder
@@ -50,7 +50,10 @@ class Part(NamedTuple):
     n_parts: int
 
     def of(self, rows: DataFrame, key: str) -> DataFrame:
-        return rows.where(F.pmod(F.xxhash64(key), F.lit(self.n_parts)) == self.number)
+        return rows.where(self.has(key))
+
+    def has(self, key: str) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(self.n_parts)) == self.number
 
     def holds(self, hashes: np.ndarray) -> np.ndarray:
         return (hashes.astype(np.uint32) >> 8) % self.n_parts == self.number
