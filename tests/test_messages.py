@@ -187,3 +187,20 @@ def test_sent_samples_are_parsed_by_arrow_where_it_can_and_equal_those_of_spark(
     plain = F.from_json(F.col("msg_value").cast("string"), "array<struct<Id: bigint, V_in: double>>")
     parsed, wanted = zip(*messages.select(sent_samples(F.col("msg_value"), ["v_in"]), plain).collect(), strict=True)
     assert parsed == wanted
+
+
+def test_an_encoder_is_handed_only_a_few_megabytes_of_frames_at_a_time(spark, tmp_path, monkeypatch):
+    session, sizes = spark.newSession(), []
+
+    def measure(batches):
+        return (pa.record_batch({"n_frames": [len(batch)], "n_bytes": [batch.nbytes]}) for batch in batches)
+
+    def noted(frames):
+        sizes.extend(frames.coalesce(1).mapInArrow(measure, "n_frames long, n_bytes long").collect())
+        return encode_frames(frames)
+
+    monkeypatch.setattr("whirlgauge.plans.publish.encode_frames", noted)
+    values = (f"1D AS {name}" for name in ("v_in", "measured_rpm", *CHANNELS))
+    samples = session.range(60 * 4096).selectExpr("'r' AS recording", "id AS sample_id", *values)
+    Publisher(session, FolderTopic(f"{tmp_path}/topic"), f"{tmp_path}/state").publish(samples)
+    assert sum(row.n_frames for row in sizes) == 60 and max(row.n_bytes for row in sizes) < 5_000_000
