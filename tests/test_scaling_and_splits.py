@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from tests.comparing import assert_same_rows
+from whirlgauge.operators import quantiles
 from whirlgauge.operators.quantiles import exact_quantiles
 from whirlgauge.operators.scaling import fit_statistics, read_statistics, save_statistics, scaled, to_scaler
 from whirlgauge.operators.splits import draw_split, with_subset_no
@@ -60,3 +61,20 @@ def test_subsets_are_equal_and_drop_the_remainder(spark, n_frames, subsets):
     frames = small_table(spark, FRAMES, [("r", at, "E", 0) for at in range(n_frames)])
     kept = with_subset_no(frames, "purpose").select("frame_id", "subset_no")
     assert sorted(kept.collect()) == list(enumerate(subsets))
+
+
+@pytest.mark.parametrize("n_partitions", [1, 300])
+def test_exact_quantiles_of_many_rows_sketch_only_a_few_of_their_values(spark, monkeypatch, n_partitions):
+    n_rows, levels, sketch, n_sketched = 30_011, [0.05, 0.5, 0.95], quantiles.sketched_quantiles, []
+
+    def noted(vectors, *others):
+        n_sketched.append(vectors.count())
+        return sketch(vectors, *others)
+
+    monkeypatch.setattr(quantiles, "sketched_quantiles", noted)
+    bins = "array(double(id), -id, id % 3, 0, hash(id), id % 2048, exp(id % 97)) AS features"
+    vectors = spark.range(n_rows, numPartitions=n_partitions).selectExpr(bins)
+    found = sorted(quantiles.exact_quantiles(vectors, "features", levels, n_rows, max_sorted=6000).collect())
+    expected = np.quantile(vectors.toArrow()["features"].to_pylist(), levels, axis=0).T
+    np.testing.assert_allclose([row.quantiles for row in found], expected, rtol=1e-12)
+    assert 0 < sum(n_sketched) < n_rows / 10

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from whirlgauge.functions.signals import from_lists
+from whirlgauge.functions.signals import from_lists, to_lists
 from whirlgauge.operators.blocks import rebatch
 
 # The most values of one bin that are ever sorted together.
@@ -67,16 +67,40 @@ def exact_quantiles(
 
 
 def _brackets(vectors: DataFrame, column: str, levels: Sequence[float], n_rows: int, max_sorted: int) -> np.ndarray:
-    """Lower and upper bounds by level and bin, from a sketch. Their margin is twice its error, and two ranks more."""
+    """Lower and upper bounds by level and bin, from a sketch. Their margin is twice its error, and two ranks more.
+
+    Half of that error is spent on thinning the values, and the other half on sketching what is left.
+    """
     accuracy = ceil(6 * n_rows / max_sorted)
     margin = 2 / accuracy + 2 / n_rows
     ends = np.array([[level - margin for level in levels], [level + margin for level in levels]])
-    sketch = sketched_quantiles(vectors, column, ends.clip(0, 1).ravel().tolist(), accuracy)
+    thinned = _thinned(vectors.select(F.col(column).alias("vector")), n_rows, n_rows // (2 * accuracy))
+    sketch = sketched_quantiles(thinned, "vector", ends.clip(0, 1).ravel().tolist(), 2 * accuracy)
     bounds = np.array([row.quantiles for row in sorted(sketch.collect())]).T.reshape(2, len(levels), -1)
     bounds[ends <= 0], bounds[ends >= 1] = -np.inf, np.inf
     return np.where(np.isnan(bounds), np.inf, bounds)
 
 
+def _thinned(vectors: DataFrame, n_rows: int, max_error: int) -> DataFrame:
+    """Fewer vectors whose quantiles, bin by bin, are off by at most `max_error` of the `n_rows` ranks.
+
+    Each block of rows is sorted and keeps every so many values, which moves a rank by less than that step.
+    """
+    n_tasks = ceil(n_rows / _TRANSPOSED_ROWS)
+    # There are at most as many full blocks as tasks, and each task may end with a shorter one.
+    step = max_error // (2 * n_tasks + 1)
+    if step < 2:
+        return vectors
+
+    def thin(batches):
+        for batch in rebatch(batches, _TRANSPOSED_ROWS):
+            bins = np.array(from_lists(batch[0], len(batch[0][0])).T, np.float64, order="C")
+            bins.sort()
+            yield pa.record_batch({"vector": to_lists(bins[:, step - 1 :: step].T)})
+
+    return vectors.coalesce(n_tasks).mapInArrow(thin, "vector array<double>")
+
+
 def _within(bins: np.ndarray, bracket_no: int, low: np.ndarray, high: np.ndarray) -> pa.RecordBatch:
     up_to_low = bins <= low[:, None]
     inside = ~up_to_low & (bins < high[:, None])
