@@ -2,6 +2,7 @@
 
 import logging
 import os
+import pickle
 from dataclasses import replace
 
 import numpy as np
@@ -234,6 +235,13 @@ def test_broadcast_weights_are_widened_once_for_all_tasks_of_a_process(spark):
     assert first.parameters.tolist() == network.parameters.tolist()
 
 
+def test_broadcast_weights_can_be_read_without_this_package(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr(spark.sparkContext, "broadcast", sent.append)
+    _shipped(spark, [Network.random((4, 3, 1), 1)])
+    assert len(sent) == 1 and b"whirlgauge" not in pickle.dumps(sent)
+
+
 @pytest.mark.parametrize("n_erring", [0, 3])
 def test_frames_without_error_are_left_out_of_the_backward_pass(monkeypatch, n_erring):
     network = Network.random((4, 8, 8, 1), 1)

@@ -1,8 +1,8 @@
 """Scoring frames and messages. Spectrum and network run in one pass, so features never travel between processes."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
-from functools import cached_property, reduce
+from dataclasses import replace
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -134,22 +134,20 @@ def _scorer(spark: SparkSession, models: Sequence[Model], layouts: Mapping[str,
     return score
 
 
-@dataclass
-class _Shipment:
+def _in_double(shipment: dict) -> list[Network]:
     """A Python worker keeps a broadcast from task to task, so it widens the weights once for a whole stream."""
-
-    networks: Sequence[Network]
-
-    @cached_property
-    def in_double(self) -> list[Network]:
-        return [network.astype(np.float64) for network in self.networks]
+    if "in_double" not in shipment:
+        shipment["in_double"] = [Network(*sent).astype(np.float64) for sent in shipment["sent"]]
+    return shipment["in_double"]
 
 
 def _shipped(spark: SparkSession, networks: Sequence[Network]) -> Callable[[], list[Network]]:
     """A function with which a task gets the networks in double precision."""
     if sum(network.parameters.size for network in networks) <= MAX_PARAMETERS:
-        broadcast = spark.sparkContext.broadcast(_Shipment(networks))
-        return lambda: broadcast.value.in_double
+        # Unlike a task, a broadcast only names the classes in it, and executors may lack this package.
+        sent = [(network.widths, network.parameters) for network in networks]
+        broadcast = spark.sparkContext.broadcast({"sent": sent})
+        return lambda: _in_double(broadcast.value)
     stored = [(network.widths, store_array(spark, network.parameters)) for network in networks]
     return lambda: [Network(widths, fetch()).astype(np.float64) for widths, fetch in stored]
 
